@@ -1,0 +1,181 @@
+"""What a task does with one bounded block of training rows."""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from millrace.learning.boosting.binning import BINS
+from millrace.learning.boosting.model import (
+    STEP,
+    BoostingSettings,
+    CellRows,
+    Splits,
+    Tree,
+    in_steps,
+    to_probability,
+)
+
+MIN_GAIN = 1e-6
+
+# A block travels as one row, with each of these arrays as a binary value.
+BLOCK_ARRAYS = {
+    "cells": np.int64,
+    "codes": np.int32,
+    "lengths": np.int32,
+    "label": np.bool_,
+    "held_out": np.bool_,
+    "row_key": np.int64,
+    "log_odds": np.float64,
+}
+BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
+HISTOGRAM_SCHEMA = "node bigint, cell bigint, gradient double, hessian double"
+
+
+class Totals(NamedTuple):
+    """The derivatives of the rows that train the next tree, and the held-out rows' log loss."""
+
+    gradient: float
+    hessian: float
+    held_out_loss: float
+
+
+class Histogram(NamedTuple):
+    """Sums of derivatives per open node and cell that holds a row, in that order."""
+
+    node: np.ndarray
+    cell: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def pack(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A block's arrays as a single row."""
+    return pa.record_batch(
+        {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in BLOCK_ARRAYS.items()}
+    )
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays of each block in a partition."""
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield {
+                name: np.frombuffer(batch[name][index].as_py(), dtype)
+                for name, dtype in BLOCK_ARRAYS.items()
+            }
+
+
+def first_block(batches: Sequence[pa.RecordBatch], prior: float) -> pa.RecordBatch:
+    """Pack rows of ``cells``, ``label``, ``held_out`` and ``row_key`` that no tree has seen."""
+    table = pa.concat_batches(batches)
+    rows = CellRows.from_arrow(table["cells"])
+    arrays = {name: np.asarray(table[name]) for name in ("label", "held_out", "row_key")}
+    arrays.update(cells=rows.cells, codes=rows.codes, lengths=rows.lengths)
+    return pack({**arrays, "log_odds": np.full(len(rows), prior)})
+
+
+class Block:
+    """Training rows with their log odds so far, ready to grow tree number ``tree_no``."""
+
+    def __init__(self, arrays: dict[str, np.ndarray], settings: BoostingSettings, tree_no: int):
+        self.arrays, self.settings, self.tree_no = arrays, settings, tree_no
+        self.rows = CellRows(arrays["cells"], arrays["codes"], arrays["lengths"])
+        self._start_tree()
+
+    def _drawn(self, keys: np.ndarray, share: float) -> np.ndarray:
+        """A random share of the keys, different for each tree but the same in every block."""
+        if share >= 1:
+            return np.ones(len(keys), bool)
+        salts = np.random.SeedSequence([self.settings.seed, self.tree_no]).generate_state(3, "u8")
+        mixed = (keys.astype(np.uint64) + salts[0]) * (salts[1] | 1)
+        return (mixed ^ (mixed >> 32)) * (salts[2] | 1) < share * 2.0**64
+
+    def _start_tree(self) -> None:
+        arrays, settings = self.arrays, self.settings
+        probability = to_probability(arrays["log_odds"])
+        self._trains = ~arrays["held_out"] & self._drawn(arrays["row_key"], settings.row_share)
+        self._usable_cells = self._drawn(self.rows.cells // BINS, settings.column_share)
+        self._derivatives = (
+            in_steps(probability - arrays["label"]),
+            np.maximum(in_steps(probability * (1 - probability)), STEP),
+        )
+        self._node = np.zeros(len(self.rows), np.int64)
+
+    def totals(self) -> Totals:
+        """The block's part of the sums over all rows."""
+        held_out = self.arrays["held_out"]
+        against = self.arrays["log_odds"][held_out] * (1 - 2 * self.arrays["label"][held_out])
+        sums = (float(values[self._trains].sum()) for values in self._derivatives)
+        return Totals(*sums, float(in_steps(np.logaddexp(0, against)).sum()))
+
+    def add_tree(self, tree: Tree) -> None:
+        """Add a finished tree's answers to the log odds, and get ready for the next tree."""
+        self.rows.descend(tree, np.arange(len(self.rows)), self._node)
+        log_odds = self.arrays["log_odds"] + tree.values(self.settings)[self._node]
+        self.arrays = {**self.arrays, "log_odds": log_odds}
+        self.tree_no += 1
+        self._start_tree()
+
+    def histogram(self, tree: Tree) -> Histogram:
+        """The block's part of the sums for the tree's open nodes."""
+        rows, width = self.rows, max(1, len(self.rows.cells))
+        rows.descend(tree, np.arange(len(rows)), self._node)
+        is_open = self._trains & (self._node >= tree.first_open)
+        lengths = rows.lengths[is_open]
+        slot = np.repeat((self._node[is_open] - tree.first_open) * width, lengths)
+        slot += rows.codes[np.repeat(is_open, rows.lengths)]
+
+        is_sparse = (len(tree.child) - tree.first_open) * width > 8 * len(slot) + 2**14
+        if is_sparse:
+            filled, slot = np.unique(slot, return_inverse=True)
+        gradient, hessian = (
+            np.bincount(slot, np.repeat(values[is_open], lengths)) for values in self._derivatives
+        )
+        if not is_sparse:
+            filled = np.flatnonzero(hessian > 0)
+            gradient, hessian = gradient[filled], hessian[filled]
+
+        node, code = np.divmod(filled, width)
+        found = Histogram(node + tree.first_open, rows.cells[code], gradient, hessian)
+        if self.settings.column_share < 1:
+            return Histogram(*(part[self._usable_cells[code]] for part in found))
+        return found
+
+    def best_splits(self, tree: Tree) -> Splits | None:
+        """The best split of each open node, for a block that holds all the training rows."""
+        node, cell, *sums = self.histogram(tree)
+        if not len(node):
+            return None
+        first_cell = cell & -BINS
+        is_first = np.append(True, (first_cell[1:] != first_cell[:-1]) | (node[1:] != node[:-1]))
+        starts = np.flatnonzero(is_first)
+        sizes = np.diff(starts, append=len(node))
+
+        def inside_sums(values: np.ndarray) -> np.ndarray:
+            """Sums over a feature's bins up to each cell, and over those from each cell on."""
+            running = values.cumsum()
+            up_to = running - np.repeat(running[starts] - values[starts], sizes)
+            return np.array([up_to, np.repeat(up_to[starts + sizes - 1], sizes) - up_to + values])
+
+        def score(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+            shrunk = np.maximum(np.abs(gradient) - self.settings.l1, 0)
+            return shrunk * shrunk / (hessian + max(self.settings.l2, STEP))
+
+        gradient, hessian = map(inside_sums, sums)
+        outside = tree.gradient[node] - gradient, tree.hessian[node] - hessian
+        gain = score(gradient, hessian) + score(*outside) - score(tree.gradient, tree.hessian)[node]
+        gain *= np.minimum(hessian, outside[1]) >= max(self.settings.min_child_weight, STEP)
+
+        best = np.full(len(tree.child), MIN_GAIN)
+        np.maximum.at(best, node, np.maximum(*gain))
+        from_cell, at = np.divmod(np.flatnonzero(gain == best[node]), len(node))
+        if not len(at):
+            return None
+        low = np.where(from_cell, cell[at], first_cell[at])
+        high = np.where(from_cell, first_cell[at] + BINS - 1, cell[at])
+        tied = Splits(node[at], low, high, *(x[from_cell, at] for x in (gain, gradient, hessian)))
+        order = np.lexsort((high, low, tied.node))
+        winners = order[np.diff(tied.node[order], prepend=-1) > 0]
+        return Splits(*(part[winners] for part in tied))
