@@ -1,4 +1,8 @@
-"""Naming columns and embedding constants in expressions and SQL text."""
+"""Naming columns and embedding constants in expressions and SQL text.
+
+Every step of an expression that is built from ``Column`` objects is a call into the JVM. Code
+that repeats an expression for each column of a wide table therefore writes it as SQL text.
+"""
 
 import json
 from collections.abc import Iterable
@@ -20,9 +24,19 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quote_number(number: float | None) -> str:
+    """A number, or null, as a SQL double of exactly that value."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
 def column(value: ColumnOrName) -> Column:
     """The expression itself, or the top-level column of exactly that name."""
-    return F.col(quote_name(value)) if isinstance(value, str) else value
+    return F.expr(quote_name(value)) if isinstance(value, str) else value
+
+
+def doubles(names: Iterable[str]) -> Column:
+    """Numeric columns as one list, so that a single expression can work on any number of them."""
+    return F.expr(f"CAST(array({', '.join(map(quote_name, names))}) AS array<double>)")
 
 
 def constant(value: Any, data_type: str) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, column
+from millrace.functions.columns import ColumnOrName, column, quote_name
 
 # A decimal number with optional sign, point and exponent, and a whole number with optional sign.
 DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -23,6 +23,12 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), value)
 
 
+def finite_sql(name: str) -> str:
+    """``finite`` of a column as SQL text. It gives a double, and 0.0 for -0.0."""
+    value = f"double({quote_name(name)})"
+    return f"CASE WHEN abs({value}) < double('inf') THEN {value} + 0d END"
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """The value with NaN as null; the infinities stay."""
     value = column(value)

@@ -1,7 +1,8 @@
-"""What the player and news classifiers have in common: their split, metrics and explanations."""
+"""What the classifier jobs have in common: their split, metrics and explanations."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ OUTPUTS = {"probabilities": "array<double>", "predicted_class": "string", "proba
 EXAMPLE_ROWS = 5
 
 
+class Trained(NamedTuple):
+    """The run under which a classifier was logged, and its answers for all rows."""
+
+    run_id: str
+    answers: DataFrame
+
+
 def with_stratified_split(
     rows: DataFrame, key: str, label: str, is_labelled: Column, seed: int
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.jobs.classifiers import Trained
 from millrace.jobs.flowers.pictures import BATCH_SIZE, KEY, LABEL, SEED, WORKERS, picture_split
 from millrace.jobs.inputs import read_input
 from millrace.learning.datasets import cache_set
@@ -15,11 +16,10 @@ from millrace.learning.networks import (
     Training,
     evaluate_networks,
     train_networks,
-    workers_for,
 )
 from millrace.learning.search import LogUniform, draw_trials, lowest
 from millrace.operators.sampling import TRAIN, UNLABELLED, VALIDATION, in_split
-from millrace.preparation.categories import class_names, class_number
+from millrace.preparation.categories import class_number, class_sizes
 from millrace.preparation.pictures import OnnxNetwork, PatchNetwork, Thumbnail
 from millrace.preparation.stages import Chain, Stage, kept
 from millrace.sources.tables import local_frame
@@ -47,10 +47,9 @@ class PictureFeatures:
         )
         extracted = extractor.transform(images).select(KEY, LABEL, "features", split.alias("split"))
         self.rows = materialize(extracted, "features")
-        self.classes = class_names(self.rows.where(in_split(TRAIN)), LABEL)
-        self.width, self.training_rows = self.rows.agg(
-            F.coalesce(F.max(F.array_size("features")), F.lit(1)), F.count_if(in_split(TRAIN))
-        ).first()
+        self.classes = list(class_sizes(self.rows.where(in_split(TRAIN)), LABEL))
+        example = self.rows.where(~in_split(UNREADABLE)).select("features").first()
+        self.width = len(example.features) if example else 1
 
     def examples(self, split: str) -> DataFrame:
         """A split's ``features`` and class numbers; -1 is a label that training did not have."""
@@ -70,7 +69,7 @@ class PictureFeatures:
 
 def train_classifier(
     tracker: Tracker, images: DataFrame, extractor: Stage, workers: int = WORKERS
-) -> DataFrame:
+) -> Trained:
     """Train and log a softmax layer over an extractor's features; answer for every picture."""
     data = PictureFeatures(images, extractor)
     with tracker.start_run("flower_classifier") as run:
@@ -84,20 +83,21 @@ def train_classifier(
         run.log_model(PackagedModel(SIGNATURE, [extractor, head]))
 
     final = validated[-1] if validated else Evaluation()
-    return head.transform(data.rows).select(
+    answers = head.transform(data.rows).select(
         KEY,
         LABEL,
         "split",
         F.col("predicted_class").alias("predicted_label"),
         F.lit(final.accuracy).cast("double").alias("val_accuracy"),
     )
+    return Trained(run.run_id, answers)
 
 
 def tune_learning_rate(images: DataFrame, extractor: Stage, trial_count: int) -> DataFrame:
     """Train one softmax layer per drawn learning rate, side by side, and mark the best."""
     data = PictureFeatures(images, extractor)
     rates = [params["learning_rate"] for params in draw_trials(LEARNING_RATES, trial_count, SEED)]
-    trainings = data.train(rates, workers_for(data.training_rows))
+    trainings = data.train(rates, WORKERS)
     results = evaluate_networks([found.network for found in trainings], data.examples(VALIDATION))
     best = lowest([result.loss for result in results])
     return local_frame(
@@ -110,7 +110,7 @@ def tune_learning_rate(images: DataFrame, extractor: Stage, trial_count: int) ->
 def flower_classifier_train(spark: SparkSession, data_dir: str, workers: int = WORKERS) -> DataFrame:
     """Train a softmax layer on picture thumbnails across workers, and label every picture."""
     images = read_input(spark, data_dir, "flower_images")
-    return train_classifier(Tracker.temporary(spark), images, Thumbnail(), workers)
+    return train_classifier(Tracker.temporary(spark), images, Thumbnail(), workers).answers
 
 
 def flower_learning_rate_sweep(spark: SparkSession, data_dir: str, trial_count: int = 2) -> DataFrame:
@@ -131,4 +131,4 @@ def flower_transfer_learning(
         frozen = OnnxNetwork.from_file(spark, network_file)
     else:
         frozen = kept(spark, PatchNetwork.pretrain(images.where(picture_split() == TRAIN)))
-    return train_classifier(Tracker.temporary(spark), images, frozen)
+    return train_classifier(Tracker.temporary(spark), images, frozen).answers

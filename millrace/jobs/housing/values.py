@@ -11,13 +11,7 @@ from millrace.functions.numbers import is_finite
 from millrace.jobs.inputs import HOUSING_FEATURES, read_input
 from millrace.learning.datasets import deal
 from millrace.learning.metrics import regression_error
-from millrace.learning.networks import (
-    NetworkSettings,
-    Training,
-    evaluate_networks,
-    train_networks,
-    workers_for,
-)
+from millrace.learning.networks import NetworkSettings, Training, evaluate_networks, train_networks
 from millrace.learning.search import Choice, LogUniform, WholeNumber, draw_trials, lowest
 from millrace.operators.sampling import TEST, TRAIN, UNLABELLED, VALIDATION, in_split, random_split
 from millrace.preparation.numeric import DenseFeatures, Standardize
@@ -27,6 +21,7 @@ from millrace.tracking.packaging import PackagedModel
 from millrace.tracking.registry import Registry
 from millrace.tracking.runs import Run, Tracker
 from millrace.tracking.signature import Signature
+from millrace.workspace import materialize
 
 MODEL_NAME = "house_value"
 KEY = "block_id"
@@ -68,8 +63,7 @@ class HousingData:
 
     def train(self, trials: Sequence[NetworkSettings], *splits: str) -> list[Training]:
         """Train networks on some splits, with as many workers as their size calls for."""
-        examples = self.examples(*splits)
-        dealt = deal(examples, KEY, workers_for(examples.count()), SEED)
+        dealt = materialize(deal(self.examples(*splits), KEY, shards=1, seed=SEED), "examples")
         return train_networks(dealt, trials, len(HOUSING_FEATURES))
 
     def package(self, network: Stage) -> PackagedModel:

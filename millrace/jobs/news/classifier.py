@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.classifiers import OUTPUTS, FittedClassifier, with_stratified_split
+from millrace.jobs.classifiers import OUTPUTS, FittedClassifier, Trained, with_stratified_split
 from millrace.jobs.inputs import read_input
 from millrace.jobs.news.features import INPUTS, KEY, LABEL, fit_encoder
-from millrace.learning.boosting import BoostingSettings, GridBins, packed_rows
+from millrace.learning.boosting import BoostingSettings, GridBins, fit_boosted_trees
 from millrace.learning.decisions import MostProbableClass, TwoClasses
 from millrace.operators.frames import select_supported
 from millrace.operators.sampling import TRAIN, VALIDATION, in_split
@@ -46,18 +46,18 @@ def fit_label_model(articles: DataFrame, settings: BoostingSettings = SETTINGS)
 
     binning = Chain([assemble, GridBins()])
     binned = binning.transform(encoded.where(in_split(TRAIN, VALIDATION)))
-    with packed_rows(binned, F.col(LABEL) == FAKE, in_split(VALIDATION), KEY) as packed:
-        trees = packed.fit(settings)
+    is_fake = F.col(LABEL) == FAKE
+    (trees,) = fit_boosted_trees(binned, KEY, is_fake, [settings], held_out=in_split(VALIDATION))
     classifier = Chain([binning, trees, TwoClasses(), MostProbableClass(CLASSES)])
     return FittedClassifier(KEY, LABEL, INPUTS, CLASSES, encoder, classifier, rows, encoded)
 
 
-def train_label_model(tracker: Tracker, articles: DataFrame) -> tuple[str, DataFrame]:
-    """Fit and log the model. Returns its run's id and its answers for all articles."""
+def train_label_model(tracker: Tracker, articles: DataFrame) -> Trained:
+    """Fit the model and log it, with its parameters and metrics, as a run."""
     with tracker.start_run("boosted_trees") as run:
         run.log_params(vars(SETTINGS))
         answers = fit_label_model(articles).log(run, articles)
-    return run.run_id, answers
+    return Trained(run.run_id, answers)
 
 
 def _as_labels(answers: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def label_articles(registry: Registry, address: str, articles: DataFrame) -> Dat
 def news_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and track the classifier, and return its answer for every article."""
     articles = read_input(spark, data_dir, "news_articles")
-    _, answers = train_label_model(Tracker.temporary(spark), articles)
+    answers = train_label_model(Tracker.temporary(spark), articles).answers
     return _as_labels(answers).select(
         KEY, LABEL, "split", "fake_probability", "predicted_label", "split_f1"
     )
@@ -86,7 +86,7 @@ def news_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_registered_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the classifier, and label all articles with it as loaded by run and by version."""
     articles, registry = read_input(spark, data_dir, "news_articles"), Registry.temporary(spark)
-    run_id, _ = train_label_model(registry.tracker, articles)
+    run_id = train_label_model(registry.tracker, articles).run_id
     version = registry.register(MODEL_NAME, run_id).version
 
     by_run = label_articles(registry, f"runs:/{run_id}/model", articles)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.classifiers import FittedClassifier, with_stratified_split
+from millrace.jobs.classifiers import FittedClassifier, Trained, with_stratified_split
 from millrace.jobs.inputs import PLAYER_STATISTICS, read_input
 from millrace.jobs.players import preparation
 from millrace.jobs.players.preparation import INPUTS, KEY, LABEL, SEED, parse_seasons
@@ -33,18 +33,18 @@ def fit_position_model(seasons: DataFrame) -> FittedClassifier:
     return FittedClassifier(KEY, LABEL, INPUTS, logistic.classes, encoder, classifier, rows, encoded)
 
 
-def train_position_model(tracker: Tracker, seasons: DataFrame) -> tuple[str, DataFrame]:
-    """Fit and log the model. Returns its run's id and its answers for all seasons."""
+def train_position_model(tracker: Tracker, seasons: DataFrame) -> Trained:
+    """Fit the model and log it, with its parameters and metrics, as a run."""
     with tracker.start_run("logistic_regression") as run:
         run.log_params({"C": INVERSE_STRENGTH, "penalty": "l1", "seed": SEED})
         answers = fit_position_model(seasons).log(run, seasons, preparation.PARSE_STATISTICS)
-    return run.run_id, answers
+    return Trained(run.run_id, answers)
 
 
 def player_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and track the position model, and return its answer for every season."""
     seasons = read_input(spark, data_dir, "player_stats")
-    _, answers = train_position_model(Tracker.temporary(spark), seasons)
+    answers = train_position_model(Tracker.temporary(spark), seasons).answers
     predicted = F.col("predicted_class").alias("predicted_position")
     return answers.select(KEY, LABEL, "split", predicted, "probability", "split_f1")
 
@@ -68,6 +68,5 @@ def player_position_coefficients(spark: SparkSession, data_dir: str) -> DataFram
         one_hot_widths={},
         inverse_strength=INVERSE_STRENGTH,
         max_iterations=1000,
-        tolerance=1e-6,
     )
     return solved.coefficients(spark)

@@ -12,7 +12,7 @@ from millrace.jobs.inputs import read_input
 from millrace.jobs.taxi import features
 from millrace.jobs.taxi.features import DROPOFF, FEBRUARY, JANUARY, PICKUP, create_features
 from millrace.jobs.taxi.trips import ROUNDED_DROPOFF, ROUNDED_PICKUP, with_lookup_times
-from millrace.learning.ensembles import BoostedRegression
+from millrace.learning.boosting import BoostingSettings, QuantileBins, fit_boosted_trees
 from millrace.learning.metrics import regression_error
 from millrace.operators.sampling import TEST, TRAIN, holdout_split, in_split
 from millrace.sources.ranges import Period
@@ -25,6 +25,10 @@ MODEL_NAME = "taxi_fare"
 LABEL = "fare_amount"
 SEED = 123
 TEST_SHARE = 0.25
+INPUT_BINS = 255
+SETTINGS = BoostingSettings(
+    n_estimators=100, max_depth=8, max_leaves=32, l2=0.0, min_child_weight=20, seed=SEED
+)
 
 PICKUP_LOOKUP = FeatureLookup(
     PICKUP.table, [features.MEAN_FARE, features.PICKUP_COUNT], ["pickup_zip", ROUNDED_PICKUP]
@@ -44,7 +48,6 @@ class FareTraining(NamedTuple):
     """A registered fare model, the examples behind it with their ``split``, and its test error."""
 
     version: ModelVersion
-    model: PackagedModel
     examples: DataFrame
     test_rmse: float | None
 
@@ -59,8 +62,7 @@ def train_fare_model(
     registry: Registry,
     trips: DataFrame,
     name: str = MODEL_NAME,
-    rounds: int = 100,
-    max_leaves: int = 32,
+    settings: BoostingSettings = SETTINGS,
 ) -> FareTraining:
     """Fit boosted trees on three quarters of the trips and register them with their lookups."""
     inputs = TRIP_INPUTS + LOOKED_UP
@@ -69,15 +71,17 @@ def train_fare_model(
     examples = materialize(labelled.withColumn("split", split), "examples")
 
     with registry.tracker.start_run("fare_model") as run:
-        params = {"rounds": rounds, "max_leaves": max_leaves, "seed": SEED}
-        run.log_params(params)
-        trees = BoostedRegression.fit(examples.where(in_split(TRAIN)), inputs, LABEL, **params)
-        model = PackagedModel(Signature.of(examples, inputs, prediction="double"), [trees], LOOKUPS)
-        tested = trees.transform(examples.where(in_split(TEST)))
+        run.log_params(vars(settings))
+        bins = QuantileBins.fit(examples.where(in_split(TRAIN)), inputs, INPUT_BINS)
+        binned = bins.transform(examples.where(in_split(TRAIN)))
+        (trees,) = fit_boosted_trees(binned, "trip_id", LABEL, [settings], classifies=False)
+        signature = Signature.of(examples, inputs, prediction="double")
+        model = PackagedModel(signature, [bins, trees], LOOKUPS)
+        tested = model.score(examples.where(in_split(TEST)))
         test_rmse = regression_error(tested, LABEL, "prediction").first().rmse
         run.log_metrics({"test_rmse": test_rmse})
         run.log_model(model)
-    return FareTraining(registry.register(name, run.run_id), model, examples, test_rmse)
+    return FareTraining(registry.register(name, run.run_id), examples, test_rmse)
 
 
 def score_trips(
@@ -113,8 +117,10 @@ def taxi_training_set_lagged(spark: SparkSession, data_dir: str, windows_back: i
 def taxi_fare_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the fare model, and return its estimate for every labelled trip."""
     trips, store = _trips_and_store(spark, data_dir, JANUARY, FEBRUARY)
-    training = train_fare_model(store, Registry.temporary(spark), trips)
-    return training.model.score(training.examples).select(
+    registry = Registry.temporary(spark)
+    training = train_fare_model(store, registry, trips)
+    registered = registry.load(MODEL_NAME, training.version.version)
+    return registered.score(training.examples).select(
         "trip_id",
         LABEL,
         "split",

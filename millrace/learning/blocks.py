@@ -1,0 +1,148 @@
+"""Examples as bounded blocks of NumPy arrays, for learners that pass over them several times.
+
+Spark deals the rows evenly into blocks and caches those. In a pass, every block reports a few
+arrays of the model's size, and Spark adds them up in a tree, so only sums reach the application.
+Blocks never change: a pass adds no lineage, and a lost block is simply packed again.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions.numbers import quotient
+from millrace.plans.scopes import cached
+
+BLOCK_ROWS_SETTING = "spark.millrace.blockRows"
+DEFAULT_BLOCK_ROWS = 65_536
+SMALL_BLOCK_ROWS, SMALL_BLOCKS = 1000, 8
+MAX_BLOCKS_PER_TASK = 64
+FAN_IN = 16
+
+_SCHEMA = StructType().add("number", "long").add("content", "binary")
+
+Block = dict[str, np.ndarray]
+Report = list[np.ndarray]
+
+
+def _as_row(number: int, content: Any) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "content": [pickle.dumps(content)]})
+
+
+def _contents(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, Any]]:
+    for batch in batches:
+        for number, content in zip(batch["number"], batch["content"]):
+            yield number.as_py(), pickle.loads(content.as_buffer())
+
+
+def _sum(reports: Iterable[Report]) -> Report:
+    total = []
+    for report in reports:
+        total = [so_far + part for so_far, part in zip(total, report)] if total else report
+    return total
+
+
+def _sum_in_order(reports: pa.Table) -> Report:
+    """Adding in the order of the senders makes the rounding the same in every run."""
+    return _sum(report for _, report in _contents([reports.sort_by("number")]))
+
+
+def cut_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly that size, but for a smaller last one."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while waiting.num_rows >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting is not None and waiting.num_rows:
+        yield waiting
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Cached blocks. The first block of each task has the task's number."""
+
+    frame: DataFrame
+    tasks: int
+
+    def add_up(self, report: Callable[[Block], Report]) -> Report:
+        """The sums of the arrays that all blocks report; none if there are no blocks."""
+
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if total := _sum(report(block) for _, block in _contents(batches)):
+                yield _as_row(TaskContext.get().partitionId(), total)
+
+        def of_group(key: tuple[pa.Scalar, ...], reports: pa.Table) -> pa.Table:
+            return pa.table(_as_row(key[0].as_py(), _sum_in_order(reports)))
+
+        sums, senders = self.frame.mapInArrow(of_task, _SCHEMA), self.tasks
+        while senders > FAN_IN:
+            grouped = sums.withColumn("group", quotient(F.col("number"), FAN_IN)).groupBy("group")
+            sums, senders = grouped.applyInArrow(of_group, _SCHEMA), math.ceil(senders / FAN_IN)
+        return _sum_in_order(sums.toArrow())
+
+    def ask(self, numbers: Sequence[int], work: Callable[[int, Block], Any]) -> list[Any]:
+        """What a function makes of each of a few blocks, in the order of their numbers."""
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_as_row(number, work(number, block)) for number, block in _contents(batches))
+
+        asked = self.frame.where(F.col("number").isin(list(numbers)))
+        found = asked.mapInArrow(answers, _SCHEMA).toArrow().sort_by("number")
+        return [answer for _, answer in _contents([found])]
+
+
+def most_block_rows(spark: SparkSession) -> int:
+    """The number of rows that a task holds in memory at once."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """A task per full block until the cluster is busy, and beyond that several blocks per task."""
+    blocks = math.ceil(row_count / most_block_rows(spark))
+    busy = min(blocks, 2 * spark.sparkContext.defaultParallelism)
+    return max(2, busy, math.ceil(blocks / MAX_BLOCKS_PER_TASK))
+
+
+def cached_examples(examples: DataFrame, row_count: int) -> AbstractContextManager[DataFrame]:
+    """Cache examples in even partitions for one of Spark ML's learners."""
+    return cached(examples.repartition(tasks_for(examples.sparkSession, row_count)))
+
+
+@contextmanager
+def cached_blocks(
+    arranged: DataFrame, tasks: int, block_rows: int, pack: Callable[[pa.RecordBatch], Block]
+) -> Iterator[Blocks]:
+    """Cut the partitions of a frame into blocks that stay cached within a ``with`` block."""
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for position, batch in enumerate(cut_batches(batches, block_rows)):
+            yield _as_row(position * tasks + task, pack(batch))
+
+    with cached(arranged.mapInArrow(to_blocks, _SCHEMA)) as frame:
+        yield Blocks(frame, tasks)
+
+
+def packed_blocks(
+    examples: DataFrame, row_count: int, order: Column, pack: Callable[[pa.RecordBatch], Block]
+) -> AbstractContextManager[Blocks]:
+    """Deal examples into cached blocks.
+
+    Rows are dealt in turn, not by a key, so no number of copies can make a task larger than
+    another. ``order`` is a random draw per row, which fixes the content of each task's blocks.
+    """
+    spark = examples.sparkSession
+    tasks = max(tasks_for(spark, row_count), min(row_count // SMALL_BLOCK_ROWS, SMALL_BLOCKS))
+    dealt = examples.repartition(tasks).sortWithinPartitions(order)
+    return cached_blocks(dealt, tasks, most_block_rows(spark), pack)

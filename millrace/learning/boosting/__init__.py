@@ -1,20 +1,22 @@
-"""Gradient-boosted trees for binary labels, grown from histograms that Spark adds up.
+"""Gradient-boosted trees that need a handful of passes over the rows.
 
-Spark ML's boosting has no leaf penalties, no patience, no trees deeper than 30 levels, and makes
-sparse rows dense. The method here is the second-order, sparsity-aware one of Chen and Guestrin,
-"XGBoost: A Scalable Tree Boosting System" (2016).
+Spark ML's boosting passes over all rows once for each level of each tree, which is some hundred
+thousand passes for a sweep. It also has no leaf penalties, no patience, no trees deeper than 30
+levels, and makes sparse rows dense. The trees here are the second-order, sparsity-aware ones of
+Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016); ``training`` tells how the
+work is spread.
 """
 
 from millrace.learning.boosting.binning import GridBins, QuantileBins
-from millrace.learning.boosting.model import BoostedTrees, BoostingSettings, score_together
-from millrace.learning.boosting.training import TrainingRows, packed_rows
+from millrace.learning.boosting.model import BoostedTrees, score_together
+from millrace.learning.boosting.settings import BoostingSettings
+from millrace.learning.boosting.training import fit_boosted_trees
 
 __all__ = [
     "BoostedTrees",
     "BoostingSettings",
     "GridBins",
     "QuantileBins",
-    "TrainingRows",
-    "packed_rows",
+    "fit_boosted_trees",
     "score_together",
 ]

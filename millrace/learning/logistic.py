@@ -1,24 +1,26 @@
 """Multinomial logistic regression with an L1 penalty, over numbers and one-hot columns.
 
-Spark ML keeps all coefficients in one matrix that every task receives, so it gets only the
-columns whose coefficients are counted to be few. A column with more categories than that has
-its coefficients in a table instead, fitted afterwards by aggregation and applied by a join.
+The coefficients are one matrix that every task receives, so it takes only the columns whose
+coefficients are counted to be few. A column with more categories than that has its coefficients
+in a table instead, fitted afterwards by aggregation and applied by a join.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column
-from millrace.learning.ensembles import training_examples
+from millrace.learning import newton
+from millrace.learning.blocks import cached_examples
 from millrace.operators.joins import lookup_join
-from millrace.preparation.categories import class_names, class_number
+from millrace.preparation.categories import class_number, class_sizes
 from millrace.preparation.stages import Stage
-from millrace.preparation.vectors import Assemble, to_ml_vector
+from millrace.preparation.vectors import Assemble, read_entries, to_ml_vector
 from millrace.sources.tables import local_frame
 from millrace.workspace import materialize
 
@@ -26,13 +28,33 @@ MAX_SHARED_COEFFICIENTS = 1_000_000
 CATEGORY_PASSES = 8
 
 
+def _solve_by_gradient(
+    examples: DataFrame, row_count: int, width: int, inverse_strength: float, max_iterations: int
+) -> np.ndarray:
+    """Spark ML's solution, for coefficients too many for a matrix of second derivatives."""
+    solver = LogisticRegression(
+        family="multinomial",
+        labelCol="class_no",
+        elasticNetParam=1.0,
+        regParam=1 / (inverse_strength * row_count),
+        maxIter=max_iterations,
+    )
+    vectors = examples.withColumn("features", to_ml_vector(F.col("features"), width))
+    with cached_examples(vectors, row_count) as spread:
+        model = solver.fit(spread)
+    return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+
+
 @dataclass(frozen=True, eq=False)
 class SparseLogistic(Stage):
-    """Adds ``probabilities``, one for each of the ``classes``."""
+    """Adds ``probabilities``, one for each of the ``classes``.
+
+    ``weights`` has a row per class: the coefficients of the ``shared`` vector, then the intercept.
+    """
 
     classes: Sequence[str]
     shared: Assemble
-    model: LogisticRegressionModel | None
+    weights: np.ndarray
     category_effects: Mapping[str, DataFrame]
 
     @classmethod
@@ -44,37 +66,36 @@ class SparseLogistic(Stage):
         one_hot_widths: Mapping[str, int],
         inverse_strength: float,
         max_iterations: int = 100,
-        tolerance: float = 1e-4,
         max_shared_coefficients: int = MAX_SHARED_COEFFICIENTS,
     ) -> "SparseLogistic":
         """Minimize ``inverse_strength`` times the summed cross-entropy plus the L1 norm.
 
-        The norm is that of the coefficients of standardized features; intercepts are free. The
-        rows are read several times, so they should be stored.
+        The norm is that of the coefficients of standardized features; intercepts are free. Up to
+        a thousand coefficients are solved to convergence, and more for ``max_iterations`` steps.
         """
-        classes = class_names(training, label)
+        sizes = class_sizes(training, label)
+        classes, row_count = list(sizes), sum(sizes.values())
         room, shared_widths = max_shared_coefficients // max(1, len(classes)) - len(numbers), {}
         for name, width in sorted(one_hot_widths.items(), key=lambda item: item[1]):
             if width <= room:
                 shared_widths[name], room = width, room - width
-        fitted = cls(classes, Assemble(list(numbers), shared_widths), None, {})
+        shared = Assemble(list(numbers), shared_widths)
         if len(classes) < 2:
-            return fitted
-
-        row_count = training.count()
-        training = training.withColumn("_class", class_number(label, classes))
-        solver = LogisticRegression(
-            family="multinomial",
-            labelCol="_class",
-            elasticNetParam=1.0,
-            regParam=1 / (inverse_strength * row_count),
-            maxIter=max_iterations,
-            tol=tolerance,
-        )
-        examples = fitted._with_vector(training).select("features", "_class")
-        with training_examples(examples, row_count) as spread:
-            fitted = replace(fitted, model=solver.fit(spread))
-
+            return cls(classes, shared, np.zeros((len(classes), shared.size + 1)), {})
+
+        training = training.withColumn("class_no", class_number(label, classes))
+        examples = shared.transform(training).select("features", "class_no")
+        if len(classes) * (shared.size + 1) <= newton.MAX_COEFFICIENTS:
+            weights = newton.solve_by_newton(
+                examples, row_count, len(classes), shared.size, inverse_strength
+            )
+        else:
+            weights = _solve_by_gradient(
+                examples, row_count, shared.size, inverse_strength, max_iterations
+            )
+        weights[:, -1] -= weights[:, -1].mean()
+
+        fitted = cls(classes, shared, weights, {})
         for name in [name for name in one_hot_widths if name not in shared_widths]:
             effects = _fit_effects(fitted._with_margins(training), name, classes, inverse_strength)
             fitted = replace(fitted, category_effects={**fitted.category_effects, name: effects})
@@ -83,28 +104,29 @@ class SparseLogistic(Stage):
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each class's coefficients of the numeric columns, and its 'intercept'."""
         rows = []
-        if self.model is not None:
-            intercepts = self.model.interceptVector.toArray()
-            matrix = self.model.coefficientMatrix.toArray().tolist()
-            for name, intercept, weights in zip(self.classes, intercepts, matrix):
-                rows.append((name, "intercept", float(intercept - intercepts.mean())))
+        if len(self.classes) > 1:
+            for name, (*weights, intercept) in zip(self.classes, self.weights.tolist()):
+                rows.append((name, "intercept", intercept))
                 rows += [(name, term, weight) for term, weight in zip(self.shared.numbers, weights)]
         return local_frame(spark, rows, "class_name string, term string, coefficient double")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        if self.model is None:
-            certain = F.array_repeat(F.lit(1.0), len(self.classes))
-            return rows.withColumn("probabilities", certain)
         return _with_softmax(self._with_margins(rows)).drop("_margins")
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        vector = to_ml_vector(F.col("features"), self.shared.size)
-        return self.shared.transform(rows).withColumn("features", vector)
-
     def _with_margins(self, rows: DataFrame) -> DataFrame:
-        margins = vector_to_array(F.col("rawPrediction")).alias("_margins")
-        scored = self.model.transform(self._with_vector(rows))
-        scored = scored.select(*map(column, rows.columns), margins)
+        weights = self.weights
+
+        @F.arrow_udf("array<double>")
+        def margins(vectors: pa.Array) -> pa.Array:
+            row, index, value = read_entries(vectors)
+            found = np.tile(weights[:, -1], (len(vectors), 1))
+            for class_no, coefficients in enumerate(weights):
+                found[:, class_no] += np.bincount(row, coefficients[index] * value, len(vectors))
+            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(weights)
+            return pa.ListArray.from_arrays(offsets, found.ravel())
+
+        scored = self.shared.transform(rows).withColumn("_margins", margins("features"))
+        scored = scored.drop("features")
         for name, effects in self.category_effects.items():
             category = _indicator(name)["index"].alias("_category")
             keyed = scored.select("*", category)
@@ -139,13 +161,13 @@ def _fit_effects(
     cross-entropy is at most one half, so steps of that size never raise the objective.
     """
     category = _indicator(name)["index"].alias("_category")
-    rows = materialize(scored.select(category, "_class", "_margins"), "margins")
+    rows = materialize(scored.select(category, "class_no", "_margins"), "margins")
     share = F.count("*") / rows.count()
     step = 2 / F.count("*")
     penalty = step * F.sqrt(share * (1 - share)) / inverse_strength
 
     def improved(number: int) -> Column:
-        error = F.col("probabilities")[number] - (F.col("_class") == number).cast("double")
+        error = F.col("probabilities")[number] - (F.col("class_no") == number).cast("double")
         moved = F.max(F.col("_effects")[number]) - step * F.sum(error)
         return F.signum(moved) * F.greatest(F.abs(moved) - penalty, F.lit(0.0))
 

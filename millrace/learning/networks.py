@@ -1,31 +1,28 @@
 """Data-parallel training of small dense networks.
 
-Training goes in stretches. In each, every worker starts from the same weights and takes the same
-number of mini-batch steps on its own shard, and then the results are averaged (local SGD, as in
-Stich, "Local SGD Converges Fast and Communicates Little", 2019). A stretch is an ordinary Spark
-job, so a lost executor costs one task, and all trials of a sweep share each pass over the data.
+In each epoch, every worker starts from the same weights and takes the same number of mini-batch
+steps on its own shard, and then the results are averaged (local SGD, as in Stich, "Local SGD
+Converges Fast and Communicates Little", 2019). A shard that is larger than a block is shared out
+among more workers. An epoch is an ordinary Spark job, so a lost executor costs one task, and all
+trials of a sweep share each pass over the data.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.learning import layers
+from millrace.learning.blocks import Block, Blocks, cached_blocks, most_block_rows, tasks_for
 from millrace.learning.metrics import MIN_PROBABILITY
-from millrace.learning.search import has_stalled
-from millrace.plans.scopes import cached
+from millrace.learning.search import stalled_after
 from millrace.preparation.stages import Stage
 
-STRETCH_ROWS = 32_768
-MAX_DIRECT_REPORTS = 32
 UNKNOWN_CLASS_LOSS = -math.log(MIN_PROBABILITY)
 
 
@@ -85,7 +82,6 @@ class Training:
     settings: NetworkSettings
     network: DenseNetwork
     memory: np.ndarray
-    steps_taken: int = 0
     history: list[DenseNetwork] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
 
@@ -94,21 +90,21 @@ class Training:
         """Whether the epochs are used up, or the loss has stalled or diverged."""
         return (
             len(self.losses) >= self.settings.epochs
-            or has_stalled(self.losses, self.settings.patience)
+            or stalled_after(self.losses, self.settings.patience) is not None
             or not all(map(math.isfinite, self.losses))
         )
 
 
-class _Stretch(NamedTuple):
+class _Epoch(NamedTuple):
     """What a worker needs to carry one trial on for ``steps`` batches."""
 
     settings: NetworkSettings
     network: DenseNetwork
     memory: np.ndarray
-    steps_taken: int
+    number: int
     steps: int
 
-    def run(self, shard: int, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def run(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The mean loss, the weights and the optimizer's memory afterwards, as one vector.
 
         The last batch is filled up with rows from the first, so that every row is used and all
@@ -117,11 +113,10 @@ class _Stretch(NamedTuple):
         settings, weights, memory = self.settings, self.network.weights.copy(), self.memory.copy()
         views = layers.layer_views(weights, self.network.sizes)
         direction = layers.OPTIMIZERS[settings.optimizer]
-        generator = np.random.default_rng([settings.seed, self.steps_taken, shard])
-        batches = np.resize(generator.permutation(len(targets)), (self.steps, settings.batch_size))
-        total = 0.0
+        order = np.random.default_rng([settings.seed, self.number]).permutation(len(targets))
+        batches, total = np.resize(order, (self.steps, settings.batch_size)), 0.0
         with np.errstate(over="ignore", invalid="ignore"):
-            for step_no, batch in enumerate(batches, start=self.steps_taken + 1):
+            for step_no, batch in enumerate(batches, start=self.number * self.steps + 1):
                 loss, gradient = layers.backpropagate(
                     views, features[batch], targets[batch], self.network.loss
                 )
@@ -130,9 +125,32 @@ class _Stretch(NamedTuple):
         return np.concatenate([[total / self.steps], weights, memory.ravel()])
 
 
-def workers_for(row_count: int) -> int:
-    """The number of shards at which an epoch is a single stretch."""
-    return max(2, math.ceil(row_count / STRETCH_ROWS))
+def _run_epoch(blocks: Blocks, active: Sequence[Training], block_rows: int, lanes: int) -> None:
+    epochs = [
+        _Epoch(
+            training.settings,
+            training.network,
+            training.memory,
+            len(training.losses),
+            math.ceil(block_rows / training.settings.batch_size),
+        )
+        for training in active
+    ]
+
+    def report(block: Block) -> list[np.ndarray]:
+        """Each result of the block's lane behind a 1, which counts the workers when added up."""
+        return [
+            np.append(1.0, epoch.run(block["features"], block["targets"]))
+            if position % lanes == block["lane"]
+            else np.zeros(1)
+            for position, epoch in enumerate(epochs)
+        ]
+
+    for training, sums in zip(active, blocks.add_up(report)):
+        state = (sums[2:] / sums[0]).reshape(3, -1)
+        training.network, training.memory = replace(training.network, weights=state[0]), state[1:]
+        training.history.append(training.network)
+        training.losses.append(float(sums[1] / sums[0]))
 
 
 def train_networks(
@@ -140,8 +158,10 @@ def train_networks(
 ) -> list[Training]:
     """Train one network per trial on dealt rows with ``features`` and a ``target``.
 
-    With ``classes`` the target is a class number, otherwise it is the value to estimate.
+    With ``classes`` the target is a class number, otherwise it is the value to estimate. The rows
+    are read twice, so they should be stored.
     """
+    spark = dealt.sparkSession
     shards, shard_rows, mean_target = dealt.agg(
         F.max("shard") + 1, F.max("place") + 1, F.coalesce(F.avg("target"), F.lit(0.0))
     ).first()
@@ -154,87 +174,27 @@ def train_networks(
     if shards is None:
         return trainings
 
-    stretches = math.ceil(shard_rows / STRETCH_ROWS)
-    # With few shards, the trials are split into lanes as well, to keep all cores busy.
-    lanes = max(1, min(len(trials), dealt.sparkSession.sparkContext.defaultParallelism // shards))
-    with cached(_blocks(dealt, shards, stretches, lanes)) as blocks:
-        while active := [training for training in trainings if not training.is_over]:
-            losses = [
-                _run_stretch(
-                    blocks.where(F.col("stretch") == stretch),
-                    active,
-                    math.ceil(shard_rows / stretches),
-                    shards,
-                    lanes,
-                )
-                for stretch in range(stretches)
-            ]
-            for training, loss in zip(active, np.mean(losses, axis=0)):
-                training.history.append(training.network)
-                training.losses.append(float(loss))
-    return trainings
-
-
-def _blocks(dealt: DataFrame, shards: int, stretches: int, lanes: int) -> DataFrame:
-    """One row per shard, stretch and lane, holding at most ``STRETCH_ROWS`` examples."""
-    example = F.struct("place", F.col("target").cast("double").alias("target"), "features")
-    return (
-        dealt.groupBy("shard", (F.col("place") % stretches).alias("stretch"))
-        .agg(F.sort_array(F.collect_list(example)).alias("examples"))
-        .select(
-            "shard",
-            "stretch",
-            F.col("examples.target").alias("targets"),
-            F.flatten("examples.features").alias("features"),
-            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        )
-        .repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
+    parts = min(shard_rows, math.ceil(tasks_for(spark, shards * shard_rows) / shards))
+    part_rows = math.ceil(shard_rows / parts)
+    block_rows = math.ceil(part_rows / math.ceil(part_rows / most_block_rows(spark)))
+    # While there are fewer parts than cores, the trials are split into lanes as well.
+    lanes = max(1, min(len(trials), spark.sparkContext.defaultParallelism // (shards * parts)))
+    task = (F.col("shard") * parts + F.col("place") % parts) * lanes + F.col("lane")
+    arranged = (
+        dealt.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .repartitionById(shards * parts * lanes, task.cast("int"))
+        .sortWithinPartitions("place")
+        .select("lane", "features", F.col("target").cast("double"))
     )
 
+    def pack(batch: pa.RecordBatch) -> Block:
+        lane, targets = batch["lane"].to_numpy()[0], batch["target"].to_numpy()
+        return {"lane": lane, "features": _matrix(batch["features"], inputs), "targets": targets}
 
-def _run_stretch(
-    blocks: DataFrame, active: Sequence[Training], block_rows: int, shards: int, lanes: int
-) -> list[float]:
-    """Carry the trials on over one block per shard, and return their mean losses."""
-    work = [
-        _Stretch(
-            training.settings,
-            training.network,
-            training.memory,
-            training.steps_taken,
-            math.ceil(block_rows / training.settings.batch_size),
-        )
-        for training in active
-    ]
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, lane, targets, features in zip(
-                *batch.select(["shard", "lane", "targets", "features"]).columns
-            ):
-                targets = targets.values.to_numpy()
-                features = features.values.to_numpy().reshape(len(targets), -1)
-                for number in range(lane.as_py(), len(work), lanes):
-                    report = work[number].run(shard.as_py(), features, targets)
-                    yield pa.record_batch({"trial": [number], "report": [report]})
-
-    reports = blocks.mapInArrow(train, "trial bigint, report array<double>")
-    if shards > MAX_DIRECT_REPORTS:
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("report"))))
-        reports = reports.groupBy("trial").agg(mean.alias("report"))
-    by_trial = [[] for _ in work]
-    for number, report in reports.collect():
-        by_trial[number].append(report)
-
-    losses = []
-    for training, stretch, trial_reports in zip(active, work, by_trial):
-        averaged = np.mean(trial_reports, axis=0)
-        state = averaged[1:].reshape(3, -1)
-        training.network = DenseNetwork(stretch.network.sizes, state[0], stretch.network.classifies)
-        training.memory = state[1:]
-        training.steps_taken += stretch.steps
-        losses.append(averaged[0])
-    return losses
+    with cached_blocks(arranged, shards * parts * lanes, block_rows, pack) as blocks:
+        while active := [training for training in trainings if not training.is_over]:
+            _run_epoch(blocks, active, block_rows, lanes)
+    return trainings
 
 
 class Evaluation(NamedTuple):

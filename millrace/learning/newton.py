@@ -1,0 +1,118 @@
+"""Softmax regression with an L1 penalty and few coefficients, solved in about a dozen passes.
+
+Each pass adds up the loss with its first and second derivatives over all rows. The penalized
+quadratic that they define is small enough to minimize on the spot (Lee, Sun and Saunders,
+"Proximal Newton-type methods for minimizing composite functions", 2014). On collinear inputs, a
+solver that only sees first derivatives needs hundreds of passes to get as close.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.learning.blocks import Block, Blocks, Report, packed_blocks
+from millrace.learning.layers import log_softmax
+from millrace.preparation.vectors import read_entries
+
+MAX_COEFFICIENTS = 1000
+MAX_PASSES = 200
+MAX_INNER_STEPS = 2000
+ROWS_AT_ONCE = 2048
+TOLERANCE = 1e-6
+
+
+class _Point(NamedTuple):
+    """Flat weights with their objective, and the derivatives of its smooth part."""
+
+    weights: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def _derivatives(block: Block, weights: np.ndarray) -> Report:
+    """A block's summed cross-entropy, with its gradient and Hessian for the flattened weights."""
+    classes, width = weights.shape
+    truth = np.arange(len(block["class_no"])), block["class_no"]
+    logarithms = log_softmax(block["inputs"] @ weights.T)
+    errors = np.exp(logarithms)
+
+    hessian, same_class = np.zeros((classes, width, classes, width)), np.arange(classes)
+    for start in range(0, len(errors), ROWS_AT_ONCE):
+        inputs, chances = (part[start : start + ROWS_AT_ONCE] for part in (block["inputs"], errors))
+        weighted = np.einsum("rc,ri->rci", chances, inputs).reshape(len(inputs), -1)
+        hessian -= (weighted.T @ weighted).reshape(hessian.shape)
+        hessian[same_class, :, same_class] += (weighted.T @ inputs).reshape(classes, width, width)
+
+    errors[truth] -= 1
+    gradient = (errors.T @ block["inputs"]).ravel()
+    return [-logarithms[truth].sum(), gradient, hessian.reshape(weights.size, weights.size)]
+
+
+def _minimize_quadratic(point: _Point, penalty: np.ndarray) -> np.ndarray:
+    """The weights at which the objective would be least if its curvature did not change.
+
+    Accelerated proximal gradient steps, scaled per weight and restarted when they overshoot.
+    """
+    spread = np.sqrt(point.hessian.diagonal().clip(0) + TOLERANCE)
+    steepest = max(np.linalg.eigvalsh(point.hessian / np.outer(spread, spread))[-1], 1.0)
+    step = 1 / (steepest * spread * spread)
+    weights, ahead, streak = point.weights, point.weights, 0
+    for _ in range(MAX_INNER_STEPS):
+        moved = ahead - step * (point.gradient + point.hessian @ (ahead - point.weights))
+        shrunk = moved - moved.clip(-step * penalty, step * penalty)
+        change = shrunk - weights
+        if (change * change / step).sum() < TOLERANCE**2 * point.objective:
+            return shrunk
+        streak = 0 if ((ahead - shrunk) / step) @ change > 0 else streak + 1
+        weights, ahead = shrunk, shrunk + streak / (streak + 3) * change
+    return weights
+
+
+def _descend(blocks: Blocks, shape: tuple[int, int], penalty: np.ndarray) -> np.ndarray:
+    def measure(weights: np.ndarray) -> _Point:
+        loss, *slopes = blocks.add_up(lambda block: _derivatives(block, weights.reshape(shape)))
+        return _Point(weights, loss + penalty @ np.abs(weights), *slopes)
+
+    point, move = measure(np.zeros(len(penalty))), None
+    for _ in range(MAX_PASSES):
+        if move is None:
+            move = _minimize_quadratic(point, penalty) - point.weights
+        lighter = np.abs(point.weights) - np.abs(point.weights + move)
+        promised = penalty @ lighter - point.gradient @ move
+        if promised <= TOLERANCE * point.objective:
+            return point.weights.reshape(shape)
+        tried = measure(point.weights + move)
+        if tried.objective <= point.objective - promised / 100:
+            point, move = tried, None
+        else:
+            move = move / 2
+    raise RuntimeError(f"the regression did not converge in {MAX_PASSES} passes")
+
+
+def solve_by_newton(
+    examples: DataFrame, row_count: int, classes: int, width: int, inverse_strength: float
+) -> np.ndarray:
+    """For each class, its coefficients and then its intercept.
+
+    The examples have ``features`` of the given width and a ``class_no``. As in Spark ML, the
+    penalty is on the coefficients that the features would have if they were standardized.
+    """
+
+    def pack(batch: pa.RecordBatch) -> Block:
+        row, index, value = read_entries(batch["features"])
+        inputs = np.zeros((batch.num_rows, width + 1))
+        inputs[row, index], inputs[:, width] = value, 1.0
+        return {"inputs": inputs, "class_no": batch["class_no"].to_numpy()}
+
+    with packed_blocks(examples, row_count, F.xxhash64("features", "class_no"), pack) as blocks:
+        sums, squares = blocks.add_up(
+            lambda block: [block["inputs"].sum(axis=0), np.square(block["inputs"]).sum(axis=0)]
+        )
+        deviations = np.sqrt((squares / row_count - (sums / row_count) ** 2).clip(0))[:width]
+        # Any penalty at all keeps a constant feature at 0 and leaves its work to the intercept.
+        penalty = np.append(np.where(deviations > 0, deviations, 1.0), 0.0) / inverse_strength
+        return _descend(blocks, (classes, width + 1), np.tile(penalty, classes))

@@ -23,10 +23,10 @@ MAX_CLASSES = 10_000
 CATEGORY_BYTES = 64
 
 
-def class_names(df: DataFrame, label: str) -> list[str]:
-    """The distinct non-null labels in code point order, for a classifier's few classes."""
-    labels = df.select(column(label)).dropna().distinct()
-    return sorted(collect_small(labels, MAX_CLASSES).column(0).to_pylist())
+def class_sizes(df: DataFrame, label: str) -> dict[str, int]:
+    """The rows of each non-null label, in code point order, for a classifier's few classes."""
+    sizes = df.select(column(label).alias("name")).dropna().groupBy("name").count()
+    return dict(sorted(zip(*collect_small(sizes, MAX_CLASSES).to_pydict().values())))
 
 
 def class_number(label: str, classes: Sequence[str]) -> Column:

@@ -8,6 +8,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ def no_entries() -> Column:
     return F.array().cast(ENTRIES)
 
 
+def read_entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, index and value of every entry in a batch of vectors."""
+    index, value = (part.to_numpy() for part in vectors.flatten().flatten())
+    return np.repeat(np.arange(len(vectors)), vectors.value_lengths()), index, value
+
+
 def to_ml_vector(entries: Column, size: int) -> Column:
     """Entries as a sparse Spark ML vector.
 
