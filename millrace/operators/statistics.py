@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from millrace.functions.columns import column
-from millrace.functions.numbers import finite, is_finite
+from millrace.functions.columns import column, quote_name, quote_text
+from millrace.functions.numbers import finite, finite_sql, is_finite
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import RunningSum, top_per_group, with_running_sums
 from millrace.sources.tables import local_frame
@@ -29,27 +29,28 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def _finite_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, which would otherwise hash as another value.
-    return df.select(*(finite(column(name).cast("double") + 0.0).alias(name) for name in columns))
+    return df.selectExpr(*(f"{finite_sql(name)} AS {quote_name(name)}" for name in columns))
 
 
-def _summarize(df: DataFrame, summary: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+def _row_per_column(columns: Sequence[str], fields: Callable[[str], Mapping[str, str]]) -> Column:
+    """A list with a struct for each column: its ``column_name``, then fields given in SQL."""
+
+    def row(name: str) -> str:
+        named = {"column_name": quote_text(name), **fields(name)}
+        return f"struct({', '.join(f'{value} AS {label}' for label, value in named.items())})"
+
+    return F.expr(f"array({', '.join(map(row, columns))})")
+
+
+def _summarize(df: DataFrame, summary: Callable[[str], Mapping[str, str]]) -> DataFrame:
     """One row of aggregates for each column, from a single pass and even without input rows."""
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(value.alias(label) for label, value in summary(name).items()),
-        )
-        for name in df.columns
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return df.agg(_row_per_column(df.columns, summary).alias("rows")).select(F.inline("rows"))
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value`` for each finite value of the columns."""
-    doubles = df.select(*by, *(column(name).cast("double").alias(name) for name in columns))
-    values = doubles.unpivot(list(by), None, "column_name", "value")
-    return values.where(is_finite("value"))
+    values = _row_per_column(columns, lambda name: {"value": f"double({quote_name(name)})"})
+    return df.select(*by, F.inline(values)).where(is_finite("value"))
 
 
 def describe(
@@ -57,18 +58,18 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation and range per column, and on request estimated quartiles."""
 
-    def summary(name: str) -> dict[str, Column]:
-        value = column(name)
+    def summary(name: str) -> dict[str, str]:
+        value = quote_name(name)
         found = {
-            "value_count": F.count(value),
-            "mean": F.avg(value),
-            "stddev": F.stddev_samp(value),
-            "min_value": F.min(value),
+            "value_count": f"count({value})",
+            "mean": f"avg({value})",
+            "stddev": f"stddev_samp({value})",
+            "min_value": f"min({value})",
         }
         if quartiles:
-            estimates = F.percentile_approx(value, QUARTILES, RANK_ACCURACY)
-            found.update(q25=estimates[0], q50=estimates[1], q75=estimates[2])
-        return {**found, "max_value": F.max(value)}
+            estimates = f"percentile_approx({value}, array{QUARTILES}, {RANK_ACCURACY})"
+            found.update(q25=f"{estimates}[0]", q50=f"{estimates}[1]", q75=f"{estimates}[2]")
+        return {**found, "max_value": f"max({value})"}
 
     return _summarize(_finite_doubles(df, columns or numeric_columns(df)), summary)
 
@@ -76,11 +77,11 @@ def describe(
 def missing_counts(df: DataFrame) -> DataFrame:
     """For every column, the rows in which it is null or NaN."""
 
-    def summary(name: str) -> dict[str, Column]:
-        missing = column(name).isNull()
+    def summary(name: str) -> dict[str, str]:
+        missing = f"{quote_name(name)} IS NULL"
         if isinstance(df.schema[name].dataType, FloatType | DoubleType):
-            missing |= F.isnan(column(name))
-        return {"has_missing": F.count_if(missing) > 0, "missing_count": F.count_if(missing)}
+            missing += f" OR isnan({quote_name(name)})"
+        return {"has_missing": f"count_if({missing}) > 0", "missing_count": f"count_if({missing})"}
 
     return _summarize(df, summary)
 
@@ -88,20 +89,19 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def estimate_profile(df: DataFrame) -> DataFrame:
     """Profile the numeric columns in one pass that shuffles only fixed-size sketches."""
 
-    def summary(name: str) -> dict[str, Column]:
-        value = column(name)
-        sketch = F.hll_sketch_agg(
-            F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS
-        )
+    def summary(name: str) -> dict[str, str]:
+        value = quote_name(name)
+        digest = f"CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END"
+        sketch = f"hll_sketch_agg({digest}, {DISTINCT_SKETCH_BITS})"
         return {
-            "value_count": F.count(value),
-            "missing_count": F.count("*") - F.count(value),
-            "zero_count": F.count_if(value == 0),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "mean": F.avg(value),
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
-            "median_estimate": F.percentile_approx(value, 0.5, RANK_ACCURACY // 10),
+            "value_count": f"count({value})",
+            "missing_count": f"count(*) - count({value})",
+            "zero_count": f"count_if({value} = 0)",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            "mean": f"avg({value})",
+            "distinct_estimate": f"hll_sketch_estimate({sketch})",
+            "median_estimate": f"percentile_approx({value}, 0.5, {RANK_ACCURACY // 10})",
         }
 
     return _summarize(_finite_doubles(df, numeric_columns(df)), summary)
@@ -110,16 +110,13 @@ def estimate_profile(df: DataFrame) -> DataFrame:
 def _cells(df: DataFrame) -> DataFrame:
     """One row per cell: ``column_name``, and the value as a finite ``number`` or as ``text``."""
     numeric = set(numeric_columns(df))
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (column(name).cast("double") if name in numeric else no_number).alias("number"),
-            (no_text if name in numeric else column(name).cast("string")).alias("text"),
-        )
-        for name in df.columns
-    ]
-    return df.select(F.inline(F.array(*cells))).withColumn("number", finite("number") + 0.0)
+
+    def cell(name: str) -> dict[str, str]:
+        number, text = (quote_name(name), "NULL") if name in numeric else ("NULL", quote_name(name))
+        return {"number": f"double({number})", "text": f"string({text})"}
+
+    cells = df.select(F.inline(_row_per_column(df.columns, cell)))
+    return cells.withColumn("number", F.expr(finite_sql("number")))
 
 
 def _is_present() -> Column:
@@ -247,7 +244,7 @@ def column_maxima(
     df: DataFrame, columns: Sequence[str], subsets: Mapping[str, Column]
 ) -> DataFrame:
     """One row per named subset of the rows, with each column's maximum over all of that subset."""
-    values = {name: finite(column(name).cast("double")) for name in columns}
+    values = {name: F.expr(finite_sql(name)) for name in columns}
     rows = [
         F.struct(
             F.lit(subset).alias("subset"),

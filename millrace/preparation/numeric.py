@@ -8,9 +8,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column
-from millrace.functions.numbers import clip, finite, is_finite, parse_double
-from millrace.operators.frames import map_columns
+from millrace.functions.columns import column, doubles, quote_number
+from millrace.functions.numbers import clip, finite, finite_sql, parse_double
 from millrace.operators.statistics import frequent_values, numeric_columns
 from millrace.preparation.stages import Stage
 
@@ -25,8 +24,7 @@ class Moments(NamedTuple):
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of those columns that have a finite value, from one pass."""
-    values = F.array(*map(column, columns)).cast("array<double>")
-    cells = df.select(F.posexplode(values).alias("position", "value"))
+    cells = df.select(F.posexplode(doubles(columns)).alias("position", "value"))
     value = finite("value")
     # Adding up equal values leaves rounding errors, which would make a constant column vary.
     is_constant = F.min(value) == F.max(value)
@@ -45,7 +43,10 @@ class ParseNumbers(Stage):
     columns: Sequence[str]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return map_columns(rows, parse_double, self.columns)
+        # As one list: a parser for each column makes the generated method too long for the JIT.
+        numbers = F.transform(F.array(*map(column, self.columns)), parse_double)
+        parsed = {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(self.columns)}
+        return rows.withColumn("_numbers", numbers).withColumns(parsed).drop("_numbers")
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,12 +74,13 @@ class FillMissing(Stage):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         numeric = set(numeric_columns(rows))
-        return rows.withColumns(
-            {
-                name: F.coalesce(finite(name) if name in numeric else column(name), F.lit(value))
-                for name, value in self.values.items()
-            }
-        )
+
+        def filled(name: str, value: Any) -> Column:
+            if name in numeric:
+                return F.expr(f"coalesce({finite_sql(name)}, {quote_number(value)})")
+            return F.coalesce(column(name), F.lit(value))
+
+        return rows.withColumns({name: filled(name, value) for name, value in self.values.items()})
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,11 +110,9 @@ class Standardize(Stage):
         return rows.withColumns({name: self._scaled(name) for name in self.means})
 
     def _scaled(self, name: str) -> Column:
-        if self.means[name] is None:
-            return F.lit(self.missing).cast("double")
-        value = column(name)
-        scaled = (value - self.means[name]) / self.deviations[name]
-        return F.when(is_finite(value), scaled).otherwise(self.missing)
+        mean, deviation = quote_number(self.means[name]), quote_number(self.deviations[name])
+        scaled = f"({finite_sql(name)} - {mean}) / {deviation}"
+        return F.expr(f"coalesce({scaled}, {quote_number(self.missing)})")
 
 
 @dataclass(frozen=True, eq=False)

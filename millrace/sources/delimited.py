@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column
+from millrace.functions.columns import column, constant
 from millrace.functions.numbers import parse_as
 from millrace.operators.joins import lookup_join
+from millrace.sources.files import file_heads
 from millrace.sources.tables import collect_small, write_table
 from millrace.workspace import materialize
 
@@ -38,25 +39,28 @@ class Loaded(NamedTuple):
     records_path: str
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """A line's RFC 4180 fields, still quoted; null if a quote is stray or unclosed."""
+def _split_fields(line: Column, separator: str) -> Column:
+    """A line's RFC 4180 fields, inner quotes still doubled; null if a quote is stray or open."""
     if len(separator) != 1 or separator == '"':
         raise ValueError("the separator must be one character other than a quote")
     mark = re.escape(separator)
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
+    in_quotes, plain = r'(?:[^"]++|"")*+', rf'[^"{mark}]*+'
+    field = rf'(?:"{in_quotes}"|{plain})'
+    content = rf'"?+((?<="){in_quotes}|{plain})"?+{mark}'
     return F.when(~line.contains('"'), F.split(line, mark)).when(
         line.rlike(rf"\A{field}(?:{mark}{field})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"), 1),
+        F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(content), 1),
     )
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def _cell(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))
+def _cell(field: Column, data_type: str = "string") -> Column:
+    if data_type == "string":
+        return F.when(field != "", _unquote(field))
+    return parse_as(field, data_type)
 
 
 def _column_name(name: Column, position: Column) -> Column:
@@ -79,15 +83,13 @@ class DelimitedFiles:
     ):
         self._lines = lines.select(*SOURCE, "line_text")
         self._separator = separator
-        first_lines = lines.groupBy("file_path").agg(
-            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-        )
         names = F.transform(
-            split_fields(F.col("header"), separator), lambda field: rename(_unquote(field))
+            _split_fields(F.col("line_text"), separator), lambda field: rename(_unquote(field))
         )
-        self.headers = materialize(
-            first_lines.select("file_path", "header_no", names.alias("names")), "headers"
+        headers = file_heads(lines, 1).select(
+            "file_path", F.col("line_no").alias("header_no"), names.alias("names")
         )
+        self.headers = materialize(headers, "headers")
 
     def columns(self) -> DataFrame:
         """One row per file and header field. An unnamed one is called '_c' plus its position."""
@@ -118,7 +120,7 @@ class DelimitedFiles:
     def load_text(self, path: str) -> Loaded:
         """Like ``load``, for every field and without types: the lists ``names`` and ``cells``."""
         parsed = self._parsed(F.transform("names", _column_name).alias("names"))
-        cells = F.transform("fields", _cell).alias("cells")
+        cells = F.transform("fields", lambda field: _cell(field)).alias("cells")
         return self._write(parsed, [F.col("names"), cells], path)
 
     def column_types(self) -> DataFrame:
@@ -127,15 +129,15 @@ class DelimitedFiles:
             "file_path",
             F.posexplode(F.when(~F.col("damaged"), F.col("fields"))).alias("column_no", "field"),
         )
-        cells = fields.select("file_path", "column_no", _cell(F.col("field")).alias("cell"))
+        cells = fields.where(F.col("field") != "")
         narrowest = F.coalesce(
             *(
-                F.when(parse_as("cell", data_type).isNotNull(), rank)
+                F.when(parse_as("field", data_type).isNotNull(), rank)
                 for rank, data_type in enumerate(INFERRED_TYPES)
             )
         )
         found = cells.groupBy("file_path", "column_no").agg(
-            F.count("cell").alias("value_count"), F.max(narrowest).alias("rank")
+            F.count("*").alias("value_count"), F.max(narrowest).alias("rank")
         )
         inferred = F.get(F.lit(list(INFERRED_TYPES)), F.col("rank"))
         return (
@@ -158,20 +160,21 @@ class DelimitedFiles:
         )
         return (
             lines.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("fields", split_fields(F.col("line_text"), self._separator))
+            .withColumn("fields", _split_fields(F.col("line_text"), self._separator))
             .withColumn("damage", damage)
             .withColumn("damaged", F.col("damage").isNotNull())
         )
 
     @staticmethod
     def _positions(fields: Mapping[str, Field]) -> Column:
-        found = (F.array_position("names", field.header) - 1 for field in fields.values())
-        return F.array(*found).cast("array<int>").alias("positions")
+        wanted = constant([field.header for field in fields.values()], "array<string>")
+        found = F.transform(wanted, lambda header: F.array_position("names", header) - 1)
+        return found.cast("array<int>").alias("positions")
 
     @staticmethod
     def _typed(fields: Mapping[str, Field]) -> list[Column]:
         return [
-            parse_as(_cell(F.get("fields", F.col("positions")[index])), field.data_type).alias(name)
+            _cell(F.expr(f"get(fields, positions[{index}])"), field.data_type).alias(name)
             for index, (name, field) in enumerate(fields.items())
         ]
 

@@ -81,6 +81,13 @@ def list_files(lines: DataFrame, folder: str = "") -> DataFrame:
 
 
 def file_heads(lines: DataFrame, count: int = 5) -> DataFrame:
-    """The first lines of every file, numbered from 1 in ``head_no``."""
-    heads = top_per_group(lines, ["file_path"], ["line_no"], count, "head_no")
+    """The first lines of every file, numbered from 1 in ``head_no``.
+
+    A file's line numbers differ from each other, so their count and their greatest bound the
+    numbers of its first lines. With that bound as a filter, hardly any text has to be sorted.
+    """
+    reach = (F.max("line_no") - F.count("*")).alias("skipped")
+    (skipped,) = lines.groupBy("file_path").agg(reach).agg(F.max("skipped")).first()
+    early = lines.where(F.col("line_no") <= (skipped or 0) + count)
+    heads = top_per_group(early, ["file_path"], ["line_no"], count, "head_no")
     return heads.select("file_path", "head_no", "line_no", "line_text")

@@ -50,6 +50,8 @@ class Period:
 
     def calendar_months(self) -> list["Period"]:
         """A bounded, half-open period cut at every turn of a month."""
+        if not (self.start and self.end):
+            raise ValueError("only a period with a start and an end can be cut into months")
         pieces, start = [], self.start
         while start < self.end:
             end = min(add_months(datetime(start.year, start.month, 1), 1), self.end)
