@@ -49,7 +49,7 @@ def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as a SQL statement gives."""
-    expected = sql_engine(data_dir).execute(sql).to_arrow_table()
+    expected = sql_engine(data_dir).cursor().sql(sql).to_arrow_table()
     found = result.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
