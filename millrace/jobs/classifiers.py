@@ -4,21 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, constant
 from millrace.learning.metrics import CLASS_METRICS, class_metrics
 from millrace.learning.shapley import explain_model
-from millrace.operators.sampling import (
-    TEST,
-    TRAIN,
-    UNLABELLED,
-    VALIDATION,
-    in_split,
-    sample_rows,
-    stratified_split,
-)
+from millrace.operators.sampling import TEST, TRAIN, VALIDATION, in_split, sample_rows
 from millrace.operators.statistics import missing_counts
 from millrace.preparation.categories import class_number
 from millrace.preparation.numeric import FillMissing
@@ -40,14 +32,6 @@ class Trained(NamedTuple):
     answers: DataFrame
 
 
-def with_stratified_split(
-    rows: DataFrame, key: str, label: str, is_labelled: Column, seed: int
-) -> DataFrame:
-    """Add ``split``: 60/20/20 within each class of the labelled rows, else 'unlabelled'."""
-    assigned = stratified_split(rows.where(is_labelled), key, label, seed).select(key, "split")
-    return rows.join(materialize(assigned, "split"), key, "left").fillna({"split": UNLABELLED})
-
-
 @dataclass(frozen=True, eq=False)
 class FittedClassifier:
     """A classifier together with the rows that it was fitted on.
@@ -83,7 +67,8 @@ class FittedClassifier:
         actual = class_number(self.label, self.classes)
         measured = class_metrics(answers, actual, "probabilities", ["split"]).collect()
         for row in measured:
-            run.log_metrics({METRIC_PREFIXES[row.split] + name: row[name] for name in CLASS_METRICS})
+            prefix = METRIC_PREFIXES[row.split]
+            run.log_metrics({prefix + name: row[name] for name in CLASS_METRICS})
         scores = constant({row.split: row.weighted_f1 for row in measured}, "map<string,double>")
         return answers.withColumn("split_f1", F.try_element_at(scores, F.col("split")))
 
@@ -93,8 +78,8 @@ class FittedClassifier:
         Missing inputs of the sampled rows are filled with the training modes. The rows are
         encoded before they are mixed, so long texts are read once and not once per mix.
         """
-        training = self.rows.where(in_split(TRAIN))
-        explained = sample_rows(self.rows.where(in_split(VALIDATION)), self.key, explained_rows, seed)
+        training, validation = (self.rows.where(in_split(name)) for name in (TRAIN, VALIDATION))
+        explained = sample_rows(validation, self.key, explained_rows, seed)
         background = sample_rows(training, self.key, background_rows, seed)
         sampled = materialize(explained.union(background), "sample")
 

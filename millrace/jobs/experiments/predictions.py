@@ -69,18 +69,21 @@ def prediction_roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the ROC and precision-recall curves of every binary model version and split."""
-    return metrics.roc_curve(_answers(spark, data_dir, "binary"), "actual", "prediction", EVALUATION)
+    answers = _answers(spark, data_dir, "binary")
+    return metrics.roc_curve(answers, "actual", "prediction", EVALUATION)
 
 
 def prediction_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and log accuracy, weighted precision, recall and F1, and log loss."""
-    return evaluate_classifiers(Tracker.temporary(spark), _answers(spark, data_dir, *CLASSIFICATION))
+    answers = _answers(spark, data_dir, *CLASSIFICATION)
+    return evaluate_classifiers(Tracker.temporary(spark), answers)
 
 
 def prediction_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the answers of every classifier version and split by actual and predicted class."""
     answers = _answers(spark, data_dir, *CLASSIFICATION)
-    return metrics.confusion_counts(answers, "actual", "class_probs", EVALUATION).drop("summed_loss")
+    counts = metrics.confusion_counts(answers, "actual", "class_probs", EVALUATION)
+    return counts.drop("summed_loss")
 
 
 def prediction_regression_error(spark: SparkSession, data_dir: str) -> DataFrame:

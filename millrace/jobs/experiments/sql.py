@@ -21,7 +21,7 @@ def _param(name: str) -> str:
 
 
 _BEST_FIRST = "score DESC, start_time DESC, run_id"
-_VERSION = "CASE WHEN regexp_full_match(model_version, '[0-9]{1,9}') THEN model_version::INTEGER END"
+_VERSION = "CASE WHEN regexp_full_match(model_version, '[0-9]{1,9}') THEN model_version::INT END"
 _VERSIONS = f"""
 versions AS (
     SELECT * FROM (SELECT *, {_VERSION} AS version FROM registry_events) WHERE version IS NOT NULL

@@ -107,15 +107,20 @@ def tune_learning_rate(images: DataFrame, extractor: Stage, trial_count: int) ->
     )
 
 
-def flower_classifier_train(spark: SparkSession, data_dir: str, workers: int = WORKERS) -> DataFrame:
+def flower_classifier_train(
+    spark: SparkSession, data_dir: str, workers: int = WORKERS
+) -> DataFrame:
     """Train a softmax layer on picture thumbnails across workers, and label every picture."""
     images = read_input(spark, data_dir, "flower_images")
     return train_classifier(Tracker.temporary(spark), images, Thumbnail(), workers).answers
 
 
-def flower_learning_rate_sweep(spark: SparkSession, data_dir: str, trial_count: int = 2) -> DataFrame:
+def flower_learning_rate_sweep(
+    spark: SparkSession, data_dir: str, trial_count: int = 2
+) -> DataFrame:
     """Tune the classifier's learning rate with parallel trials that share one cache."""
-    return tune_learning_rate(read_input(spark, data_dir, "flower_images"), Thumbnail(), trial_count)
+    images = read_input(spark, data_dir, "flower_images")
+    return tune_learning_rate(images, Thumbnail(), trial_count)
 
 
 def flower_transfer_learning(

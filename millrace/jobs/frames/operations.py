@@ -1,16 +1,17 @@
 """Sorting, slicing, summing and aligning whole tables as one would a pandas frame."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, time
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite, is_finite, nan_to_null
 from millrace.functions.times import floor_time, utc_literal
-from millrace.functions.user import filter_batches
+from millrace.functions.user import filter_batches, map_series
 from millrace.jobs.inputs import HOUSING_FEATURES, read_input
 from millrace.operators import frames
 from millrace.operators.ordering import RunningSum, with_position, with_running_sums
@@ -20,6 +21,7 @@ from millrace.sources.ranges import Period
 from millrace.sources.tables import local_frame
 from millrace.workspace import materialize
 
+ROW_COLUMNS = HOUSING_FEATURES[:6]
 SPAN_START, SPAN_END = time(0, 15), time(0, 16)
 SERIES_COLUMNS = ["station_id", "observed_at", "temperature", "wind_speed"]
 WEATHER_MEASURES = [
@@ -35,10 +37,16 @@ PAYMENT_NAMES = [(1, "card"), (2, "cash"), (3, "no charge"), (4, "dispute")]
 DIE = (1, 6)
 
 
+def _block_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    blocks = read_input(spark, data_dir, "housing_blocks").select("block_id", *ROW_COLUMNS)
+    return frames.map_columns(blocks, finite, ROW_COLUMNS)
+
+
 def frame_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Square and double six columns of every block, and sum them up along the row."""
-    names = HOUSING_FEATURES[:6]
-    blocks = frames.map_columns(read_input(spark, data_dir, "housing_blocks"), finite, names)
+    """Square and double six columns of every block, and sum them up along the row.
+
+    For a function that no expression covers, see ``frame_series_function``.
+    """
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -46,9 +54,22 @@ def frame_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col(name) + F.col(name)).alias("doubled"),
             running.alias("running_across"),
         )
-        for name, running in zip(names, frames.running_across(names))
+        for name, running in zip(ROW_COLUMNS, frames.running_across(ROW_COLUMNS))
     )
-    return blocks.select("block_id", F.inline(F.array(*cells)))
+    return _block_frame(spark, data_dir).select("block_id", F.inline(F.array(*cells)))
+
+
+def frame_series_function(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[pd.Series], pd.Series] = np.square,
+    result_type: str | None = "double",
+) -> DataFrame:
+    """Apply a user's pandas function, by default the square, to six columns of every block.
+
+    With ``result_type`` None, the type is inferred from the function's answers.
+    """
+    return map_series(_block_frame(spark, data_dir), function, ROW_COLUMNS, result_type)
 
 
 def frame_between_times(
@@ -100,7 +121,8 @@ def frame_position_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice the middle half of the blocks, and their second and third column, by position."""
     blocks = read_input(spark, data_dir, "housing_blocks")
     count = blocks.count()
-    return frames.slice_positions(blocks, "block_id", slice(count // 4, 3 * count // 4), slice(1, 3))
+    middle_half = slice(count // 4, 3 * count // 4)
+    return frames.slice_positions(blocks, "block_id", middle_half, slice(1, 3))
 
 
 def frame_running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +141,7 @@ def frame_running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("rows_so_far") - 1).alias("row_index"),
         "trip_id",
         "pickup_zip",
-        *(F.when(is_finite(source), F.col(name)).alias(name) for name, (source, _) in sources.items()),
+        *(F.when(is_finite(sources[name][0]), F.col(name)).alias(name) for name in sources),
     )
 
 
@@ -138,7 +160,8 @@ def frame_transposed_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     subsets = {"max_all": F.lit(True)}
     for month in COMPARED_MONTHS.calendar_months():
         subsets[f"max_{month.start:%Y_%m}"] = month.holds("observed_at")
-    maxima = column_maxima(read_input(spark, data_dir, "weather_readings"), WEATHER_MEASURES, subsets)
+    readings = read_input(spark, data_dir, "weather_readings")
+    maxima = column_maxima(readings, WEATHER_MEASURES, subsets)
     return frames.transpose(maxima, "subset", "measure").select("measure", *subsets)
 
 

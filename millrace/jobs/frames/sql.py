@@ -1,10 +1,11 @@
 """The results of the frame jobs, stated in DuckDB's SQL."""
 
 from millrace.jobs.inputs import HOUSING_FEATURES
-from millrace.jobs.sql_parts import finite, stacked
+from millrace.jobs.sql_parts import finite, name_rows, stacked
 
 _ROW_COLUMNS = HOUSING_FEATURES[:6]
 _MEASURES = "wind_angle wind_speed temperature sea_lvl_pressure precip_depth snow_depth".split()
+_MONTH = "strftime(observed_at, '%Y-%m') AS ym"
 
 FRAME_ROW_FUNCTIONS = f"""
 SELECT block_id, column_name, x * x AS squared, x + x AS doubled,
@@ -14,6 +15,11 @@ SELECT block_id, column_name, x * x AS squared, x + x AS doubled,
 FROM ({stacked("housing_blocks", _ROW_COLUMNS, finite("{}"), "block_id")})
 """
 
+FRAME_SERIES_FUNCTION = f"""
+SELECT block_id, {", ".join(f"{finite(name)} * {name} AS {name}" for name in _ROW_COLUMNS)}
+FROM housing_blocks
+"""
+
 FRAME_BETWEEN_TIMES = """
 SELECT station_id, observed_at, temperature, wind_speed FROM weather_readings
 WHERE observed_at::TIME BETWEEN TIME '00:15:00' AND TIME '00:16:00'
@@ -69,7 +75,8 @@ FROM (
 FRAME_TRANSPOSED_MAXIMA = f"""
 SELECT column_name AS measure, max(x) AS max_all, max(x) FILTER (ym = '2019-01') AS max_2019_01,
        max(x) FILTER (ym = '2019-02') AS max_2019_02, max(x) FILTER (ym = '2019-03') AS max_2019_03
-FROM ({stacked("weather_readings", _MEASURES, finite("{}"), "strftime(observed_at, '%Y-%m') AS ym")})
+FROM {name_rows(_MEASURES)}
+LEFT JOIN ({stacked("weather_readings", _MEASURES, finite("{}"), _MONTH)}) USING (column_name)
 GROUP BY column_name
 """
 

@@ -8,7 +8,7 @@ def _scaled(name: str) -> str:
     def fitted(aggregate: str) -> str:
         return f"{aggregate}({finite(name)}) FILTER (isfinite(med_house_val)) OVER ()"
 
-    deviation = f"CASE WHEN {fitted('min')} < {fitted('max')} THEN {fitted('stddev_pop')} ELSE 1 END"
+    deviation = f"if({fitted('min')} < {fitted('max')}, {fitted('stddev_pop')}, 1)"
     return f"({finite(name)} - {fitted('avg')}) / {deviation} AS {name}"
 
 

@@ -31,7 +31,9 @@ SHARES = {TEST: 0.2, VALIDATION: 0.16, TRAIN: 0.64}
 
 # A rectified network extrapolates linearly, so inputs are held within this many deviations.
 INPUT_REACH = 5.0
-FIRST_NETWORK = NetworkSettings(hidden=(20, 20), learning_rate=0.005, epochs=35, patience=3, seed=SEED)
+FIRST_NETWORK = NetworkSettings(
+    hidden=(20, 20), learning_rate=0.005, epochs=35, patience=3, seed=SEED
+)
 TRIAL_EPOCHS = 10
 SPACE = {
     "dense_l1": WholeNumber(10, 30),
@@ -112,7 +114,9 @@ def fit_network(
     )
 
 
-def release_network(registry: Registry, data: HousingData, settings: NetworkSettings) -> float | None:
+def release_network(
+    registry: Registry, data: HousingData, settings: NetworkSettings
+) -> float | None:
     """Refit a setting on all but the 'test' blocks and register it.
 
     Returns the test error of the model as loaded back by its name and version.
@@ -160,8 +164,8 @@ def tune_network(registry: Registry, blocks: DataFrame, trial_count: int = 30) -
     return local_frame(
         registry.spark,
         [
-            (index + 1, *params.values(), error, index == best, final_mse if index == best else None)
-            for index, (params, error) in enumerate(zip(candidates, errors))
+            (at + 1, *params.values(), error, at == best, final_mse if at == best else None)
+            for at, (params, error) in enumerate(zip(candidates, errors))
         ],
         "trial_no int, dense_l1 int, dense_l2 int, learning_rate double, optimizer string, "
         "test_mse double, is_best boolean, final_mse double",

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.classifiers import OUTPUTS, FittedClassifier, Trained, with_stratified_split
+from millrace.jobs.classifiers import OUTPUTS, FittedClassifier, Trained
 from millrace.jobs.inputs import read_input
 from millrace.jobs.news.features import INPUTS, KEY, LABEL, fit_encoder
 from millrace.learning.boosting import BoostingSettings, GridBins, fit_boosted_trees
 from millrace.learning.decisions import MostProbableClass, TwoClasses
 from millrace.operators.frames import select_supported
-from millrace.operators.sampling import TRAIN, VALIDATION, in_split
+from millrace.operators.sampling import TRAIN, VALIDATION, in_split, stratified_rule
 from millrace.preparation.stages import Chain
 from millrace.tracking.registry import Registry
 from millrace.tracking.runs import Tracker
@@ -37,7 +37,8 @@ SETTINGS = BoostingSettings(
 def fit_label_model(articles: DataFrame, settings: BoostingSettings = SETTINGS) -> FittedClassifier:
     """Learn features and trees from the 'train' articles, stopping by the 'validation' ones."""
     supported = select_supported(articles, [KEY, LABEL, *INPUTS])
-    rows = with_stratified_split(supported, KEY, LABEL, F.col(LABEL).isin(CLASSES), SEED)
+    labelled = supported.where(F.col(LABEL).isin(CLASSES))
+    rows = supported.withColumn("split", stratified_rule(labelled, KEY, LABEL, SEED))
     # A row weighs at most 1/4, so no tree could split off a rarer category. Leaving those out
     # loses nothing, and spares a join against nearly every title and text.
     rarest = math.ceil(4 * settings.min_child_weight)

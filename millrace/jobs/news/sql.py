@@ -16,7 +16,8 @@ _TEXT_CATEGORIES = [
 def _one_hot(cells: str) -> str:
     return f"""(
     WITH cells AS ({cells}), categories AS (
-        SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY x NULLS LAST) - 1 AS hot_index
+        SELECT *,
+               row_number() OVER (PARTITION BY column_name ORDER BY x NULLS LAST) - 1 AS hot_index
         FROM (SELECT DISTINCT column_name, x FROM cells WHERE trains)
     )
     SELECT article_id, cells.column_name, hot_index,
@@ -34,7 +35,8 @@ def _vocabulary(cells: str) -> str:
     ), counts AS (
         SELECT article_id, trains, column_name, term, count(*) AS n
         FROM (SELECT *,
-                     unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+                     unnest(words || [words[i] || ' ' || words[i + 1]
+                                      FOR i IN range(1, len(words))])
                      AS term
               FROM tokens)
         GROUP BY ALL

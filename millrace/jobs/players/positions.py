@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.classifiers import FittedClassifier, Trained, with_stratified_split
+from millrace.jobs.classifiers import FittedClassifier, Trained
 from millrace.jobs.inputs import PLAYER_STATISTICS, read_input
 from millrace.jobs.players import preparation
 from millrace.jobs.players.preparation import INPUTS, KEY, LABEL, SEED, parse_seasons
 from millrace.learning.decisions import MostProbableClass
 from millrace.learning.logistic import SparseLogistic
-from millrace.operators.sampling import TRAIN, in_split
+from millrace.operators.sampling import TRAIN, in_split, stratified_rule
 from millrace.preparation.numeric import Standardize
 from millrace.preparation.stages import Chain
 from millrace.tracking.runs import Tracker
@@ -21,16 +21,17 @@ INVERSE_STRENGTH = 0.24969224748389082
 
 def fit_position_model(seasons: DataFrame) -> FittedClassifier:
     """Learn the preparation and the classifier from the 'train' part of raw seasons."""
-    split = with_stratified_split(parse_seasons(seasons), KEY, LABEL, F.col(LABEL).isNotNull(), SEED)
-    rows = materialize(split, "seasons")
+    parsed = parse_seasons(seasons)
+    rows = parsed.withColumn("split", stratified_rule(parsed, KEY, LABEL, SEED))
     scaling, one_hot = preparation.fit_encoders(rows.where(in_split(TRAIN)))
     encoder = Chain([scaling, one_hot])
     encoded = materialize(encoder.transform(rows), "encoded")
     logistic = SparseLogistic.fit(
         encoded.where(in_split(TRAIN)), LABEL, PLAYER_STATISTICS, one_hot.widths, INVERSE_STRENGTH
     )
-    classifier = Chain([logistic, MostProbableClass(logistic.classes)])
-    return FittedClassifier(KEY, LABEL, INPUTS, logistic.classes, encoder, classifier, rows, encoded)
+    classes = logistic.classes
+    classifier = Chain([logistic, MostProbableClass(classes)])
+    return FittedClassifier(KEY, LABEL, INPUTS, classes, encoder, classifier, rows, encoded)
 
 
 def train_position_model(tracker: Tracker, seasons: DataFrame) -> Trained:

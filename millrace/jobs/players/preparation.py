@@ -7,7 +7,7 @@ from millrace.functions.columns import constant
 from millrace.jobs.inputs import PLAYER_STATISTICS, read_input
 from millrace.operators.frames import select_supported
 from millrace.operators.sampling import stratified_split
-from millrace.operators.statistics import frequent_values, missing_counts, profile
+from millrace.operators.statistics import exact_quantiles, frequent_values, missing_counts, profile
 from millrace.preparation.categories import OneHot
 from millrace.preparation.numeric import FillMissing, ParseNumbers, Standardize
 from millrace.preparation.stages import Chain, kept
@@ -20,6 +20,7 @@ NAMES = ["player", "team"]
 INPUTS = [*NAMES, *PLAYER_STATISTICS]
 SEED = 140265688
 PARSE_STATISTICS = ParseNumbers(PLAYER_STATISTICS)
+PROFILE_QUANTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def parse_seasons(seasons: DataFrame) -> DataFrame:
@@ -70,8 +71,14 @@ def player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(parse_seasons(read_input(spark, data_dir, "player_stats")).drop(KEY))
 
 
+def player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exact 5th, 25th, 50th, 75th and 95th percentile of every statistic."""
+    parsed = parse_seasons(read_input(spark, data_dir, "player_stats"))
+    return exact_quantiles(parsed, PLAYER_STATISTICS, PROFILE_QUANTILES)
+
+
 def player_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent values of every column, the other half of a profile."""
+    """List the ten most frequent values of every column."""
     return frequent_values(parse_seasons(read_input(spark, data_dir, "player_stats")).drop(KEY), 10)
 
 

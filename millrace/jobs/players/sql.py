@@ -1,15 +1,19 @@
 """The results of the player jobs that fit no classifier, stated in DuckDB's SQL."""
 
 from millrace.jobs.inputs import PLAYER_STATISTICS
-from millrace.jobs.sql_parts import decimal, stacked
+from millrace.jobs.sql_parts import decimal, name_rows, stacked
 
+_TEXTS = ["player", "team", "player_position"]
 _ROW = "row_id, player_position IS NOT NULL AS trains"
 _CELLS = f"""
 WITH numbers AS ({stacked("player_stats", PLAYER_STATISTICS, decimal("{}") + " + 0", _ROW)}),
-texts AS ({stacked("player_stats", ["player", "team", "player_position"], "{}", _ROW)}),
+texts AS ({stacked("player_stats", _TEXTS, "{}", _ROW)}),
 cells AS (
-    SELECT * EXCLUDE (x), 'number' AS kind, x AS number, NULL::VARCHAR AS text FROM numbers
-    UNION ALL SELECT * EXCLUDE (x), 'text', NULL, x FROM texts
+    SELECT * EXCLUDE (x), x AS number, NULL::VARCHAR AS text FROM numbers
+    UNION ALL SELECT * EXCLUDE (x), NULL, x FROM texts
+), kinds AS (
+    SELECT *, 'number' AS kind FROM {name_rows(PLAYER_STATISTICS)}
+    UNION ALL SELECT *, 'text' FROM {name_rows(_TEXTS)}
 ), filled AS (
     SELECT *, coalesce(avg(x) FILTER (trains) OVER (PARTITION BY column_name), 0) AS mean
     FROM numbers
@@ -21,13 +25,20 @@ cells AS (
 """
 
 PLAYER_PROFILE = f"""{_CELLS}
-SELECT column_name, kind, count(*) AS row_count,
-       count(*) - count(number) - count(text) AS missing_count,
+SELECT column_name, kind, count(row_id) AS row_count,
+       count(row_id) - count(number) - count(text) AS missing_count,
        count(DISTINCT number) + count(DISTINCT text) AS distinct_count,
        CASE kind WHEN 'number' THEN count(*) FILTER (number = 0) END AS zero_count,
        min(number) AS min_value, max(number) AS max_value, avg(number) AS mean,
        stddev_samp(number) AS stddev
-FROM cells GROUP BY column_name, kind
+FROM kinds LEFT JOIN cells USING (column_name) GROUP BY column_name, kind
+"""
+
+PLAYER_QUANTILES = f"""{_CELLS}
+SELECT column_name, count(x) AS value_count, quantile_cont(x, 0.05::DOUBLE) AS p5,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       quantile_cont(x, 0.95::DOUBLE) AS p95
+FROM numbers WHERE x IS NOT NULL GROUP BY column_name
 """
 
 PLAYER_FREQUENT_VALUES = f"""{_CELLS}
@@ -46,7 +57,8 @@ FROM filled
 PLAYER_MODE_IMPUTATION = f"""{_CELLS}
 SELECT column_name, text AS mode_text, number AS mode_number, coalesce(n, 0) AS mode_count,
        CASE WHEN n IS NULL THEN 0 ELSE gaps END AS filled_count
-FROM (SELECT column_name, count(*) - count(number) - count(text) AS gaps FROM cells GROUP BY ALL)
+FROM (SELECT column_name, count(row_id) - count(number) - count(text) AS gaps
+      FROM kinds LEFT JOIN cells USING (column_name) GROUP BY ALL)
 LEFT JOIN modes USING (column_name)
 WHERE column_name <> 'player_position'
 """

@@ -29,3 +29,8 @@ def stacked(table: str, names: list[str], value: str, keep: str = "") -> str:
         f"SELECT {kept}'{name}' AS column_name, {value.replace('{}', name)} AS x FROM {table}"
         for name in names
     )
+
+
+def name_rows(names: list[str]) -> str:
+    """One row of ``column_name`` per name, for results that have it even without input rows."""
+    return f"(SELECT unnest({names}) AS column_name)"

@@ -108,7 +108,9 @@ def taxi_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_training_set(store, trips)
 
 
-def taxi_training_set_lagged(spark: SparkSession, data_dir: str, windows_back: int = 1) -> DataFrame:
+def taxi_training_set_lagged(
+    spark: SparkSession, data_dir: str, windows_back: int = 1
+) -> DataFrame:
     """Look up the window before each trip's own, so that no fare leaks into its own features."""
     trips, store = _trips_and_store(spark, data_dir)
     return fare_training_set(store, trips, windows_back)

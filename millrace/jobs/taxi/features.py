@@ -98,7 +98,7 @@ class FeatureGroup(NamedTuple):
 
 
 PICKUP = FeatureGroup(
-    "trip_pickup_features", "Trips and mean fare per pickup zip and hour", PICKUP_TIME, pickup_features
+    "trip_pickup_features", "Pickups and mean fare per zip and hour", PICKUP_TIME, pickup_features
 )
 DROPOFF = FeatureGroup(
     "trip_dropoff_features", "Trips per drop-off zip and half hour", DROPOFF_TIME, dropoff_features

@@ -16,7 +16,8 @@ def _seconds(time: str) -> str:
 
 
 def _ceiling(time: str, minutes: int) -> str:
-    return _seconds(_floor(f"{time} - INTERVAL 1 MICROSECOND", minutes) + f" + INTERVAL {minutes} MINUTE")
+    start = _floor(f"{time} - INTERVAL 1 MICROSECOND", minutes)
+    return _seconds(f"{start} + INTERVAL {minutes} MINUTE")
 
 
 def _weekend(time: str) -> str:

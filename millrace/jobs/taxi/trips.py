@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.features.keys import key_violations
@@ -50,7 +50,9 @@ def with_lookup_times(
     )
 
 
-def write_sample(trips: DataFrame, period: Period, fraction: float, seed: int, path: str) -> DataFrame:
+def write_sample(
+    trips: DataFrame, period: Period, fraction: float, seed: int, path: str
+) -> DataFrame:
     """Write a repeatable random share of the trips picked up in a period as a table."""
     eligible = within(trips, PICKUP_TIME, period).drop("received_at")
     return write_table(sample_fraction(eligible, fraction, seed), path)
@@ -69,19 +71,33 @@ def propose_trip_table(store: FeatureStore, trips: DataFrame, name: str = "trips
     return violations
 
 
-def taxi_time_keys(spark: SparkSession, data_dir: str, view: str = "trip_time_keys") -> DataFrame:
-    """Give every trip its lookup times, month and weekend flag, also as a temporary view."""
-    keys = with_lookup_times(read_input(spark, data_dir, "taxi_trips")).select(
-        "trip_id",
-        ROUNDED_PICKUP,
-        ROUNDED_DROPOFF,
-        month_id(PICKUP_TIME).alias("pickup_yyyy_mm"),
-        is_weekend(DROPOFF_TIME, CITY_ZONE).alias("dropoff_is_weekend"),
-    )
+def time_keys(
+    trips: DataFrame,
+    view: str,
+    pickup_minutes: int = PICKUP_SLIDE_MINUTES,
+    dropoff_minutes: int = DROPOFF_WINDOW_MINUTES,
+    **added: Column,
+) -> DataFrame:
+    """Every trip's lookup times, month and weekend flag, which SQL can then read as ``view``.
+
+    Keywords add or replace columns, for example by a user's ``ScalarFunction``.
+    """
+    built_in = {
+        "pickup_yyyy_mm": month_id(PICKUP_TIME),
+        "dropoff_is_weekend": is_weekend(DROPOFF_TIME, CITY_ZONE),
+    }
+    rounded = with_lookup_times(trips, 0, pickup_minutes, dropoff_minutes)
+    names = dict.fromkeys(["trip_id", ROUNDED_PICKUP, ROUNDED_DROPOFF, *built_in, *added])
+    keys = rounded.withColumns(built_in | added).select(*names)
     keys.createOrReplaceTempView(view)
     return keys
 
 
+def taxi_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trip its lookup times, month and weekend flag, also as a temporary view."""
+    return time_keys(read_input(spark, data_dir, "taxi_trips"), "trip_time_keys")
+
+
 def taxi_range_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable tenth of the trips of January and February as a working data set."""
     trips = read_input(spark, data_dir, "taxi_trips")

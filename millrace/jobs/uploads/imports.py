@@ -9,7 +9,9 @@ from millrace.sources.tables import Database
 from millrace.tracking.signature import Signature
 from millrace.workspace import scratch_folder
 
-DIAMOND_FOLDER, PLAYER_FOLDER, WINE_FOLDER = "datasets/diamonds/", "uploads/players/", "uploads/wine/"
+DIAMOND_FOLDER = "datasets/diamonds/"
+PLAYER_FOLDER = "uploads/players/"
+WINE_FOLDER = "uploads/wine/"
 RED_WINE_FILE, WHITE_WINE_FILE = "winequality_red.csv", "winequality_white.csv"
 
 DIAMOND_FIELDS = {
@@ -75,7 +77,7 @@ def import_players(lines: DataFrame, path: str, view: str = "uploaded_players")
 
 def import_wines(lines: DataFrame, path: str) -> Loaded:
     """Import red and white wine files as one data set, which tells them apart by ``is_red``."""
-    is_red, is_white = (F.col("file_path").endswith(end) for end in (RED_WINE_FILE, WHITE_WINE_FILE))
+    is_red, is_white = map(F.col("file_path").endswith, (RED_WINE_FILE, WHITE_WINE_FILE))
     files = DelimitedFiles(lines.where(is_red | is_white), ";", _snake_case)
     loaded = files.load(WINE_FIELDS, path)
     return loaded._replace(records=loaded.records.withColumn("is_red", is_red.cast("int")))

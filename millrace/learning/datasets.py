@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -133,5 +134,7 @@ def cache_set(df: DataFrame, folder: str, key: str, workers: int, seed: int = 0)
     in_order = dealt.sortWithinPartitions("shard", "piece", "place")
     in_order.write.partitionBy("shard", "piece").parquet(path)
     stored = CachedSet(path, dealt.schema.toNullable().toDDL(), row_count, workers)
-    storage.write_json(spark, record, asdict(stored))
+    # Another job may have cached the same rows meanwhile; either copy will do.
+    with suppress(FileExistsError):
+        storage.write_json(spark, record, asdict(stored))
     return stored

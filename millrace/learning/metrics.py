@@ -21,7 +21,8 @@ CLASS_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_
 
 def _binary_scores(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     usable = df.where(column(label).isin(0, 1) & is_finite(score))
-    return usable.select(*by, (column(label) == 1).alias("is_positive"), column(score).alias("score"))
+    is_positive = (column(label) == 1).alias("is_positive")
+    return usable.select(*by, is_positive, column(score).alias("score"))
 
 
 def _tally_scores(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

@@ -100,9 +100,10 @@ def explain_model(
         .select(key, "_set_no", *mixed)
     )
     mean = clip(F.avg("probability"), PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    per_class = F.posexplode_outer("probabilities").alias("class_no", "probability")
     worths = (
         predict(mixes)
-        .select(key, "_set_no", F.posexplode_outer("probabilities").alias("class_no", "probability"))
+        .select(key, "_set_no", per_class)
         .groupBy(key, "_set_no", "class_no")
         .agg(F.log(mean / (1 - mean)).alias("worth"))
     )

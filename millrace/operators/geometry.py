@@ -27,6 +27,7 @@ def parse_outlines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     point = f"{DECIMAL} {DECIMAL}"
+    area = F.substring_index(text, ";", 1).try_cast("bigint")
     ring = F.transform(
         F.split(F.substring_index(text, ";", -1), ","),
         lambda pair: F.struct(
@@ -36,7 +37,7 @@ def parse_outlines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(text.rlike(rf"\A{INTEGER};{point}(?:,{point}){{3,}}+\z"))
-        .select(F.substring_index(text, ";", 1).try_cast("bigint").alias("area"), ring.alias("ring"))
+        .select(area.alias("area"), ring.alias("ring"))
         .where(F.col("area").isNotNull())
         .where(F.get("ring", 0) == F.try_element_at("ring", F.lit(-1)))
         .where(F.forall("ring", lambda corner: is_finite(corner.x) & is_finite(corner.y)))

@@ -81,7 +81,8 @@ def with_running_sums(
         openings = totals.withColumns({name: F.sum(name).over(earlier) for name in names})
         rows = rows.unionByName(openings, allowMissingColumns=True)
 
-    # The coarsest grouping goes first, so that finer ones reuse its shuffle.
+    # One slice per task, where hashing would give some tasks several. All windows share this.
+    rows = rows.repartitionById(max(1, stored.rdd.getNumPartitions()), _SLICE)
     for within in sorted(names_by_group, key=len):
         places = Window.partitionBy(_SLICE, *within).orderBy(F.asc_nulls_first(_PLACE))
         so_far = places.rowsBetween(Window.unboundedPreceding, Window.currentRow)

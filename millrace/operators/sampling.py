@@ -6,11 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, column
+from millrace.functions.columns import ColumnOrName, column, constant
 from millrace.functions.draws import random_bits, uniform
 from millrace.operators.ordering import with_random_rank
+from millrace.sources.tables import collect_small
 
 TRAIN, VALIDATION, TEST, UNLABELLED = "train", "validation", "test", "unlabelled"
+MAX_CLASSES = 10_000
 COPIES_PER_PIECE = 100_000
 
 
@@ -47,9 +49,31 @@ def stratified_split(
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must lie in [0, 1], got {train_share}")
     ranked = with_random_rank(df.select(column(key), column(label)), key, seed, within=[label])
-    past_train = F.col("random_rank") - F.round(F.col("group_size") * train_share).cast("bigint")
-    split = F.when(past_train < 0, TRAIN).when(past_train % 2 == 0, VALIDATION).otherwise(TEST)
-    return ranked.select(column(key), column(label), split.alias("split"))
+    rank, size = F.col("random_rank"), F.col("group_size")
+    train_rows = F.round(size * train_share).cast("bigint")
+    split = F.when(rank < train_rows, TRAIN).when(2 * rank < size + train_rows, VALIDATION)
+    return ranked.select(column(key), column(label), split.otherwise(TEST).alias("split"))
+
+
+def stratified_rule(
+    df: DataFrame, key: str, label: str, seed: int, train_share: float = 0.6
+) -> Column:
+    """``stratified_split`` as an expression, for the few text labels of a classifier.
+
+    Only the draws at which each class's splits end are kept, so rows of any width get their
+    split without a join. A label that the frame does not have gives 'unlabelled'.
+    """
+    draw = uniform(seed, key)
+    ends = [
+        F.coalesce(F.min(F.when(in_split(*later), draw)), F.lit(1.0))
+        for later in ([VALIDATION, TEST], [TEST])
+    ]
+    assigned = stratified_split(df.where(column(label).isNotNull()), key, label, seed, train_share)
+    found = collect_small(assigned.groupBy(column(label)).agg(F.array(*ends)), MAX_CLASSES)
+    by_label = constant(dict(zip(*found.to_pydict().values())), "map<string,array<double>>")
+    own = F.try_element_at(by_label, column(label))
+    split = F.when(own.isNull(), UNLABELLED).when(draw < own[0], TRAIN)
+    return split.when(draw < own[1], VALIDATION).otherwise(TEST)
 
 
 def sample_rows(df: DataFrame, key: str, count: int, seed: int) -> DataFrame:

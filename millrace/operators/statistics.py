@@ -195,16 +195,12 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def box_statistics(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of each column, for each non-null ``by``.
+def _quantiles(tallies: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Quantiles from stored counts of equal values.
 
-    Equal values are counted first and the counts are added up in value order, so no task holds
-    all the values of a group.
+    The counts are added up in value order across many tasks, so none holds a whole group.
     """
-    keys = ["column_name", by]
     value, copies = F.col("value"), F.col("count")
-    values = finite_values(df.where(column(by).isNotNull()), columns, [by])
-    tallies = checkpoint(values.groupBy(*keys, "value").count())
     sizes = checkpoint(tallies.groupBy(*keys).agg(F.sum(copies).alias("value_count")))
     ranked = with_running_sums(
         lookup_join(tallies, sizes, keys),
@@ -221,10 +217,25 @@ def box_statistics(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
         below, above = at(F.floor(position)), at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    names = ["q1", "median", "q3"]
-    quartiles = ranked.groupBy(*keys, "value_count").agg(
-        *(quantile(share).alias(name) for name, share in zip(names, QUARTILES))
-    )
+    found = (quantile(share).alias(name) for name, share in shares.items())
+    return ranked.groupBy(*keys, "value_count").agg(*found)
+
+
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """Named quantiles of each column that has values, interpolated between its neighbours."""
+    tallies = checkpoint(finite_values(df, columns).groupBy("column_name", "value").count())
+    return _quantiles(tallies, ["column_name"], shares)
+
+
+def box_statistics(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of each column, for each non-null ``by``."""
+    keys, names = ["column_name", by], ["q1", "median", "q3"]
+    value, copies = F.col("value"), F.col("count")
+    values = finite_values(df.where(column(by).isNotNull()), columns, [by])
+    tallies = checkpoint(values.groupBy(*keys, "value").count())
+    quartiles = _quantiles(tallies, keys, dict(zip(names, QUARTILES)))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = value.between(
         F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE

@@ -68,7 +68,8 @@ class _Writer:
     def describe(self, value: Any) -> Any:
         match value:
             case Saved():
-                parts = {part.name: self.describe(getattr(value, part.name)) for part in fields(value)}
+                names = [part.name for part in fields(value)]
+                parts = {name: self.describe(getattr(value, name)) for name in names}
                 return {"object": _class_name(value), "fields": parts}
             case DataFrame():
                 name = self._next_name("table")

@@ -14,12 +14,12 @@ from millrace.functions.columns import column, constant
 from millrace.functions.numbers import nan_to_null
 from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_position
+from millrace.operators.sampling import MAX_CLASSES
 from millrace.operators.statistics import numeric_columns
 from millrace.preparation.stages import Stage
 from millrace.preparation.vectors import entry, no_entries
 from millrace.sources.tables import collect_small
 
-MAX_CLASSES = 10_000
 CATEGORY_BYTES = 64
 
 
@@ -118,7 +118,9 @@ class OneHot(Stage):
         encoded = digests
         for name, width in self.widths.items():
             table = self.categories.where(F.col("column_name") == name).select(
-                F.col("digest").alias(name), F.col("hot_index").alias("_index"), value.alias("_value")
+                F.col("digest").alias(name),
+                F.col("hot_index").alias("_index"),
+                value.alias("_value"),
             )
             encoded = (
                 lookup_join(encoded, table, [name], "left", width * CATEGORY_BYTES, digests)

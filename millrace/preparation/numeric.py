@@ -88,7 +88,7 @@ class Standardize(Stage):
     """Scales columns to the training mean 0 and population variance 1.
 
     A column that is constant in training is divided by 1. A missing value gives ``missing``, as
-    does every value of a column for which training had none.
+    does every value of a column without a mean.
     """
 
     means: Mapping[str, float | None]
@@ -99,12 +99,16 @@ class Standardize(Stage):
     def fit(
         cls, training: DataFrame, columns: Sequence[str], fill_with_mean: bool = False
     ) -> "Standardize":
-        """Learn the scaling. With ``fill_with_mean``, missing values count as the mean."""
-        means, deviations = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
+        """Learn the scaling.
+
+        With ``fill_with_mean``, missing values count as the mean, or as 0 if training has none.
+        """
+        missing = 0.0 if fill_with_mean else None
+        means, deviations = dict.fromkeys(columns, missing), dict.fromkeys(columns, 1.0)
         for name, (mean, variance, present_share) in column_moments(training, columns).items():
             means[name] = mean
             deviations[name] = math.sqrt(variance * (present_share if fill_with_mean else 1)) or 1.0
-        return cls(means, deviations, 0.0 if fill_with_mean else None)
+        return cls(means, deviations, missing)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: self._scaled(name) for name in self.means})

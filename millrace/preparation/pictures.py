@@ -1,23 +1,25 @@
 """Fixed functions from a picture's ``content`` to ``features``, null for unreadable files."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.plans.scopes import cached
+from millrace.functions.draws import random_bits
+from millrace.learning.blocks import Block, Report, packed_blocks
 from millrace.preparation.stages import Stage
-from millrace.sources.images import measure_pictures, to_tensor
+from millrace.sources.images import decode_bitmap, measure_pictures, to_tensor
 
 PATCH_SIDE = 4
 PATCH_STRIDE = 3
 PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 PATCH_PICTURE_SIDE = 16
+PICTURES_AT_ONCE = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,10 +39,31 @@ class Thumbnail(Stage):
         return rows.withColumn("features", measure_pictures("content", pooled))
 
 
-def _patches(pixels: np.ndarray) -> np.ndarray:
-    tensor = to_tensor(pixels, PATCH_PICTURE_SIDE, np.float64)
-    windows = sliding_window_view(tensor, (PATCH_SIDE, PATCH_SIDE, 3))
-    return windows[::PATCH_STRIDE, ::PATCH_STRIDE].reshape(-1, PATCH_VALUES)
+def _small_tensor(pixels: np.ndarray) -> np.ndarray:
+    return to_tensor(pixels, PATCH_PICTURE_SIDE, np.float16)
+
+
+def _patches(tensors: np.ndarray) -> np.ndarray:
+    """All patches of some small, flat tensors, one per row."""
+    pictures = tensors.reshape(-1, PATCH_PICTURE_SIDE, PATCH_PICTURE_SIDE, 3).astype(float)
+    windows = sliding_window_view(pictures, (PATCH_SIDE, PATCH_SIDE), axis=(1, 2))
+    return windows[:, ::PATCH_STRIDE, ::PATCH_STRIDE].reshape(-1, PATCH_VALUES)
+
+
+def _squared_distances(patches: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    squares = (patches**2).sum(axis=1, keepdims=True) + (filters**2).sum(axis=1)
+    return np.maximum(squares - 2 * patches @ filters.T, 0)
+
+
+def _nearest_patches(filters: np.ndarray, block: Block) -> Report:
+    """For each filter, the number and the sum of a block's patches that lie nearest to it."""
+    counts, sums = np.zeros(len(filters)), np.zeros(filters.shape)
+    for start in range(0, len(block["tensors"]), PICTURES_AT_ONCE):
+        patches = _patches(block["tensors"][start : start + PICTURES_AT_ONCE])
+        is_nearest = np.eye(len(filters))[_squared_distances(patches, filters).argmin(axis=1)]
+        counts += is_nearest.sum(axis=0)
+        sums += is_nearest.T @ patches
+    return [counts, sums]
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,28 +77,40 @@ class PatchNetwork(Stage):
     filters: np.ndarray
 
     @classmethod
-    def pretrain(cls, images: DataFrame, filters: int = 64, seed: int = 0) -> "PatchNetwork":
-        """Learn the filters from all patches of the readable pictures. No labels are needed."""
-        flat = measure_pictures("content", lambda pixels: _patches(pixels).ravel())
-        starts = F.sequence(F.lit(1), F.array_size("flat"), F.lit(PATCH_VALUES))
-        patches = (
-            images.select(flat.alias("flat"))
-            .select(F.explode(F.transform(starts, lambda at: F.slice("flat", at, PATCH_VALUES))))
-            .select(array_to_vector(F.col("col")).alias("features"))
-        )
-        with cached(patches):
-            if patches.isEmpty():
-                return cls(np.zeros((1, PATCH_VALUES)))
-            model = KMeans(k=filters, initMode="random", maxIter=10, seed=seed).fit(patches)
-        return cls(np.array(model.clusterCenters()))
+    def pretrain(
+        cls, images: DataFrame, filter_count: int = 64, passes: int = 10, seed: int = 0
+    ) -> "PatchNetwork":
+        """Learn the filters from all patches of the readable pictures. No labels are needed.
+
+        Pictures are shrunk before they are shuffled, and cut into patches only within a pass.
+        """
+
+        @F.arrow_udf("binary")
+        def shrunk(files: pa.Array) -> pa.Array:
+            pictures = map(decode_bitmap, files.to_pylist())
+            return pa.array(
+                (b"" if pixels is None else _small_tensor(pixels).tobytes() for pixels in pictures),
+                pa.binary(),
+            )
+
+        def pack(batch: pa.RecordBatch) -> Block:
+            values = np.frombuffer(b"".join(batch["tensor"].to_pylist()), np.float16)
+            return {"tensors": values.reshape(-1, PATCH_PICTURE_SIDE**2 * 3)}
+
+        tensors = images.select(shrunk("content").alias("tensor"))
+        filters = np.random.default_rng(seed).normal(0, 0.1, (filter_count, PATCH_VALUES))
+        with packed_blocks(tensors, images.count(), random_bits(seed, "tensor"), pack) as blocks:
+            for _ in range(passes):
+                if report := blocks.add_up(partial(_nearest_patches, filters)):
+                    counts, sums = report[0][:, np.newaxis], report[1]
+                    filters = np.where(counts > 0, sums / counts.clip(1), filters)
+        return cls(filters)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         filters = self.filters
 
         def pooled_responses(pixels: np.ndarray) -> np.ndarray:
-            patches = _patches(pixels)
-            squares = (patches**2).sum(1, keepdims=True) + (filters**2).sum(1)
-            distances = np.sqrt(np.maximum(squares - 2 * patches @ filters.T, 0))
+            distances = np.sqrt(_squared_distances(_patches(_small_tensor(pixels)), filters))
             responses = np.maximum(distances.mean(axis=1, keepdims=True) - distances, 0)
             return responses.mean(axis=0)
 

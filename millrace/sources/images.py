@@ -83,6 +83,7 @@ def read_tensors(images: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, TENSORS_PER_BATCH):
                 fields = tensor_batch(batch.slice(start, TENSORS_PER_BATCH))
                 flat = [tensor.ravel() for tensor in fields["features"]]
-                yield pa.record_batch({**fields, "features": pa.array(flat, pa.list_(pa.float32()))})
+                fields["features"] = pa.array(flat, pa.list_(pa.float32()))
+                yield pa.record_batch(fields)
 
     return images.select("content", "label_index").mapInArrow(decode, TENSOR_SCHEMA)

@@ -61,7 +61,9 @@ class Signature(Saved):
             bad = F.coalesce(F.get("bad", position), F.lit(0))
             typed = F.when(bad > 0, "wrong_type").otherwise("ok")
             verdict = F.when(F.array_contains("names", name), typed).otherwise("missing")
-            return F.struct(name.alias("input_name"), bad.alias("bad_values"), verdict.alias("verdict"))
+            return F.struct(
+                name.alias("input_name"), bad.alias("bad_values"), verdict.alias("verdict")
+            )
 
         findings = files.headers.join(counted, "file_path", "left").select(
             "file_path", F.transform(F.lit(list(self.inputs)), finding).alias("findings")
