@@ -1,16 +1,18 @@
-"""Run a job, keep feature tables current, train and register models, or score a table."""
+"""Run a job, import files, keep feature tables current, train models, or score a table."""
 
 import argparse
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, time
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.features.store import FeatureStore
-from millrace.jobs.catalog import all_jobs
+from millrace.jobs.catalog import Job, all_jobs
 from millrace.jobs.flowers.classifier import train_classifier
+from millrace.jobs.flowers.pictures import ingest_folder
 from millrace.jobs.housing.values import tune_network
 from millrace.jobs.inputs import read_input, stream_input
 from millrace.jobs.news.classifier import train_label_model
@@ -20,6 +22,8 @@ from millrace.jobs.wine.samples import split_samples
 from millrace.jobs.wine.tuning import tune_and_promote
 from millrace.preparation.pictures import Thumbnail
 from millrace.session import build_session
+from millrace.sources.delimited import DelimitedFiles
+from millrace.sources.files import read_lines
 from millrace.sources.ranges import Period
 from millrace.sources.tables import write_table
 from millrace.streaming.sinks import await_all
@@ -39,6 +43,35 @@ OPTIONS = {
 }
 
 
+def _span(text: str) -> slice:
+    start, stop = text.split(":")
+    return slice(int(start) if start else None, int(stop) if stop else None)
+
+
+READERS = {
+    int: int,
+    float: float,
+    str: str,
+    datetime: datetime.fromisoformat,
+    time: time.fromisoformat,
+    slice: _span,
+}
+
+
+def _job_options(job: Job) -> dict[str, dict]:
+    """An option for each of a job's own parameters whose value can be written as text."""
+    options = {}
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        kind = (*get_args(parameter.annotation), parameter.annotation)[0]
+        if isinstance(kind, type) and kind in READERS:
+            options[parameter.name] = {
+                "type": READERS[kind],
+                "default": parameter.default,
+                "help": "default: %(default)s",
+            }
+    return options
+
+
 def _store(spark: SparkSession, args: Namespace) -> FeatureStore:
     return FeatureStore(spark, args.store, args.database)
 
@@ -53,7 +86,19 @@ def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the listed jobs from end to end."""
-    return all_jobs()[args.job](spark, args.data)
+    settings = {name: getattr(args, name) for name in _job_options(args.job)}
+    return args.job(spark, args.data, **settings)
+
+
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert a folder of CSV files to a table with inferred types, and count damaged lines."""
+    files = DelimitedFiles(read_lines(spark, args.folder, "*.csv"), args.separator)
+    return files.load(files.infer_fields(), args.table).damaged_lines.groupBy("damage").count()
+
+
+def import_pictures(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a tree with one folder of pictures per class as a table, and count each class."""
+    return ingest_folder(spark, args.folder, args.table).groupBy("label").count()
 
 
 def create_features(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +183,18 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{option}", **OPTIONS[option])
         return added
 
-    add(run, "data", "output").add_argument("job", choices=list(all_jobs()), metavar="JOB")
+    jobs = add(run).add_subparsers(required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        added = jobs.add_parser(name, description=inspect.getdoc(job))
+        added.set_defaults(job=job)
+        shared = {option: OPTIONS[option] for option in ("data", "output")}
+        for option, details in (shared | _job_options(job)).items():
+            added.add_argument(f"--{option.replace('_', '-')}", **details)
+    importing = {command: add(command) for command in (import_csv, import_pictures)}
+    for added in importing.values():
+        added.add_argument("folder", help="folder with the files, at any depth")
+        added.add_argument("table", help="new folder for the table")
+    importing[import_csv].add_argument("--separator", default=",")
     for command in (create_features, update_features, backfill_features):
         add(command, "data", "store", "database", "start", "end")
     streaming = add(stream_features, "data", "store", "database")

@@ -5,6 +5,7 @@ that repeats an expression for each column of a wide table therefore writes it a
 """
 
 import json
+import re
 from collections.abc import Iterable
 from typing import Any
 
@@ -20,8 +21,8 @@ def quote_name(name: str) -> str:
 
 
 def quote_text(text: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL string literal, in which Spark will not substitute ``${variables}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def quote_number(number: float | None) -> str:

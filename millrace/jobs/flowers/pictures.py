@@ -88,9 +88,12 @@ def flower_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label_index(read_input(spark, data_dir, "flower_images").select(KEY, LABEL), LABEL)
 
 
-def flower_training_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_training_cache(
+    spark: SparkSession, data_dir: str, folder: str | None = None, workers: int = WORKERS
+) -> DataFrame:
     """Split the labelled pictures 90/10, cache both sets and list what the cache holds."""
     images = read_input(spark, data_dir, "flower_images")
+    sets = cache_pictures(images, folder or scratch_folder(spark, "cache").path, workers)
     training, validation = (
         pictures.read(spark).select(
             KEY,
@@ -99,7 +102,7 @@ def flower_training_cache(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(split).alias("split"),
             F.lit(len(pictures)).cast("bigint").alias("split_rows"),
         )
-        for split, pictures in cache_pictures(images, scratch_folder(spark, "cache").path).items()
+        for split, pictures in sets.items()
     )
     return training.union(validation)
 

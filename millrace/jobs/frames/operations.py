@@ -117,12 +117,15 @@ def frame_sort_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.select("row_index", *trips.columns)
 
 
-def frame_position_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice the middle half of the blocks, and their second and third column, by position."""
+def frame_position_slice(
+    spark: SparkSession, data_dir: str, rows: slice | None = None, columns: slice = slice(1, 3)
+) -> DataFrame:
+    """Slice the blocks by position: by default their middle half, second and third column."""
     blocks = read_input(spark, data_dir, "housing_blocks")
-    count = blocks.count()
-    middle_half = slice(count // 4, 3 * count // 4)
-    return frames.slice_positions(blocks, "block_id", middle_half, slice(1, 3))
+    if rows is None:
+        count = blocks.count()
+        rows = slice(count // 4, 3 * count // 4)
+    return frames.slice_positions(blocks, "block_id", rows, columns)
 
 
 def frame_running_sums(spark: SparkSession, data_dir: str) -> DataFrame:

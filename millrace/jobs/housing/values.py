@@ -184,6 +184,7 @@ def housing_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_network(Tracker.temporary(spark), read_input(spark, data_dir, "housing_blocks"))
 
 
-def housing_network_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_network_sweep(spark: SparkSession, data_dir: str, trial_count: int = 30) -> DataFrame:
     """Tune the network with 30 parallel trials, then refit and register the best setting."""
-    return tune_network(Registry.temporary(spark), read_input(spark, data_dir, "housing_blocks"))
+    blocks = read_input(spark, data_dir, "housing_blocks")
+    return tune_network(Registry.temporary(spark), blocks, trial_count)

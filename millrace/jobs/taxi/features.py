@@ -167,20 +167,26 @@ def taxi_dropoff_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_pickup_features_create(
-    spark: SparkSession, data_dir: str, period: Period = JANUARY
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = JANUARY.start,
+    end: datetime | None = JANUARY.end,
 ) -> DataFrame:
     """Create the pickup feature table from January's trips and read it back."""
-    store = FeatureStore.temporary(spark)
-    PICKUP.create(store, PICKUP.compute(read_input(spark, data_dir, "taxi_trips"), period))
+    trips, store = read_input(spark, data_dir, "taxi_trips"), FeatureStore.temporary(spark)
+    PICKUP.create(store, PICKUP.compute(trips, Period(start, end)))
     return store.read(PICKUP.table)
 
 
 def taxi_dropoff_features_create(
-    spark: SparkSession, data_dir: str, period: Period = JANUARY
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = JANUARY.start,
+    end: datetime | None = JANUARY.end,
 ) -> DataFrame:
     """Create the drop-off feature table from January's trips and read it back."""
-    store = FeatureStore.temporary(spark)
-    DROPOFF.create(store, DROPOFF.compute(read_input(spark, data_dir, "taxi_trips"), period))
+    trips, store = read_input(spark, data_dir, "taxi_trips"), FeatureStore.temporary(spark)
+    DROPOFF.create(store, DROPOFF.compute(trips, Period(start, end)))
     return store.read(DROPOFF.table)
 
 

@@ -79,9 +79,16 @@ def with_postal_areas(trips: DataFrame, outline_lines: DataFrame) -> DataFrame:
     )
 
 
-def green_taxi_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def green_taxi_monthly_load(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = FIRST_MONTH.start,
+    end: datetime = FIRST_MONTH.end,
+    months: int = 12,
+) -> DataFrame:
     """Load the year 2015 as twelve monthly ranges and report on each."""
-    return report_months(read_input(spark, data_dir, "green_trips"))
+    first = Period(start, end, includes_end=True)
+    return report_months(read_input(spark, data_dir, "green_trips"), first, months)
 
 
 def green_taxi_clean(spark: SparkSession, data_dir: str) -> DataFrame:

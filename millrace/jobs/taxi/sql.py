@@ -20,8 +20,12 @@ def _ceiling(time: str, minutes: int) -> str:
     return _seconds(f"{start} + INTERVAL {minutes} MINUTE")
 
 
+def _city_time(time: str) -> str:
+    return f"timezone('America/New_York', timezone('UTC', {time}))"
+
+
 def _weekend(time: str) -> str:
-    return f"(isodow(timezone('America/New_York', timezone('UTC', {time}))) >= 6)::INTEGER"
+    return f"(isodow({_city_time(time)}) >= 6)::INTEGER"
 
 
 def _pickups(chosen: str = "true") -> str:
@@ -105,11 +109,17 @@ FROM (SELECT *, {_ceiling("tpep_pickup_datetime", 15)} AS rounded_pickup_datetim
 LEFT JOIN ({_pickups(_BOTH_MONTHS)}) ON zip = pickup_zip AND ts = rounded_pickup_datetime
 """
 
-TAXI_TIME_KEYS = f"""
-SELECT trip_id, {_ceiling("tpep_pickup_datetime", 15)} AS rounded_pickup_datetime,
-       {_ceiling("tpep_dropoff_datetime", 30)} AS rounded_dropoff_datetime,
-       strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_yyyy_mm,
-       {_weekend("tpep_dropoff_datetime")} AS dropoff_is_weekend
+_TIME_KEYS = f"""
+trip_id, {_ceiling("tpep_pickup_datetime", 15)} AS rounded_pickup_datetime,
+{_ceiling("tpep_dropoff_datetime", 30)} AS rounded_dropoff_datetime,
+strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_yyyy_mm,
+{_weekend("tpep_dropoff_datetime")} AS dropoff_is_weekend
+"""
+
+TAXI_TIME_KEYS = f"SELECT {_TIME_KEYS} FROM taxi_trips"
+
+TAXI_USER_TIME_KEYS = f"""
+SELECT {_TIME_KEYS}, hour({_city_time("tpep_pickup_datetime")})::INTEGER AS pickup_local_hour
 FROM taxi_trips
 """
 

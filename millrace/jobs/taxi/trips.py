@@ -1,6 +1,7 @@
 """Work on single trips: lookup times, a working sample and a key check."""
 
-from datetime import datetime
+from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.features.keys import key_violations
 from millrace.features.store import FeatureStore
 from millrace.functions.times import ceil_seconds, is_weekend, month_id
+from millrace.functions.user import scalar_function
 from millrace.jobs.inputs import read_input
 from millrace.jobs.taxi.features import (
     CITY_ZONE,
@@ -93,15 +95,39 @@ def time_keys(
     return keys
 
 
-def taxi_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_time_keys(
+    spark: SparkSession,
+    data_dir: str,
+    pickup_minutes: int = PICKUP_SLIDE_MINUTES,
+    dropoff_minutes: int = DROPOFF_WINDOW_MINUTES,
+) -> DataFrame:
     """Give every trip its lookup times, month and weekend flag, also as a temporary view."""
-    return time_keys(read_input(spark, data_dir, "taxi_trips"), "trip_time_keys")
+    trips = read_input(spark, data_dir, "taxi_trips")
+    return time_keys(trips, "trip_time_keys", pickup_minutes, dropoff_minutes)
+
 
+def taxi_user_time_keys(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE) -> DataFrame:
+    """Extend the time keys by a user's Python function: the pickup's hour on the local clock."""
 
-def taxi_range_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    @scalar_function("int")
+    def local_hour(moment: datetime | None, zone_name: str) -> int | None:
+        return moment and moment.replace(tzinfo=UTC).astimezone(ZoneInfo(zone_name)).hour
+
+    trips, hour = read_input(spark, data_dir, "taxi_trips"), local_hour(F.col(PICKUP_TIME), zone)
+    return time_keys(trips, "trip_user_time_keys", pickup_local_hour=hour)
+
+
+def taxi_range_sample(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = SAMPLED_MONTHS.start,
+    end: datetime | None = SAMPLED_MONTHS.end,
+    fraction: float = 0.1,
+    seed: int = 42,
+) -> DataFrame:
     """Store a repeatable tenth of the trips of January and February as a working data set."""
-    trips = read_input(spark, data_dir, "taxi_trips")
-    return write_sample(trips, SAMPLED_MONTHS, 0.1, 42, scratch_folder(spark, "sample").path)
+    trips, folder = read_input(spark, data_dir, "taxi_trips"), scratch_folder(spark, "sample")
+    return write_sample(trips, Period(start, end), fraction, seed, folder.path)
 
 
 def feature_table_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

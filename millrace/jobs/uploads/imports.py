@@ -96,6 +96,12 @@ def diamonds_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("diamonds")
 
 
+def diamonds_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the diamond files without a declared schema: names and types come from the files."""
+    files = DelimitedFiles(_under(read_input(spark, data_dir, "upload_lines"), DIAMOND_FOLDER))
+    return files.records(files.infer_fields())
+
+
 def diamonds_price_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean price per color from a table that is defined over the raw files."""
     name_diamond_files(read_input(spark, data_dir, "upload_lines"), "diamond_files")

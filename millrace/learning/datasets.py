@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.dataset
@@ -100,7 +101,9 @@ class CachedSet:
             yield from map(transform, itertools.islice(self._epoch(shard, batch_size), steps))
 
     def _epoch(self, shard: int, batch_size: int) -> Iterator[pa.Table]:
-        files = pyarrow.dataset.dataset(f"{self.path}/shard={shard}", partitioning="hive")
+        # Arrow takes an escaped URI, and knows Hadoop's s3a scheme as s3.
+        address = quote(self.path, safe=":/@").replace("s3a://", "s3://", 1)
+        files = pyarrow.dataset.dataset(f"{address}/shard={shard}", partitioning="hive")
         names = [name for name in files.schema.names if name not in LAYOUT_COLUMNS]
 
         def piece(file: pyarrow.dataset.Fragment) -> tuple[int, str]:

@@ -99,10 +99,14 @@ def _salted_join(
     hot_hashes = _hot_values(keys_from, key_hash)
     if not hot_hashes:
         return rows.join(table, keys, how)
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    tasks = shuffle_partitions(rows.sparkSession)
+    is_hot, own_task = key_hash.isin(hot_hashes), F.pmod(key_hash, F.lit(tasks)).cast("int")
     # The input partition separates even exact copies, and a retried task finds the same one.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    task = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task)
+    needed_in = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
+    # The salt is the task's number itself. Hashed, several salts would meet in one task.
+    salted = rows.withColumn(_SALT, task).repartitionById(tasks, _SALT)
+    copies = table.withColumn(_SALT, F.explode(needed_in)).repartitionById(tasks, _SALT)
     return salted.join(copies, [*keys, _SALT], how)
 
 

@@ -63,8 +63,29 @@ def _cell(field: Column, data_type: str = "string") -> Column:
     return parse_as(field, data_type)
 
 
-def _column_name(name: Column, position: Column) -> Column:
-    return F.when(name == "", F.concat(F.lit("_c"), position.cast("string"))).otherwise(name)
+def _column_names() -> Column:
+    def named(name: Column, position: Column) -> Column:
+        return F.when(name == "", F.concat(F.lit("_c"), position.cast("string"))).otherwise(name)
+
+    return F.transform("names", named)
+
+
+def _distinct_headers(columns: DataFrame, *details: Column) -> dict[str, tuple]:
+    """The header names of many files with aggregates for each, under names that Spark can use.
+
+    Spark ignores case in column names, so a name that is already taken in another case gets
+    underscores appended.
+    """
+    names = columns.groupBy("column_name").agg(F.min("column_no").alias("column_no"), *details)
+    ordered = collect_small(names.orderBy("column_no", "column_name"), MAX_COLUMNS)
+    taken, headers = set(SOURCE), {}
+    for row in zip(*ordered.drop("column_no").to_pydict().values()):
+        name = row[0]
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        headers[name] = row
+    return headers
 
 
 class DelimitedFiles:
@@ -93,9 +114,8 @@ class DelimitedFiles:
 
     def columns(self) -> DataFrame:
         """One row per file and header field. An unnamed one is called '_c' plus its position."""
-        names = F.transform("names", _column_name)
         return self.headers.select(
-            "file_path", F.posexplode(names).alias("column_no", "column_name")
+            "file_path", F.posexplode(_column_names()).alias("column_no", "column_name")
         )
 
     def records(self, fields: Mapping[str, Field]) -> DataFrame:
@@ -119,7 +139,7 @@ class DelimitedFiles:
 
     def load_text(self, path: str) -> Loaded:
         """Like ``load``, for every field and without types: the lists ``names`` and ``cells``."""
-        parsed = self._parsed(F.transform("names", _column_name).alias("names"))
+        parsed = self._parsed(_column_names().alias("names"))
         cells = F.transform("fields", lambda field: _cell(field)).alias("cells")
         return self._write(parsed, [F.col("names"), cells], path)
 
@@ -148,6 +168,15 @@ class DelimitedFiles:
             .drop("rank")
         )
 
+    def infer_fields(self) -> dict[str, Field]:
+        """A field for each column name, of the narrowest type that fits it in all of the files."""
+        rank = F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type")) - 1
+        widest = F.max(F.when(F.col("value_count") > 0, rank))
+        found = _distinct_headers(self.column_types(), F.coalesce(widest, F.lit(-1)))
+        return {
+            name: Field(header, INFERRED_TYPES[rank]) for name, (header, rank) in found.items()
+        }
+
     def _parsed(self, *from_header: Column) -> DataFrame:
         headers = self.headers.select(
             "file_path", "header_no", F.array_size("names").alias("field_count"), *from_header
@@ -168,8 +197,12 @@ class DelimitedFiles:
     @staticmethod
     def _positions(fields: Mapping[str, Field]) -> Column:
         wanted = constant([field.header for field in fields.values()], "array<string>")
-        found = F.transform(wanted, lambda header: F.array_position("names", header) - 1)
-        return found.cast("array<int>").alias("positions")
+
+        def position(header: Column) -> Column:
+            as_written = F.nullifzero(F.array_position("names", header))
+            return F.coalesce(as_written, F.array_position(_column_names(), header)) - 1
+
+        return F.transform(wanted, position).cast("array<int>").alias("positions")
 
     @staticmethod
     def _typed(fields: Mapping[str, Field]) -> list[Column]:
@@ -181,11 +214,12 @@ class DelimitedFiles:
     @staticmethod
     def _write(parsed: DataFrame, values: Sequence[Column], path: str) -> Loaded:
         aside = F.when(F.col("damaged"), F.struct("damage", "line_text")).alias("_aside")
-        stored = write_table(parsed.select(*SOURCE, *values, aside, "damaged"), path, ["damaged"])
+        rows = parsed.select(*SOURCE, *values, aside, F.col("damaged").alias("is_damaged_line"))
+        stored = write_table(rows, path, ["is_damaged_line"])
         return Loaded(
-            stored.where(~F.col("damaged")).drop("damaged", "_aside"),
-            stored.where("damaged").select(*SOURCE, "_aside.*"),
-            f"{path}/damaged=false",
+            stored.where("NOT is_damaged_line").drop("is_damaged_line", "_aside"),
+            stored.where("is_damaged_line").select(*SOURCE, "_aside.*"),
+            f"{path}/is_damaged_line=false",
         )
 
 
@@ -203,19 +237,9 @@ def text_cells(records: DataFrame) -> DataFrame:
 
 
 def text_table(records: DataFrame, columns: DataFrame) -> DataFrame:
-    """Records from ``load_text`` with one text column for each header name in ``columns``.
-
-    Spark ignores case in column names, so a name that is already taken in another case gets
-    underscores appended.
-    """
-    names = columns.groupBy("column_name").agg(F.min("column_no").alias("column_no"))
-    ordered = collect_small(names.orderBy("column_no", "column_name"), MAX_COLUMNS)
-    taken, cells = set(SOURCE), []
-    for header in ordered.column("column_name").to_pylist():
-        name = header
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        position = (F.array_position("names", header) - 1).cast("int")
-        cells.append(F.get("cells", position).alias(name))
+    """Records from ``load_text`` with one text column for each header name in ``columns``."""
+    cells = (
+        F.get("cells", (F.array_position("names", header) - 1).cast("int")).alias(name)
+        for name, (header,) in _distinct_headers(columns).items()
+    )
     return records.select(*map(column, SOURCE), *cells)

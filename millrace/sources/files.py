@@ -4,12 +4,14 @@ A table of lines has the columns ``file_path``, ``line_no``, ``line_text`` and `
 It lets a single huge file be worked on by many tasks, in any row order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, column
 from millrace.functions.times import instant_to_utc
-from millrace.operators.ordering import RunningSum, top_per_group, with_running_sums
+from millrace.operators.joins import lookup_join
+from millrace.operators.ordering import top_per_group
+from millrace.workspace import materialize
 
 
 def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -29,20 +31,25 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> D
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The text files under a folder as a table of lines, numbered from 1 in each file."""
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    """The text files under a folder as a table of lines, numbered from 1 in each file.
+
+    A large file is read in many splits. Each split numbers its own lines, starting from the line
+    counts of the splits before it, so no text is sorted.
+    """
+    split = ["file_path", "split_start"]
+    read = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line_text"),
         instant_to_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
     )
-    numbered = with_running_sums(
-        lines,
-        ["file_path", "block_start", "read_order"],
-        [RunningSum("line_no", F.lit(1), within=("file_path",))],
-    )
-    return numbered.select("file_path", "line_no", "line_text", "modified_at")
+    lines = materialize(read, "lines")
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("read_no")).alias("shift"))
+    line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+    shifted = lookup_join(lines, materialize(shifts, "splits"), split)
+    return shifted.select("file_path", line_no, "line_text", "modified_at")
 
 
 def file_name(path: ColumnOrName) -> Column:
