@@ -1,14 +1,17 @@
 """The session and the data folders that all tests share."""
 
 import os
-from functools import cache
+import uuid
 
-import pandas as pd
 import pytest
 
+from millrace.features.store import FeatureStore
 from millrace.operators.joins import BROADCAST_LIMIT_SETTING
 from millrace.plans.scopes import session_options
 from millrace.session import build_session
+from millrace.sources.tables import local_frame
+from tests.odd_tables import write_odd_tables
+from tests.support import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -38,9 +42,25 @@ def data() -> str:
 
 
 @pytest.fixture(scope="session")
-def table(data):
-    """Reads a table of the data folder as a pandas frame."""
-    return cache(lambda name: pd.read_parquet(f"{data}/{name}.parquet"))
+def odd_data(small_data, tmp_path_factory) -> str:
+    return write_odd_tables(small_data, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a frame from a schema and rows."""
+    return lambda schema, rows: local_frame(spark, rows, schema)
+
+
+@pytest.fixture(scope="session", params=["data", "odd_data"])
+def folder(spark, request) -> DataFolder:
+    """The usual tables, and then odd ones."""
+    return DataFolder(spark, request.getfixturevalue(request.param), request.param == "data")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> FeatureStore:
+    return FeatureStore(spark, str(tmp_path / "store"), f"features_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, on usual and on odd tables."""
 
 import pytest
 
@@ -10,5 +10,7 @@ STATEMENTS = stated_results()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data), STATEMENTS[name], data)
+def test_job_matches_its_sql(spark, folder, request, name):
+    if not folder.is_usual:
+        request.getfixturevalue("as_if_large")
+    assert_matches_sql(JOBS[name](spark, folder.path), STATEMENTS[name], folder.path)

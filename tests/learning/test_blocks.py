@@ -1,0 +1,27 @@
+"""Every row lies in exactly one bounded block, even after the cache is lost."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from millrace.learning.blocks import BLOCK_ROWS_SETTING, FAN_IN, packed_blocks
+from millrace.plans.scopes import session_options
+
+
+def test_reports_of_all_blocks_are_added_up(spark):
+    def pack(batch):
+        return {"ids": batch["id"].to_numpy()}
+
+    def report(block):
+        return [np.bincount(block["ids"], minlength=4000), np.array(len(block["ids"]) > 3, int)]
+
+    with (
+        session_options(spark, {BLOCK_ROWS_SETTING: "3"}),
+        packed_blocks(spark.range(4000), 4000, F.xxhash64("id"), pack) as blocks,
+    ):
+        assert blocks.tasks > FAN_IN
+        seen, oversized = blocks.add_up(report)
+        assert (seen == 1).all() and not oversized
+
+        contents = blocks.ask([0, 5], lambda number, block: block["ids"].tolist())
+        blocks.frame.unpersist(blocking=True)
+        assert blocks.ask([0, 5], lambda number, block: block["ids"].tolist()) == contents

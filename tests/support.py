@@ -1,14 +1,48 @@
 """Comparing results, and plain computations of what the Spark jobs should find."""
 
 import math
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class DataFolder(NamedTuple):
+    """A data folder. Only if its content ``is_usual`` can a model be expected to learn well."""
+
+    spark: SparkSession
+    path: str
+    is_usual: bool
+
+    def table(self, name: str, key: str | None = None) -> pd.DataFrame:
+        """One of its tables, indexed and sorted by a key."""
+        return _indexed(pd.read_parquet(f"{self.path}/{name}.parquet"), key)
+
+    def run(self, job: Callable[..., DataFrame], key: str | None = None, **options) -> pd.DataFrame:
+        """A job's result over it, indexed and sorted by a key."""
+        return _indexed(job(self.spark, self.path, **options).toArrow().to_pandas(), key)
+
+
+def _indexed(rows: pd.DataFrame, key: str | None) -> pd.DataFrame:
+    return rows.set_index(key).sort_index() if key else rows
+
+
+def only(values: pd.Series):
+    """The value that all rows share."""
+    (value,) = values.unique()
+    return value
+
+
+def assert_function_of(answers: pd.Series, inputs: pd.DataFrame) -> None:
+    """Equal inputs have exactly equal answers."""
+    assert len(inputs.assign(answer=answers).drop_duplicates()) == len(inputs.drop_duplicates())
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -77,6 +111,46 @@ def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
     return total / len(actual)
 
 
+def _softmax(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    margins = inputs @ weights[:, :-1].T + weights[:, -1]
+    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def l1_objective(
+    weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray, strength: float
+) -> float:
+    """The weighted, summed cross-entropy plus the L1 norm of all weights but the intercepts."""
+    chances = _softmax(weights, inputs)[np.arange(len(classes)), classes]
+    return -strength * np.log(chances).sum() + np.abs(weights[:, :-1]).sum()
+
+
+def l1_minimum(inputs: np.ndarray, classes: np.ndarray, strength: float) -> float:
+    """The least ``l1_objective``, by many small steps of accelerated proximal gradient descent."""
+    truth, padded = np.eye(classes.max() + 1)[classes], np.c_[inputs, np.ones(len(inputs))]
+    step = 2 / (strength * np.linalg.norm(padded, 2) ** 2)
+    reach = step * np.append(np.ones(inputs.shape[1]), 0)
+    weights = ahead = np.zeros((truth.shape[1], padded.shape[1]))
+    for number in range(5000):
+        moved = ahead - step * strength * (_softmax(ahead, inputs) - truth).T @ padded
+        shrunk = moved - moved.clip(-reach, reach)
+        weights, ahead = shrunk, shrunk + number / (number + 3) * (shrunk - weights)
+    return l1_objective(weights, inputs, classes, strength)
+
+
+def encode_bitmap(pixels: np.ndarray) -> bytes:
+    """RGB pixels, top row first, as an uncompressed 24-bit BMP file."""
+    height, width, _ = pixels.shape
+    body = b"".join(row[:, ::-1].tobytes() + bytes(-3 * width % 4) for row in pixels[::-1])
+    return struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(body), 54, 40, width, height, 1, 24) + body
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_share(chosen: pd.Series, share: float, deviations: float = 4.0) -> None:
     """As many true values as independent draws with that chance would plausibly give."""
     spread = math.sqrt(len(chosen) * share * (1 - share))
