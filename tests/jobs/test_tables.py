@@ -36,8 +36,10 @@ def test_inferred_types_lose_no_value(spark, folder):
     inferred = imports.diamonds_inferred_table(spark, folder.path)
     declared = imports.diamonds_csv_to_table(spark, folder.path)
     shared = ["file_path", "line_no", "cut", "color"]
+    unnamed = ", ".join(name for name in inferred.columns if name.startswith("_c"))
+    numbers = f"try_cast(coalesce({unnamed}) AS int)", "try_cast(carat AS double)"
     assert_rows(
-        inferred.selectExpr(*shared, "try_cast(_c0 AS int)", "try_cast(carat AS double)"),
+        inferred.selectExpr(*shared, *numbers),
         declared.select(*shared, "row_no", "carat"),
     )
 

@@ -98,8 +98,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def pairwise_auc(labels: Sequence, scores: Sequence) -> float:
     """The area under the ROC curve by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    signs = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
-    return float((signs.mean() + 1) / 2)
+    positives, negatives = scores[labels == 1, np.newaxis], scores[labels == 0]
+    return float((positives > negatives).mean() + (positives == negatives).mean() / 2)
 
 
 def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
