@@ -10,6 +10,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -31,7 +32,8 @@ FAN_IN = 16
 _SCHEMA = StructType().add("number", "long").add("content", "binary")
 
 Block = dict[str, np.ndarray]
-Report = list[np.ndarray]
+Packer = Callable[[pa.RecordBatch], Block]
+Report = np.ndarray | list[np.ndarray]
 
 
 def _as_row(number: int, content: Any) -> pa.RecordBatch:
@@ -44,16 +46,22 @@ def _contents(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[in
             yield number.as_py(), pickle.loads(content.as_buffer())
 
 
-def _sum(reports: Iterable[Report]) -> Report:
-    total = []
-    for report in reports:
-        total = [so_far + part for so_far, part in zip(total, report)] if total else report
-    return total
+def _add(left: Any, right: Any) -> Any:
+    """The sum of two arrays or lists of arrays. None adds nothing."""
+    if left is None or right is None:
+        return right if left is None else left
+    return list(map(_add, left, right)) if isinstance(left, list) else left + right
 
 
-def _sum_in_order(reports: pa.Table) -> Report:
+def _sum_in_order(reports: pa.Table) -> Any:
     """Adding in the order of the senders makes the rounding the same in every run."""
-    return _sum(report for _, report in _contents([reports.sort_by("number")]))
+    return reduce(_add, (report for _, report in _contents([reports.sort_by("number")])), None)
+
+
+def _call_own(functions: Sequence[Callable], lanes: int, *arguments: Any) -> list:
+    """The results of the functions that fall to this task's lane, and None for the others."""
+    lane = TaskContext.get().partitionId() % lanes
+    return [work(*arguments) if at % lanes == lane else None for at, work in enumerate(functions)]
 
 
 def cut_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -70,36 +78,51 @@ def cut_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cached blocks. The first block of each task has the task's number."""
+    """Cached blocks. The first block of each task has the task's number.
+
+    While there are fewer tasks than cores, the blocks are cached once in each of several
+    ``lanes``, which share out the trials of a sweep.
+    """
 
     frame: DataFrame
     tasks: int
+    lanes: int
+
+    def add_up(self, report: Callable[[Block], Report]) -> Report | None:
+        """The sum of what all blocks report; None if there are no blocks."""
+        return self.add_up_each([report])[0]
 
-    def add_up(self, report: Callable[[Block], Report]) -> Report:
-        """The sums of the arrays that all blocks report; none if there are no blocks."""
+    def add_up_each(self, reports: Sequence[Callable[[Block], Report]]) -> list[Report | None]:
+        """``add_up`` for several functions in one pass."""
+        of_block = partial(_call_own, reports, self.lanes)
 
         def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if total := _sum(report(block) for _, block in _contents(batches)):
+            if total := reduce(_add, (of_block(block) for _, block in _contents(batches)), None):
                 yield _as_row(TaskContext.get().partitionId(), total)
 
-        def of_group(key: tuple[pa.Scalar, ...], reports: pa.Table) -> pa.Table:
-            return pa.table(_as_row(key[0].as_py(), _sum_in_order(reports)))
+        def of_group(key: tuple[pa.Scalar, ...], totals: pa.Table) -> pa.Table:
+            return pa.table(_as_row(key[0].as_py(), _sum_in_order(totals)))
 
-        sums, senders = self.frame.mapInArrow(of_task, _SCHEMA), self.tasks
+        sums, senders = self.frame.mapInArrow(of_task, _SCHEMA), self.tasks * self.lanes
         while senders > FAN_IN:
             grouped = sums.withColumn("group", quotient(F.col("number"), FAN_IN)).groupBy("group")
             sums, senders = grouped.applyInArrow(of_group, _SCHEMA), math.ceil(senders / FAN_IN)
-        return _sum_in_order(sums.toArrow())
+        return _sum_in_order(sums.toArrow()) or [None] * len(reports)
 
-    def ask(self, numbers: Sequence[int], work: Callable[[int, Block], Any]) -> list[Any]:
-        """What a function makes of each of a few blocks, in the order of their numbers."""
+    def ask(
+        self, numbers: Sequence[int], questions: Sequence[Callable[[int, Block], Any]]
+    ) -> list[list]:
+        """For each function, what it makes of a few blocks, in the order of their numbers."""
+        of_block = partial(_call_own, questions, self.lanes)
 
         def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_as_row(number, work(number, block)) for number, block in _contents(batches))
+            for number, block in _contents(batches):
+                yield _as_row(number, of_block(number, block))
 
         asked = self.frame.where(F.col("number").isin(list(numbers)))
         found = asked.mapInArrow(answers, _SCHEMA).toArrow().sort_by("number")
-        return [answer for _, answer in _contents([found])]
+        by_question = zip(*(given for _, given in _contents([found])))
+        return [[answer for answer in given if answer is not None] for given in by_question]
 
 
 def most_block_rows(spark: SparkSession) -> int:
@@ -121,7 +144,7 @@ def cached_examples(examples: DataFrame, row_count: int) -> AbstractContextManag
 
 @contextmanager
 def cached_blocks(
-    arranged: DataFrame, tasks: int, block_rows: int, pack: Callable[[pa.RecordBatch], Block]
+    arranged: DataFrame, tasks: int, block_rows: int, pack: Packer, trials: int = 1
 ) -> Iterator[Blocks]:
     """Cut the partitions of a frame into blocks that stay cached within a ``with`` block."""
 
@@ -130,12 +153,18 @@ def cached_blocks(
         for position, batch in enumerate(cut_batches(batches, block_rows)):
             yield _as_row(position * tasks + task, pack(batch))
 
-    with cached(arranged.mapInArrow(to_blocks, _SCHEMA)) as frame:
-        yield Blocks(frame, tasks)
+    packed = arranged.mapInArrow(to_blocks, _SCHEMA)
+    lanes = max(1, min(trials, arranged.sparkSession.sparkContext.defaultParallelism // tasks))
+    if lanes > 1:
+        first = (F.col("number") % tasks * lanes).cast("int")
+        copies = packed.withColumn("task", F.explode(F.sequence(first, first + (lanes - 1))))
+        packed = copies.repartitionById(tasks * lanes, "task").drop("task")
+    with cached(packed) as frame:
+        yield Blocks(frame, tasks, lanes)
 
 
 def packed_blocks(
-    examples: DataFrame, row_count: int, order: Column, pack: Callable[[pa.RecordBatch], Block]
+    examples: DataFrame, row_count: int, order: Column, pack: Packer, trials: int = 1
 ) -> AbstractContextManager[Blocks]:
     """Deal examples into cached blocks.
 
@@ -145,4 +174,4 @@ def packed_blocks(
     spark = examples.sparkSession
     tasks = max(tasks_for(spark, row_count), min(row_count // SMALL_BLOCK_ROWS, SMALL_BLOCKS))
     dealt = examples.repartition(tasks).sortWithinPartitions(order)
-    return cached_blocks(dealt, tasks, most_block_rows(spark), pack)
+    return cached_blocks(dealt, tasks, most_block_rows(spark), pack, trials)

@@ -20,7 +20,7 @@ from millrace.functions.numbers import quotient
 from millrace.operators.joins import row_bytes
 from millrace.operators.ordering import with_random_rank
 
-PIECE_BYTES = 256 * 2**20
+PIECE_BYTES, SMALL_PIECE_BYTES = 256 * 2**20, 2**20
 LAYOUT_COLUMNS = ("shard", "piece", "place", "set_size")
 
 
@@ -126,13 +126,15 @@ def cache_set(df: DataFrame, folder: str, key: str, workers: int, seed: int = 0)
     """
     spark = df.sparkSession
     checksum = F.bit_xor(F.xxhash64(*map(column, df.columns)))
-    row_count, size, digest = df.agg(F.count("*"), F.sum(row_bytes(df)), checksum).first()
+    total_bytes = F.coalesce(F.sum(row_bytes(df)), F.lit(0))
+    row_count, size, digest = df.agg(F.count("*"), total_bytes, checksum).first()
     identity = repr((df.dtypes, row_count, size, digest, key, workers, seed))
     record = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()}.json"
     if storage.exists(spark, record):
         return CachedSet(**storage.read_json(spark, record))
 
-    dealt = deal(df, key, workers, seed, max(workers, math.ceil((size or 0) / PIECE_BYTES)))
+    for_all_cores = min(size // SMALL_PIECE_BYTES, 4 * spark.sparkContext.defaultParallelism)
+    dealt = deal(df, key, workers, seed, max(workers, for_all_cores, math.ceil(size / PIECE_BYTES)))
     path = storage.NewFolder(spark, storage.absolute(spark, folder), "set_").path
     in_order = dealt.sortWithinPartitions("shard", "piece", "place")
     in_order.write.partitionBy("shard", "piece").parquet(path)

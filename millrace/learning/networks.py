@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.learning import layers
-from millrace.learning.blocks import Block, Blocks, cached_blocks, most_block_rows, tasks_for
+from millrace.learning.blocks import (
+    Block,
+    Blocks,
+    Report,
+    cached_blocks,
+    most_block_rows,
+    tasks_for,
+)
 from millrace.learning.metrics import MIN_PROBABILITY
 from millrace.learning.search import stalled_after
 from millrace.preparation.stages import Stage
@@ -104,13 +111,14 @@ class _Epoch(NamedTuple):
     number: int
     steps: int
 
-    def run(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The mean loss, the weights and the optimizer's memory afterwards, as one vector.
+    def run(self, block: Block) -> Report:
+        """A 1 to count the workers, the mean loss, and weights and optimizer memory afterwards.
 
         The last batch is filled up with rows from the first, so that every row is used and all
         workers take equally many full steps.
         """
         settings, weights, memory = self.settings, self.network.weights.copy(), self.memory.copy()
+        features, targets = block["features"], block["targets"]
         views = layers.layer_views(weights, self.network.sizes)
         direction = layers.OPTIMIZERS[settings.optimizer]
         order = np.random.default_rng([settings.seed, self.number]).permutation(len(targets))
@@ -122,10 +130,10 @@ class _Epoch(NamedTuple):
                 )
                 weights -= settings.learning_rate * direction(gradient, memory, step_no)
                 total += loss
-        return np.concatenate([[total / self.steps], weights, memory.ravel()])
+        return [np.array(1), np.array(total / self.steps), weights, memory]
 
 
-def _run_epoch(blocks: Blocks, active: Sequence[Training], block_rows: int, lanes: int) -> None:
+def _run_epoch(blocks: Blocks, active: Sequence[Training], block_rows: int) -> None:
     epochs = [
         _Epoch(
             training.settings,
@@ -136,21 +144,12 @@ def _run_epoch(blocks: Blocks, active: Sequence[Training], block_rows: int, lane
         )
         for training in active
     ]
-
-    def report(block: Block) -> list[np.ndarray]:
-        """Each result of the block's lane behind a 1, which counts the workers when added up."""
-        return [
-            np.append(1.0, epoch.run(block["features"], block["targets"]))
-            if position % lanes == block["lane"]
-            else np.zeros(1)
-            for position, epoch in enumerate(epochs)
-        ]
-
-    for training, sums in zip(active, blocks.add_up(report)):
-        state = (sums[2:] / sums[0]).reshape(3, -1)
-        training.network, training.memory = replace(training.network, weights=state[0]), state[1:]
+    reports = blocks.add_up_each([epoch.run for epoch in epochs])
+    for training, (workers, loss, weights, memory) in zip(active, reports):
+        training.network = replace(training.network, weights=weights / workers)
+        training.memory = memory / workers
         training.history.append(training.network)
-        training.losses.append(float(sums[1] / sums[0]))
+        training.losses.append(float(loss / workers))
 
 
 def train_networks(
@@ -177,23 +176,20 @@ def train_networks(
     parts = min(shard_rows, math.ceil(tasks_for(spark, shards * shard_rows) / shards))
     part_rows = math.ceil(shard_rows / parts)
     block_rows = math.ceil(part_rows / math.ceil(part_rows / most_block_rows(spark)))
-    # While there are fewer parts than cores, the trials are split into lanes as well.
-    lanes = max(1, min(len(trials), spark.sparkContext.defaultParallelism // (shards * parts)))
-    task = (F.col("shard") * parts + F.col("place") % parts) * lanes + F.col("lane")
+    task = F.col("shard") * parts + F.col("place") % parts
     arranged = (
-        dealt.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .repartitionById(shards * parts * lanes, task.cast("int"))
+        dealt.repartitionById(shards * parts, task.cast("int"))
         .sortWithinPartitions("place")
-        .select("lane", "features", F.col("target").cast("double"))
+        .select("features", F.col("target").cast("double"))
     )
 
     def pack(batch: pa.RecordBatch) -> Block:
-        lane, targets = batch["lane"].to_numpy()[0], batch["target"].to_numpy()
-        return {"lane": lane, "features": _matrix(batch["features"], inputs), "targets": targets}
+        features = _matrix(batch["features"], inputs)
+        return {"features": features, "targets": batch["target"].to_numpy()}
 
-    with cached_blocks(arranged, shards * parts * lanes, block_rows, pack) as blocks:
+    with cached_blocks(arranged, shards * parts, block_rows, pack, len(trials)) as blocks:
         while active := [training for training in trainings if not training.is_over]:
-            _run_epoch(blocks, active, block_rows, lanes)
+            _run_epoch(blocks, active, block_rows)
     return trainings
 
 

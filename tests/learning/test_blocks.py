@@ -1,5 +1,7 @@
 """Every row lies in exactly one bounded block, even after the cache is lost."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -7,10 +9,15 @@ from millrace.learning.blocks import BLOCK_ROWS_SETTING, FAN_IN, packed_blocks
 from millrace.plans.scopes import session_options
 
 
-def test_reports_of_all_blocks_are_added_up(spark):
-    def pack(batch):
-        return {"ids": batch["id"].to_numpy()}
+def pack(batch):
+    return {"ids": batch["id"].to_numpy()}
+
+
+def content(number, block):
+    return number, block["ids"].tolist()
+
 
+def test_reports_of_all_blocks_are_added_up(spark):
     def report(block):
         return [np.bincount(block["ids"], minlength=4000), np.array(len(block["ids"]) > 3, int)]
 
@@ -22,6 +29,17 @@ def test_reports_of_all_blocks_are_added_up(spark):
         seen, oversized = blocks.add_up(report)
         assert (seen == 1).all() and not oversized
 
-        contents = blocks.ask([0, 5], lambda number, block: block["ids"].tolist())
+        contents = blocks.ask([0, 5], [content])
         blocks.frame.unpersist(blocking=True)
-        assert blocks.ask([0, 5], lambda number, block: block["ids"].tolist()) == contents
+        assert blocks.ask([0, 5], [content]) == contents
+
+
+def test_each_trial_sees_every_block_once_in_any_lane(spark):
+    def scaled_sum(factor, block):
+        return factor * block["ids"].sum()
+
+    with packed_blocks(spark.range(10), 10, F.xxhash64("id"), pack, trials=3) as blocks:
+        sums = blocks.add_up_each([partial(scaled_sum, factor) for factor in range(5)])
+        assert sums == [0, 45, 90, 135, 180]
+        first, second = blocks.ask([0, 1], [content, content])
+        assert first == second and sorted(first[0][1] + first[1][1]) == list(range(10))
