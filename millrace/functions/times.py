@@ -16,7 +16,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 EPOCH = datetime(1970, 1, 1)
-SATURDAY = 5
+FIRST_SATURDAY_MICROS = 2 * MICROS_PER_DAY
 
 
 def utc_literal(moment: datetime) -> Column:
@@ -88,8 +88,10 @@ def month_id(moment: ColumnOrName) -> Column:
 
 def is_weekend(moment: ColumnOrName, zone: str) -> Column:
     """1 if the UTC time falls on a Saturday or Sunday in ``zone``, else 0."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), column(moment))
-    return (F.weekday(local.cast("date")) >= SATURDAY).cast("int")
+    # Unlike convert_timezone, from_utc_timestamp does not look the zone up anew for each row.
+    local = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(moment)), zone))
+    since_saturday = F.pmod(local - FIRST_SATURDAY_MICROS, F.lit(7 * MICROS_PER_DAY))
+    return (since_saturday < 2 * MICROS_PER_DAY).cast("int")
 
 
 def time_of_day_between(moment: ColumnOrName, first: time, last: time) -> Column:

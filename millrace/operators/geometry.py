@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import column
 from millrace.functions.numbers import DECIMAL, INTEGER, clip, is_finite
 from millrace.operators.joins import fits_broadcast, lookup_join
+from millrace.plans.filters import filter_afterwards
 from millrace.workspace import materialize
 
 CELLS_PER_AREA_SIDE = 4
@@ -35,12 +36,12 @@ def parse_outlines(lines: DataFrame) -> DataFrame:
             F.substring_index(pair, " ", -1).try_cast("double").alias("y"),
         ),
     )
-    return (
-        lines.where(text.rlike(rf"\A{INTEGER};{point}(?:,{point}){{3,}}+\z"))
-        .select(area.alias("area"), ring.alias("ring"))
-        .where(F.col("area").isNotNull())
-        .where(F.get("ring", 0) == F.try_element_at("ring", F.lit(-1)))
-        .where(F.forall("ring", lambda corner: is_finite(corner.x) & is_finite(corner.y)))
+    well_formed = lines.where(text.rlike(rf"\A{INTEGER};{point}(?:,{point}){{3,}}+\z"))
+    return filter_afterwards(
+        well_formed.select(area.alias("area"), ring.alias("ring")),
+        F.col("area").isNotNull()
+        & (F.get("ring", 0) == F.try_element_at("ring", F.lit(-1)))
+        & F.forall("ring", lambda corner: is_finite(corner.x) & is_finite(corner.y)),
     )
 
 

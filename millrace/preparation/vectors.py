@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.columns import column, constant
+from millrace.functions.columns import column, constant, quote_name
 from millrace.preparation.stages import Stage
 
 ENTRIES = "array<struct<index:bigint,value:double>>"
@@ -125,13 +125,13 @@ class Assemble(Stage):
         return F.coalesce(*sources)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        numbers = (entry(F.lit(index), column(name)) for index, name in enumerate(self.numbers))
-        parts, offset = [F.array(*numbers).cast(ENTRIES)], len(self.numbers)
+        numbers = ", ".join(
+            f"struct({index}L AS index, double({quote_name(name)}) AS value)"
+            for index, name in enumerate(self.numbers)
+        )
+        parts, offset = [f"CAST(array({numbers}) AS {ENTRIES})"], len(self.numbers)
         for name, width in self.widths.items():
-            parts.append(_shifted(column(name), offset))
+            shifted = f"struct(stored.index + {offset}L AS index, stored.value AS value)"
+            parts.append(f"transform({quote_name(name)}, stored -> {shifted})")
             offset += width
-        return rows.withColumn("features", F.concat(*parts))
-
-
-def _shifted(entries: Column, offset: int) -> Column:
-    return F.transform(entries, lambda stored: entry(stored["index"] + offset, stored["value"]))
+        return rows.withColumn("features", F.expr(f"concat({', '.join(parts)})"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import column, constant
 from millrace.functions.numbers import parse_as
 from millrace.operators.joins import lookup_join
+from millrace.plans.filters import filter_afterwards
 from millrace.sources.files import file_heads
 from millrace.sources.tables import collect_small, write_table
 from millrace.workspace import materialize
@@ -47,7 +48,10 @@ def _split_fields(line: Column, separator: str) -> Column:
     in_quotes, plain = r'(?:[^"]++|"")*+', rf'[^"{mark}]*+'
     field = rf'(?:"{in_quotes}"|{plain})'
     content = rf'"?+((?<="){in_quotes}|{plain})"?+{mark}'
-    return F.when(~line.contains('"'), F.split(line, mark)).when(
+    # Most lines have no quotes, or only such as protect nothing. A plain split is twice as fast.
+    idle_quotes = rf'\A(?:[^"]*+(?<![^{mark}])"{plain}"(?![^{mark}]))*+[^"]*+\z'
+    is_plain = ~line.contains('"') | line.rlike(idle_quotes)
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), mark)).when(
         line.rlike(rf"\A{field}(?:{mark}{field})*+\z"),
         F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(content), 1),
     )
@@ -123,15 +127,13 @@ class DelimitedFiles:
 
         A column is null where the file lacks it or its text is not of the field's type.
         """
-        record = F.struct(*SOURCE, *self._typed(fields))
-        # A filter would be pushed below the parsing and repeat it; a generator is not.
-        return self._parsed(self._positions(fields)).select(
-            F.inline(F.when(~F.col("damaged"), F.array(record)))
-        )
+        sound = filter_afterwards(self._parsed(self._positions(fields)), ~F.col("damaged"))
+        return sound.select(*SOURCE, *self._typed(fields))
 
     def damaged_lines(self) -> DataFrame:
         """The damaged records as they stand in their files, with what is wrong in ``damage``."""
-        return self._parsed().where("damaged").select(*SOURCE, "damage", "line_text")
+        damaged = filter_afterwards(self._parsed(), F.col("damaged"))
+        return damaged.select(*SOURCE, "damage", "line_text")
 
     def load(self, fields: Mapping[str, Field], path: str) -> Loaded:
         """Write the typed records and the damaged lines under a new folder, in one pass."""
