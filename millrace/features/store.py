@@ -23,7 +23,6 @@ from millrace import storage
 from millrace.features.keys import require_valid_keys
 from millrace.functions.columns import column, quote_name, quote_text, require_columns
 from millrace.sources.tables import Database, local_frame
-from millrace.workspace import scratch_folder
 
 # The folder name that Spark gives the partition of null and empty values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -73,8 +72,8 @@ class FeatureStore:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "FeatureStore":
         """An empty store that lasts as long as the application."""
-        folder = scratch_folder(spark, "features")
-        return cls(spark, folder.path, folder.name)
+        database = Database.temporary(spark)
+        return cls(spark, database.location, database.name)
 
     def names(self) -> list[str]:
         """The names of the store's tables."""

@@ -158,7 +158,8 @@ def _fit_effects(
     """What each category adds to the margins of the classes, with the rest of the model fixed.
 
     Every pass is a proximal gradient step for all categories at once. The curvature of a row's
-    cross-entropy is at most one half, so steps of that size never raise the objective.
+    cross-entropy is at most one half, so steps of that size never raise the objective. Categories
+    that the penalty leaves without any effect are not listed.
     """
     category = _indicator(name)["index"].alias("_category")
     rows = materialize(scored.select(category, "class_no", "_margins"), "margins")
@@ -177,4 +178,4 @@ def _fit_effects(
         stepped = _with_softmax(_add_effects(joined)).groupBy("_category").agg(update)
         effects = materialize(stepped, "effects")
         joined = lookup_join(rows, effects, ["_category"], "inner")
-    return effects
+    return effects.where(F.exists("_effects", lambda effect: effect != 0))

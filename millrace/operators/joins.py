@@ -10,7 +10,7 @@ from millrace.functions.columns import column
 from millrace.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.millrace.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 96 * 2**20
+DEFAULT_BROADCAST_BYTES = str(96 * 2**20)
 
 WORD_BYTES = 8
 HOT_KEY_ROWS = 200_000
@@ -57,9 +57,14 @@ def measure_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame, known_bytes: int | None = None) -> bool:
-    """Whether a table is proven small enough to be copied to every executor."""
-    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return (measure_bytes(table) if known_bytes is None else known_bytes) <= int(setting)
+    """Whether a table is proven small enough to be copied to every executor.
+
+    In a session that has turned Spark's own broadcasts off, none is, unless the limit is set.
+    """
+    settings = table.sparkSession.conf
+    is_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, "0" if is_off else DEFAULT_BROADCAST_BYTES))
+    return limit > 0 and (measure_bytes(table) if known_bytes is None else known_bytes) <= limit
 
 
 def lookup_join(

@@ -7,8 +7,15 @@ from pyspark.sql import SparkSession
 DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A megabyte of compressed subtotals is more than enough work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A training job runs more different queries than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream compiles its code anew and starts Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,7 +24,9 @@ DEFAULT_OPTIONS = {
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. No result of the library depends on these settings."""
+    """The running session, or a new one. No result of the library depends on these settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("millrace")
     if master:
         builder = builder.master(master)

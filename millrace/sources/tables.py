@@ -1,5 +1,6 @@
 """Columnar tables, their catalog names, and small frames made from or turned into local data."""
 
+import atexit
 from collections.abc import Iterable, Mapping, Sequence
 
 import pandas as pd
@@ -34,6 +35,14 @@ class Database:
     def temporary(cls, spark: SparkSession) -> "Database":
         """An empty database that lasts as long as the application."""
         folder = scratch_folder(spark, "tables")
+
+        def drop() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP DATABASE IF EXISTS {folder.name} CASCADE")
+
+        # A metastore would keep the name after its scratch folder is gone.
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop)
         return cls(spark, folder.name, folder.path)
 
     def sql_name(self, table: str) -> str:

@@ -6,7 +6,6 @@ import uuid
 import pytest
 
 from millrace.features.store import FeatureStore
-from millrace.operators.joins import BROADCAST_LIMIT_SETTING
 from millrace.plans.scopes import session_options
 from millrace.session import build_session
 from millrace.sources.tables import local_frame
@@ -69,7 +68,6 @@ def as_if_large(spark):
     options = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "-1",
     }
     with session_options(spark, options):
         yield
