@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.classifiers import Trained
 from millrace.jobs.flowers.pictures import BATCH_SIZE, KEY, LABEL, SEED, WORKERS, picture_split
-from millrace.jobs.inputs import read_input
+from millrace.jobs.inputs import spread_input
 from millrace.learning.datasets import cache_set
 from millrace.learning.decisions import MostProbableClass
 from millrace.learning.networks import (
@@ -111,7 +111,7 @@ def flower_classifier_train(
     spark: SparkSession, data_dir: str, workers: int = WORKERS
 ) -> DataFrame:
     """Train a softmax layer on picture thumbnails across workers, and label every picture."""
-    images = read_input(spark, data_dir, "flower_images")
+    images = spread_input(spark, data_dir, "flower_images")
     return train_classifier(Tracker.temporary(spark), images, Thumbnail(), workers).answers
 
 
@@ -119,7 +119,7 @@ def flower_learning_rate_sweep(
     spark: SparkSession, data_dir: str, trial_count: int = 2
 ) -> DataFrame:
     """Tune the classifier's learning rate with parallel trials that share one cache."""
-    images = read_input(spark, data_dir, "flower_images")
+    images = spread_input(spark, data_dir, "flower_images")
     return tune_learning_rate(images, Thumbnail(), trial_count)
 
 
@@ -131,7 +131,7 @@ def flower_transfer_learning(
     The network is read from an ONNX file if one is given. Otherwise one is pretrained without
     labels, on all but the validation pictures.
     """
-    images = read_input(spark, data_dir, "flower_images")
+    images = spread_input(spark, data_dir, "flower_images")
     if network_file:
         frozen = OnnxNetwork.from_file(spark, network_file)
     else:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.inputs import read_input
+from millrace.jobs.inputs import read_input, spread_input
 from millrace.learning.datasets import CachedSet, cache_set, deal, with_batches
 from millrace.operators.sampling import TRAIN, VALIDATION, random_split
 from millrace.plans.concurrency import map_concurrently
@@ -118,7 +118,7 @@ def flower_sharded_batches(
 
 def flower_image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every picture into a 224 x 224 x 3 tensor and summarize it where it was decoded."""
-    images = with_label_index(read_input(spark, data_dir, "flower_images"), LABEL)
+    images = with_label_index(spread_input(spark, data_dir, "flower_images"), LABEL)
     names = ["red_mean", "green_mean", "blue_mean", "top_mean"]
     return images.withColumn("means", measure_pictures("content", _tensor_means)).select(
         KEY,

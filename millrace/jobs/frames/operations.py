@@ -75,7 +75,10 @@ def frame_series_function(
 def frame_between_times(
     spark: SparkSession, data_dir: str, first: time = SPAN_START, last: time = SPAN_END
 ) -> DataFrame:
-    """Keep the weather reports whose time of day lies in a span, on any date."""
+    """Keep the weather reports whose time of day lies in a span, on any date.
+
+    For the same choice made by a user's function, see ``frame_between_times_batched``.
+    """
     series = read_input(spark, data_dir, "weather_readings").select(*SERIES_COLUMNS)
     return frames.between_times(series, "observed_at", first, last)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.partitions import keep_cores_busy
 from millrace.streaming.sources import stream_table
 from millrace.tracking.runs import RUN_SCHEMA
 from millrace.tracking.stage_log import EVENT_SCHEMA
@@ -85,6 +86,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def spread_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder on all cores, for work as costly as decoding or tokenizing."""
+    return keep_cores_busy(read_input(spark, data_dir, name))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream."""
     return stream_table(spark, input_path(data_dir, name), SCHEMAS[name])

@@ -18,7 +18,8 @@ from millrace.tracking.runs import Tracker
 from millrace.workspace import materialize
 
 MODEL_NAME = "fake_news"
-REAL, FAKE = CLASSES = ["Real", "Fake"]
+FAKE = "Fake"
+CLASSES = ["Real", FAKE]
 SEED = 799811440
 
 # The tuned settings of the classifier.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import constant
-from millrace.jobs.inputs import read_input
+from millrace.jobs.inputs import read_input, spread_input
 from millrace.plans.concurrency import run_concurrently
 from millrace.preparation.categories import OneHot
 from millrace.preparation.stages import Chain, kept
@@ -102,7 +102,7 @@ def news_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary of the top 1024 words and word pairs over all whole article texts."""
-    fitted = kept(spark, TfIdf.fit(read_input(spark, data_dir, "news_articles"), "text"))
+    fitted = kept(spark, TfIdf.fit(spread_input(spark, data_dir, "news_articles"), "text"))
     return fitted.vocabulary(spark).withColumnRenamed("text_count", "article_count")
 
 

@@ -56,7 +56,10 @@ def _accumulate(
 def stream_pickup_features(
     trips: DataFrame, store: FeatureStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add a stream of trips to the pickup table, which also keeps the sums behind its means."""
+    """Add a stream of trips to the pickup table, which also keeps the sums behind its means.
+
+    A table that a batch job created lacks those sums and is refused.
+    """
     return _accumulate(trips, store, PICKUP, checkpoint, _pickups_with_totals, _add_pickups, every)
 
 

@@ -34,7 +34,8 @@ def test_a_table_is_recorded_for_later_sessions(filled):
     later = reopened(filled)
     table = later.table("items")
     assert later.names() == ["items"]
-    assert (table.keys, table.partition_column, table.description) == (["id"], "month", "It's a test")
+    assert (table.keys, table.partition_column) == (["id"], "month")
+    assert table.description == "It's a test"
     assert_holds(later, FIRST)
 
 

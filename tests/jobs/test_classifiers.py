@@ -120,7 +120,8 @@ def test_the_logged_model_answers_from_raw_rows(spark, data, train, table, key,
 
 def test_equal_texts_share_their_slot_and_others_spread(folder):
     articles = folder.table("news_articles", "article_id")
-    for name, found in folder.run(features.news_hashed_features, "article_id").groupby("column_name"):
+    hashed = folder.run(features.news_hashed_features, "article_id")
+    for name, found in hashed.groupby("column_name"):
         texts = articles[[name]].fillna("")
         assert found.index.equals(articles.index) and set(found.weight) == {1, -1}
         assert_function_of(found.weight * (found.slot + 1), texts)
@@ -132,7 +133,8 @@ def test_a_feature_vector_has_a_standardized_indicator_per_category(folder):
     articles = folder.table("news_articles", "article_id")
     training = articles[articles.label.notna()]
     assert found.index.equals(articles.index)
-    assert all((np.diff([-1, *row.indices, row.feature_count]) > 0).all() for row in found.itertuples())
+    for indices in found.indices:
+        assert (np.diff([-1, *indices, only(found.feature_count)]) > 0).all()
     for position, name in enumerate(features.CATEGORIES):
         share = training.groupby(name, dropna=False).label.transform("size") / len(training)
         values = [values[position] for values in found["values"][training.index]]

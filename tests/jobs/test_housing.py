@@ -49,4 +49,5 @@ def test_the_checkpoint_has_the_weights_of_the_best_epoch(spark, small_data):
 
     validation = blocks.join(splits, "block_id").where("split = 'validation'")
     answers = tracker.load_model(run.run_id, "best_checkpoint").score(validation).toPandas()
-    assert ((answers.prediction - answers.med_house_val) ** 2).mean() == pytest.approx(min(validated))
+    errors = answers.prediction - answers.med_house_val
+    assert (errors**2).mean() == pytest.approx(min(validated))

@@ -53,7 +53,8 @@ def test_the_weather_summary(folder):
         exact = [row.value_count, row.mean, row.stddev, row.min_value, row.max_value]
         assert exact == pytest.approx(list(values.agg(["count", "mean", "std", "min", "max"])))
         for share, quartile in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
-            assert (values < quartile).mean() - 0.001 <= share <= (values <= quartile).mean() + 0.001
+            below, up_to = (values < quartile).mean(), (values <= quartile).mean()
+            assert below - 0.001 <= share <= up_to + 0.001
 
 
 def test_a_preview_has_ten_reports_of_the_range(spark, data):

@@ -29,7 +29,8 @@ def known() -> pd.DataFrame:
 @pytest.mark.parametrize("most_coefficients", [newton.MAX_COEFFICIENTS, 0])
 def test_both_solvers_reach_the_minimum(spark, known, monkeypatch, most_coefficients):
     monkeypatch.setattr(newton, "MAX_COEFFICIENTS", most_coefficients)
-    weights = SparseLogistic.fit(spark.createDataFrame(known), "label", NUMBERS, {}, STRENGTH).weights
+    rows = spark.createDataFrame(known)
+    weights = SparseLogistic.fit(rows, "label", NUMBERS, {}, STRENGTH).weights
     problem = known[NUMBERS].to_numpy(), known.label.astype(int).to_numpy(), STRENGTH
     assert l1_objective(weights, *problem) == pytest.approx(l1_minimum(*problem), rel=1e-4)
     assert not weights[:, 2:4].any() and weights[:, -1].sum() == pytest.approx(0, abs=1e-12)

@@ -59,6 +59,7 @@ def test_regression_error_counts_what_it_skips(frame):
 def test_a_version_is_compared_with_the_next_lower_one_only(frame):
     answers = {1: {1: 0.1, 2: 0.2, 3: 0.3}, 4: {1: 0.1, 2: 0.7}, 5: {3: 0.9}}
     rows = [("m", version, *answer) for version in answers for answer in answers[version].items()]
-    given = frame("model string, version int, example int, answer double", [*rows, ("n", 2, 1, 0.0)])
+    rows.append(("lone", 2, 1, 0.0))
+    given = frame("model string, version int, example int, answer double", rows)
     found = metrics.compare_versions(given, *given.columns)
     assert_rows(found, [("m", 4, 1, 2, 1, 0, 1, 0.5), ("m", 5, 4, 0, 2, 1, 0, None)])

@@ -28,7 +28,8 @@ def test_the_gradient_is_the_slope_of_the_loss(loss, outputs):
     def at(moved: np.ndarray):
         return layers.backpropagate(layers.layer_views(moved, sizes), POINTS[:20], targets, loss)
 
-    slopes = [(at(weights + step)[0] - at(weights - step)[0]) / 2e-6 for step in np.eye(size) * 1e-6]
+    steps = np.eye(size) * 1e-6
+    slopes = [(at(weights + step)[0] - at(weights - step)[0]) / 2e-6 for step in steps]
     assert at(weights)[1] == pytest.approx(slopes, abs=1e-6)
 
 

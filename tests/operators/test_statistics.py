@@ -90,7 +90,8 @@ def test_maxima_cover_whole_columns(rows):
 
 
 def test_a_null_key_leaves_only_the_groupings_that_use_it(frame):
-    given = frame("a int, b int, x double", [(1, 1, 2.0), (1, None, 6.0), (2, 1, -2.0), (3, 1, nan)])
+    values = [(1, 1, 2.0), (1, None, 6.0), (2, 1, -2.0), (3, 1, nan)]
+    given = frame("a int, b int, x double", values)
     assert_rows(
         statistics.group_sums(given, {"a": ["a"], "ab": ["a", "b"]}, ["x"], share_of="x"),
         [("a", 1, None, 8.0, 8 / 6), ("a", 2, None, -2.0, -2 / 6), ("a", 3, None, 0.0, 0.0)]

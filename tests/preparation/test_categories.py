@@ -3,7 +3,6 @@
 from math import nan
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from millrace.preparation.categories import OneHot, with_label_index

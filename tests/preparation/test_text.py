@@ -47,7 +47,8 @@ def test_tf_idf(spark, frame, width):
     vectors = fitted.transform(frame("text string", zip(TRAINING + LATER))).collect()
     for text, row in zip(TRAINING + LATER, vectors, strict=True):
         weights = idf * [terms_of(text)[term] for term in terms]
-        assert dense(row.text, len(terms)) == pytest.approx(weights / (np.linalg.norm(weights) or 1))
+        length = np.linalg.norm(weights) or 1
+        assert dense(row.text, len(terms)) == pytest.approx(weights / length)
 
 
 def test_texts_without_words_give_empty_vectors(frame):

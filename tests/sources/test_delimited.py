@@ -10,7 +10,15 @@ from millrace.sources.delimited import DelimitedFiles, Field, text_cells, text_t
 from tests.support import assert_rows
 
 FILES = {
-    "a.csv": ['"",name,price', '1,"x, ""y""", 12 ', "", '2,"",NA', "3,short", '4,"open,5', '5,a"b,6'],
+    "a.csv": [
+        '"",name,price',
+        '1,"x, ""y""", 12 ',
+        "",
+        '2,"",NA',
+        "3,short",
+        '4,"open,5',
+        '5,a"b,6',
+    ],
     "b.csv": ["price,Name,price", "7.5,z,9", "7.5,z,9"],
     "bad_header.csv": ['name,"price', "x,1"],
     "only_header.csv": ["price,unused"],

@@ -63,4 +63,5 @@ def test_parts_of_a_path(frame):
         ("c", "", None, "c"),
     ]
     parts = (part("path") for part in (files.folder_of, files.folder_name, files.file_name))
-    assert_rows(frame("path string", [row[:1] for row in expected]).select("path", *parts), expected)
+    paths = frame("path string", [row[:1] for row in expected])
+    assert_rows(paths.select("path", *parts), expected)

@@ -48,7 +48,7 @@ def test_local_columns_get_their_declared_types(spark):
     day = datetime(2013, 1, 2)
     columns = {"a": 1.0, "b": day, "c": np.array([3, 4]), "d": "text"}
     found = local_frame(spark, columns, "a float, b timestamp_ntz, c int, d string")
-    assert [data_type for _, data_type in found.dtypes] == ["float", "timestamp_ntz", "int", "string"]
+    assert dict(found.dtypes) == {"a": "float", "b": "timestamp_ntz", "c": "int", "d": "string"}
     assert_rows(found, [(1.0, day, 3, "text"), (1.0, day, 4, "text")])
 
 

@@ -142,7 +142,8 @@ def encode_bitmap(pixels: np.ndarray) -> bytes:
     """RGB pixels, top row first, as an uncompressed 24-bit BMP file."""
     height, width, _ = pixels.shape
     body = b"".join(row[:, ::-1].tobytes() + bytes(-3 * width % 4) for row in pixels[::-1])
-    return struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(body), 54, 40, width, height, 1, 24) + body
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(body), 54, 40, width, height, 1, 24)
+    return header + body
 
 
 def largest_task_share(df: DataFrame) -> float:

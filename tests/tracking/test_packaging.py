@@ -36,7 +36,8 @@ def test_rows_that_do_not_fit_are_refused(frame, schema, message):
 def test_a_loaded_model_has_its_lookups_and_its_example(spark, frame, store, tmp_path):
     rows, path = frame("key int, a double", [(1, 0.5), (2, 0.5)]), str(tmp_path / "model")
     store.create("extras", ["id"], frame("id int, b double", [(1, 7.0)]))
-    PackagedModel(SIGNATURE, STAGES, [FeatureLookup("extras", ["b"], ["key"])], rows).save(spark, path)
+    lookups = [FeatureLookup("extras", ["b"], ["key"])]
+    PackagedModel(SIGNATURE, STAGES, lookups, rows).save(spark, path)
 
     model = PackagedModel.load(spark, path)
     scored = model.score(model.input_example, store)
