@@ -1,11 +1,12 @@
 """Primary keys: a lookup keeps its row count only if no key is null or repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, require_columns
+from millrace.operators.joins import fits_broadcast
 
 
 class BrokenKeyError(ValueError):
@@ -34,6 +35,27 @@ def require_valid_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         raise BrokenKeyError(f"the key ({', '.join(keys)}) is broken, as in {example.asDict()}")
 
 
+def upsert(
+    stored: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The rows of both frames. Of two with the same key the new one stays, or their combination.
+
+    While the new keys are few enough to broadcast, as those of a stream's batch usually are, the
+    stored rows that they do not concern are not shuffled.
+    """
+    keys, new_keys = list(keys), new.select(*map(column, keys))
+    if fits_broadcast(new_keys):
+        new_keys = F.broadcast(new_keys)
+    elif combine:
+        return combine(stored.unionByName(new))
+    if combine:
+        new = combine(stored.join(new_keys, keys, "left_semi").unionByName(new))
+    return stored.join(new_keys, keys, "left_anti").unionByName(new)
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` values, null being least.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.features.keys import require_valid_keys
+from millrace.features.keys import require_valid_keys, upsert
 from millrace.functions.columns import column, quote_name, quote_text, require_columns
 from millrace.sources.tables import Database, local_frame
 
@@ -147,10 +147,7 @@ class FeatureStore:
         if shared:
             stored = self._read(table, {value: table.folders[value] for value in shared})
             new = self._read(table, {value: staged[value] for value in shared})
-            if combine:
-                merged = combine(stored.unionByName(new))
-            else:
-                merged = stored.join(new, table.keys, "left_anti").unionByName(new)
+            merged = upsert(stored, new, table.keys, combine)
             folders.update(self._write(table, merged, self._new_folder(table)))
         return self._commit(table, folders, progress)
 

@@ -90,6 +90,7 @@ def lookup_join(
     if fits_broadcast(table, table_bytes):
         joined = rows.join(F.broadcast(table), keys, how)
     elif rows.isStreaming:
+        # A stream's hot keys are not known beforehand; adaptive execution splits each batch's.
         joined = rows.join(table, keys, how)
     else:
         joined = _salted_join(rows, table, keys, how, rows if keys_from is None else keys_from)
