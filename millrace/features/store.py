@@ -227,10 +227,9 @@ class FeatureStore:
         """Point the catalog's table and partitions at the folders of this version."""
         known = self._published.pop(table.name, None)
         if known is None or (known != table and not table.partition_column):
-            home = table.folders.get(WHOLE_TABLE, f"_{table.name}")
             self.database.register(
                 table.name,
-                f"{self._data}/{home}",
+                self._home(table),
                 table.schema,
                 partition_by=table.partition_by,
                 description=table.description,
@@ -240,6 +239,14 @@ class FeatureStore:
             self._publish_partitions(table, known.folders if known else {})
         self._published[table.name] = table
 
+    def _home(self, table: FeatureTable) -> str:
+        """The location that the catalog demands even of a table whose partitions have their own."""
+        if WHOLE_TABLE in table.folders:
+            return f"{self._data}/{table.folders[WHOLE_TABLE]}"
+        empty = f"{self.database.location}/empty/{table.name}"
+        storage.make_folder(self.spark, empty)
+        return empty
+
     def _publish_partitions(self, table: FeatureTable, known: Mapping[str, str]) -> None:
         alter = f"ALTER TABLE {self.database.sql_name(table.name)}"
         added = []

@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme; the catalog would resolve a relative one in its warehouse."""
     file_system, location = _locate(spark, path)

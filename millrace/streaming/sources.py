@@ -5,6 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace import storage
+
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
@@ -16,8 +18,8 @@ def stream_table(
     Files that are added later are picked up. A batch takes about ``batch_bytes`` of files, which
     bounds the work that a restart has to repeat.
     """
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    # The file source insists on a folder unless the path is a pattern.
-    pattern = "{" + re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) + "}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder + slash + pattern)
+    if storage.is_file(spark, path):
+        # The file source insists on a folder unless the path is a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + "{" + re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) + "}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
