@@ -25,6 +25,11 @@ def runs_sweep_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.compare_trials(read_input(spark, data_dir, "tracking_runs"), "auc")
 
 
+def runs_learning_curves(spark: SparkSession, data_dir: str, metric: str = "loss") -> DataFrame:
+    """List every run's loss step by step, the data behind its learning curve."""
+    return search.metric_history(read_input(spark, data_dir, "tracking_runs"), metric)
+
+
 def registry_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest version number of every registered model."""
     return stage_log.latest_versions(read_input(spark, data_dir, "registry_events"))

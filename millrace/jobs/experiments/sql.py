@@ -63,6 +63,14 @@ SELECT parent_run_id, param_name, count(*) AS trial_count, max(score) AS best_au
 FROM settings WHERE x IS NOT NULL GROUP BY parent_run_id, param_name
 """
 
+RUNS_LEARNING_CURVES = """
+SELECT run_id, step, metric_value AS loss
+FROM (SELECT run_id, unnest(metrics, recursive := true) FROM tracking_runs)
+WHERE metric_name = 'loss' AND isfinite(metric_value) AND step IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, step ORDER BY logged_at DESC NULLS LAST, metric_value DESC) = 1
+"""
+
 REGISTRY_LATEST_VERSION = f"""
 SELECT model_name, greatest(max({_VERSION}), 1) AS latest_version,
        count(DISTINCT {_VERSION}) AS version_count

@@ -206,10 +206,11 @@ def frame_aligned_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the dearer green trips to a local frame of payment names, in SQL."""
+    """Join the dearer green trips to a local frame of the four payment names, in SQL."""
     return spark.sql(
         """
-        SELECT trips.total_amount, payments.payment_name, trips.lpep_pickup_datetime
+        SELECT /*+ BROADCAST(payments) */
+               trips.total_amount, payments.payment_name, trips.lpep_pickup_datetime
         FROM {trips} AS trips JOIN {payments} AS payments USING (payment_type)
         WHERE trips.total_amount > 20 AND trips.total_amount < double('infinity')
         ORDER BY trips.total_amount, payments.payment_name

@@ -47,6 +47,19 @@ def _merge_ranked(parts: DataFrame, keys: Sequence[str], order: str) -> DataFram
     )
 
 
+def _merge_slices() -> Column:
+    """``_merge_ranked`` as an aggregate, for parts that are no more than a shuffle's partitions."""
+
+    def merged(lower: Column, part: Column) -> Column:
+        wins = lower.wins + part.wins + part.positives.cast("double") * lower.negatives
+        counts = ((lower[name] + part[name]).alias(name) for name in ("positives", "negatives"))
+        return F.struct(*counts, wins.alias("wins"))
+
+    parts = F.sort_array(F.collect_list(F.struct("slice", "positives", "negatives", "wins")))
+    nothing = F.expr("struct(0L AS positives, 0L AS negatives, 0D AS wins)")
+    return F.aggregate(parts, nothing, merged)
+
+
 def _tied_wins() -> Column:
     return 0.5 * F.col("positives") * F.col("negatives")
 
@@ -63,7 +76,8 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     """
     tallies = _tally_scores(df, label, score, by).withColumn("wins", _tied_wins())
     sliced = tallies.repartitionByRange(*by, "score").withColumn("slice", F.spark_partition_id())
-    merged = _merge_ranked(_merge_ranked(sliced, [*by, "slice"], "score"), by, "slice")
+    slices = _merge_ranked(sliced, [*by, "slice"], "score")
+    merged = slices.groupBy(*by).agg(_merge_slices().alias("whole")).select(*by, "whole.*")
     return merged.select(*by, "positives", "negatives", _share_of_wins().alias("auc"))
 
 

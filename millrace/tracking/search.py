@@ -12,16 +12,32 @@ from millrace.operators.ordering import top_per_group
 MIN_CORRELATED_TRIALS = 3
 
 
-def metric(name: str) -> Column:
-    """A run's last finite value of a metric: by step, then time of logging, then size."""
+def _entries(name: str) -> Column:
+    """A run's finite entries of a metric, which compare by step, time of logging and size."""
     entries = F.filter(
         "metrics", lambda entry: (entry.metric_name == name) & is_finite(entry.metric_value)
     )
-    ranked = F.transform(
-        entries,
-        lambda entry: F.struct(entry.step, entry.logged_at, entry.metric_value.alias("value")),
+    fields = "step", "logged_at", "metric_value"
+    return F.transform(entries, lambda entry: F.struct(*(entry[key].alias(key) for key in fields)))
+
+
+def metric(name: str) -> Column:
+    """A run's last finite value of a metric: by step, then time of logging, then size."""
+    return F.array_max(_entries(name)).metric_value
+
+
+def metric_history(runs: DataFrame, name: str) -> DataFrame:
+    """Each run's value of a metric at every step; of repeated entries, the last one logged."""
+    history = F.col("history")
+    settled = F.filter(
+        history, lambda entry, at: ~entry.step.eqNullSafe(F.get(history, at + 1).step)
+    )
+    return (
+        runs.select("run_id", F.sort_array(_entries(name)).alias("history"))
+        .select("run_id", F.inline(settled))
+        .where(F.col("step").isNotNull())
+        .select("run_id", "step", F.col("metric_value").alias(name))
     )
-    return F.array_max(ranked)["value"]
 
 
 def param(name: str) -> Column:

@@ -14,6 +14,7 @@ SHUFFLES = {
     "green_taxi_clean": 0,
     "housing_standardize": 0,
     "news_hashed_features": 0,
+    "runs_learning_curves": 0,
     "taxi_time_keys": 0,
     "taxi_training_set": 0,
     "wine_train_test_split": 0,
@@ -48,6 +49,10 @@ def test_filters_reach_the_files(spark, small_data, name, condition):
     assert condition in "".join(pushed)
 
 
+def test_the_four_payment_names_are_always_broadcast(spark, small_data, as_if_large):
+    assert plan_steps(JOBS["frame_sql_join"](spark, small_data))["BroadcastHashJoin"] == 1
+
+
 def test_window_features_read_only_their_columns(spark, small_data):
     read = "struct<tpep_pickup_datetime:timestamp_ntz,fare_amount:double,pickup_zip:bigint>"
     assert f"ReadSchema: {read}" in plan_text(JOBS["taxi_pickup_features"](spark, small_data))
