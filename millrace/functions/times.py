@@ -23,7 +23,7 @@ def utc_literal(moment: datetime) -> Column:
     """A moment as a constant; one without a zone is taken to be UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def utc_now() -> datetime:
