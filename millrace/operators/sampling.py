@@ -1,6 +1,6 @@
 """Samples and splits that are the same for every row order and file layout."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, column, constant
 from millrace.functions.draws import random_bits, uniform
+from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_random_rank
 from millrace.sources.tables import collect_small
+from millrace.workspace import materialize
 
 TRAIN, VALIDATION, TEST, UNLABELLED = "train", "validation", "test", "unlabelled"
 MAX_CLASSES = 10_000
 COPIES_PER_PIECE = 100_000
+COPIES_PER_DRAW = 3
 
 
 def in_split(*names: str) -> Column:
@@ -81,16 +84,42 @@ def sample_rows(df: DataFrame, key: str, count: int, seed: int) -> DataFrame:
     return df.orderBy(random_bits(seed, key), column(key)).limit(count)
 
 
+def lowest_draws(
+    df: DataFrame, key: Sequence[ColumnOrName], rows: int, seed: int, total: int | None = None
+) -> DataFrame:
+    """A sample of at most ``rows`` rows: those with the lowest ``draw``, which follows the key.
+
+    High draws are dropped in the scan, so the tasks together hand on little more than the sample.
+    ``total`` is the frame's number of rows, if it is known.
+    """
+    share = (1.5 * rows + 100) / max(1, df.count() if total is None else total)
+    drawn = df.withColumn("draw", uniform(seed, *key)).where(F.col("draw") < share)
+    return drawn.orderBy("draw").limit(rows)
+
+
 def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Give every row the chance ``fraction`` of being kept, without replacement.
+    """Give every row the chance ``fraction`` of being kept, by a hash filter in the scan.
 
-    Exact copies cannot be told apart by a hash, and one shared draw would let a large group of
-    them swing the sample's size. They are counted instead, and keep their share of the count,
-    rounded at random.
+    Exact copies share a draw, which would let a large group of them swing the sample's size. A
+    count of the draws finds the rows with more than ``COPIES_PER_DRAW`` copies. Only those are
+    shuffled, and keep their share of the count, rounded at random.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
     values = [column(name) for name in df.columns]
+    is_drawn, bits = uniform(seed, *values) < fraction, random_bits(seed, *values).alias("_bits")
+    counts = df.groupBy(bits).agg(F.count("*").alias("_copies"))
+    copied = materialize(counts.where(F.col("_copies") > COPIES_PER_DRAW), "copied")
+    if copied.isEmpty():
+        return df.where(is_drawn)
+    marked = lookup_join(df.select("*", bits), copied, ["_bits"])
+    ordinary = marked.where(F.col("_copies").isNull() & is_drawn).select(*values)
+    copies = marked.where(F.col("_copies").isNotNull()).select(*values)
+    return ordinary.union(_share_of_copies(copies, fraction, seed))
+
+
+def _share_of_copies(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    values = [column(name) for name in df.columns]
     kept = F.floor(F.count("*") * fraction + uniform(seed, *values))
     drawn = df.groupBy(*values).agg(kept.alias("_kept")).where(F.col("_kept") > 0)
     firsts = F.sequence(F.lit(0), F.col("_kept") - 1, F.lit(COPIES_PER_PIECE))
