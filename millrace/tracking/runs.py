@@ -29,9 +29,9 @@ MODEL = "model"
 class Run:
     """A run being recorded."""
 
-    def __init__(self, tracker: "Tracker", name: str, parent: "Run | None"):
+    def __init__(self, tracker: "Tracker", name: str, parent: "Run | None", run_id: str = ""):
         self.tracker, self.name, self.parent = tracker, name, parent
-        self.run_id = uuid.uuid4().hex
+        self.run_id = run_id or uuid.uuid4().hex
         self.status = "RUNNING"
         self.start_time = utc_now()
         self.end_time: datetime | None = None
@@ -79,8 +79,6 @@ class Tracker:
         self.spark, self.location, self.experiment_id = spark, location, experiment_id
         self._log = f"{location}/runs"
         self._lock = threading.Lock()
-        self._open_batches = 0
-        self._ended: list[Run] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Tracker":
@@ -89,39 +87,25 @@ class Tracker:
 
     @contextmanager
     def start_run(self, name: str, parent: Run | None = None) -> Iterator[Run]:
-        """Record a run over a ``with`` block; an exception marks it 'FAILED'."""
-        run = Run(self, name, parent)
-        with self.batched():
-            try:
-                yield run
-                run.status = "FINISHED"
-            except BaseException as error:
-                run.status = "FAILED" if isinstance(error, Exception) else "KILLED"
-                raise
-            finally:
-                run.end_time = utc_now()
-                self._ended.append(run)
-
-    @contextmanager
-    def batched(self) -> Iterator[None]:
-        """Write the runs that end within a block as one file, after the outermost such block.
-
-        Until then they can still be given metrics, such as those measured for a whole sweep.
-        """
-        with self._lock:
-            self._open_batches += 1
+        """Record a run, which is logged when the ``with`` block ends; an exception fails it."""
+        run, status = Run(self, name, parent), "FINISHED"
         try:
-            yield
+            yield run
+        except BaseException as error:
+            status = "FAILED" if isinstance(error, Exception) else "KILLED"
+            raise
         finally:
-            with self._lock:
-                self._open_batches -= 1
-                if self._ended and not self._open_batches:
-                    rows, self._ended = [run.row() for run in self._ended], []
-                    self.append(local_frame(self.spark, rows, RUN_SCHEMA).coalesce(1))
+            self.end_run(run, status)
+
+    def end_run(self, run: Run, status: str) -> None:
+        """Put a run into the log, as having ended now."""
+        run.status, run.end_time = status, utc_now()
+        self.append(local_frame(self.spark, [run.row()], RUN_SCHEMA))
 
     def append(self, runs: DataFrame) -> None:
-        """Add finished runs to the log."""
-        runs.write.mode("append").parquet(self._log)
+        """Add finished runs to the log. Two writes to one folder must not overlap."""
+        with self._lock:
+            runs.write.mode("append").parquet(self._log)
 
     def runs(self) -> DataFrame:
         """The log as it is now."""
