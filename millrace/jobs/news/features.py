@@ -30,11 +30,11 @@ TERM_COLUMNS = ["author", "news_type"]
 INPUTS = CATEGORIES + HASHED + TERM_COLUMNS
 
 
-def fit_encoder(training: DataFrame, min_category_rows: int = 1) -> tuple[Chain, Assemble]:
+def fit_encoder(training: DataFrame) -> tuple[Chain, Assemble]:
     """Learn to turn each input into a standardized vector, and the order of joining them."""
     one_hot, *vocabularies = run_concurrently(
         training.sparkSession,
-        partial(OneHot.fit, training, CATEGORIES, standardize=True, min_rows=min_category_rows),
+        partial(OneHot.fit, training, CATEGORIES, standardize=True),
         *(partial(TfIdf.fit, training, name) for name in TERM_COLUMNS),
     )
     hashing = HashValues(HASHED)
@@ -64,12 +64,8 @@ def news_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, training = _articles_and_training(spark, data_dir)
     one_hot = kept(spark, OneHot.fit(training, CATEGORIES, in_value_order=True))
     widths = constant(one_hot.widths, "map<string,bigint>")
-    return _by_column(one_hot.transform(articles.select(KEY, *CATEGORIES)), CATEGORIES).select(
-        KEY,
-        "column_name",
-        F.get("entries", 0)["index"].alias("hot_index"),
-        widths[F.col("column_name")].alias("category_count"),
-    )
+    category_count = widths[F.col("column_name")].alias("category_count")
+    return one_hot.hot_indexes(articles, KEY).select("*", category_count)
 
 
 def news_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:

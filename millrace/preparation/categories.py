@@ -4,6 +4,7 @@ A column of names or titles has about as many categories as rows, so the fitted
 table that is joined to the rows. They never pass through the application's own memory.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, constant
 from millrace.functions.numbers import nan_to_null
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import fits_broadcast, lookup_join
 from millrace.operators.ordering import with_position
 from millrace.operators.sampling import MAX_CLASSES
 from millrace.operators.statistics import numeric_columns
@@ -73,9 +74,8 @@ class OneHot(Stage):
         columns: Sequence[str],
         standardize: bool = False,
         in_value_order: bool = False,
-        min_rows: int = 1,
     ) -> "OneHot":
-        """Number the values that at least ``min_rows`` training rows hold.
+        """Number the values that the training rows hold.
 
         With ``in_value_order`` they are numbered in ascending order, null last. Otherwise the
         order is arbitrary but repeatable, and only digests are shuffled instead of whole texts.
@@ -95,8 +95,7 @@ class OneHot(Stage):
 
         cells = training.select(F.inline(F.array(*map(cell, columns))))
         tallies = cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
-        kept = tallies.where(F.col("row_count") >= min_rows)
-        numbered = with_position(kept, cells.columns, "hot_index").drop("is_null", "number")
+        numbered = with_position(tallies, cells.columns, "hot_index").drop("is_null", "number")
 
         spans = numbered.groupBy("column_name").agg(F.min("hot_index"), F.count("*")).collect()
         starts = constant({name: start for name, start, _ in spans}, "map<string,bigint>")
@@ -104,27 +103,68 @@ class OneHot(Stage):
         widths = dict.fromkeys(columns, 0) | {name: width for name, _, width in spans}
         return cls(numbered.withColumn("hot_index", index), widths, training.count(), standardize)
 
+    def hot_indexes(self, rows: DataFrame, key: str) -> DataFrame:
+        """The ``hot_index`` of each row's ``key`` and ``column_name``, by a single join."""
+        digests = {name: _digest(_category_value(rows, name)) for name in self.widths}
+        cells = self._look_up(rows, column(key), digests)
+        return cells.select(column(key), "column_name", "hot_index")
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        digests = rows.withColumns(
+        """Narrow columns are broadcast while they fit together. All others share one lookup."""
+        encoded = rows.withColumns(
             {name: _digest(_category_value(rows, name)) for name in self.widths}
         )
-        value = F.lit(1.0)
-        if self.standardize:
-            value = F.sqrt((self.training_rows - F.col("row_count")) / F.col("row_count"))
-        indicator = F.when(
-            F.col("_index").isNotNull(), F.array(entry(F.col("_index"), F.col("_value")))
-        ).otherwise(no_entries())
-
-        encoded = digests
-        for name, width in self.widths.items():
-            table = self.categories.where(F.col("column_name") == name).select(
-                F.col("digest").alias(name),
-                F.col("hot_index").alias("_index"),
-                value.alias("_value"),
-            )
-            encoded = (
-                lookup_join(encoded, table, [name], "left", width * CATEGORY_BYTES, digests)
-                .withColumn(name, indicator)
-                .drop("_index", "_value")
-            )
+        narrow, wide = sorted(self.widths, key=self.widths.get), []
+        while narrow and not fits_broadcast(self.categories, self._bytes(narrow)):
+            wide.append(narrow.pop())
+        if wide:
+            encoded = self._encode_together(encoded, wide)
+        for name in narrow:
+            table = self.categories.where(F.col("column_name") == name)
+            table = table.select(F.col("digest").alias(name), self._indicator().alias("_found"))
+            joined = lookup_join(encoded, table, [name], "left", self._bytes([name]))
+            encoded = joined.withColumn(name, F.coalesce("_found", no_entries())).drop("_found")
         return encoded
+
+    def _bytes(self, names: Sequence[str]) -> int:
+        return CATEGORY_BYTES * sum(self.widths[name] for name in names)
+
+    def _indicator(self) -> Column:
+        value = F.sqrt((self.training_rows - F.col("row_count")) / F.col("row_count"))
+        return F.array(entry(F.col("hot_index"), value if self.standardize else F.lit(1.0)))
+
+    def _look_up(self, rows: DataFrame, key: Column, digests: Mapping[str, Column]) -> DataFrame:
+        """One row per row and column, with the fitted category of its digest or nulls."""
+        cells = (
+            F.struct(F.lit(name).alias("column_name"), digest.alias("digest"))
+            for name, digest in digests.items()
+        )
+        table = self.categories.where(F.col("column_name").isin(*digests))
+        return lookup_join(
+            rows.select(key, F.inline(F.array(*cells))),
+            table.select("column_name", "digest", "hot_index", "row_count"),
+            ["column_name", "digest"],
+            table_bytes=self._bytes(list(digests)),
+        )
+
+    def _encode_together(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Encode each combination of these columns' digests, and join the rows to that once."""
+        digests = {name: column(name) for name in names}
+        combination = _digest(F.concat_ws(",", *map(F.hex, digests.values())))
+        keyed = rows.withColumn("_combination", combination)
+        cells = self._look_up(keyed, F.col("_combination"), digests).dropna(subset=["hot_index"])
+        found = F.map_from_entries(F.collect_set(F.struct("column_name", self._indicator())))
+        table = cells.groupBy("_combination").agg(found.alias("_found"))
+        joined = lookup_join(keyed, table, ["_combination"], table_bytes=math.inf)
+        vectors = {name: F.coalesce(F.col("_found")[name], no_entries()) for name in names}
+        return joined.withColumns(vectors).drop("_combination", "_found")
+
+
+@dataclass(frozen=True, eq=False)
+class CategoryNumbers(Stage):
+    """Replaces one-hot columns by the number of their indicator, null for an unseen value."""
+
+    columns: Sequence[str]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.get(column(name), 0)["index"] for name in self.columns})

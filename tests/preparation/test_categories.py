@@ -5,6 +5,7 @@ from math import nan
 import numpy as np
 from pyspark.sql import functions as F
 
+from millrace.plans.explain import plan_steps
 from millrace.preparation.categories import OneHot, with_label_index
 from millrace.preparation.stages import kept
 from tests.support import assert_rows
@@ -34,11 +35,20 @@ def test_numbers_are_numbered_by_value(frame):
     assert_rows(hot_indexes(one_hot, later), [(0, 0), (0, 2), (None, 3), (None, None)])
 
 
+def test_wide_columns_share_their_joins(frame, as_if_large):
+    schema = "a string, b string, c string, d string"
+    rows = frame(schema, [("x", None, "y", "x"), ("y", "x", "y", "x"), ("y", "x", "y", "x")])
+    one_hot = OneHot.fit(rows, rows.columns, in_value_order=True)
+    found = hot_indexes(one_hot, rows.union(frame(schema, [("z", "z", "z", None)])))
+    assert sum(count for step, count in plan_steps(found).items() if "Join" in step) == 2
+    assert_rows(found, [(0, 1, 0, 0), (1, 0, 0, 0), (1, 0, 0, 0), (None,) * 4])
+
+
 def test_a_standardized_indicator_is_that_of_a_dense_column(frame):
     values = np.array(["a", "a", "a", "b", "b", "c"])
     rows = frame("text string", zip(values.tolist()))
-    found = OneHot.fit(rows, ["text"], standardize=True, min_rows=2).transform(rows)
-    scaled = {name: float((1 - (values == name).mean()) / (values == name).std()) for name in "ab"}
+    found = OneHot.fit(rows, ["text"], standardize=True).transform(rows)
+    scaled = {name: float((1 - (values == name).mean()) / (values == name).std()) for name in "abc"}
     assert_rows(found.select(F.get("text", 0)["value"]), zip(map(scaled.get, values)))
 
 
