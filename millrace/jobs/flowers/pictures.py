@@ -1,19 +1,24 @@
 """From picture files to what training workers read: labels, caches, batches and tensors."""
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.inputs import read_input, spread_input
 from millrace.learning.datasets import CachedSet, cache_set, deal, with_batches
+from millrace.learning.transforms import BatchTransform
 from millrace.operators.sampling import TRAIN, VALIDATION, random_split
 from millrace.plans.concurrency import map_concurrently
 from millrace.preparation.categories import with_label_index
+from millrace.session import shuffle_partitions
 from millrace.sources.files import folder_name, read_binary_files
-from millrace.sources.images import TENSOR_SIDE, measure_pictures, tensor_batch, to_tensor
+from millrace.sources.images import TENSOR_SIDE, TENSORS, is_readable, readable_batches
 from millrace.sources.tables import write_table
+from millrace.storage import NewFolder
 from millrace.workspace import scratch_folder
 
 KEY = "file_path"
@@ -57,18 +62,73 @@ def cache_pictures(images: DataFrame, folder: str, workers: int = WORKERS) -> di
     return dict(zip(splits, map_concurrently(images.sparkSession, cache, splits, len(splits))))
 
 
+def cache_readable_pictures(
+    images: DataFrame, folder: str, workers: int = WORKERS
+) -> tuple[CachedSet, DataFrame]:
+    """Cache the pictures that can be trained on, undecoded, and list the unreadable files.
+
+    Those are set aside before the pictures are dealt, so every decoded batch is full.
+    """
+    labelled = with_label_index(images.dropna(subset=[LABEL]), LABEL)
+    usable = labelled.where(is_readable("content")).select(KEY, "label_index", "content")
+    unreadable = images.where(~is_readable("content")).select(KEY)
+    set_aside = write_table(unreadable, NewFolder(images.sparkSession, folder, "unreadable_").path)
+    return cache_set(usable, folder, KEY, workers), set_aside
+
+
 def worker_batches(
-    pictures: CachedSet, worker: int, batch_size: int = BATCH_SIZE, epochs: int | None = 1
+    pictures: CachedSet,
+    worker: int,
+    batch_size: int = BATCH_SIZE,
+    epochs: int | None = 1,
+    transform: BatchTransform = TENSORS,
 ) -> Iterator[dict[str, np.ndarray]]:
-    """One worker's batches of ``features`` and ``label_index``, decoded as they are read."""
-    return pictures.batches(worker, batch_size, epochs, tensor_batch)
+    """One worker's full batches of readable pictures, transformed as they are read."""
+    return pictures.batches(worker, batch_size, epochs, transform)
+
+
+def feed_report(
+    spark: SparkSession,
+    pictures: CachedSet,
+    batch_size: int = BATCH_SIZE,
+    transform: BatchTransform = TENSORS,
+) -> DataFrame:
+    """The label and a checksum of each example that ``worker_batches`` gives in one epoch.
+
+    The same batches go through the same transform, but in as many tasks as the cluster has.
+    """
+
+    def receive(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by("place")
+        examples = transform(batch)
+        pixels = np.rint((examples["features"] + 1) * 127.5).astype(np.uint8)
+        return pa.table(
+            {
+                "shard": batch["shard"],
+                "batch_no": batch["batch_no"],
+                "example_no": np.arange(len(batch), dtype=np.int32),
+                "label_index": examples["label_index"],
+                "tensor_sha256": [sha256(tensor).hexdigest() for tensor in pixels],
+            }
+        )
+
+    batched = with_batches(pictures.read(spark), pictures.shards, batch_size).dropna(subset="shard")
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    batches = batched.repartition(tasks, "shard", "batch_no").groupBy("shard", "batch_no")
+    return batches.applyInArrow(
+        receive, "shard int, batch_no bigint, example_no int, label_index int, tensor_sha256 string"
+    )
 
 
-def _tensor_means(pixels: np.ndarray) -> np.ndarray:
-    """The means of a picture's tensor: of red, green and blue, and of its upper half."""
-    tensor = to_tensor(pixels, dtype=np.float64)
-    halves = tensor.reshape(2, TENSOR_SIDE // 2, TENSOR_SIDE, 3).mean(axis=1).mean(axis=1)
-    return np.append(halves.mean(axis=0), halves[0].mean())
+def _tensor_means(files: pa.Array, labels: pa.Array) -> pa.Array:
+    """The means of each tensor that readers get: of red, green and blue, and of its upper half."""
+    rows, means = pa.record_batch({"content": files, "label_index": labels}), {}
+    for chosen in readable_batches(files):
+        tensors = TENSORS(rows.take(chosen))["features"]
+        halves = tensors.reshape(-1, 2, TENSOR_SIDE // 2, TENSOR_SIDE, 3)
+        halves = halves.mean(axis=2, dtype=float).mean(axis=2)
+        means.update(zip(chosen, np.c_[halves.mean(axis=1), halves[:, 0].mean(axis=1)]))
+    return pa.array(map(means.get, range(len(files))), pa.list_(pa.float64()))
 
 
 def flower_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +176,21 @@ def flower_sharded_batches(
     return batched.select(KEY, "shard", "batch_no", "steps_per_epoch")
 
 
+def flower_worker_feed(
+    spark: SparkSession, data_dir: str, shards: int = WORKERS, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Feed workers one epoch of full, decoded batches, and report each example that they get."""
+    images, folder = read_input(spark, data_dir, "flower_images"), scratch_folder(spark, "cache")
+    pictures, _ = cache_readable_pictures(images, folder.path, shards)
+    return feed_report(spark, pictures, batch_size)
+
+
 def flower_image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every picture into a 224 x 224 x 3 tensor and summarize it where it was decoded."""
     images = with_label_index(spread_input(spark, data_dir, "flower_images"), LABEL)
     names = ["red_mean", "green_mean", "blue_mean", "top_mean"]
-    return images.withColumn("means", measure_pictures("content", _tensor_means)).select(
+    means = F.arrow_udf(_tensor_means, "array<double>")("content", "label_index")
+    return images.withColumn("means", means).select(
         KEY,
         "label_index",
         F.col("means").isNotNull().alias("readable"),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,13 @@ from millrace.functions.numbers import is_finite
 from millrace.jobs.inputs import HOUSING_FEATURES, read_input
 from millrace.learning.datasets import deal
 from millrace.learning.metrics import regression_error
-from millrace.learning.networks import NetworkSettings, Training, evaluate_networks, train_networks
+from millrace.learning.networks import (
+    TRIALS_AT_A_TIME,
+    NetworkSettings,
+    Workers,
+    evaluate_networks,
+    shard_workers,
+)
 from millrace.learning.search import Choice, LogUniform, WholeNumber, draw_trials, lowest
 from millrace.operators.sampling import TEST, TRAIN, UNLABELLED, VALIDATION, in_split, random_split
 from millrace.preparation.numeric import DenseFeatures, Standardize
@@ -20,7 +27,9 @@ from millrace.sources.tables import local_frame
 from millrace.tracking.packaging import PackagedModel
 from millrace.tracking.registry import Registry
 from millrace.tracking.runs import Run, Tracker
+from millrace.tracking.search import metric
 from millrace.tracking.signature import Signature
+from millrace.tracking.sweeps import Params, Sweep
 from millrace.workspace import materialize
 
 MODEL_NAME = "house_value"
@@ -29,8 +38,7 @@ TARGET = "med_house_val"
 SEED = 42
 SHARES = {TEST: 0.2, VALIDATION: 0.16, TRAIN: 0.64}
 
-# A rectified network extrapolates linearly, so inputs are held within this many deviations.
-INPUT_REACH = 5.0
+WORKERS = 2
 FIRST_NETWORK = NetworkSettings(
     hidden=(20, 20), learning_rate=0.005, epochs=35, patience=3, seed=SEED
 )
@@ -46,14 +54,15 @@ SPACE = {
 class HousingData:
     """Blocks with their ``split``, and a preparation that has not seen the 'test' ones."""
 
-    def __init__(self, blocks: DataFrame):
+    def __init__(self, blocks: DataFrame, workers: int = WORKERS):
+        self.worker_count = workers
         split = F.when(is_finite(TARGET), random_split(KEY, SHARES, SEED)).otherwise(UNLABELLED)
         self.blocks = blocks.withColumn("split", split)
         known = self.blocks.where(in_split(TRAIN, VALIDATION))
         self.preparation = Chain(
             [
                 Standardize.fit(known, HOUSING_FEATURES, fill_with_mean=True),
-                DenseFeatures(HOUSING_FEATURES, INPUT_REACH),
+                DenseFeatures(HOUSING_FEATURES),
             ]
         )
         self._prepared = self.preparation.transform(self.blocks)
@@ -63,10 +72,10 @@ class HousingData:
         chosen = self._prepared.where(in_split(*splits))
         return chosen.select(KEY, "features", F.col(TARGET).alias("target"))
 
-    def train(self, trials: Sequence[NetworkSettings], *splits: str) -> list[Training]:
-        """Train networks on some splits, with as many workers as their size calls for."""
-        dealt = materialize(deal(self.examples(*splits), KEY, shards=1, seed=SEED), "examples")
-        return train_networks(dealt, trials, len(HOUSING_FEATURES))
+    def workers(self, *splits: str) -> AbstractContextManager[Workers]:
+        """The workers that share out the blocks of some splits."""
+        dealt = deal(self.examples(*splits), KEY, self.worker_count, SEED)
+        return shard_workers(materialize(dealt, "examples"), len(HOUSING_FEATURES))
 
     def package(self, network: Stage) -> PackagedModel:
         """A network as a model of raw blocks."""
@@ -91,13 +100,17 @@ def _log_epochs(run: Run, **curves: Sequence[float | None]) -> None:
 
 
 def fit_network(
-    tracker: Tracker, blocks: DataFrame, settings: NetworkSettings = FIRST_NETWORK
+    tracker: Tracker,
+    blocks: DataFrame,
+    settings: NetworkSettings = FIRST_NETWORK,
+    workers: int = WORKERS,
 ) -> DataFrame:
     """Train and log one network, with the weights of its best epoch as 'best_checkpoint'."""
-    data = HousingData(blocks)
+    data = HousingData(blocks, workers)
     with tracker.start_run("house_value_network") as run:
-        run.log_params(vars(settings))
-        (training,) = data.train([settings], TRAIN)
+        run.log_params({"workers": data.worker_count, **vars(settings)})
+        with data.workers(TRAIN) as team:
+            training = team.train(settings)
         validated = evaluate_networks(training.history, data.examples(VALIDATION))
         validation_losses = [evaluation.loss for evaluation in validated]
         _log_epochs(run, loss=training.losses, val_loss=validation_losses)
@@ -122,8 +135,9 @@ def release_network(
     Returns the test error of the model as loaded back by its name and version.
     """
     with registry.tracker.start_run("final_network") as run:
-        run.log_params(vars(settings))
-        (training,) = data.train([settings], TRAIN, VALIDATION)
+        run.log_params({"workers": data.worker_count, **vars(settings)})
+        with data.workers(TRAIN, VALIDATION) as team:
+            training = team.train(settings)
         _log_epochs(run, loss=training.losses)
         model = data.package(training.network)
         run.log_metrics({"test_mse": data.test_error(model)})
@@ -133,33 +147,33 @@ def release_network(
     return data.test_error(registry.load(MODEL_NAME, version))
 
 
-def tune_network(registry: Registry, blocks: DataFrame, trial_count: int = 30) -> DataFrame:
-    """Train all trials side by side, then release the setting with the lowest test error."""
-    data, tracker = HousingData(blocks), registry.tracker
+def _trial_settings(params: Params) -> NetworkSettings:
+    hidden, rate = (params["dense_l1"], params["dense_l2"]), params["learning_rate"]
+    return NetworkSettings(hidden, params["optimizer"], rate, TRIAL_EPOCHS, seed=SEED)
+
+
+def tune_network(
+    registry: Registry, blocks: DataFrame, trial_count: int = 30, workers: int = WORKERS
+) -> DataFrame:
+    """Train the trials side by side, then release the setting with the lowest test error."""
+    data, sweep = HousingData(blocks, workers), Sweep(registry.tracker, "network_sweep")
     candidates = draw_trials(SPACE, trial_count, SEED)
-    trials = [
-        NetworkSettings(
-            (params["dense_l1"], params["dense_l2"]),
-            params["optimizer"],
-            params["learning_rate"],
-            TRIAL_EPOCHS,
-            seed=SEED,
-        )
-        for params in candidates
-    ]
-    with tracker.start_run("network_sweep") as parent:
-        trainings = data.train(trials, TRAIN)
-        networks = [training.network for training in trainings]
-        validated = evaluate_networks(networks, data.examples(VALIDATION))
-        errors = [result.loss for result in evaluate_networks(networks, data.examples(TEST))]
-        for index, params in enumerate(candidates):
-            with tracker.start_run("network_trial", parent) as run:
-                run.log_params({"trial_no": index + 1, **params})
-                _log_epochs(run, loss=trainings[index].losses)
-                run.log_metrics({"val_loss": validated[index].loss, "test_mse": errors[index]})
+    measured = {"val_loss": data.examples(VALIDATION), "test_mse": data.examples(TEST)}
 
+    def train(run: Run, params: Params) -> None:
+        training = team.train(_trial_settings(params))
+        run.log_params({"workers": workers})
+        _log_epochs(run, loss=training.losses)
+        for name, examples in measured.items():
+            run.log_metrics({name: evaluate_networks([training.network], examples)[0].loss})
+
+    with data.workers(TRAIN) as team:
+        sweep.run("network_trial", candidates, train, TRIALS_AT_A_TIME)
+    logged = sweep.trials().select("trial_no", metric("test_mse")).collect()
+    errors = [error for _, error in sorted(logged)]
     best = lowest(errors)
-    longer = replace(trials[best], epochs=FIRST_NETWORK.epochs, patience=FIRST_NETWORK.patience)
+    chosen = _trial_settings(candidates[best])
+    longer = replace(chosen, epochs=FIRST_NETWORK.epochs, patience=FIRST_NETWORK.patience)
     final_mse = release_network(registry, data, longer)
     return local_frame(
         registry.spark,
@@ -179,12 +193,15 @@ def housing_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.transform(blocks).select(KEY, *HOUSING_FEATURES)
 
 
-def housing_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_network_fit(spark: SparkSession, data_dir: str, workers: int = WORKERS) -> DataFrame:
     """Fit a network of two hidden layers for house value, and estimate it for every block."""
-    return fit_network(Tracker.temporary(spark), read_input(spark, data_dir, "housing_blocks"))
+    blocks = read_input(spark, data_dir, "housing_blocks")
+    return fit_network(Tracker.temporary(spark), blocks, workers=workers)
 
 
-def housing_network_sweep(spark: SparkSession, data_dir: str, trial_count: int = 30) -> DataFrame:
+def housing_network_sweep(
+    spark: SparkSession, data_dir: str, trial_count: int = 30, workers: int = WORKERS
+) -> DataFrame:
     """Tune the network with 30 parallel trials, then refit and register the best setting."""
     blocks = read_input(spark, data_dir, "housing_blocks")
-    return tune_network(Registry.temporary(spark), blocks, trial_count)
+    return tune_network(Registry.temporary(spark), blocks, trial_count, workers)

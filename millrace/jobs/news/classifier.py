@@ -1,14 +1,12 @@
 """Telling fake articles from real ones with boosted trees."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.classifiers import OUTPUTS, FittedClassifier, Trained
 from millrace.jobs.inputs import read_input
 from millrace.jobs.news.features import INPUTS, KEY, LABEL, fit_encoder
-from millrace.learning.boosting import BoostingSettings, GridBins, fit_boosted_trees
+from millrace.learning.boosting import FIT_ROWS, BoostingSettings, FitSample, GridBins
 from millrace.learning.decisions import MostProbableClass, TwoClasses
 from millrace.operators.frames import select_supported
 from millrace.operators.sampling import TRAIN, VALIDATION, in_split, stratified_rule
@@ -35,30 +33,32 @@ SETTINGS = BoostingSettings(
 )
 
 
-def fit_label_model(articles: DataFrame, settings: BoostingSettings = SETTINGS) -> FittedClassifier:
-    """Learn features and trees from the 'train' articles, stopping by the 'validation' ones."""
+def fit_label_model(
+    articles: DataFrame, settings: BoostingSettings = SETTINGS, fit_rows: int = FIT_ROWS
+) -> FittedClassifier:
+    """Learn features from all 'train' articles, and trees from at most ``fit_rows`` articles.
+
+    The 'validation' ones among those tell when to stop.
+    """
     supported = select_supported(articles, [KEY, LABEL, *INPUTS])
     labelled = supported.where(F.col(LABEL).isin(CLASSES))
     rows = supported.withColumn("split", stratified_rule(labelled, KEY, LABEL, SEED))
-    # A row weighs at most 1/4, so no tree could split off a rarer category. Leaving those out
-    # loses nothing, and spares a join against nearly every title and text.
-    rarest = math.ceil(4 * settings.min_child_weight)
-    encoder, assemble = fit_encoder(rows.where(in_split(TRAIN)), rarest)
+    encoder, assemble = fit_encoder(rows.where(in_split(TRAIN)))
     encoded = materialize(encoder.transform(rows), "encoded")
 
     binning = Chain([assemble, GridBins()])
     binned = binning.transform(encoded.where(in_split(TRAIN, VALIDATION)))
     is_fake = F.col(LABEL) == FAKE
-    (trees,) = fit_boosted_trees(binned, KEY, is_fake, [settings], held_out=in_split(VALIDATION))
+    trees = FitSample.draw(binned, KEY, is_fake, in_split(VALIDATION), fit_rows).fit(settings).trees
     classifier = Chain([binning, trees, TwoClasses(), MostProbableClass(CLASSES)])
     return FittedClassifier(KEY, LABEL, INPUTS, CLASSES, encoder, classifier, rows, encoded)
 
 
-def train_label_model(tracker: Tracker, articles: DataFrame) -> Trained:
+def train_label_model(tracker: Tracker, articles: DataFrame, fit_rows: int = FIT_ROWS) -> Trained:
     """Fit the model and log it, with its parameters and metrics, as a run."""
     with tracker.start_run("boosted_trees") as run:
-        run.log_params(vars(SETTINGS))
-        answers = fit_label_model(articles).log(run, articles)
+        run.log_params({**vars(SETTINGS), "fit_rows": fit_rows})
+        answers = fit_label_model(articles, SETTINGS, fit_rows).log(run, articles)
     return Trained(run.run_id, answers)
 
 
@@ -76,10 +76,10 @@ def label_articles(registry: Registry, address: str, articles: DataFrame) -> Dat
     return _as_labels(registry.load_address(address).score(articles))
 
 
-def news_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_label_model(spark: SparkSession, data_dir: str, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Train and track the classifier, and return its answer for every article."""
     articles = read_input(spark, data_dir, "news_articles")
-    answers = train_label_model(Tracker.temporary(spark), articles).answers
+    answers = train_label_model(Tracker.temporary(spark), articles, fit_rows).answers
     return _as_labels(answers).select(
         KEY, LABEL, "split", "fake_probability", "predicted_label", "split_f1"
     )

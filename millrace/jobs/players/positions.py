@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.classifiers import FittedClassifier, Trained
 from millrace.jobs.inputs import PLAYER_STATISTICS, read_input
+from millrace.jobs.model_search import search_models
 from millrace.jobs.players import preparation
 from millrace.jobs.players.preparation import INPUTS, KEY, LABEL, SEED, parse_seasons
 from millrace.learning.decisions import MostProbableClass
@@ -12,11 +13,14 @@ from millrace.learning.logistic import SparseLogistic
 from millrace.operators.sampling import TRAIN, in_split, stratified_rule
 from millrace.preparation.numeric import Standardize
 from millrace.preparation.stages import Chain
+from millrace.tracking.registry import Registry
 from millrace.tracking.runs import Tracker
 from millrace.workspace import materialize
 
 # The weight of the summed loss against the L1 penalty.
 INVERSE_STRENGTH = 0.24969224748389082
+# Coefficients that people read settle later than the answers do.
+REPORTED_TOLERANCE = 2e-6
 
 
 def fit_position_model(seasons: DataFrame) -> FittedClassifier:
@@ -68,6 +72,13 @@ def player_position_coefficients(spark: SparkSession, data_dir: str) -> DataFram
         PLAYER_STATISTICS,
         one_hot_widths={},
         inverse_strength=INVERSE_STRENGTH,
-        max_iterations=1000,
+        tolerance=REPORTED_TOLERANCE,
     )
     return solved.coefficients(spark)
+
+
+def player_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try three families of position models, register the best and return all their answers."""
+    seasons, registry = read_input(spark, data_dir, "player_stats"), Registry.temporary(spark)
+    answers = search_models(registry, seasons, KEY, INPUTS, LABEL, "player_position", SEED)
+    return answers.withColumnRenamed("predicted_class", "predicted_position")

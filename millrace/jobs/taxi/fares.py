@@ -12,7 +12,7 @@ from millrace.jobs.inputs import read_input
 from millrace.jobs.taxi import features
 from millrace.jobs.taxi.features import DROPOFF, FEBRUARY, JANUARY, PICKUP, create_features
 from millrace.jobs.taxi.trips import ROUNDED_DROPOFF, ROUNDED_PICKUP, with_lookup_times
-from millrace.learning.boosting import BoostingSettings, QuantileBins, fit_boosted_trees
+from millrace.learning.ensembles import EnsembleSettings, GradientBoosting
 from millrace.learning.metrics import regression_error
 from millrace.operators.sampling import TEST, TRAIN, holdout_split, in_split
 from millrace.sources.ranges import Period
@@ -25,10 +25,8 @@ MODEL_NAME = "taxi_fare"
 LABEL = "fare_amount"
 SEED = 123
 TEST_SHARE = 0.25
-INPUT_BINS = 255
-SETTINGS = BoostingSettings(
-    n_estimators=100, max_depth=8, max_leaves=32, l2=0.0, min_child_weight=20, seed=SEED
-)
+# Five levels give a tree at most 32 leaves.
+SETTINGS = EnsembleSettings(n_estimators=100, max_depth=5, min_leaf_rows=20, bins=255, seed=SEED)
 
 PICKUP_LOOKUP = FeatureLookup(
     PICKUP.table, [features.MEAN_FARE, features.PICKUP_COUNT], ["pickup_zip", ROUNDED_PICKUP]
@@ -62,7 +60,7 @@ def train_fare_model(
     registry: Registry,
     trips: DataFrame,
     name: str = MODEL_NAME,
-    settings: BoostingSettings = SETTINGS,
+    settings: EnsembleSettings = SETTINGS,
 ) -> FareTraining:
     """Fit boosted trees on three quarters of the trips and register them with their lookups."""
     inputs = TRIP_INPUTS + LOOKED_UP
@@ -72,11 +70,9 @@ def train_fare_model(
 
     with registry.tracker.start_run("fare_model") as run:
         run.log_params(vars(settings))
-        bins = QuantileBins.fit(examples.where(in_split(TRAIN)), inputs, INPUT_BINS)
-        binned = bins.transform(examples.where(in_split(TRAIN)))
-        (trees,) = fit_boosted_trees(binned, "trip_id", LABEL, [settings], classifies=False)
+        trees = GradientBoosting.fit(examples.where(in_split(TRAIN)), inputs, LABEL, settings)
         signature = Signature.of(examples, inputs, prediction="double")
-        model = PackagedModel(signature, [bins, trees], LOOKUPS)
+        model = PackagedModel(signature, [trees], LOOKUPS)
         tested = model.score(examples.where(in_split(TEST)))
         test_rmse = regression_error(tested, LABEL, "prediction").first().rmse
         run.log_metrics({"test_rmse": test_rmse})

@@ -1,22 +1,15 @@
-"""Gradient-boosted trees that need a handful of passes over the rows.
+"""Boosted classifiers for sweeps and for sparse rows, fitted on a bounded sample.
 
-Spark ML's boosting passes over all rows once for each level of each tree, which is some hundred
-thousand passes for a sweep. It also has no leaf penalties, no patience, no trees deeper than 30
-levels, and makes sparse rows dense. The trees here are the second-order, sparsity-aware ones of
-Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016); ``training`` tells how the
-work is spread.
+``millrace.learning.ensembles`` learns from all rows, with a Spark job for each level of each tree.
+A sweep would need some hundred thousand of those. Spark ML also has no leaf penalties, no patience
+and no trees deeper than 30 levels, and it makes sparse rows dense. The trees here are the
+second-order, sparsity-aware ones of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System"
+(2016). Each is fitted in one task, so that the trials of a sweep run side by side.
 """
 
 from millrace.learning.boosting.binning import GridBins, QuantileBins
-from millrace.learning.boosting.model import BoostedTrees, score_together
+from millrace.learning.boosting.model import BoostedTrees
 from millrace.learning.boosting.settings import BoostingSettings
-from millrace.learning.boosting.training import fit_boosted_trees
+from millrace.learning.boosting.training import FIT_ROWS, FitSample
 
-__all__ = [
-    "BoostedTrees",
-    "BoostingSettings",
-    "GridBins",
-    "QuantileBins",
-    "fit_boosted_trees",
-    "score_together",
-]
+__all__ = ["FIT_ROWS", "BoostedTrees", "BoostingSettings", "FitSample", "GridBins", "QuantileBins"]

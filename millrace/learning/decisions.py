@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import constant
-from millrace.learning.metrics import most_probable
+from millrace.learning.metrics import MIN_PROBABILITY, most_probable
 from millrace.preparation.stages import Stage
 
 
@@ -19,6 +19,21 @@ class TwoClasses(Stage):
         return rows.withColumn("probabilities", F.array(1 - F.col("probability"), "probability"))
 
 
+@dataclass(frozen=True, eq=False)
+class OneAgainstRest(Stage):
+    """Adds ``probabilities`` from a model per class that gives that class's ``probability``."""
+
+    models: Sequence[Stage]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        names = [f"_chance_{number}" for number in range(len(self.models))]
+        for name, model in zip(names, self.models):
+            rows = model.transform(rows).withColumnRenamed("probability", name)
+        chances = [F.col(name) + MIN_PROBABILITY for name in names]
+        shares = F.array(*(chance / sum(chances) for chance in chances)).cast("array<double>")
+        return rows.withColumn("probabilities", shares).drop(*names)
+
+
 @dataclass(frozen=True, eq=False)
 class MostProbableClass(Stage):
     """Adds the ``predicted_class`` and its ``probability`` to rows with ``probabilities``."""

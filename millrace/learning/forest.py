@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, constant, doubles
 from millrace.functions.numbers import is_finite
-from millrace.learning.blocks import cached_examples
+from millrace.learning.examples import cached_examples
 from millrace.preparation.numeric import FillMissing
 from millrace.preparation.stages import Stage
 from millrace.sources.tables import local_frame
@@ -42,7 +42,7 @@ class RandomForest(Stage):
         label: str,
         trees: int,
         seed: int,
-        max_depth: int = 10,
+        max_depth: int,
     ) -> "RandomForest":
         """Fit on rows with a 0/1 label. Without any, the answer is always one half."""
         means, row_count = FillMissing.with_means(training, inputs).values, training.count()

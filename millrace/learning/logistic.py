@@ -1,61 +1,41 @@
 """Multinomial logistic regression with an L1 penalty, over numbers and one-hot columns.
 
-The coefficients are one matrix that every task receives, so it takes only the columns whose
-coefficients are counted to be few. A column with more categories than that has its coefficients
-in a table instead, fitted afterwards by aggregation and applied by a join.
+One solver, Spark ML's, fits all coefficients jointly on all rows until they converge. Every task
+receives the coefficients, so their number is checked first.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column
-from millrace.learning import newton
-from millrace.learning.blocks import cached_examples
-from millrace.operators.joins import lookup_join
+from millrace.learning.examples import cached_examples
+from millrace.learning.layers import log_softmax
 from millrace.preparation.categories import class_number, class_sizes
 from millrace.preparation.stages import Stage
 from millrace.preparation.vectors import Assemble, read_entries, to_ml_vector
 from millrace.sources.tables import local_frame
-from millrace.workspace import materialize
 
-MAX_SHARED_COEFFICIENTS = 1_000_000
-CATEGORY_PASSES = 8
-
-
-def _solve_by_gradient(
-    examples: DataFrame, row_count: int, width: int, inverse_strength: float, max_iterations: int
-) -> np.ndarray:
-    """Spark ML's solution, for coefficients too many for a matrix of second derivatives."""
-    solver = LogisticRegression(
-        family="multinomial",
-        labelCol="class_no",
-        elasticNetParam=1.0,
-        regParam=1 / (inverse_strength * row_count),
-        maxIter=max_iterations,
-    )
-    vectors = examples.withColumn("features", to_ml_vector(F.col("features"), width))
-    with cached_examples(vectors, row_count) as spread:
-        model = solver.fit(spread)
-    return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+# The solver keeps some thirty copies of the coefficients, 240 bytes for each.
+MAX_COEFFICIENTS = 20_000_000
+# The fit ends when twenty steps together gain less than this share of the first objective.
+TOLERANCE = 5e-5
 
 
 @dataclass(frozen=True, eq=False)
 class SparseLogistic(Stage):
     """Adds ``probabilities``, one for each of the ``classes``.
 
-    ``weights`` has a row per class: the coefficients of the ``shared`` vector, then the intercept.
+    ``weights`` has a row per class: the coefficients of the assembled vector, then the intercept.
     """
 
     classes: Sequence[str]
-    shared: Assemble
+    assemble: Assemble
     weights: np.ndarray
-    category_effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(
@@ -65,41 +45,41 @@ class SparseLogistic(Stage):
         numbers: Sequence[str],
         one_hot_widths: Mapping[str, int],
         inverse_strength: float,
-        max_iterations: int = 100,
-        max_shared_coefficients: int = MAX_SHARED_COEFFICIENTS,
+        tolerance: float = TOLERANCE,
+        max_iterations: int = 2000,
+        max_coefficients: int = MAX_COEFFICIENTS,
     ) -> "SparseLogistic":
         """Minimize ``inverse_strength`` times the summed cross-entropy plus the L1 norm.
 
-        The norm is that of the coefficients of standardized features; intercepts are free. Up to
-        a thousand coefficients are solved to convergence, and more for ``max_iterations`` steps.
+        The norm is that of the coefficients of standardized features; intercepts are free. A model
+        of more than ``max_coefficients``, or a fit that needs more than ``max_iterations``, is an
+        error and never another model.
         """
-        sizes = class_sizes(training, label)
+        sizes, assemble = class_sizes(training, label), Assemble(list(numbers), one_hot_widths)
         classes, row_count = list(sizes), sum(sizes.values())
-        room, shared_widths = max_shared_coefficients // max(1, len(classes)) - len(numbers), {}
-        for name, width in sorted(one_hot_widths.items(), key=lambda item: item[1]):
-            if width <= room:
-                shared_widths[name], room = width, room - width
-        shared = Assemble(list(numbers), shared_widths)
+        if (needed := len(classes) * (assemble.size + 1)) > max_coefficients:
+            raise ValueError(f"the model needs {needed} coefficients; raise max_coefficients")
         if len(classes) < 2:
-            return cls(classes, shared, np.zeros((len(classes), shared.size + 1)), {})
-
-        training = training.withColumn("class_no", class_number(label, classes))
-        examples = shared.transform(training).select("features", "class_no")
-        if len(classes) * (shared.size + 1) <= newton.MAX_COEFFICIENTS:
-            weights = newton.solve_by_newton(
-                examples, row_count, len(classes), shared.size, inverse_strength
-            )
-        else:
-            weights = _solve_by_gradient(
-                examples, row_count, shared.size, inverse_strength, max_iterations
-            )
-        weights[:, -1] -= weights[:, -1].mean()
-
-        fitted = cls(classes, shared, weights, {})
-        for name in [name for name in one_hot_widths if name not in shared_widths]:
-            effects = _fit_effects(fitted._with_margins(training), name, classes, inverse_strength)
-            fitted = replace(fitted, category_effects={**fitted.category_effects, name: effects})
-        return fitted
+            return cls(classes, assemble, np.zeros((len(classes), assemble.size + 1)))
+
+        examples = assemble.transform(training).select(
+            to_ml_vector(F.col("features"), assemble.size).alias("features"),
+            class_number(label, classes).alias("label"),
+        )
+        solver = LogisticRegression(
+            family="multinomial",
+            elasticNetParam=1.0,
+            regParam=1 / (inverse_strength * row_count),
+            maxIter=max_iterations,
+            tol=tolerance,
+        )
+        with cached_examples(examples, row_count) as spread:
+            model = solver.fit(spread)
+        if model.summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"the regression did not converge in {max_iterations} iterations")
+        intercepts = model.interceptVector.toArray()
+        columns = model.coefficientMatrix.toArray(), intercepts - intercepts.mean()
+        return cls(classes, assemble, np.column_stack(columns))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each class's coefficients of the numeric columns, and its 'intercept'."""
@@ -107,75 +87,21 @@ class SparseLogistic(Stage):
         if len(self.classes) > 1:
             for name, (*weights, intercept) in zip(self.classes, self.weights.tolist()):
                 rows.append((name, "intercept", intercept))
-                rows += [(name, term, weight) for term, weight in zip(self.shared.numbers, weights)]
+                rows += [(name, *term) for term in zip(self.assemble.numbers, weights)]
         return local_frame(spark, rows, "class_name string, term string, coefficient double")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return _with_softmax(self._with_margins(rows)).drop("_margins")
-
-    def _with_margins(self, rows: DataFrame) -> DataFrame:
         weights = self.weights
 
         @F.arrow_udf("array<double>")
-        def margins(vectors: pa.Array) -> pa.Array:
+        def probabilities(vectors: pa.Array) -> pa.Array:
             row, index, value = read_entries(vectors)
-            found = np.tile(weights[:, -1], (len(vectors), 1))
+            margins = np.tile(weights[:, -1], (len(vectors), 1))
             for class_no, coefficients in enumerate(weights):
-                found[:, class_no] += np.bincount(row, coefficients[index] * value, len(vectors))
+                margins[:, class_no] += np.bincount(row, coefficients[index] * value, len(vectors))
+            chances = np.exp(log_softmax(margins)) if len(weights) else margins
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(weights)
-            return pa.ListArray.from_arrays(offsets, found.ravel())
-
-        scored = self.shared.transform(rows).withColumn("_margins", margins("features"))
-        scored = scored.drop("features")
-        for name, effects in self.category_effects.items():
-            category = _indicator(name)["index"].alias("_category")
-            keyed = scored.select("*", category)
-            joined = lookup_join(keyed, effects, ["_category"], keys_from=rows.select(category))
-            scored = _add_effects(joined).drop("_category", "_effects")
-        return scored
-
-
-def _indicator(name: str) -> Column:
-    return F.get(column(name), 0)
-
+            return pa.ListArray.from_arrays(offsets, chances.ravel())
 
-def _add_effects(rows: DataFrame) -> DataFrame:
-    added = F.zip_with("_margins", "_effects", lambda margin, effect: margin + effect)
-    return rows.withColumn("_margins", F.coalesce(added, "_margins"))
-
-
-def _with_softmax(rows: DataFrame) -> DataFrame:
-    odds = F.transform("_margins", lambda margin: F.exp(margin - F.array_max("_margins")))
-    total = F.aggregate("probabilities", F.lit(0.0), lambda so_far, part: so_far + part)
-    return rows.withColumn("probabilities", odds).withColumn(
-        "probabilities", F.transform("probabilities", lambda part: part / total)
-    )
-
-
-def _fit_effects(
-    scored: DataFrame, name: str, classes: Sequence[str], inverse_strength: float
-) -> DataFrame:
-    """What each category adds to the margins of the classes, with the rest of the model fixed.
-
-    Every pass is a proximal gradient step for all categories at once. The curvature of a row's
-    cross-entropy is at most one half, so steps of that size never raise the objective. Categories
-    that the penalty leaves without any effect are not listed.
-    """
-    category = _indicator(name)["index"].alias("_category")
-    rows = materialize(scored.select(category, "class_no", "_margins"), "margins")
-    share = F.count("*") / rows.count()
-    step = 2 / F.count("*")
-    penalty = step * F.sqrt(share * (1 - share)) / inverse_strength
-
-    def improved(number: int) -> Column:
-        error = F.col("probabilities")[number] - (F.col("class_no") == number).cast("double")
-        moved = F.max(F.col("_effects")[number]) - step * F.sum(error)
-        return F.signum(moved) * F.greatest(F.abs(moved) - penalty, F.lit(0.0))
-
-    update = F.array(*map(improved, range(len(classes)))).alias("_effects")
-    joined = rows.withColumn("_effects", F.array_repeat(F.lit(0.0), len(classes)))
-    for _ in range(CATEGORY_PASSES):
-        stepped = _with_softmax(_add_effects(joined)).groupBy("_category").agg(update)
-        effects = materialize(stepped, "effects")
-        joined = lookup_join(rows, effects, ["_category"], "inner")
-    return effects.where(F.exists("_effects", lambda effect: effect != 0))
+        assembled = self.assemble.transform(rows)
+        return assembled.withColumn("probabilities", probabilities("features")).drop("features")

@@ -2,13 +2,14 @@
 
 In each epoch, every worker starts from the same weights and takes the same number of mini-batch
 steps on its own shard, and then the results are averaged (local SGD, as in Stich, "Local SGD
-Converges Fast and Communicates Little", 2019). A shard that is larger than a block is shared out
-among more workers. An epoch is an ordinary Spark job, so a lost executor costs one task, and all
-trials of a sweep share each pass over the data.
+Converges Fast and Communicates Little", 2019). There are exactly as many workers as shards,
+whatever the size of the data or the cluster. An epoch is an ordinary Spark job with a task per
+worker, so a lost executor costs one task.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -18,19 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.learning import layers
-from millrace.learning.blocks import (
-    Block,
-    Blocks,
-    Report,
-    cached_blocks,
-    most_block_rows,
-    tasks_for,
-)
 from millrace.learning.metrics import MIN_PROBABILITY
 from millrace.learning.search import stalled_after
+from millrace.plans.concurrency import map_concurrently
+from millrace.plans.scopes import cached
 from millrace.preparation.stages import Stage
 
 UNKNOWN_CLASS_LOSS = -math.log(MIN_PROBABILITY)
+# A worker holds the rows of so many batches at once, and mixes them anew in every epoch.
+SHUFFLED_BATCHES = 1024
+TRIALS_AT_A_TIME = 8
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,8 @@ class DenseNetwork(Stage):
     def transform(self, rows: DataFrame) -> DataFrame:
         @F.arrow_udf("array<double>")
         def answers(features: pa.Array) -> pa.Array:
-            values = self.outputs(_matrix(features, self.sizes[0]))
+            with np.errstate(over="ignore", invalid="ignore"):
+                values = np.nan_to_num(self.outputs(_matrix(features, self.sizes[0])))
             if self.classifies:
                 values = np.exp(layers.log_softmax(values))
             ends = np.asarray(features.is_valid()).cumsum() * self.sizes[-1]
@@ -102,8 +101,20 @@ class Training:
         )
 
 
+def _cut(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly that size, but for a smaller last one."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while waiting.num_rows >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting is not None and waiting.num_rows:
+        yield waiting
+
+
 class _Epoch(NamedTuple):
-    """What a worker needs to carry one trial on for ``steps`` batches."""
+    """What a worker needs to carry a trial on through its shard, in ``steps`` batches."""
 
     settings: NetworkSettings
     network: DenseNetwork
@@ -111,86 +122,83 @@ class _Epoch(NamedTuple):
     number: int
     steps: int
 
-    def run(self, block: Block) -> Report:
-        """A 1 to count the workers, the mean loss, and weights and optimizer memory afterwards.
-
-        The last batch is filled up with rows from the first, so that every row is used and all
-        workers take equally many full steps.
-        """
+    def _batches(self, shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Full batches with every row of the shard, and then the last one again and again."""
+        size, last = self.settings.batch_size, None
+        random = np.random.default_rng([self.settings.seed, self.number])
+        for rows in _cut(shard, size * SHUFFLED_BATCHES):
+            features = _matrix(rows["features"], self.network.sizes[0])
+            targets, order = rows["target"].to_numpy(), random.permutation(len(rows))
+            for chosen in np.resize(order, (math.ceil(len(rows) / size), size)):
+                yield (last := (features[chosen], targets[chosen]))
+        while last is not None:
+            yield last
+
+    def run(self, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the mean loss, the weights and the optimizer's memory afterwards."""
         settings, weights, memory = self.settings, self.network.weights.copy(), self.memory.copy()
-        features, targets = block["features"], block["targets"]
         views = layers.layer_views(weights, self.network.sizes)
         direction = layers.OPTIMIZERS[settings.optimizer]
-        order = np.random.default_rng([settings.seed, self.number]).permutation(len(targets))
-        batches, total = np.resize(order, (self.steps, settings.batch_size)), 0.0
+        total, step = 0.0, 0
         with np.errstate(over="ignore", invalid="ignore"):
-            for step_no, batch in enumerate(batches, start=self.number * self.steps + 1):
-                loss, gradient = layers.backpropagate(
-                    views, features[batch], targets[batch], self.network.loss
-                )
+            for step, batch in zip(range(1, self.steps + 1), self._batches(shard)):
+                loss, gradient = layers.backpropagate(views, *batch, self.network.loss)
+                step_no = self.number * self.steps + step
                 weights -= settings.learning_rate * direction(gradient, memory, step_no)
                 total += loss
-        return [np.array(1), np.array(total / self.steps), weights, memory]
-
-
-def _run_epoch(blocks: Blocks, active: Sequence[Training], block_rows: int) -> None:
-    epochs = [
-        _Epoch(
-            training.settings,
-            training.network,
-            training.memory,
-            len(training.losses),
-            math.ceil(block_rows / training.settings.batch_size),
-        )
-        for training in active
-    ]
-    reports = blocks.add_up_each([epoch.run for epoch in epochs])
-    for training, (workers, loss, weights, memory) in zip(active, reports):
-        training.network = replace(training.network, weights=weights / workers)
-        training.memory = memory / workers
-        training.history.append(training.network)
-        training.losses.append(float(loss / workers))
+        if step:
+            yield pa.record_batch({"report": [np.concatenate([[total / step], weights, *memory])]})
 
 
-def train_networks(
-    dealt: DataFrame, trials: Sequence[NetworkSettings], inputs: int, classes: int | None = None
-) -> list[Training]:
-    """Train one network per trial on dealt rows with ``features`` and a ``target``.
+@dataclass(frozen=True)
+class Workers:
+    """Cached shards, one per partition, on which any number of networks can be trained."""
+
+    shards: DataFrame
+    shard_rows: int
+    inputs: int
+    classes: int | None
+    output_bias: float
+
+    def train(self, settings: NetworkSettings) -> Training:
+        """Train one network until its epochs are used up or its patience runs out."""
+        sizes = [self.inputs, *settings.hidden, self.classes or 1]
+        weights = layers.initial_weights(sizes, self.output_bias, settings.seed)
+        network = DenseNetwork(sizes, weights, self.classes is not None)
+        training = Training(settings, network, np.zeros((2, len(weights))))
+        steps = math.ceil(self.shard_rows / settings.batch_size)
+        while steps and not training.is_over:
+            epoch = _Epoch(settings, training.network, training.memory, len(training.losses), steps)
+            reports = self.shards.mapInArrow(epoch.run, "report array<double>").toArrow()
+            mean = _matrix(reports["report"].combine_chunks(), 1 + 3 * len(weights)).mean(axis=0)
+            weights, *memory = mean[1:].reshape(3, -1)
+            training.network, training.memory = replace(network, weights=weights), np.array(memory)
+            training.history.append(training.network)
+            training.losses.append(float(mean[0]))
+        return training
+
+
+@contextmanager
+def shard_workers(dealt: DataFrame, inputs: int, classes: int | None = None) -> Iterator[Workers]:
+    """A worker for each shard of dealt rows with ``features`` and a ``target``.
 
     With ``classes`` the target is a class number, otherwise it is the value to estimate. The rows
     are read twice, so they should be stored.
     """
-    spark = dealt.sparkSession
-    shards, shard_rows, mean_target = dealt.agg(
+    count, shard_rows, mean_target = dealt.agg(
         F.max("shard") + 1, F.max("place") + 1, F.coalesce(F.avg("target"), F.lit(0.0))
     ).first()
-    trainings = []
-    for settings in trials:
-        sizes = [inputs, *settings.hidden, classes or 1]
-        weights = layers.initial_weights(sizes, 0.0 if classes else mean_target, settings.seed)
-        network = DenseNetwork(sizes, weights, classes is not None)
-        trainings.append(Training(settings, network, np.zeros((2, len(weights)))))
-    if shards is None:
-        return trainings
-
-    parts = min(shard_rows, math.ceil(tasks_for(spark, shards * shard_rows) / shards))
-    part_rows = math.ceil(shard_rows / parts)
-    block_rows = math.ceil(part_rows / math.ceil(part_rows / most_block_rows(spark)))
-    task = F.col("shard") * parts + F.col("place") % parts
-    arranged = (
-        dealt.repartitionById(shards * parts, task.cast("int"))
-        .sortWithinPartitions("place")
-        .select("features", F.col("target").cast("double"))
-    )
-
-    def pack(batch: pa.RecordBatch) -> Block:
-        features = _matrix(batch["features"], inputs)
-        return {"features": features, "targets": batch["target"].to_numpy()}
-
-    with cached_blocks(arranged, shards * parts, block_rows, pack, len(trials)) as blocks:
-        while active := [training for training in trainings if not training.is_over]:
-            _run_epoch(blocks, active, block_rows)
-    return trainings
+    arranged = dealt.repartitionById(count or 1, "shard").sortWithinPartitions("place")
+    with cached(arranged.select("features", F.col("target").cast("double"))) as shards:
+        yield Workers(shards, shard_rows or 0, inputs, classes, 0.0 if classes else mean_target)
+
+
+def train_networks(
+    dealt: DataFrame, trials: Sequence[NetworkSettings], inputs: int, classes: int | None = None
+) -> list[Training]:
+    """Train one network per trial, several at a time, on the same ``shard_workers``."""
+    with shard_workers(dealt, inputs, classes) as workers:
+        return map_concurrently(dealt.sparkSession, workers.train, trials, TRIALS_AT_A_TIME)
 
 
 class Evaluation(NamedTuple):

@@ -69,17 +69,18 @@ def explain_model(
     inputs: Sequence[str],
     classes: Sequence[str],
     seed: int = 0,
+    orders: int = SAMPLED_ORDERS,
 ) -> DataFrame:
     """One value per row, class and input, for a model that adds ``probabilities`` to a frame.
 
     Inputs may have any type, so rows can be prepared once and mixed afterwards. The values are
-    exact for up to eleven inputs and estimated above that.
+    exact for up to eleven inputs and above that estimated from ``orders`` random orders.
     """
     spark = rows.sparkSession
     if len(inputs) <= MAX_EXACT_INPUTS:
         members, weights = all_coalitions(len(inputs))
     else:
-        members, weights = sampled_coalitions(len(inputs), SAMPLED_ORDERS, seed)
+        members, weights = sampled_coalitions(len(inputs), orders, seed)
     packed = F.struct(*map(column, inputs))
     others = collect_small(background.select(packed.alias("_other")), MAX_BACKGROUND_ROWS)
     numbers = list(range(others.num_rows))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, doubles, quote_number
-from millrace.functions.numbers import clip, finite, finite_sql, parse_double
+from millrace.functions.numbers import finite, finite_sql, parse_double
 from millrace.operators.statistics import frequent_values, numeric_columns
 from millrace.preparation.stages import Stage
 
@@ -121,11 +121,9 @@ class Standardize(Stage):
 
 @dataclass(frozen=True, eq=False)
 class DenseFeatures(Stage):
-    """Packs filled columns into the list ``features``, none further than ``reach`` from 0."""
+    """Packs filled columns into the list ``features``."""
 
     columns: Sequence[str]
-    reach: float = math.inf
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        values = (clip(column(name), -self.reach, self.reach) for name in self.columns)
-        return rows.withColumn("features", F.array(*values))
+        return rows.withColumn("features", F.array(*map(column, self.columns)))

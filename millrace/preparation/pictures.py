@@ -1,25 +1,23 @@
 """Fixed functions from a picture's ``content`` to ``features``, null for unreadable files."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.functions.draws import random_bits
-from millrace.learning.blocks import Block, Report, packed_blocks
 from millrace.preparation.stages import Stage
-from millrace.sources.images import decode_bitmap, measure_pictures, to_tensor
+from millrace.sources.images import measure_pictures
+from millrace.workspace import materialize
 
 PATCH_SIDE = 4
 PATCH_STRIDE = 3
 PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 PATCH_PICTURE_SIDE = 16
-PICTURES_AT_ONCE = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,38 +30,16 @@ class Thumbnail(Stage):
     def transform(self, rows: DataFrame) -> DataFrame:
         side, samples = self.side, self.samples_per_cell
 
-        def pooled(pixels: np.ndarray) -> np.ndarray:
-            cells = to_tensor(pixels, side * samples).reshape(side, samples, side, samples, 3)
-            return cells.mean(axis=1).mean(axis=2).ravel()
+        def pooled(tensors: np.ndarray) -> np.ndarray:
+            return tensors.reshape(-1, side, samples, side, samples, 3).mean(axis=2).mean(axis=3)
 
-        return rows.withColumn("features", measure_pictures("content", pooled))
-
-
-def _small_tensor(pixels: np.ndarray) -> np.ndarray:
-    return to_tensor(pixels, PATCH_PICTURE_SIDE, np.float16)
+        return rows.withColumn("features", measure_pictures("content", pooled, side * samples))
 
 
 def _patches(tensors: np.ndarray) -> np.ndarray:
-    """All patches of some small, flat tensors, one per row."""
-    pictures = tensors.reshape(-1, PATCH_PICTURE_SIDE, PATCH_PICTURE_SIDE, 3).astype(float)
-    windows = sliding_window_view(pictures, (PATCH_SIDE, PATCH_SIDE), axis=(1, 2))
-    return windows[:, ::PATCH_STRIDE, ::PATCH_STRIDE].reshape(-1, PATCH_VALUES)
-
-
-def _squared_distances(patches: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    squares = (patches**2).sum(axis=1, keepdims=True) + (filters**2).sum(axis=1)
-    return np.maximum(squares - 2 * patches @ filters.T, 0)
-
-
-def _nearest_patches(filters: np.ndarray, block: Block) -> Report:
-    """For each filter, the number and the sum of a block's patches that lie nearest to it."""
-    counts, sums = np.zeros(len(filters)), np.zeros(filters.shape)
-    for start in range(0, len(block["tensors"]), PICTURES_AT_ONCE):
-        patches = _patches(block["tensors"][start : start + PICTURES_AT_ONCE])
-        is_nearest = np.eye(len(filters))[_squared_distances(patches, filters).argmin(axis=1)]
-        counts += is_nearest.sum(axis=0)
-        sums += is_nearest.T @ patches
-    return [counts, sums]
+    """The values of each patch of each small tensor."""
+    windows = sliding_window_view(tensors.astype(float), (PATCH_SIDE, PATCH_SIDE), axis=(1, 2))
+    return windows[:, ::PATCH_STRIDE, ::PATCH_STRIDE].reshape(len(tensors), -1, PATCH_VALUES)
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,49 +56,36 @@ class PatchNetwork(Stage):
     def pretrain(
         cls, images: DataFrame, filter_count: int = 64, passes: int = 10, seed: int = 0
     ) -> "PatchNetwork":
-        """Learn the filters from all patches of the readable pictures. No labels are needed.
-
-        Pictures are shrunk before they are shuffled, and cut into patches only within a pass.
-        """
-
-        @F.arrow_udf("binary")
-        def shrunk(files: pa.Array) -> pa.Array:
-            pictures = map(decode_bitmap, files.to_pylist())
-            return pa.array(
-                (b"" if pixels is None else _small_tensor(pixels).tobytes() for pixels in pictures),
-                pa.binary(),
-            )
-
-        def pack(batch: pa.RecordBatch) -> Block:
-            values = np.frombuffer(b"".join(batch["tensor"].to_pylist()), np.float16)
-            return {"tensors": values.reshape(-1, PATCH_PICTURE_SIDE**2 * 3)}
-
-        tensors = images.select(shrunk("content").alias("tensor"))
-        filters = np.random.default_rng(seed).normal(0, 0.1, (filter_count, PATCH_VALUES))
-        with packed_blocks(tensors, images.count(), random_bits(seed, "tensor"), pack) as blocks:
-            for _ in range(passes):
-                if report := blocks.add_up(partial(_nearest_patches, filters)):
-                    counts, sums = report[0][:, np.newaxis], report[1]
-                    filters = np.where(counts > 0, sums / counts.clip(1), filters)
-        return cls(filters)
+        """Let Spark ML cluster all patches of the readable pictures. No labels are needed."""
+        values = measure_pictures("content", _patches, PATCH_PICTURE_SIDE).alias("values")
+        pictures = materialize(images.select(values), "patches").dropna()
+        if pictures.isEmpty():
+            return cls(np.zeros((1, PATCH_VALUES)))
+        starts = F.explode(F.sequence(F.lit(1), F.size("values"), F.lit(PATCH_VALUES)))
+        patch = array_to_vector(F.slice("values", "start", PATCH_VALUES)).alias("features")
+        patches = pictures.withColumn("start", starts).select(patch)
+        clustering = KMeans(k=filter_count, maxIter=passes, seed=seed).fit(patches)
+        return cls(np.array(clustering.clusterCenters()))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         filters = self.filters
 
-        def pooled_responses(pixels: np.ndarray) -> np.ndarray:
-            distances = np.sqrt(_squared_distances(_patches(_small_tensor(pixels)), filters))
-            responses = np.maximum(distances.mean(axis=1, keepdims=True) - distances, 0)
-            return responses.mean(axis=0)
+        def pooled_responses(tensors: np.ndarray) -> np.ndarray:
+            patches = _patches(tensors)
+            squares = (patches**2).sum(axis=2, keepdims=True) + (filters**2).sum(axis=1)
+            distances = np.sqrt(np.maximum(squares - 2 * patches @ filters.T, 0))
+            return np.maximum(distances.mean(axis=2, keepdims=True) - distances, 0).mean(axis=1)
 
-        return rows.withColumn("features", measure_pictures("content", pooled_responses))
+        features = measure_pictures("content", pooled_responses, PATCH_PICTURE_SIDE)
+        return rows.withColumn("features", features)
 
 
 @dataclass(frozen=True, eq=False)
 class OnnxNetwork(Stage):
     """A frozen network in the ONNX format, with global average pooling of its output.
 
-    It must take a batch of 224 x 224 x 3 tensors and put channels last. The workers need the
-    ``onnxruntime`` package.
+    It must take a batch of any number of 224 x 224 x 3 tensors and put channels last. The
+    workers need the ``onnxruntime`` package.
     """
 
     model_file: np.ndarray
@@ -135,15 +98,14 @@ class OnnxNetwork(Stage):
     def transform(self, rows: DataFrame) -> DataFrame:
         model_file, sessions = self.model_file.tobytes(), []
 
-        def pooled_output(pixels: np.ndarray) -> np.ndarray:
+        def pooled_output(tensors: np.ndarray) -> np.ndarray:
             if not sessions:
                 import onnxruntime
 
                 options = onnxruntime.SessionOptions()
                 options.intra_op_num_threads = 1
                 sessions.append(onnxruntime.InferenceSession(model_file, options))
-            feed = {sessions[0].get_inputs()[0].name: to_tensor(pixels)[np.newaxis]}
-            output = sessions[0].run(None, feed)[0]
-            return output.reshape(-1, output.shape[-1]).mean(axis=0, dtype=float)
+            output = sessions[0].run(None, {sessions[0].get_inputs()[0].name: tensors})[0]
+            return output.reshape(len(tensors), -1, output.shape[-1]).mean(axis=1, dtype=float)
 
         return rows.withColumn("features", measure_pictures("content", pooled_output))

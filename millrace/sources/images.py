@@ -5,16 +5,19 @@ shuffled.
 """
 
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.learning.transforms import ArrayField, BatchTransform
+
 TENSOR_SIDE = 224
 TENSORS_PER_BATCH = 32
-TENSOR_SCHEMA = "features array<float>, label_index int"
+NO_LABEL = -1
 
 # The BMP headers: signature, pixel offset, width, height, bits per pixel and compression.
 BITMAP_HEADER = "<2s8xI4xii2xHI20x"
@@ -37,53 +40,64 @@ def decode_bitmap(content: bytes | None) -> np.ndarray | None:
     return rows[::-1, : 3 * width].reshape(height, width, 3)[:, :, ::-1]
 
 
-def to_tensor(pixels: np.ndarray, side: int = TENSOR_SIDE, dtype: type = np.float32) -> np.ndarray:
+def to_tensor(pixels: np.ndarray, side: int = TENSOR_SIDE) -> np.ndarray:
     """A picture resized to a square by its nearest pixels, with bytes scaled to [-1, 1]."""
     centres = 2 * np.arange(side) + 1
     rows, columns = (centres * length // (2 * side) for length in pixels.shape[:2])
-    return (pixels[:, columns] / 127.5 - 1).astype(dtype, order="C")[rows]
+    return (pixels[:, columns] / 127.5 - 1).astype(np.float32, order="C")[rows]
+
+
+def is_readable(content: str) -> Column:
+    """Whether ``decode_bitmap`` can read a file. Only its header is looked at."""
+
+    @F.arrow_udf("boolean")
+    def readable(files: pa.Array) -> pa.Array:
+        return pa.array([decode_bitmap(file.as_py()) is not None for file in files], pa.bool_())
+
+    return readable(content)
+
 
+def to_tensors(pictures: Sequence[np.ndarray], side: int = TENSOR_SIDE) -> np.ndarray:
+    """The tensors of some pictures, as one array."""
+    tensors = [to_tensor(pixels, side) for pixels in pictures]
+    return np.array(tensors, np.float32).reshape(len(tensors), side, side, 3)
 
-def measure_pictures(content: str, measure: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The numbers that a function makes of each picture's pixels; null for unreadable files."""
+
+def readable_batches(files: pa.Array) -> Iterator[list[int]]:
+    """The positions of the readable files, as many at a time as may be decoded at once."""
+    readable = [at for at, file in enumerate(files) if decode_bitmap(file.as_py()) is not None]
+    return map(list, batched(readable, TENSORS_PER_BATCH))
+
+
+def measure_pictures(
+    content: str, measure: Callable[[np.ndarray], np.ndarray], side: int = TENSOR_SIDE
+) -> Column:
+    """Each picture's row of what a function makes of a batch of tensors; null if unreadable."""
 
     @F.arrow_udf("array<double>")
     def measured(files: pa.Array) -> pa.Array:
-        pictures = (decode_bitmap(file.as_py()) for file in files)
-        numbers = [None if pixels is None else measure(pixels).astype(float) for pixels in pictures]
-        return pa.array(numbers, pa.list_(pa.float64()))
+        numbers = {}
+        for chosen in readable_batches(files):
+            tensors = to_tensors([decode_bitmap(files[at].as_py()) for at in chosen], side)
+            numbers.update(zip(chosen, measure(tensors).reshape(len(chosen), -1).astype(float)))
+        return pa.array(map(numbers.get, range(len(files))), pa.list_(pa.float64()))
 
     return measured(content)
 
 
-def tensor_batch(batch: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
-    """What a network reads from rows of ``content`` and ``label_index``.
+def _decode_examples(batch: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
+    pictures = list(map(decode_bitmap, batch["content"].to_pylist()))
+    if any(pixels is None for pixels in pictures):
+        raise ValueError("a picture is unreadable; set those aside before dealing batches")
+    labels = np.asarray(batch["label_index"].fill_null(NO_LABEL), np.int32)
+    return {"features": to_tensors(pictures), "label_index": labels}
 
-    ``features`` has the shape (pictures, 224, 224, 3). Rows that are unreadable or unlabelled
-    cannot be trained on and are left out.
-    """
-    pictures = map(decode_bitmap, batch["content"].to_pylist())
-    usable = [
-        (pixels, label)
-        for pixels, label in zip(pictures, batch["label_index"].to_pylist())
-        if pixels is not None and label is not None
-    ]
-    features = np.array([to_tensor(pixels) for pixels, _ in usable], np.float32)
-    return {
-        "features": features.reshape(len(usable), TENSOR_SIDE, TENSOR_SIDE, 3),
-        "label_index": np.array([label for _, label in usable], np.int32),
-    }
-
-
-def read_tensors(images: DataFrame) -> DataFrame:
-    """``tensor_batch`` as a frame, with flat tensors that are decoded a few at a time."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TENSORS_PER_BATCH):
-                fields = tensor_batch(batch.slice(start, TENSORS_PER_BATCH))
-                flat = [tensor.ravel() for tensor in fields["features"]]
-                fields["features"] = pa.array(flat, pa.list_(pa.float32()))
-                yield pa.record_batch(fields)
-
-    return images.select("content", "label_index").mapInArrow(decode, TENSOR_SCHEMA)
+
+# What a network reads from rows of readable ``content`` and a ``label_index``.
+TENSORS = BatchTransform(
+    _decode_examples,
+    [
+        ArrayField("features", "float32", (TENSOR_SIDE, TENSOR_SIDE, 3)),
+        ArrayField("label_index", "int32"),
+    ],
+)

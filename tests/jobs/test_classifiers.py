@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from millrace.jobs.inputs import PLAYER_STATISTICS, read_input
+from millrace.jobs.model_search import FAMILIES
 from millrace.jobs.news import classifier, features
 from millrace.jobs.players import positions, preparation
 from millrace.learning.metrics import CLASS_METRICS
@@ -62,6 +63,22 @@ def test_the_position_coefficients_minimize_the_objective(spark, folder):
     assert weights.intercept.sum() == pytest.approx(0, abs=1e-9)
 
 
+def test_the_family_with_the_best_validation_score_wins(folder):
+    found = folder.run(positions.player_model_search, "row_id")
+    actual = folder.table("player_stats", "row_id").player_position
+    scores = found.groupby("family")[["val_f1", "test_f1", "is_best"]].agg(only).loc[list(FAMILIES)]
+    assert list(scores.index[scores.is_best]) == [scores.val_f1.idxmax()]
+    for family, answers in found.groupby("family"):
+        assert answers.player_position.equals(actual)
+        assert answers.predicted_position.isin(actual[answers.split == "train"]).all()
+        for split, score in (("validation", "val_f1"), ("test", "test_f1")):
+            part = answers[answers.split == split]
+            measured = weighted_f1(part.player_position, part.predicted_position)
+            assert scores[score][family] == pytest.approx(measured)
+    if folder.is_usual:
+        assert scores.test_f1.min() >= 0.35 and scores.test_f1[scores.is_best].item() >= 0.5
+
+
 def test_the_position_model_is_explained(folder):
     found = folder.run(positions.player_position_shapley)
     assert_explains(found, preparation.INPUTS)
@@ -79,6 +96,12 @@ def test_the_news_classifier(folder):
     assert auc >= 0.7 or not folder.is_usual
 
 
+def test_the_news_encoder_has_an_indicator_for_every_training_value(spark, small_data):
+    fitted = classifier.fit_label_model(read_input(spark, small_data, "news_articles"))
+    training = fitted.rows.where("split = 'train'").toPandas()[features.CATEGORIES]
+    assert fitted.encoder.stages[-1].widths == training.nunique(dropna=False).to_dict()
+
+
 def test_the_registered_news_classifier_answers_as_its_run_does(folder):
     found = folder.run(classifier.news_registered_scoring, "article_id")
     articles = folder.table("news_articles", "article_id")

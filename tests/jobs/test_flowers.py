@@ -1,6 +1,8 @@
 """From picture files to caches, batches, tensors and classifiers."""
 
 import math
+from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -9,8 +11,9 @@ import pytest
 from millrace.jobs.flowers import classifier, pictures
 from millrace.jobs.flowers.pictures import KEY
 from millrace.jobs.inputs import read_input
-from millrace.sources.images import decode_bitmap
-from tests.support import assert_function_of, assert_share, only
+from millrace.sources.images import decode_bitmap, to_tensor
+from tests.preparation.test_pictures import rectifier_as_onnx
+from tests.support import assert_function_of, assert_rows, assert_share, only
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +36,39 @@ def test_batches_are_full_in_both_shards(folder, images):
     assert list(found.groupby(["shard", "batch_no"]).size()) == [32] * (len(labelled) // 64 * 2)
 
 
-def test_a_worker_gets_decoded_batches(spark, data, tmp_path):
-    cached = pictures.cache_pictures(read_input(spark, data, "flower_images"), str(tmp_path))
-    batches = list(pictures.worker_batches(cached["train"], worker=1))
-    assert len(batches) == len(cached["train"]) // 64
-    for batch in batches:
-        assert list(batch) == ["features", "label_index"] and batch["features"].dtype == np.float32
-        assert batch["features"].shape == (len(batch["label_index"]), 224, 224, 3)
+def digest(tensor: np.ndarray) -> str:
+    return sha256(np.rint((tensor + 1) * 127.5).astype(np.uint8)).hexdigest()
+
+
+def test_every_decoded_batch_is_full(spark, folder, images, tmp_path):
+    given = read_input(spark, folder.path, "flower_images")
+    cached, set_aside = pictures.cache_readable_pictures(given, str(tmp_path))
+    assert_rows(set_aside, zip(images.index[~images.readable]))
+    used, received = images[images.readable].dropna(), []
+    for worker in (0, 1):
+        for batch_no, batch in enumerate(pictures.worker_batches(cached, worker)):
+            assert list(batch) == ["features", "label_index"]
+            assert batch["features"].shape == (32, 224, 224, 3)
+            assert batch["features"].dtype == np.float32
+            examples = zip(batch["label_index"].tolist(), map(digest, batch["features"]))
+            received += [(worker, batch_no, at, *example) for at, example in enumerate(examples)]
+    assert len(received) == len(used) // 64 * 64
+
+    labels = sorted(set(images.label.dropna()))
+    tensors = (digest(to_tensor(decode_bitmap(content))) for content in used.content)
+    available = Counter(zip(map(labels.index, used.label), tensors))
+    assert Counter(example[3:] for example in received) <= available
+    assert_rows(pictures.flower_worker_feed(spark, folder.path), received)
+
+
+def test_transfer_learning_takes_a_network_from_a_file(spark, data, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "network.onnx").write_bytes(rectifier_as_onnx())
+    found = classifier.flower_transfer_learning(spark, data, f"{tmp_path}/network.onnx").toPandas()
+    assert (found.predicted_label.notna() == (found.split != "unreadable")).all()
+    validated = found[found.split == "validation"]
+    accuracy = (validated.predicted_label == validated.label).mean()
+    assert only(found.val_accuracy) == pytest.approx(accuracy)
 
 
 def test_tensor_means_weigh_each_pixel_by_its_copies(folder, images):
@@ -47,7 +76,7 @@ def test_tensor_means_weigh_each_pixel_by_its_copies(folder, images):
     means = found[["red_mean", "green_mean", "blue_mean", "top_mean"]]
     assert found.readable.equals(images.readable) and means[~images.readable].isna().all(axis=None)
     for path, content in images.content[images.readable].items():
-        scaled = decode_bitmap(content) / 127.5 - 1
+        scaled = (decode_bitmap(content) / 127.5 - 1).astype(np.float32).astype(float)
         rows, columns = (np.arange(1, 448, 2) * length // 448 for length in scaled.shape[:2])
         by_row = np.average(scaled, 1, np.bincount(columns, minlength=scaled.shape[1]))[rows]
         assert list(means.loc[path]) == pytest.approx([*by_row.mean(0), by_row[:112].mean()])

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.learning import newton
 from millrace.learning.logistic import SparseLogistic
 from millrace.preparation.categories import OneHot
 from millrace.preparation.stages import kept
@@ -26,9 +25,7 @@ def known() -> pd.DataFrame:
     return standardized.assign(constant=0.0, team=team.astype(str), label=label.astype(str))
 
 
-@pytest.mark.parametrize("most_coefficients", [newton.MAX_COEFFICIENTS, 0])
-def test_both_solvers_reach_the_minimum(spark, known, monkeypatch, most_coefficients):
-    monkeypatch.setattr(newton, "MAX_COEFFICIENTS", most_coefficients)
+def test_the_fit_reaches_the_minimum(spark, known):
     rows = spark.createDataFrame(known)
     weights = SparseLogistic.fit(rows, "label", NUMBERS, {}, STRENGTH).weights
     problem = known[NUMBERS].to_numpy(), known.label.astype(int).to_numpy(), STRENGTH
@@ -36,20 +33,31 @@ def test_both_solvers_reach_the_minimum(spark, known, monkeypatch, most_coeffici
     assert not weights[:, 2:4].any() and weights[:, -1].sum() == pytest.approx(0, abs=1e-12)
 
 
-def test_categories_beyond_the_shared_matrix_are_still_learned(spark, known):
+def test_hundreds_of_categories_are_fitted_jointly_with_the_numbers(spark, known):
+    known = known.assign(player=(known.index % 400).astype(str), id=known.index)
     rows = spark.createDataFrame(known)
-    one_hot = OneHot.fit(rows, ["team"], standardize=True)
+    one_hot = OneHot.fit(rows, ["team", "player"])
     encoded = materialize(one_hot.transform(rows))
+    model = kept(spark, SparseLogistic.fit(encoded, "label", NUMBERS, one_hot.widths, 0.25))
+    answers = model.transform(encoded).orderBy("id").collect()
+    indicators = [
+        np.eye(width)[[row[name][0]["index"] for row in answers]]
+        for name, width in one_hot.widths.items()
+    ]
+    inputs, classes = np.hstack([known[NUMBERS], *indicators]), known.label.astype(int).to_numpy()
+    spread = np.where(inputs.std(axis=0) > 0, inputs.std(axis=0), 1)
+    loss = -np.log([row.probabilities[own] for row, own in zip(answers, classes)]).sum()
+    reached = 0.25 * loss + np.abs(model.weights[:, :-1] * spread).sum()
+    least = l1_minimum((inputs - inputs.mean(axis=0)) / spread, classes, 0.25)
+    assert reached == pytest.approx(least, rel=0.005)
 
-    def log_loss(widths: dict[str, int], **limit: int) -> float:
-        model = SparseLogistic.fit(encoded, "label", NUMBERS, widths, STRENGTH, **limit)
-        assert list(model.category_effects) == ["team"] * len(limit)
-        answers = kept(spark, model).transform(encoded).collect()
-        assert [sum(row.probabilities) for row in answers] == pytest.approx([1] * len(known))
-        return -np.log([row.probabilities[int(row.label)] for row in answers]).mean()
 
-    without, shared = log_loss({}), log_loss(one_hot.widths)
-    assert log_loss(one_hot.widths, max_shared_coefficients=15) < (without + shared) / 2 < without
+def test_a_fit_that_cannot_be_done_is_an_error(spark, known):
+    rows = spark.createDataFrame(known)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        SparseLogistic.fit(rows, "label", NUMBERS, {}, STRENGTH, max_iterations=3)
+    with pytest.raises(ValueError, match="needs 15 coefficients"):
+        SparseLogistic.fit(rows, "label", NUMBERS, {}, STRENGTH, max_coefficients=14)
 
 
 def test_a_single_class_is_certain(spark, known):

@@ -1,10 +1,11 @@
 """Gradients against finite differences, and training across workers against held-out rows."""
 
+import math
+
 import numpy as np
 import pytest
 
 from millrace.learning import layers
-from millrace.learning.blocks import BLOCK_ROWS_SETTING
 from millrace.learning.datasets import deal
 from millrace.learning.networks import NetworkSettings, evaluate_networks, train_networks
 from millrace.plans.scopes import session_options
@@ -33,20 +34,33 @@ def test_the_gradient_is_the_slope_of_the_loss(loss, outputs):
     assert at(weights)[1] == pytest.approx(slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize("block_rows", [65_536, 400])
-def test_every_optimizer_learns_a_curved_function(spark, frame, block_rows):
+def test_every_optimizer_learns_a_curved_function(frame):
     targets = np.abs(POINTS[:, 0] - POINTS[:, 1])
     dealt, unseen = examples(frame, targets, shards=2)
     rates = {"Adam": 0.02, "Adadelta": 10.0, "Momentum": 0.05}
     trials = [NetworkSettings((16, 16), name, rate, epochs=8) for name, rate in rates.items()]
-    with session_options(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
-        networks = [training.network for training in train_networks(dealt, trials, inputs=2)]
+    networks = [training.network for training in train_networks(dealt, trials, inputs=2)]
     for network, measured in zip(networks, evaluate_networks(networks, unseen), strict=True):
         answers = network.transform(unseen).toPandas()
         assert measured.loss == pytest.approx(((answers.prediction - answers.target) ** 2).mean())
         assert measured.loss < 0.1 * targets.var()
 
 
+def test_only_the_shards_decide_the_workers(spark):
+    rows = spark.range(150_001).selectExpr("id", "array(0d) AS features", "0 AS target")
+    dealt, rate = materialize(deal(rows, "id", 2, 0)), 1e-9
+    settings = [NetworkSettings((), "Momentum", rate, epochs=1)]
+    (training,) = train_networks(dealt, settings, inputs=1, classes=2)
+    # The slope stays at one half, so the bias tells how many steps each worker took.
+    steps = math.ceil(75_001 / 32)
+    moved = rate * 0.5 * sum(10 * (1 - 0.9**step) for step in range(1, steps + 1))
+    assert training.network.weights[2] == pytest.approx(moved, rel=1e-4)
+
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
+        (again,) = train_networks(dealt.repartition(13), settings, inputs=1, classes=2)
+    assert np.array_equal(again.network.weights, training.network.weights)
+
+
 def test_a_softmax_layer_separates_classes(frame):
     dealt, unseen = examples(frame, POINTS[:, 0] > POINTS[:, 1], shards=3)
     (training,) = train_networks(dealt, [NetworkSettings((), "Momentum", 0.1, 3)], 2, classes=2)

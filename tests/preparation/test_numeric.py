@@ -39,8 +39,8 @@ def test_filled_values_count_towards_the_deviation(frame, training):
     assert_rows(scaling.transform(frame(SCHEMA, LATER)), expected)
 
 
-def test_a_chain_leads_from_text_to_bounded_features(spark, frame):
+def test_a_chain_leads_from_text_to_features(spark, frame):
     names = ["a", "b.c"]
-    stages = [ParseNumbers(names), FillMissing(dict.fromkeys(names, 1)), DenseFeatures(names, 5.0)]
+    stages = [ParseNumbers(names), FillMissing(dict.fromkeys(names, 1)), DenseFeatures(names)]
     rows = frame("a string, `b.c` string", [(" -9 ", "12d")])
-    assert kept(spark, Chain(stages)).transform(rows).first().features == [-5.0, 1.0]
+    assert kept(spark, Chain(stages)).transform(rows).first().features == [-9.0, 1.0]

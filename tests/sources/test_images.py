@@ -3,9 +3,11 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from millrace.sources.images import decode_bitmap, read_tensors, to_tensor
+from millrace.learning.transforms import ArrayField, BatchTransform
+from millrace.sources.images import TENSORS, decode_bitmap, to_tensor
 from tests.support import encode_bitmap
 
 
@@ -39,10 +41,23 @@ def test_a_tensor_takes_the_nearest_pixels(height, width):
         assert tensor[y, x] == pytest.approx(nearest / 127.5 - 1)
 
 
-def test_readers_get_exactly_the_features_and_the_label(frame):
-    content = encode_bitmap(picture(5, 6))
-    rows = [("a", content, 3), ("b", b"BM", 1), ("c", content, None)]
-    tensors = read_tensors(frame("name string, content binary, label_index int", rows))
-    assert tensors.dtypes == [("features", "array<float>"), ("label_index", "int")]
-    ((features, label),) = tensors.collect()
-    assert label == 3 and np.array_equal(features, to_tensor(picture(5, 6)).ravel())
+def test_readers_get_exactly_the_features_and_the_label():
+    files = [encode_bitmap(picture(5, 6)), b"BM"]
+    rows = pa.table({"name": ["a", "b"], "content": files, "label_index": [3, 1]})
+    tensors = TENSORS(rows[:1])
+    types = [(name, values.dtype) for name, values in tensors.items()]
+    assert types == [("features", np.float32), ("label_index", np.int32)]
+    assert tensors["label_index"] == [3]
+    assert np.array_equal(tensors["features"], [to_tensor(picture(5, 6))])
+    with pytest.raises(ValueError, match="unreadable"):
+        TENSORS(rows)
+
+
+def test_a_batch_that_breaks_its_declaration_is_refused():
+    rows = pa.table({"n": [1, 2]})
+    fields = [ArrayField("b", "float64", (3,)), ArrayField("a", "int")]
+    sound = {"a": np.arange(2), "extra": np.ones(1), "b": np.ones((2, 3))}
+    assert list(BatchTransform(lambda _: sound, fields)(rows)) == ["b", "a"]
+    for wrong in ({}, {"b": np.ones((2, 3), int)}, {"b": np.ones((2, 4))}, {"b": np.ones((1, 3))}):
+        with pytest.raises(ValueError, match="field b is declared"):
+            BatchTransform(lambda _: {"a": sound["a"], **wrong}, fields)(rows)
