@@ -17,7 +17,7 @@ from millrace.jobs.housing.values import tune_network
 from millrace.jobs.inputs import read_input, stream_input
 from millrace.jobs.news.classifier import train_label_model
 from millrace.jobs.players.positions import train_position_model
-from millrace.jobs.taxi import fares, features, streams
+from millrace.jobs.taxi import fares, features
 from millrace.jobs.wine.samples import split_samples
 from millrace.jobs.wine.tuning import tune_and_promote
 from millrace.preparation.pictures import Thumbnail
@@ -121,8 +121,8 @@ def stream_features(spark: SparkSession, args: Namespace) -> None:
     """Add the trips that have arrived since the last time to the taxi feature tables."""
     trips, store = stream_input(spark, args.data, "taxi_trips"), _store(spark, args)
     await_all(
-        streams.stream_pickup_features(trips, store, f"{args.checkpoint}/pickup", args.every),
-        streams.stream_dropoff_features(trips, store, f"{args.checkpoint}/dropoff", args.every),
+        features.PICKUP.add(store, trips, f"{args.checkpoint}/pickup", args.every),
+        features.DROPOFF.add(store, trips, f"{args.checkpoint}/dropoff", args.every),
     )
 
 

@@ -10,7 +10,7 @@ from millrace.operators.joins import fits_broadcast
 
 
 class BrokenKeyError(ValueError):
-    """Rows were refused because a primary key is null or repeated."""
+    """Rows were refused because a primary key is null, repeated or in the wrong partition."""
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
@@ -28,11 +28,18 @@ def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> Da
     return groups.where(F.col("problem").isNotNull())
 
 
-def require_valid_keys(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Refuse rows with a null or repeated key."""
-    example = key_violations(rows, keys).first()
-    if example is not None:
-        raise BrokenKeyError(f"the key ({', '.join(keys)}) is broken, as in {example.asDict()}")
+def require_valid_keys(rows: DataFrame, keys: Sequence[str], is_misplaced: Column) -> None:
+    """Refuse rows with a null or repeated key, and those in the wrong partition, in one pass."""
+    values = [column(key) for key in keys]
+    any_null = F.array_contains(F.array(*(value.isNull() for value in values)), True)
+    checked = rows.groupBy(*values).agg(
+        F.when(any_null | (F.count("*") > 1), "is broken")
+        .when(F.bool_or(is_misplaced), "belongs in another partition")
+        .alias("_problem")
+    )
+    if example := checked.dropna(subset=["_problem"]).first():
+        *key, problem = example
+        raise BrokenKeyError(f"the key {dict(zip(keys, key))} {problem}")
 
 
 def upsert(

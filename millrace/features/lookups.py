@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.features.store import FeatureStore
+from millrace.features.store import FeatureStore, FeatureTable
 from millrace.functions.columns import column, require_columns
 from millrace.operators.joins import lookup_join
 from millrace.persistence import Saved
@@ -21,24 +22,44 @@ class FeatureLookup(Saved):
     lookup_key: Sequence[str]
 
 
+def _needed_partitions(
+    table: FeatureTable, rows: DataFrame, lookup_key: Sequence[str]
+) -> list[str]:
+    """The table's partitions in which the keys of these rows can lie."""
+    if not table.partition_column or not table.partition_rule:
+        return list(table.folders)
+    keys = (
+        column(match).try_cast(table.columns[key]).alias(key)
+        for key, match in zip(table.keys, lookup_key)
+    )
+    values = rows.select(*keys).select(F.expr(table.partition_rule).cast("string").alias("value"))
+    stored = values.where(F.col("value").isin(list(table.folders)))
+    return [row.value for row in stored.distinct().collect()]
+
+
 def attach_features(
-    store: FeatureStore, rows: DataFrame, lookups: Sequence[FeatureLookup]
+    store: FeatureStore, rows: DataFrame, lookups: Sequence[FeatureLookup], prune: bool = False
 ) -> DataFrame:
-    """Append the features to a table or stream. Every row stays; an unmatched one gets nulls.
+    """Append the features as they are now. Every row stays; an unmatched one gets nulls.
 
-    Lookups with the same table and key share one join.
+    Lookups with the same table and key share one join. ``prune`` first finds the partitions that
+    the rows need, and reads only those. A stream does so for each batch, with
+    ``append_batches``, and then also sees every update of the tables.
     """
+    if rows.isStreaming:
+        raise ValueError("a stream would keep reading one version; look features up per batch")
     wanted = defaultdict(dict)
     for lookup in lookups:
         wanted[lookup.table, tuple(lookup.lookup_key)].update(dict.fromkeys(lookup.features))
 
     enriched = rows
     for (name, lookup_key), features in wanted.items():
-        keys, stored = store.table(name).keys, store.read(name)
+        record = store.table(name)
         require_columns(rows, lookup_key, "lookup key")
-        require_columns(stored, features, f"feature of {name}")
-        if len(lookup_key) != len(keys):
+        if len(lookup_key) != len(keys := record.keys):
             raise ValueError(f"{name} has the keys {keys}, which {lookup_key} cannot match")
+        stored = store.read(name, _needed_partitions(record, rows, lookup_key) if prune else None)
+        require_columns(stored, features, f"feature of {name}")
         if taken := sorted(features.keys() & set(enriched.columns)):
             raise ValueError(f"the rows already have the columns {taken}")
         table = stored.select(

@@ -9,24 +9,28 @@ A table has one writer at a time.
     <location>/data/write=<name>_<id>/<partition column>=<value>/part-*.parquet
 """
 
+import math
 import re
+import time
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.features.keys import require_valid_keys, upsert
+from millrace.features.keys import BrokenKeyError, key_violations, require_valid_keys, upsert
 from millrace.functions.columns import column, quote_name, quote_text, require_columns
 from millrace.sources.tables import Database, local_frame
 
 # The folder name that Spark gives the partition of null and empty values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
+RETENTION_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class FeatureTable:
     """What is recorded about one version of a feature table.
 
     ``folders`` maps each partition value to its folder. ``progress`` holds notes that writers
-    commit together with their rows, such as the last batch of a stream.
+    commit together with their rows, such as the last batch of a stream. ``FeatureStore.create``
+    explains ``partition_rule`` and ``hidden``.
     """
 
     name: str
@@ -45,13 +50,20 @@ class FeatureTable:
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    partition_rule: str | None = None
+    hidden: list[str] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
-        """The columns with their types."""
+        """All stored columns with their types."""
         fields = (f"{quote_name(name)} {data_type}" for name, data_type in self.columns.items())
         return StructType.fromDDL(", ".join(fields))
 
+    @property
+    def visible(self) -> StructType:
+        """The columns that readers see."""
+        return StructType([part for part in self.schema if part.name not in self.hidden])
+
     @property
     def partition_by(self) -> list[str]:
         """The partition column, if there is one."""
@@ -59,14 +71,24 @@ class FeatureTable:
 
 
 class FeatureStore:
-    """The feature tables under one folder, which SQL sees as the tables of one database."""
+    """The feature tables under one folder, which SQL sees as the tables of one database.
 
-    def __init__(self, spark: SparkSession, location: str, database: str):
-        self.spark = spark
+    Folders that this object wrote and then replaced stay for the readers that are still running:
+    through the next write, and for at least ``retention_seconds``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str,
+        retention_seconds: float = RETENTION_SECONDS,
+    ):
+        self.spark, self.retention_seconds = spark, retention_seconds
         self.database = Database(spark, database, location)
         self._data = f"{self.database.location}/data"
         self._records = f"{self.database.location}/tables"
-        self._written: dict[str, list[storage.NewFolder]] = defaultdict(list)
+        self._last_needed: dict[str, dict[storage.NewFolder, float]] = defaultdict(dict)
         self._published: dict[str, FeatureTable] = {}
 
     @classmethod
@@ -92,10 +114,12 @@ class FeatureStore:
             **storage.read_json(self.spark, f"{self._records}/{name}/{versions[-1]}")
         )
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. The frame stays readable through the next write."""
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its partitions."""
         table = self.table(name)
-        return self._read(table, table.folders)
+        wanted = table.folders.keys() & (table.folders if partitions is None else partitions)
+        folders = {value: table.folders[value] for value in sorted(wanted)}
+        return self._read(table, folders).drop(*table.hidden)
 
     def create(
         self,
@@ -104,11 +128,17 @@ class FeatureStore:
         content: DataFrame | StructType,
         partition_column: str | None = None,
         description: str = "",
+        partition_rule: str | None = None,
+        hidden: Sequence[str] = (),
     ) -> FeatureTable:
         """Create a table from its first rows, or an empty one from a schema.
 
-        The partition value must follow from the keys, as a month follows from a time, because a
-        merge looks for a key in its own partition only. A refusal leaves nothing behind.
+        A key never changes its partition. ``partition_rule`` is the SQL expression of the keys that
+        gives the partition value; every write is checked against it, and lookups prune by it.
+        Without a rule, each merge has to read the keys of all partitions for its check.
+
+        ``hidden`` columns are kept for the writers alone, like the sums behind a mean. A refusal
+        leaves nothing behind.
         """
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a table name is a lower-case identifier, got {name!r}")
@@ -121,6 +151,13 @@ class FeatureStore:
         table = FeatureTable(name, list(keys), partition_column, description, dict(rows.dtypes))
         require_columns(rows, table.keys, "key column")
         require_columns(rows, table.partition_by, "partition column")
+        require_columns(rows.drop(*table.keys, *table.partition_by), hidden, "column to hide")
+        if partition_rule:
+            # Spark refuses a rule that needs anything but the keys.
+            local_frame(self.spark, [], rows.select(*map(column, keys)).schema).selectExpr(
+                partition_rule
+            )
+        table = replace(table, partition_rule=partition_rule, hidden=list(hidden))
         return self._commit(table, self._stage(table, rows) if has_rows else {})
 
     def overwrite(self, name: str, rows: DataFrame) -> FeatureTable:
@@ -142,6 +179,8 @@ class FeatureStore:
         """
         table = self.table(name)
         staged = self._stage(table, rows)
+        if table.partition_column and table.folders and not table.partition_rule:
+            self._refuse_moved_keys(table, staged)
         folders = {**table.folders, **staged}
         shared = staged.keys() & table.folders.keys()
         if shared:
@@ -177,7 +216,7 @@ class FeatureStore:
 
     def _new_folder(self, table: FeatureTable) -> storage.NewFolder:
         folder = storage.NewFolder(self.spark, self._data, f"write={table.name}_")
-        self._written[table.name].append(folder)
+        self._last_needed[table.name][folder] = -math.inf
         return folder
 
     def _write(
@@ -196,14 +235,25 @@ class FeatureStore:
         folder = self._new_folder(table)
         try:
             staged = self._write(table, rows, folder)
-            require_valid_keys(self._read(table, staged), table.keys)
             if NULL_PARTITION in staged:
-                raise ValueError(f"partition column {table.partition_column} is null or empty")
+                raise BrokenKeyError(f"partition column {table.partition_column} is null or empty")
+            is_misplaced = F.lit(False)
+            if table.partition_column and table.partition_rule:
+                ruled = F.expr(table.partition_rule)
+                is_misplaced = ~column(table.partition_column).eqNullSafe(ruled)
+            require_valid_keys(self._read(table, staged), table.keys, is_misplaced)
         except Exception:
             folder.clear()
             raise
         return staged
 
+    def _refuse_moved_keys(self, table: FeatureTable, staged: Mapping[str, str]) -> None:
+        both = self._read(table, table.folders).union(self._read(table, staged))
+        placed = both.select(*map(column, {*table.keys, table.partition_column})).distinct()
+        if moved := key_violations(placed, table.keys).first():
+            key = {name: moved[name] for name in table.keys}
+            raise BrokenKeyError(f"the key {key} is stored in another partition")
+
     def _commit(
         self,
         table: FeatureTable,
@@ -216,11 +266,13 @@ class FeatureStore:
         storage.write_json(self.spark, record, asdict(current))
         self._publish(current)
 
-        # The previous version stays for readers that are still running.
-        needed = _writes_behind(table, current)
-        for folder in [own for own in self._written[table.name] if own.name not in needed]:
-            folder.clear()
-            self._written[table.name].remove(folder)
+        needed, own = _writes_behind(table, current), self._last_needed[table.name]
+        for folder, last_needed in list(own.items()):
+            if folder.name in needed:
+                own[folder] = time.monotonic()
+            elif time.monotonic() - last_needed >= self.retention_seconds:
+                folder.clear()
+                del own[folder]
         return current
 
     def _publish(self, table: FeatureTable) -> None:
@@ -230,7 +282,7 @@ class FeatureStore:
             self.database.register(
                 table.name,
                 self._home(table),
-                table.schema,
+                table.visible,
                 partition_by=table.partition_by,
                 description=table.description,
                 properties={"primary_keys": ",".join(table.keys)},

@@ -1,20 +1,22 @@
 """The pickup and drop-off feature tables: computing, creating, updating and repairing them."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.features.store import FeatureStore
-from millrace.features.windows import aggregate_windows, sliding_totals
+from millrace.features.windows import add_up, aggregate_windows, sliding_totals
 from millrace.functions.numbers import finite
-from millrace.functions.times import from_epoch_seconds, is_weekend, month_id, utc_literal
+from millrace.functions.times import from_epoch_seconds, is_weekend, utc_literal
 from millrace.jobs.inputs import read_input
 from millrace.plans.concurrency import map_concurrently
 from millrace.sources.ranges import ALL_TIME, Period, within
+from millrace.sources.tables import local_frame
+from millrace.streaming.sinks import Step, merge_stream
 
 CITY_ZONE = "America/New_York"
 PICKUP_TIME, DROPOFF_TIME = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -26,6 +28,10 @@ MEAN_FARE = "mean_fare_window_1h_pickup_zip"
 PICKUP_COUNT = "count_trips_window_1h_pickup_zip"
 DROPOFF_COUNT = "count_trips_window_30m_dropoff_zip"
 WEEKEND = "dropoff_is_weekend"
+# What a stored mean follows from, so that later trips can be added to it.
+FARE_TOTALS = ("fare_sum", "fares")
+# The partition of a feature row: the UTC month in which its window ends.
+MONTH_RULE = "date_format(date_from_unix_date(int(floor(ts / 86400))), 'yyyy-MM')"
 
 JANUARY = Period(datetime(2016, 1, 1), datetime(2016, 1, 31))
 FEBRUARY = Period(datetime(2016, 2, 1), datetime(2016, 2, 29))
@@ -34,37 +40,32 @@ FIRST_LOAD_ARRIVALS = Period(end=datetime(2016, 2, 1))
 REPAIRED_DAYS = Period(datetime(2016, 1, 25), datetime(2016, 2, 8))
 
 
-def window_month() -> Column:
-    """The partition of a feature row: the UTC month in which its window ends."""
-    return month_id(from_epoch_seconds("ts")).alias(MONTH)
+def _with_mean_fare(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *KEYS,
+        F.expr(MONTH_RULE).alias(MONTH),
+        F.try_divide(*FARE_TOTALS).cast("float").alias(MEAN_FARE),
+        F.col(PICKUP_COUNT).cast("int"),
+        *FARE_TOTALS,
+    )
 
 
-def pickup_totals(trips: DataFrame) -> DataFrame:
-    """The sums behind the pickup features, which can be added up across batches."""
+def pickup_features(trips: DataFrame) -> DataFrame:
+    """Trips and mean finite fare per pickup zip, over the hour before every quarter hour."""
     fare = finite("fare_amount")
-    return sliding_totals(
+    totals = sliding_totals(
         trips.withColumnRenamed("pickup_zip", "zip"),
         ["zip"],
         PICKUP_TIME,
-        {"trips": F.count("*"), "fare_sum": F.sum(fare), "fares": F.count(fare)},
+        {PICKUP_COUNT: F.count("*"), "fare_sum": F.sum(fare), "fares": F.count(fare)},
         PICKUP_WINDOW_MINUTES,
         PICKUP_SLIDE_MINUTES,
     )
+    return _with_mean_fare(totals)
 
 
-def pickup_columns() -> list[Column]:
-    """The pickup table's columns, as expressions over the pickup totals."""
-    return [
-        *map(F.col, KEYS),
-        window_month(),
-        F.try_divide("fare_sum", "fares").cast("float").alias(MEAN_FARE),
-        F.col("trips").cast("int").alias(PICKUP_COUNT),
-    ]
-
-
-def pickup_features(trips: DataFrame) -> DataFrame:
-    """Trips and mean finite fare per pickup zip, over the hour before every quarter hour."""
-    return pickup_totals(trips).select(*pickup_columns())
+def _add_pickups(rows: DataFrame) -> DataFrame:
+    return _with_mean_fare(add_up(rows, KEYS, [PICKUP_COUNT, *FARE_TOTALS]))
 
 
 def dropoff_features(trips: DataFrame) -> DataFrame:
@@ -77,31 +78,73 @@ def dropoff_features(trips: DataFrame) -> DataFrame:
         DROPOFF_WINDOW_MINUTES,
     )
     weekend = is_weekend(from_epoch_seconds("ts"), CITY_ZONE).alias(WEEKEND)
-    return counts.select(*KEYS, window_month(), DROPOFF_COUNT, weekend)
+    return counts.select(*KEYS, F.expr(MONTH_RULE).alias(MONTH), DROPOFF_COUNT, weekend)
+
+
+def _add_dropoffs(rows: DataFrame) -> DataFrame:
+    added = add_up(rows, [*KEYS, MONTH, WEEKEND], [DROPOFF_COUNT])
+    return added.withColumn(DROPOFF_COUNT, F.col(DROPOFF_COUNT).cast("int"))
 
 
 class FeatureGroup(NamedTuple):
-    """A feature table and the way its rows follow from trips."""
+    """A feature table, the way its rows follow from trips, and how two of one window add up."""
 
     table: str
     description: str
     time_column: str
-    from_trips: Callable[[DataFrame], DataFrame]
+    from_trips: Step
+    combine: Step
+    hidden: tuple[str, ...] = ()
 
     def compute(self, trips: DataFrame, *periods: Period) -> DataFrame:
-        """The features of the trips in the periods, or of all trips."""
+        """The rows to store for the trips in the periods, or for all trips."""
         return self.from_trips(within(trips, self.time_column, *(periods or [ALL_TIME])))
 
     def create(self, store: FeatureStore, content: DataFrame | StructType) -> None:
         """Create the table, keyed by zip and window end and partitioned by month."""
-        store.create(self.table, KEYS, content, MONTH, self.description)
+        store.create(self.table, KEYS, content, MONTH, self.description, MONTH_RULE, self.hidden)
+
+    def add(
+        self,
+        store: FeatureStore,
+        trips: DataFrame,
+        checkpoint: str | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery | None:
+        """Count trips that the table has not seen yet into it, creating it if need be.
+
+        A table of trips is added at once. A stream needs a ``checkpoint`` and gives its query.
+        """
+        if trips.isStreaming and not checkpoint:
+            raise ValueError("a stream needs a checkpoint folder")
+        is_new = not store.exists(self.table)
+        if trips.isStreaming:
+            if is_new:
+                no_trips = local_frame(store.spark, [], trips.schema)
+                self.create(store, self.from_trips(no_trips).schema)
+            steps = self.from_trips, self.combine
+            return merge_stream(trips, store, self.table, checkpoint, *steps, every)
+        if is_new:
+            self.create(store, self.from_trips(trips))
+        else:
+            store.merge(self.table, self.from_trips(trips), self.combine)
+        return None
 
 
 PICKUP = FeatureGroup(
-    "trip_pickup_features", "Pickups and mean fare per zip and hour", PICKUP_TIME, pickup_features
+    "trip_pickup_features",
+    "Pickups and mean fare per zip and hour",
+    PICKUP_TIME,
+    pickup_features,
+    _add_pickups,
+    FARE_TOTALS,
 )
 DROPOFF = FeatureGroup(
-    "trip_dropoff_features", "Trips per drop-off zip and half hour", DROPOFF_TIME, dropoff_features
+    "trip_dropoff_features",
+    "Trips per drop-off zip and half hour",
+    DROPOFF_TIME,
+    dropoff_features,
+    _add_dropoffs,
 )
 GROUPS = (PICKUP, DROPOFF)
 
@@ -158,7 +201,7 @@ def backfill_pickup_features(store: FeatureStore, trips: DataFrame, whole: Perio
 
 def taxi_pickup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the sliding-window pickup features of all trips, without storing them."""
-    return PICKUP.compute(read_input(spark, data_dir, "taxi_trips"))
+    return PICKUP.compute(read_input(spark, data_dir, "taxi_trips")).drop(*PICKUP.hidden)
 
 
 def taxi_dropoff_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,12 @@ SELECT 'dropoff', zip, ts, yyyy_mm, count_trips_window_30m_dropoff_zip, NULL, dr
 FROM ({_dropoffs(_BOTH_MONTHS)})
 """
 
+TAXI_FEATURES_BATCH_THEN_STREAM = f"""
+SELECT whole.*, coalesce(early.count_trips_window_1h_pickup_zip, 0) AS batch_count
+FROM ({_pickups()}) whole
+LEFT JOIN ({_pickups("received_at < '2016-02-01'")}) early USING (zip, ts)
+"""
+
 TAXI_WEEKEND_RIDES = f"""
 SELECT dropoff_is_weekend, sum(count_trips_window_30m_dropoff_zip)::BIGINT AS num_rides
 FROM ({_dropoffs(_BOTH_MONTHS)}) GROUP BY ALL

@@ -5,71 +5,27 @@ the first kind, and one trip of the second kind would make it drop all that foll
 subtotals are therefore added to the stored windows, which needs neither watermark nor state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.features.lookups import attach_features
 from millrace.features.store import FeatureStore
-from millrace.features.windows import add_up
 from millrace.functions.times import MICROS_PER_MINUTE, epoch_micros, floor_time
 from millrace.jobs.inputs import read_input, stream_input
 from millrace.jobs.taxi import features
 from millrace.jobs.taxi.fares import PICKUP_LOOKUP
-from millrace.jobs.taxi.features import DROPOFF, DROPOFF_COUNT, KEYS, MONTH, PICKUP, WEEKEND
+from millrace.jobs.taxi.features import DROPOFF, FIRST_LOAD_ARRIVALS, KEYS, PICKUP, PICKUP_COUNT
 from millrace.jobs.taxi.trips import ROUNDED_PICKUP, with_lookup_times
-from millrace.sources.tables import local_frame
-from millrace.streaming.sinks import Step, append_stream, await_all, merge_stream
-from millrace.workspace import scratch_folder
+from millrace.sources.ranges import Period, within
+from millrace.streaming.sinks import append_batches, append_stream, await_all
+from millrace.workspace import materialize, scratch_folder
 
-PICKUP_TOTALS = ["trips", "fare_sum", "fares"]
 GRACE_MINUTES = 60
 
 
-def _pickups_with_totals(trips: DataFrame) -> DataFrame:
-    return features.pickup_totals(trips).select(*features.pickup_columns(), *PICKUP_TOTALS)
-
-
-def _add_pickups(rows: DataFrame) -> DataFrame:
-    return add_up(rows, KEYS, PICKUP_TOTALS).select(*features.pickup_columns(), *PICKUP_TOTALS)
-
-
-def _add_dropoffs(rows: DataFrame) -> DataFrame:
-    added = add_up(rows, [*KEYS, MONTH, WEEKEND], [DROPOFF_COUNT])
-    return added.withColumn(DROPOFF_COUNT, F.col(DROPOFF_COUNT).cast("int"))
-
-
-def _accumulate(
-    trips: DataFrame,
-    store: FeatureStore,
-    group: features.FeatureGroup,
-    checkpoint: str,
-    prepare: Step,
-    combine: Step,
-    every: str | None,
-) -> StreamingQuery:
-    if not store.exists(group.table):
-        group.create(store, prepare(local_frame(store.spark, [], trips.schema)).schema)
-    return merge_stream(trips, store, group.table, checkpoint, prepare, combine, every)
-
-
-def stream_pickup_features(
-    trips: DataFrame, store: FeatureStore, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Add a stream of trips to the pickup table, which also keeps the sums behind its means.
-
-    A table that a batch job created lacks those sums and is refused.
-    """
-    return _accumulate(trips, store, PICKUP, checkpoint, _pickups_with_totals, _add_pickups, every)
-
-
-def stream_dropoff_features(
-    trips: DataFrame, store: FeatureStore, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Add a stream of trips to the drop-off table."""
-    return _accumulate(trips, store, DROPOFF, checkpoint, DROPOFF.from_trips, _add_dropoffs, every)
-
-
 def stream_final_dropoffs(
     trips: DataFrame,
     store: FeatureStore,
@@ -88,28 +44,35 @@ def stream_final_dropoffs(
     is_late = epoch_micros("received_at") > deadline
     usable = trips.dropna(subset=["dropoff_zip", features.DROPOFF_TIME])
     return (
-        stream_dropoff_features(usable.where(~is_late), store, f"{checkpoint}/counted", every),
+        DROPOFF.add(store, usable.where(~is_late), f"{checkpoint}/counted", every),
         append_stream(usable.where(is_late), late_path, f"{checkpoint}/late", every),
     )
 
 
 def enrich_trips(trips: DataFrame, store: FeatureStore) -> DataFrame:
-    """Trips with their pickup features, from the table as it is when this is called."""
+    """Trips with their pickup features as they are now, read from the trips' months alone."""
     keyed = with_lookup_times(trips).select("trip_id", "pickup_zip", ROUNDED_PICKUP)
-    return attach_features(store, keyed, [PICKUP_LOOKUP])
+    return attach_features(store, keyed, [PICKUP_LOOKUP], prune=True)
+
+
+def stream_enriched_trips(
+    trips: DataFrame, store: FeatureStore, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream's trips to a table, each batch with the features that are current then."""
+    return append_batches(trips, partial(enrich_trips, store=store), path, checkpoint, every)
 
 
 def taxi_pickup_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all trips into the pickup feature table and return the table."""
     trips, store = stream_input(spark, data_dir, "taxi_trips"), FeatureStore.temporary(spark)
-    await_all(stream_pickup_features(trips, store, scratch_folder(spark, "stream").path))
-    return store.read(PICKUP.table).drop(*PICKUP_TOTALS)
+    await_all(PICKUP.add(store, trips, scratch_folder(spark, "stream").path))
+    return store.read(PICKUP.table)
 
 
 def taxi_dropoff_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all trips into the drop-off feature table and return the table."""
     trips, store = stream_input(spark, data_dir, "taxi_trips"), FeatureStore.temporary(spark)
-    await_all(stream_dropoff_features(trips, store, scratch_folder(spark, "stream").path))
+    await_all(DROPOFF.add(store, trips, scratch_folder(spark, "stream").path))
     return store.read(DROPOFF.table)
 
 
@@ -126,6 +89,22 @@ def taxi_feature_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store, folder = FeatureStore.temporary(spark), scratch_folder(spark, "stream")
     history = read_input(spark, data_dir, "taxi_trips")
     PICKUP.create(store, PICKUP.compute(history, features.JANUARY, features.FEBRUARY))
-    enriched = enrich_trips(stream_input(spark, data_dir, "taxi_trips"), store)
-    await_all(append_stream(enriched, folder / "trips", folder / "checkpoint"))
-    return spark.read.schema(enriched.schema).parquet(folder / "trips")
+    trips = stream_input(spark, data_dir, "taxi_trips")
+    await_all(stream_enriched_trips(trips, store, folder / "trips", folder / "checkpoint"))
+    schema = enrich_trips(history.limit(0), store).schema
+    return spark.read.schema(schema).parquet(folder / "trips").drop("batch")
+
+
+def taxi_features_batch_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the pickup table from the trips received by February, and stream the others into it.
+
+    ``batch_count`` is what a window had counted before the stream began.
+    """
+    store, handover = FeatureStore.temporary(spark), FIRST_LOAD_ARRIVALS.end
+    early = within(read_input(spark, data_dir, "taxi_trips"), "received_at", Period(end=handover))
+    PICKUP.add(store, early)
+    counted = store.read(PICKUP.table).select(*KEYS, F.col(PICKUP_COUNT).alias("batch_count"))
+    before = materialize(counted, "batch_counts")
+    later = within(stream_input(spark, data_dir, "taxi_trips"), "received_at", Period(handover))
+    await_all(PICKUP.add(store, later, scratch_folder(spark, "stream").path))
+    return store.read(PICKUP.table).join(before, KEYS, "left").fillna({"batch_count": 0})

@@ -4,12 +4,12 @@ from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.features.keys import newest_per_key
 from millrace.features.store import FeatureStore
 from millrace.functions.numbers import finite
-from millrace.functions.times import month_id
 from millrace.jobs.inputs import read_input, stream_input
 from millrace.operators.statistics import describe
 from millrace.sources.ranges import Period, within
@@ -20,6 +20,7 @@ from millrace.workspace import scratch_folder
 FIRST_DAY, LAST_DAY = datetime(2019, 1, 1), datetime(2019, 3, 31)
 TABLE = "station_reports"
 KEYS = ["station_id", "observed_at"]
+MONTH_RULE = "date_format(observed_at, 'yyyy-MM')"
 MEASURES = ["temperature", "wind_speed", "precip_depth"]
 
 
@@ -46,12 +47,13 @@ def stream_reports(
     """
     reports = readings.select(
         *KEYS,
-        month_id("observed_at").alias("yyyy_mm"),
+        F.expr(MONTH_RULE).alias("yyyy_mm"),
         "received_at",
         *(finite(name).alias(name) for name in MEASURES),
     )
     if not store.exists(TABLE):
-        store.create(TABLE, KEYS, reports.schema, "yyyy_mm", "The newest version of each report")
+        description = "The newest version of each report"
+        store.create(TABLE, KEYS, reports.schema, "yyyy_mm", description, MONTH_RULE)
     return merge_stream(reports, store, TABLE, checkpoint, _newest, _newest, every)
 
 

@@ -101,6 +101,12 @@ class NewFolder:
         """Remove the folder with all that was written to it."""
         self._file_system.delete(self._location, True)
 
+    def publish_as(self, name: str) -> None:
+        """Give the finished folder its lasting name. One that is taken is refused."""
+        target = self._location.getParent().suffix(f"/{name}")
+        if self._file_system.exists(target) or not self._file_system.rename(self._location, target):
+            raise FileExistsError(target.toString())
+
     def clear_on_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._file_system.mkdirs(self._location)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace import storage
 from millrace.features.store import FeatureStore
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -28,6 +29,31 @@ def append_stream(
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
 
 
+def append_batches(
+    stream: DataFrame, step: Step, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append what ``step`` makes of each batch to a Parquet table, as its partition ``batch``.
+
+    The step runs anew for every batch, so it reads other tables as they are by then. A partition
+    appears whole, by renaming a hidden folder, and a replayed batch is passed over.
+    """
+
+    def append_batch(batch: DataFrame, batch_no: int) -> None:
+        spark, writer_note = batch.sparkSession, f"{path}/_writer.json"
+        query = spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+        if not storage.exists(spark, writer_note):
+            storage.write_json(spark, writer_note, query)
+        elif storage.read_json(spark, writer_note) != query:
+            raise RuntimeError(f"the checkpoint was lost; {path} has another stream's batches")
+        if not storage.exists(spark, f"{path}/batch={batch_no}"):
+            draft = storage.NewFolder(spark, path, "_draft_")
+            step(batch).write.parquet(draft.path)
+            draft.publish_as(f"batch={batch_no}")
+
+    storage.make_folder(stream.sparkSession, path)
+    return _start(stream.writeStream.foreachBatch(append_batch), checkpoint, every)
+
+
 def merge_stream(
     stream: DataFrame,
     store: FeatureStore,

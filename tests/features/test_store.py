@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.features.keys import BrokenKeyError
@@ -100,6 +102,35 @@ def test_unfit_updates_are_refused(filled, frame):
     assert_holds(filled, FIRST)
 
 
+@pytest.mark.parametrize("rule", [None, "if(id = 1, '01', '02')"])
+def test_a_key_that_changes_its_partition_is_refused(store, frame, rule):
+    store.create("items", ["id"], frame(SCHEMA, FIRST), "month", partition_rule=rule)
+    with pytest.raises(BrokenKeyError, match="another partition"):
+        store.merge("items", frame(SCHEMA, [(1, "02", 9.0)]))
+    assert_holds(store, FIRST)
+
+
+def test_a_partition_rule_may_use_only_the_keys(store, frame):
+    with pytest.raises(AnalysisException):
+        store.create("items", ["id"], frame(SCHEMA, FIRST), "month", partition_rule="month")
+
+
+def test_hidden_columns_are_seen_by_writers_alone(store, frame):
+    rows = frame(SCHEMA, FIRST).selectExpr("*", "id AS total")
+    store.create("items", ["id"], rows, "month", hidden=["total"])
+    add = [F.sum("total").cast("int").alias("total"), F.sum("total").cast("double").alias("value")]
+    store.merge("items", rows, lambda both: both.groupBy("id", "month").agg(*add))
+    assert sorted(store.database.read("items").columns) == store.read("items").columns
+    assert_holds(store, [(1, "01", 2.0), (2, "02", 4.0), (3, "02", 6.0)])
+
+
+def test_a_reader_outlasts_many_writes(filled, frame):
+    before = filled.read("items")
+    for _ in range(3):
+        filled.overwrite("items", frame(SCHEMA, UPDATE))
+    assert_rows(before, FIRST)
+
+
 def test_unfit_definitions_are_refused(filled, frame):
     for message, (name, keys, partition_column) in {
         "already exists": ("items", ["id"], None),
@@ -115,6 +146,7 @@ def test_unfit_definitions_are_refused(filled, frame):
 def test_folders_of_earlier_sessions_are_listed_but_never_removed(filled, frame, tmp_path):
     (first_write,) = (tmp_path / "store" / "data").glob("write=*")
     later = reopened(filled)
+    later.retention_seconds = 0
     for _ in range(3):
         later.overwrite("items", frame(SCHEMA, UPDATE))
     assert f"file:{first_write}" in later.unused_folders()

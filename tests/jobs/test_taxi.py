@@ -1,12 +1,13 @@
 """The taxi jobs whose results are learned, drawn or estimated, and the resuming of a backfill."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
 import pytest
 
 from millrace.jobs.inputs import read_input
-from millrace.jobs.taxi import fares, features, green, sql, trips
+from millrace.jobs.taxi import fares, features, green, prices, sql, trips
 from millrace.jobs.taxi.features import PICKUP
 from millrace.sources.ranges import Period, within
 from millrace.tracking.registry import Registry
@@ -42,7 +43,7 @@ def test_scoring_fetches_the_features_of_the_training_set(spark, folder):
 def test_trips_without_a_key_or_an_input_are_refused(spark, store, small_data):
     given, registry = read_input(spark, small_data, "taxi_trips"), Registry.temporary(spark)
     features.create_features(store, given)
-    fares.train_fare_model(store, registry, given)
+    fares.train_fare_model(store, registry, given, settings=replace(fares.SETTINGS, n_estimators=2))
     for lacking in ("dropoff_zip", features.PICKUP_TIME, "trip_distance"):
         with pytest.raises(ValueError, match="missing"):
             fares.score_trips(store, registry, given.drop(lacking))
@@ -53,7 +54,8 @@ def test_periods_may_be_cut_anywhere_and_run_in_any_order(spark, store, data):
     given = within(read_input(spark, data, "taxi_trips"), features.PICKUP_TIME, Period(start, end))
     for period in (Period(cut, end), Period(start, cut), Period(cut, end)):
         features.merge_pickup_period(store, given, period)
-    assert_rows(store.read(PICKUP.table), PICKUP.compute(given), tolerance=1e-6)
+    whole = PICKUP.compute(given).drop(*PICKUP.hidden)
+    assert_rows(store.read(PICKUP.table), whole, tolerance=1e-6)
 
 
 def test_a_backfill_resumes_after_its_finished_months(spark, store, small_data):
@@ -83,6 +85,24 @@ def test_the_sample_is_a_tenth_of_the_range(spark, folder):
     assert abs(drawn.count() - size / 10) <= 1.5 * size**0.5
 
 
+def test_the_better_price_model_is_deployed(spark, folder):
+    found = folder.run(prices.green_taxi_train_and_deploy)
+    given = read_input(spark, folder.path, "green_trips")
+    cleaned = green.clean_trips(green.load_months(given)).toPandas()
+    assert sorted(found.total_amount) == sorted(cleaned.total_amount[cleaned.total_amount < np.inf])
+    assert_function_of(found.split, found[list(cleaned)])
+    errors = found.filter(like="prediction").sub(found.total_amount, axis=0)
+    assert np.isfinite(errors).all(axis=None)
+    better = (errors[found.split == "validation"] ** 2).mean().drop("prediction").idxmin()
+    assert found.prediction.equals(found[better])
+
+    tested, mean = found.split == "test", found.total_amount[found.split == "train"].mean()
+    assert only(found.test_rmse) == pytest.approx((errors.prediction[tested] ** 2).mean() ** 0.5)
+    assert only(found.test_mae) == pytest.approx(errors.prediction[tested].abs().mean())
+    error_of_mean = (found.total_amount[tested] - mean).abs().mean()
+    assert only(found.test_mae) <= 0.6 * error_of_mean or not folder.is_usual
+
+
 def test_the_estimated_profile_of_the_green_fleet(folder):
     found = folder.run(green.green_taxi_profile_approx, "column_name")
     numbers = folder.table("green_trips").select_dtypes("number")

@@ -1,6 +1,7 @@
 """Streams give the result of one batch, however rows arrive and wherever the stream stops."""
 
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from millrace.jobs.taxi import sql as taxi_sql
 from millrace.jobs.taxi.features import DROPOFF, PICKUP
 from millrace.jobs.weather import reports
 from millrace.jobs.weather import sql as weather_sql
-from millrace.streaming.sinks import append_stream, await_all, merge_stream
+from millrace.streaming.sinks import await_all, merge_stream
 from millrace.streaming.sources import stream_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -57,10 +58,10 @@ def interrupted(monkeypatch):
 
 def test_sliding_features(deliver, interrupted, store, odd_data):
     def start(trips, checkpoint):
-        interrupted(lambda: [streams.stream_pickup_features(trips, store, checkpoint)])
+        interrupted(lambda: [PICKUP.add(store, trips, checkpoint)])
 
     deliver("taxi_trips", start)
-    stored = store.read(PICKUP.table).drop(*streams.PICKUP_TOTALS)
+    stored = store.read(PICKUP.table)
     assert_matches_sql(stored, taxi_sql.TAXI_PICKUP_FEATURES_STREAM, odd_data)
 
 
@@ -103,18 +104,44 @@ def test_a_repeated_batch_is_appended_once(spark, deliver, store, odd_data, tmp_
     PICKUP.create(store, PICKUP.compute(history))
 
     def start(trips, checkpoint):
-        await_all(append_stream(streams.enrich_trips(trips, store), output, checkpoint))
+        await_all(streams.stream_enriched_trips(trips, store, output, checkpoint))
         # As if the stream had stopped between writing its first batch and noting that it did.
         for note in Path(checkpoint, "commits").glob("*0*"):
             note.unlink()
 
     deliver("taxi_trips", start)
-    assert_rows(spark.read.parquet(output), streams.enrich_trips(history, store))
+    assert_rows(spark.read.parquet(output).drop("batch"), streams.enrich_trips(history, store))
+
+
+def test_a_running_lookup_sees_every_merge_and_reads_only_its_months(spark, frame, store, tmp_path):
+    def trip(number: int, month: int) -> DataFrame:
+        moment = datetime(2016, month, 5, 10, 5)
+        row = number, moment, moment, 1.0, 2.0 * number, 7, 7, moment
+        return frame(SCHEMAS["taxi_trips"], [row])
+
+    PICKUP.add(store, trip(0, 1).union(trip(0, 2)))
+    assert all("2016-02" in name for name in streams.enrich_trips(trip(0, 2), store).inputFiles())
+    inbox, output, checkpoint = (str(tmp_path / name) for name in ("inbox", "enriched", "progress"))
+    Path(inbox).mkdir()
+    arriving = stream_table(spark, inbox, SCHEMAS["taxi_trips"])
+    query = streams.stream_enriched_trips(arriving, store, output, checkpoint, "100 milliseconds")
+    try:
+        for number in range(4):
+            if number:
+                PICKUP.add(store, trip(number, 2))
+            trip(number, 2).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    found = spark.read.parquet(output).select("trip_id", features.PICKUP_COUNT, features.MEAN_FARE)
+    assert_rows(found, [(0, 1, 0.0), (1, 2, 1.0), (2, 3, 2.0), (3, 4, 3.0)])
+    with pytest.raises(StreamingQueryException, match="checkpoint was lost"):
+        await_all(streams.stream_enriched_trips(arriving, store, output, f"{checkpoint}_new"))
 
 
 def test_a_lost_checkpoint_does_not_count_trips_again(spark, store, small_data, tmp_path):
     trips, checkpoint = stream_input(spark, small_data, "taxi_trips"), tmp_path / "progress"
-    await_all(streams.stream_dropoff_features(trips, store, str(checkpoint)))
+    await_all(DROPOFF.add(store, trips, str(checkpoint)))
     checkpoint.rename(tmp_path / "elsewhere")
     with pytest.raises(StreamingQueryException, match="checkpoint was lost"):
-        await_all(streams.stream_dropoff_features(trips, store, str(checkpoint)))
+        await_all(DROPOFF.add(store, trips, str(checkpoint)))
