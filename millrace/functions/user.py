@@ -16,26 +16,40 @@ TYPE_INFERENCE_ROWS = 1000
 
 
 class ScalarFunction:
-    """A Python function of single values, usable in expressions and in SQL.
+    """A Python function with one result per row, usable in expressions and in SQL.
 
-    Values reach the workers in Arrow batches. An argument that is not a column is a constant.
+    A ``batched`` one is called once for thousands of rows, with a pandas series for each argument.
+    Any other is called for each row, which is far slower. Keyword arguments are constants and
+    arrive as they are; an argument by position that is not a column is repeated for every row.
     """
 
-    def __init__(self, function: Callable, result_type: DataType | str):
+    def __init__(self, function: Callable, result_type: DataType | str, batched: bool = False):
         self.name = function.__name__
-        self._udf = F.udf(function, result_type, useArrow=True)
+        self._function, self._result_type, self._batched = function, result_type, batched
 
-    def __call__(self, *arguments: Any) -> Column:
-        return self._udf(*map(F.lit, arguments))
+    def _udf(self, constants: dict[str, Any]) -> Callable[..., Column]:
+        function = self._function
 
-    def register(self, spark: SparkSession, name: str | None = None) -> None:
-        """Make the function known to the session's SQL."""
-        spark.udf.register(name or self.name, self._udf)
+        def bound(*values):
+            return function(*values, **constants)
 
+        if self._batched:
+            return F.pandas_udf(bound, self._result_type)
+        return F.udf(bound, self._result_type, useArrow=True)
 
-def scalar_function(result_type: DataType | str) -> Callable[[Callable], ScalarFunction]:
+    def __call__(self, *arguments: Any, **constants: Any) -> Column:
+        return self._udf(constants)(*map(F.lit, arguments))
+
+    def register(self, spark: SparkSession, name: str | None = None, /, **constants: Any) -> None:
+        """Make the function, with these constants, known to the session's SQL."""
+        spark.udf.register(name or self.name, self._udf(constants))
+
+
+def scalar_function(
+    result_type: DataType | str, batched: bool = False
+) -> Callable[[Callable], ScalarFunction]:
     """Decorator that declares a function's result type and makes it a ``ScalarFunction``."""
-    return lambda function: ScalarFunction(function, result_type)
+    return lambda function: ScalarFunction(function, result_type, batched)
 
 
 def predict_with(

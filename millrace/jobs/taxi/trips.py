@@ -1,8 +1,9 @@
 """Work on single trips: lookup times, a working sample and a key check."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from zoneinfo import ZoneInfo
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,13 +108,14 @@ def taxi_time_keys(
 
 
 def taxi_user_time_keys(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE) -> DataFrame:
-    """Extend the time keys by a user's Python function: the pickup's hour on the local clock."""
+    """Extend the time keys by a user's pandas function: the pickup's hour on the local clock."""
 
-    @scalar_function("int")
-    def local_hour(moment: datetime | None, zone_name: str) -> int | None:
-        return moment and moment.replace(tzinfo=UTC).astimezone(ZoneInfo(zone_name)).hour
+    @scalar_function("int", batched=True)
+    def local_hour(moments: pd.Series, zone_name: str) -> pd.Series:
+        return moments.dt.tz_localize("UTC").dt.tz_convert(ZoneInfo(zone_name)).dt.hour
 
-    trips, hour = read_input(spark, data_dir, "taxi_trips"), local_hour(F.col(PICKUP_TIME), zone)
+    trips = read_input(spark, data_dir, "taxi_trips")
+    hour = local_hour(F.col(PICKUP_TIME), zone_name=zone)
     return time_keys(trips, "trip_user_time_keys", pickup_local_hour=hour)
 
 

@@ -28,6 +28,17 @@ def test_a_scalar_function_takes_constants_in_expressions_and_in_sql(spark, numb
     assert_rows(spark.sql("SELECT repeated(n, 'ab') FROM {rows}", rows=numbers), expected)
 
 
+def test_a_batched_function_is_called_once_per_batch(spark, numbers):
+    @user.scalar_function("bigint", batched=True)
+    def plus_batch_size(values, factor):
+        return values + factor * len(values)
+
+    plus_batch_size.register(spark, factor=10)
+    expected = [(21,), (22,), (13,)]
+    assert_rows(numbers.select(plus_batch_size(F.col("n"), factor=10)), expected)
+    assert_rows(spark.sql("SELECT plus_batch_size(n) FROM {rows}", rows=numbers), expected)
+
+
 def test_a_series_function_has_a_declared_or_an_inferred_type(numbers):
     declared = user.map_series(numbers, lambda values: values**2, ["x"], "double")
     inferred = user.map_series(numbers, lambda values: values > 1, ["n"])

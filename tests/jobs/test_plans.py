@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.util import PythonEvalType
 
 from millrace.jobs.catalog import all_jobs
+from millrace.jobs.inputs import read_input
+from millrace.operators.sampling import sample_fraction
 from millrace.plans.explain import plan_steps, plan_text
 
 JOBS = all_jobs()
@@ -53,6 +56,21 @@ def test_the_four_payment_names_are_always_broadcast(spark, small_data, as_if_la
     assert plan_steps(JOBS["frame_sql_join"](spark, small_data))["BroadcastHashJoin"] == 1
 
 
+def test_all_one_hot_columns_are_looked_up_in_one_join(spark, small_data, as_if_large):
+    steps = plan_steps(JOBS["news_one_hot"](spark, small_data))
+    assert (steps["SortMergeJoin"], steps["Exchange"]) == (1, 2)
+
+
+def test_a_sample_of_trips_is_a_filter_in_the_scan(spark, small_data, as_if_large):
+    sample = sample_fraction(read_input(spark, small_data, "taxi_trips"), 0.1, 42)
+    assert plan_steps(sample)["Exchange"] == 0
+
+
+def test_the_users_time_function_gets_whole_batches(spark, small_data):
+    plan = plan_text(JOBS["taxi_user_time_keys"](spark, small_data), "simple")
+    assert re.findall(r"EvalPython .*, (\d+)", plan) == [str(PythonEvalType.SQL_SCALAR_PANDAS_UDF)]
+
+
 def test_window_features_read_only_their_columns(spark, small_data):
     read = "struct<tpep_pickup_datetime:timestamp_ntz,fare_amount:double,pickup_zip:bigint>"
     assert f"ReadSchema: {read}" in plan_text(JOBS["taxi_pickup_features"](spark, small_data))
