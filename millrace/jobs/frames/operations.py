@@ -213,7 +213,7 @@ def frame_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
                trips.total_amount, payments.payment_name, trips.lpep_pickup_datetime
         FROM {trips} AS trips JOIN {payments} AS payments USING (payment_type)
         WHERE trips.total_amount > 20 AND trips.total_amount < double('infinity')
-        ORDER BY trips.total_amount, payments.payment_name
+        ORDER BY trips.total_amount, payments.payment_name, trips.lpep_pickup_datetime
         """,
         trips=read_input(spark, data_dir, "green_trips"),
         payments=local_frame(spark, PAYMENT_NAMES, "payment_type int, payment_name string"),

@@ -15,7 +15,6 @@ from millrace.functions.columns import column, constant
 from millrace.functions.numbers import parse_as
 from millrace.operators.joins import lookup_join
 from millrace.plans.filters import filter_afterwards
-from millrace.sources.files import file_heads
 from millrace.sources.tables import collect_small, write_table
 from millrace.workspace import materialize
 
@@ -111,9 +110,10 @@ class DelimitedFiles:
         names = F.transform(
             _split_fields(F.col("line_text"), separator), lambda field: rename(_unquote(field))
         )
-        headers = file_heads(lines, 1).select(
-            "file_path", F.col("line_no").alias("header_no"), names.alias("names")
+        first_lines = lines.groupBy("file_path").agg(
+            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("line_text")
         )
+        headers = first_lines.select("file_path", "header_no", names.alias("names"))
         self.headers = materialize(headers, "headers")
 
     def columns(self) -> DataFrame:
