@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, column
 from millrace.llm.batches import Lists, small_arrays
 from millrace.llm.byte_network import Weights, probabilities, train
-from millrace.llm.steps import bounded_sample, collect_texts, store
+from millrace.llm.steps import collect_texts, store
+from millrace.operators.sampling import lowest_draws
 from millrace.persistence import Saved
 
 THRESHOLD = 0.3
@@ -47,7 +48,7 @@ class QualityClassifier(Saved):
         marked = labels.where(column(label).isin(0, 1)).groupBy("doc_id")
         agreed = marked.agg(F.avg(column(label)).alias("label")).where("label IN (0, 1)")
         known = store(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
-        chosen = bounded_sample(known, ["doc_id"], max_examples, seed)
+        chosen = lowest_draws(known, ["doc_id"], max_examples, seed)
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         rows = collect_texts(examples.distinct().orderBy("draw").limit(max_examples), max_bytes)
         texts = Lists.of_bytes(pa.array([row.text for row in rows], pa.string()))

@@ -17,7 +17,8 @@ def _runs(table: str, key: str, width: int) -> str:
 
 
 BENCHMARK_CONTAMINATION = f"""
-WITH items AS (SELECT row_number() OVER () AS item, item_id, {_NORMAL_WORDS} AS words FROM benchmark),
+WITH items AS (
+    SELECT row_number() OVER () AS item, item_id, {_NORMAL_WORDS} AS words FROM benchmark),
 docs AS (SELECT doc_id, {_NORMAL_WORDS} AS words FROM documents),
 windows AS (FROM ({_runs("items", "item", 10)}) WHERE len(run) = 10 OR place = 0),
 tried AS (

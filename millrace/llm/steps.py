@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, constant
-from millrace.functions.draws import uniform
+from millrace.functions.columns import constant
 from millrace.plans.scopes import session_options
 from millrace.workspace import materialize
 
@@ -20,21 +19,8 @@ def store(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
 
 
-def bounded_sample(
-    df: DataFrame, key: list[ColumnOrName], rows: int, seed: int, total: int | None = None
-) -> DataFrame:
-    """At most ``rows`` rows, those with the lowest ``draw``, which follows from their key.
-
-    High draws are dropped in the scan, so the tasks together hand on little more than the sample.
-    ``total`` is the frame's number of rows, if it is known.
-    """
-    share = (1.5 * rows + 100) / max(1, df.count() if total is None else total)
-    drawn = df.withColumn("draw", uniform(seed, *key)).where(F.col("draw") < share)
-    return drawn.orderBy("draw").limit(rows)
-
-
 def collect_texts(sample: DataFrame, most_bytes: int) -> list[Row]:
-    """The rows of a ``bounded_sample``, by rising draw, whose whole texts fit into a size."""
+    """Those of some ``lowest_draws``, by rising draw, whose whole texts fit into a size."""
     sample = store(sample, "sample")
     sizes = sample.groupBy("draw").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))))
     chosen = []

@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.functions.columns import constant
 from millrace.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, small_batches
-from millrace.llm.steps import bounded_sample, collect_texts
+from millrace.llm.steps import collect_texts
 from millrace.llm.token_encoder import TokenEncoder
+from millrace.operators.sampling import lowest_draws
 
 DICTIONARY_BYTES = 110 * 2**10
 DICTIONARY_DOCUMENTS, DICTIONARY_TEXT_BYTES = 500, 4 * 2**20
@@ -113,7 +114,7 @@ def write_token_files(
     encoder = TokenEncoder(definition, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     count = texts.count()
-    drawn = bounded_sample(texts, ["doc_id"], DICTIONARY_DOCUMENTS, 0, count)
+    drawn = lowest_draws(texts, ["doc_id"], DICTIONARY_DOCUMENTS, 0, count)
     sample = pa.array([row.text for row in collect_texts(drawn, DICTIONARY_TEXT_BYTES)], "string")
     dictionary = _train_dictionary(encoder.serialize(sample))
     storage.write_bytes(spark, f"{folder}/dictionary", dictionary)

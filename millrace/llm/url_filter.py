@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import unused_name
-from millrace.llm.steps import bounded_sample
 from millrace.llm.words import or_empty
+from millrace.operators.sampling import lowest_draws
 from millrace.persistence import Saved
 from millrace.plans.scopes import cached
 
@@ -108,7 +108,7 @@ class UrlModel(Saved):
         known = with_host_and_path(labelled, url).where(F.col("verdict").isin(ALLOW, BLOCK))
         is_blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
         distinct = known.select("host", "path", is_blocked).distinct()
-        sample = bounded_sample(distinct, distinct.columns, max_examples, seed)
+        sample = lowest_draws(distinct, distinct.columns, max_examples, seed)
         with cached(_with_features(sample, slots, "features")) as examples:
             least, most = examples.agg(F.min("label"), F.max("label")).first()
             if least == most:

@@ -10,7 +10,8 @@ import pytest
 from millrace.llm import byte_network, jobs
 from millrace.llm.batches import Lists
 from millrace.llm.quality_classifier import QualityClassifier
-from millrace.llm.steps import bounded_sample, collect_texts
+from millrace.llm.steps import collect_texts
+from millrace.operators.sampling import lowest_draws
 from millrace.plans.explain import plan_steps
 from tests.llm import plain
 from tests.support import pairwise_auc
@@ -31,7 +32,8 @@ def test_gradients_are_the_slopes_of_the_loss():
     random = np.random.default_rng(0)
     shapes = {name: values.shape for name, values in byte_network.initial_weights(random).items()}
     weights = {name: random.normal(0, 0.2, shape) for name, shape in shapes.items()}
-    texts, labels = as_bytes(["", "short", plain.prose(0, 900), junk(1, 60)]), np.array([1, 0, 1, 0])
+    texts = as_bytes(["", "short", plain.prose(0, 900), junk(1, 60)])
+    labels = np.array([1, 0, 1, 0])
 
     def loss(name: str, change: np.ndarray) -> float:
         chances = byte_network.probabilities({**weights, name: weights[name] + change}, texts)
@@ -62,7 +64,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, documents, frame, odd_do
 
     rows = odd_documents.withColumn("score", classifier.score()).collect()
     assert len(rows) == len(plain.ODD_DOCUMENTS) and all(0 <= row.score <= 1 for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    score_of = {row.text or "": row.score for row in rows}
+    assert all(row.score == score_of[row.text or ""] for row in rows)
     plain.assert_clashing_columns_stay(classifier.keep_good(odd_documents).collect())
     late_junk = plain.prose(7, 100) + " " + junk(8, 5000)
     kept = classifier.keep_good(documents([plain.prose(7, 5000), late_junk]))
@@ -81,8 +84,8 @@ def test_held_out_labels_teach_nothing(documents, frame, no_documents):
 
 def test_examples_are_whole_and_bounded_in_rows_and_bytes(documents):
     docs = documents(["x" * (10 if at % 2 else 10_000) for at in range(1000)])
-    sample = bounded_sample(docs, ["doc_id"], 50, seed=0)
-    assert sample.collect() == bounded_sample(docs.repartition(5), ["doc_id"], 50, 0).collect()
+    sample = lowest_draws(docs, ["doc_id"], 50, seed=0)
+    assert sample.collect() == lowest_draws(docs.repartition(5), ["doc_id"], 50, 0).collect()
     assert sample.count() == 50
     assert [row.text for row in collect_texts(sample, 105)] == ["x" * 10] * 10
 

@@ -26,7 +26,7 @@ def test_a_wavelet_tree_ranks_and_compresses():
     _, symbols, counts = np.unique(generator.zipf(1.5, 20_000), False, True, True)
     tree = WaveletTree(symbols)
     asked, places = generator.integers(0, len(counts), 300), generator.integers(0, 20_001, (2, 300))
-    expected = [[(symbols[:at] == symbol).sum() for symbol, at in zip(asked, row)] for row in places]
+    expected = [[(symbols[:at] == own).sum() for own, at in zip(asked, row)] for row in places]
     assert tree.rank(asked, places).tolist() == expected
     entropy = -(counts * np.log2(counts / len(symbols))).sum()
     assert tree.n_bits < entropy + len(symbols) < len(symbols) * np.log2(len(counts))
@@ -59,7 +59,7 @@ def test_exactly_the_repeated_windows_go(documents, width, shard_bytes):
         quoted = common[start : start + width + generator.randrange(-2, width)]
         around = [plain.prose(seed + side, generator.randrange(width), 4) for side in (0, 500)]
         texts.append(generator.choice([" ", "\n\t"]).join([around[0], *quoted, around[1]]))
-    rows = remove_repeated_passages(documents(texts), width, shard_bytes).orderBy("doc_id").collect()
+    rows = sorted(remove_repeated_passages(documents(texts), width, shard_bytes).collect())
     assert [plain.words(row.text) for row in rows] == plain.unrepeated_words(texts, width)
 
 
@@ -81,4 +81,5 @@ def test_odd_rows_all_come_back(odd_documents, no_documents, as_if_large):
 
 
 def test_the_job_matches_its_sql(spark, data):
-    assert_matches_sql(jobs.repeated_passage_removal(spark, data), sql.REPEATED_PASSAGE_REMOVAL, data)
+    found = jobs.repeated_passage_removal(spark, data)
+    assert_matches_sql(found, sql.REPEATED_PASSAGE_REMOVAL, data)

@@ -43,7 +43,8 @@ def test_the_longest_fitting_rule_decides(frame):
 
 def test_the_model_judges_unseen_addresses_and_tells_hosts_from_paths(spark, frame, tmp_path):
     examples = [*labelled(range(40)), (None, "block"), ("https://a.example/", None)]
-    fitted = UrlModel.fit(frame("url string, verdict string", examples), max_examples=120, slots=999)
+    table = frame("url string, verdict string", examples)
+    fitted = UrlModel.fit(table, max_examples=120, slots=999)
     fitted.save(spark, str(tmp_path / "model"))
     unseen = frame("url string, expected string", labelled(range(500, 550)))
     clashing = ["features", "_features", "_grams", "prediction", "probability", "verdict", "host"]
