@@ -1,7 +1,8 @@
 """Finding out which of the documents' many 64-bit keys occur more than once in the corpus.
 
 Most keys occur once, and a row for each would cost several times the texts. So keys cross the
-shuffle packed into one row per batch and bucket, and only the shared ones become lists again.
+shuffle packed into one row per batch and bucket. The shared ones return to their documents in the
+same way.
 """
 
 import math
@@ -11,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.llm.batches import Lists, mix, small_batches
 
 BUCKET_KEYS = 2_000_000
 
+_PACKED = "bucket int, keys binary, numbers binary"
+
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """The positions of all keys that occur more than once."""
@@ -33,19 +35,10 @@ def _group(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[starts], order, np.append(starts, len(labels))
 
 
-def _pack(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Deal the keys of a batch to buckets.
-
-    A key that repeats within the batch is known to be shared. Its occurrences go to a bucket that
-    differs from batch to batch, and only one of them also to the key's own. However frequent a
-    key is, its bucket thus gets it at most once per batch.
-    """
-    repeated = _repeated(keys)
-    routes = keys.copy()
-    routes[repeated] = mix(keys[repeated] + mix(numbers[:1]) + keys.sum())
-    envoys = repeated[np.unique(keys[repeated], return_index=True)[1]]
-    routes = np.concatenate([routes, keys[envoys]])
-    keys, numbers = np.concatenate([keys, keys[envoys]]), np.concatenate([numbers, numbers[envoys]])
+def _pack(
+    routes: np.ndarray, keys: np.ndarray, numbers: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """A row for each bucket that a route leads to, with its keys and their documents' numbers."""
     used, order, offsets = _group((routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets)))
     return pa.record_batch(
         {
@@ -56,16 +49,38 @@ def _pack(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch
     )
 
 
-def _shared_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """All keys of a bucket, and their documents' numbers."""
     packed = {"keys": bytearray(), "numbers": bytearray()}
     for batch in batches:
         for name, content in packed.items():
             content += Lists.of_bytes(batch[name]).values.data
-    keys, numbers = (np.frombuffer(content, np.int64) for content in packed.values())
-    if len(shared := _repeated(keys)):
-        owners, order, offsets = _group(numbers[shared])
-        lists = Lists(keys[shared[order]], offsets).to_arrow()
-        yield pa.record_batch({"number": owners, "keys": lists})
+    return [np.frombuffer(content, np.int64) for content in packed.values()]
+
+
+def _deal(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Deal the keys of a batch to buckets.
+
+    A key that repeats within the batch is known to be shared. Its occurrences go to a bucket that
+    differs from batch to batch, and only one of them also to the key's own. However frequent a
+    key is, its bucket thus gets it at most once per batch.
+    """
+    repeated = _repeated(keys)
+    routes = keys.copy()
+    routes[repeated] = mix(keys[repeated] + mix(numbers[:1]) + keys.sum())
+    envoys = repeated[np.unique(keys[repeated], return_index=True)[1]]
+    routes = np.concatenate([routes, keys[envoys]])
+    keys, numbers = np.concatenate([keys, keys[envoys]]), np.concatenate([numbers, numbers[envoys]])
+    return _pack(routes, keys, numbers, buckets)
+
+
+def _lists_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, numbers = _unpack(batches)
+    if len(keys):
+        distinct = pa.table({"number": numbers, "key": keys}).group_by(["number", "key"], False)
+        numbers, keys = map(np.asarray, distinct.aggregate([]).columns)
+        owners, order, offsets = _group(numbers)
+        yield pa.record_batch({"number": owners, "keys": Lists(keys[order], offsets).to_arrow()})
 
 
 def shared_keys(
@@ -84,13 +99,15 @@ def shared_keys(
             keys = keys_of(batch["text"])
             if len(keys.values):
                 numbers = np.repeat(np.asarray(batch["number"]), keys.lengths)
-                yield _pack(keys.values, numbers, buckets)
+                yield _deal(keys.values, numbers, buckets)
+
+    def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, numbers = _unpack(batches)
+        if len(shared := _repeated(keys)):
+            yield _pack(mix(numbers[shared]), keys[shared], numbers[shared], buckets)
 
     # Routes depend on the batches, so a task that is run again must see its rows in one order.
     ordered = texts.select("number", "text").sortWithinPartitions("number")
-    cells = ordered.mapInArrow(deal, "bucket int, keys binary, numbers binary")
-    found = cells.repartitionById(buckets, "bucket").mapInArrow(
-        _shared_in_bucket, "number bigint, keys array<bigint>"
-    )
-    keys = F.array_distinct(F.flatten(F.collect_list("keys")))
-    return found.groupBy("number").agg(keys.alias("keys"))
+    by_key = ordered.mapInArrow(deal, _PACKED).repartitionById(buckets, "bucket")
+    by_document = by_key.mapInArrow(send_back, _PACKED).repartitionById(buckets, "bucket")
+    return by_document.mapInArrow(_lists_by_document, "number bigint, keys array<bigint>")
