@@ -138,26 +138,33 @@ def _tile_places(members: DataFrame, block_shingles: int) -> DataFrame:
     """For each node its ``block``, and every ``other_block`` in which it may have a new partner.
 
     Blocks follow the nodes' largest buckets and then their groups, so that partners lie close
-    together. Members of a bucket's main group only look for blocks with outsiders.
+    together. The nodes that a group has in one block look for partners as one, and those of a
+    bucket's main group only look for blocks with outsiders.
     """
     home = F.max(F.struct("bucket_size", "signature"))["signature"].alias("home")
     nodes = members.groupBy("node", "label", "size").agg(home)
     weight = RunningSum("weight", F.col("size") + NODE_WEIGHT)
     weighed = with_running_sums(nodes, ["home", "label", "node"], [weight])
-    blocks = weighed.select("node", quotient(F.col("weight"), block_shingles).alias("block"))
-    members = lookup_join(members, store(blocks, "blocks"), ["node"], "inner")
+    block = quotient(F.col("weight"), block_shingles).alias("block")
+    blocks = store(weighed.select("node", "label", block), "blocks")
+    seekers = (
+        lookup_join(members, blocks.drop("label"), ["node"], "inner")
+        .groupBy("signature", "is_outsider", "block", "label")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    )
 
-    cells = members.groupBy("signature", F.col("block").alias("other_block"), "is_outsider").agg(
+    cells = seekers.groupBy("signature", F.col("block").alias("other_block"), "is_outsider").agg(
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
     sought_by = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
     cells = cells.withColumn("is_outsider", F.explode(sought_by))
-    meetings = members.join(cells, ["signature", "is_outsider"]).where(
+    meetings = seekers.join(cells, ["signature", "is_outsider"]).where(
         "NOT label <=> only_label AND least_size <= reach AND size <= most_reach"
     )
-    return meetings.select("node", "label", "block", "other_block").distinct()
+    visits = meetings.select("label", "block", "other_block").distinct()
+    return blocks.join(visits, ["label", "block"])
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
