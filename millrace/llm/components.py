@@ -22,15 +22,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     even a long chain of consecutive ids shrinks by a constant share per step.
     """
     moves = []
-    while not (links := store(links.where("one != other").distinct(), "links")).isEmpty():
+    while not (links := store(links.where("one != other"), "links")).isEmpty():
         ends = (F.struct(F.xxhash64(end), F.col(end)) for end in ("one", "other"))
         first = F.least(*(end.cast("struct<rank: bigint, node: bigint>") for end in ends))
         offers = links.select(F.explode(F.array("one", "other")).alias("node"), first.alias("to"))
         move = store(offers.groupBy("node").agg(F.min("to")["node"].alias("label")), "moves")
         moves.append(move)
-        links = relabel(relabel(links, "one", move), "other", move).select(
-            F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        )
+        moved = relabel(relabel(links, "one", move), "other", move)
+        links = moved.select(F.least("one", "other"), F.greatest("one", "other")).distinct()
+        links = links.toDF("one", "other")
     if len(moves) < 2:
         return moves[0] if moves else links.toDF("node", "label")
     labels = moves[0]
