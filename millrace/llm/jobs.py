@@ -17,7 +17,7 @@ from millrace.llm.repeated_passages import remove_repeated_passages
 from millrace.llm.reply_trees import chain_turns
 from millrace.llm.token_counts import COUNTS, count_tokens, read_word_pieces
 from millrace.llm.token_files import read_token_files, write_token_files
-from millrace.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, apply_rules, judge_urls
+from millrace.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from millrace.llm.words import words
 from millrace.workspace import scratch_folder
 
@@ -89,13 +89,23 @@ def chat_format_report(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's address. Those that a rule decides teach the model for the others."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_RULES, UrlModel.fit(apply_rules(pages, URL_RULES)))
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation as one training text with its loss mask."""
+    return format_conversations(chain_turns(read_table(spark, data_dir, "conversations")))
+
+
+def url_verdict_report(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Judge pages by the ``URL_RULES``, and else by a model of some labelled addresses."""
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, UrlModel.fit(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's address, with a model of the table url_labels where no rule fits."""
+    pages, labelled = (read_table(spark, data_dir, name) for name in ("pages", "url_labels"))
+    return url_verdict_report(pages, labelled)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 5-word shingles have a Jaccard similarity of 0.75 or more."""
     return find_near_duplicates(spread_input(spark, data_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from millrace.llm.jobs import URL_RULES, url_verdicts
+from millrace.llm.jobs import URL_RULES, url_verdict_report
 from millrace.llm.url_filter import UrlModel, UrlRule, apply_rules, judge_urls
 from millrace.plans.explain import plan_steps
 from tests.support import assert_rows
@@ -65,9 +65,10 @@ def test_without_both_verdicts_the_answer_is_constant(frame):
     assert judge_urls(urls.limit(0), URL_RULES, model).collect() == []
 
 
-def test_the_job_judges_every_page(spark, data):
-    judged = url_verdicts(spark, data).toPandas()
-    assert len(judged) == spark.read.parquet(f"{data}/pages.parquet").count()
-    assert set(judged[judged.rule.isna()].verdict) == {"allow", "block"}
-    ruled = judged.dropna(subset="rule")
-    assert ((ruled.block_chance >= 0.5) == (ruled.verdict == "block")).mean() > 0.95
+def test_the_report_judges_every_page(spark, frame, data):
+    pages = spark.read.parquet(f"{data}/pages.parquet")
+    examples = frame("url string, verdict string", labelled(range(40)))
+    judged = url_verdict_report(pages, examples).toPandas()
+    assert len(judged) == pages.count() and judged.rule.notna().any()
+    unruled = judged[judged.rule.isna()]
+    assert ((unruled.block_chance >= 0.5) == (unruled.verdict == "block")).all()
