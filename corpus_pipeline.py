@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 Odd rows are treated as ``millrace.llm`` describes; each stage names what it adds to that.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from millrace.llm.jobs import (
 )
 from millrace.llm.steps import store
 from millrace.plans.partitions import keep_cores_busy
+from millrace.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     for name, stage in preparing:
         docs = store(stage(spark, docs, sf_dir), name)
     return store(write(spark, docs, sf_dir, token_folder), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("token_folder", help="new folder for the token files")
+    given = parser.parse_args()
+    run(build_session(), given.data, given.token_folder).agg(F.count("*"), F.sum("n_tokens")).show()
