@@ -143,7 +143,8 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     registry = _registry(spark, args)
     match args.name:
         case "wine_quality":
-            tune_and_promote(registry, split_samples(read_input(spark, args.data, "wine_samples")))
+            samples = split_samples(read_input(spark, args.data, "wine_samples"))
+            tune_and_promote(registry, samples, sweep_id=args.sweep)
         case "house_value":
             tune_network(registry, read_input(spark, args.data, "housing_blocks"))
         case "fake_news":
@@ -203,7 +204,9 @@ def _parser() -> ArgumentParser:
     add(train_fares, "data", "store", "database", "models")
     add(score_fares, "data", "store", "database", "models", "output")
     names = ["wine_quality", "house_value", "fake_news", "player_position", "flower_kind"]
-    add(train, "data", "models").add_argument("name", choices=names)
+    training = add(train, "data", "models")
+    training.add_argument("name", choices=names)
+    training.add_argument("--sweep", help="id of the wine sweep; given again, the sweep resumes")
     moving = add(move, "models")
     moving.add_argument("name")
     moving.add_argument("version", type=int)

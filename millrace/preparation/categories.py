@@ -115,7 +115,10 @@ class OneHot(Stage):
             {name: _digest(_category_value(rows, name)) for name in self.widths}
         )
         narrow, wide = sorted(self.widths, key=self.widths.get), []
-        while narrow and not fits_broadcast(self.categories, self._bytes(narrow)):
+        # The shared lookup aggregates, which a stream cannot do.
+        while narrow and not rows.isStreaming:
+            if fits_broadcast(self.categories, self._bytes(narrow)):
+                break
             wide.append(narrow.pop())
         if wide:
             encoded = self._encode_together(encoded, wide)

@@ -14,14 +14,17 @@ _lock = threading.Lock()
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="millrace-")
+        own = NewFolder(spark, tempfile.gettempdir(), "millrace-")
+        own.clear_on_exit()
+        root = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
