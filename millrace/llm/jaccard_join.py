@@ -9,14 +9,16 @@
 5. What these links leave apart within a bucket is compared in tiles of a bounded size, so no link
    is lost. Pairs exist only inside a tile's task, which reports those that join two groups.
 
-Every link is verified on the sets themselves, in which a shingle is a 64-bit hash.
+Every link is verified on the sets themselves, in which a shingle is a 64-bit hash. To list the
+links instead of the groups, ``similar_pairs`` leaves out step 4 and has the tiles report them all.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import quotient
@@ -167,8 +169,8 @@ def _tile_places(members: DataFrame, block_shingles: int) -> DataFrame:
     return blocks.join(visits, ["label", "block"])
 
 
-def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between the groups of two blocks, or of one, that connect all that the tile can."""
+def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
+    """Links between the groups of two blocks, or of one: all, or enough to connect the same."""
     groups = np.asarray(tile["label"]).copy()
     blocks, sizes, reach = (np.asarray(tile[name]) for name in ("block", "size", "reach"))
     sets, signatures = Lists.from_arrow(tile["shingles"]), Lists.from_arrow(tile["signatures"])
@@ -195,32 +197,44 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         linked = others[similarity.is_reached(overlaps, sizes[node], sizes[others])]
         joined = np.unique(groups[linked])
         links += [(groups[node], group) for group in joined]
-        groups[np.isin(groups, joined)] = groups[node]
+        if not every_link:
+            groups[np.isin(groups, joined)] = groups[node]
     one, other = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"one": one, "other": other})
 
 
 def _remaining_links(
-    sets: DataFrame, unsettled: DataFrame, similarity: Similarity, block_shingles: int
+    sets: DataFrame,
+    unsettled: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+    every_link: bool = False,
 ) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, similarity)
+        return _join_tile(tile, similarity, every_link)
 
     placed = _tile_places(unsettled, block_shingles).join(sets.drop("typicality"), "node")
     tiles = placed.withColumn("tile", F.sort_array(F.array("block", "other_block"))).groupBy("tile")
     return tiles.applyInArrow(join_tile, "one bigint, other bigint")
 
 
-def _grouped(docs: NumberedDocuments, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row with the ``first`` document of its group and the number of rows there."""
+def _itself() -> Column:
+    """A row's ids, in a form that sorts rows without a ``doc_id`` last."""
+    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "number")
+
+
+def _rows_nodes_and_sets(docs: NumberedDocuments, similarity: Similarity) -> tuple[DataFrame, ...]:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     rows = store(_describe(texts, similarity), "set_digests")
-    itself = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "number")
     equal_sets = rows.where("size > 0").groupBy(*_DIGEST, "size")
-    nodes = equal_sets.agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
+    nodes = equal_sets.agg(F.min(_itself()).alias("first"), F.count("*").alias("copies"))
     nodes = store(nodes.withColumn("node", F.col("first.number")), "distinct_sets")
+    return rows, nodes, store(_signed_sets(texts, nodes, similarity), "signed_sets")
 
-    sets = store(_signed_sets(texts, nodes, similarity), "signed_sets")
+
+def _grouped(docs: NumberedDocuments, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Each row with the ``first`` document of its group and the number of rows there."""
+    rows, nodes, sets = _rows_nodes_and_sets(docs, similarity)
     labels = connected_components(_pivot_links(sets, similarity))
     nodes = relabel(nodes, "node", labels)
     unsettled = store(_unsettled(sets, labels), "unsettled")
@@ -233,7 +247,7 @@ def _grouped(docs: NumberedDocuments, similarity: Similarity, block_shingles: in
     grouped = lookup_join(nodes.select(*_DIGEST, "node"), groups, ["node"], "inner").drop("node")
     return lookup_join(rows, store(grouped, "grouped_sets"), _DIGEST).withColumns(
         {
-            "first": F.coalesce("first", itself),
+            "first": F.coalesce("first", _itself()),
             "component_size": F.coalesce("component_size", F.lit(1)),
         }
     )
@@ -265,3 +279,31 @@ def drop_near_duplicates(
     numbered = NumberedDocuments(docs)
     later = _grouped(numbered, similarity, block_shingles).where("number != first.number")
     return numbered.without(store(later.select("number").distinct(), "duplicates"), once=True)
+
+
+class SimilarPairs(NamedTuple):
+    """The ``links`` from ``one`` representative to an ``other`` with a greater number, and the
+    ``members``: each row's ``doc_id`` with the ``representative`` of its set of shingles."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> SimilarPairs:
+    """Every link between two different sets, once. Documents with equal sets are not paired.
+
+    A representative is the number of its first document, which is that one's ``doc_id`` unless
+    this is null or repeated. A text without words has none. The links of a group of near copies
+    grow with its square, so use ``find_near_duplicates`` where only the groups matter.
+    """
+    rows, nodes, sets = _rows_nodes_and_sets(NumberedDocuments(docs), similarity)
+    no_labels = sets.select("node", F.col("node").alias("label")).limit(0)
+    unsettled = store(_unsettled(sets, no_labels), "unsettled")
+    links = _remaining_links(sets, unsettled, similarity, block_shingles, every_link=True)
+    members = rows.join(nodes.select(*_DIGEST, "node"), _DIGEST, "left")
+    return SimilarPairs(
+        links.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other"),
+        members.select("doc_id", F.col("node").alias("representative")),
+    )

@@ -11,7 +11,7 @@ import pytest
 from millrace.llm import jaccard_join, jobs, partenum
 from millrace.llm.batches import Lists, offsets_of
 from millrace.llm.components import connected_components
-from millrace.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from millrace.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, similar_pairs
 from millrace.llm.partenum import Similarity
 from tests.llm import plain
 from tests.support import assert_rows
@@ -71,6 +71,16 @@ def test_the_tiles_alone_find_every_link(documents, monkeypatch):
     assert_rows(found, expected_rows(list(range(len(texts))), texts, similarity))
 
 
+def test_every_link_between_different_sets_is_listed_once(documents, no_documents):
+    texts = [*near_the_threshold(), None]
+    sets = list(map(plain.shingles, texts))
+    firsts = [sets.index(own) if own else None for own in sets]
+    links, members = similar_pairs(documents(texts), block_shingles=1500)
+    assert_rows(members, enumerate(firsts))
+    assert_rows(links, [pair for pair in plain.linked_pairs(sets) if set(pair) <= set(firsts)])
+    assert similar_pairs(no_documents).links.collect() == []
+
+
 def test_a_large_group_of_near_copies_needs_no_tiles(documents, monkeypatch, as_if_large):
     monkeypatch.delattr(jaccard_join, "_remaining_links")
     original = plain.prose(0, 120)
