@@ -74,11 +74,15 @@ def _deal(keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch
     return _pack(routes, keys, numbers, buckets)
 
 
+def _distinct(keys: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+    """Each pair of a key and a number once, however often a row or a passage in it is repeated."""
+    pairs = pa.table({"key": keys, "number": numbers}).group_by(["key", "number"], False)
+    return list(map(np.asarray, pairs.aggregate([]).columns))
+
+
 def _lists_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, numbers = _unpack(batches)
+    keys, numbers = _distinct(*_unpack(batches))
     if len(keys):
-        distinct = pa.table({"number": numbers, "key": keys}).group_by(["number", "key"], False)
-        numbers, keys = map(np.asarray, distinct.aggregate([]).columns)
         owners, order, offsets = _group(numbers)
         yield pa.record_batch({"number": owners, "keys": Lists(keys[order], offsets).to_arrow()})
 
@@ -104,7 +108,8 @@ def shared_keys(
     def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, numbers = _unpack(batches)
         if len(shared := _repeated(keys)):
-            yield _pack(mix(numbers[shared]), keys[shared], numbers[shared], buckets)
+            keys, numbers = _distinct(keys[shared], numbers[shared])
+            yield _pack(mix(numbers), keys, numbers, buckets)
 
     # Routes depend on the batches, so a task that is run again must see its rows in one order.
     ordered = texts.select("number", "text").sortWithinPartitions("number")
