@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from millrace import storage
+
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def keep_cores_busy(stored: DataFrame) -> DataFrame:
-    """Spread a stored table over all cores if it has fewer splits than there are cores.
+    """Spread a stored table over all cores if its files are too few and too small to do so.
 
-    A few megabytes of files can mean minutes of decoding or scoring. A table with enough splits
-    is left as it is, so large inputs are never shuffled for this.
+    A few megabytes of files can mean minutes of decoding or scoring. A table with a file or a row
+    group for every core is left as it is, so large inputs are never shuffled for this.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+    spark, files = stored.sparkSession, stored.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return stored
+    pieces = sum(1 + storage.file_bytes(spark, file) // ROW_GROUP_BYTES for file in files)
+    return stored if pieces >= cores else stored.repartition(cores)

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_bytes(spark: SparkSession, address: str) -> int:
+    """The size of the file with this URI, as ``DataFrame.inputFiles`` gives it."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(address))
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = _locate(spark, path)

@@ -26,7 +26,8 @@ class PackagedModel(Saved):
         """Append the model's outputs to a table or stream, whose own columns stay as they are.
 
         A model with lookups first appends, from ``store``, those of its features that the rows
-        do not bring themselves. Keywords rename outputs, as in ``probability="prediction"``.
+        do not bring themselves, so it scores a stream batch by batch. Keywords rename outputs, as
+        in ``probability="prediction"``.
         """
         lookups = [
             replace(lookup, features=lacking)
