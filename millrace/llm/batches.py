@@ -113,14 +113,21 @@ def small_arrays(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 
 class Words:
-    """The words of some texts, as byte ranges. Text ``i`` has those from ``offsets[i]`` on."""
+    """The words of some texts, as byte ranges. Text ``i`` has those from ``offsets[i]`` on.
 
-    def __init__(self, texts: pa.Array):
+    Words lie between ASCII white space. Any of the ASCII ``marks`` also starts a new word where it
+    follows a letter from A to Z.
+    """
+
+    def __init__(self, texts: pa.Array, marks: str = ""):
         self.data, text_offsets = Lists.of_bytes(texts)
         self._is_letter = (self.data != 32) & (self.data - np.uint8(9) > 4)
         is_joined = np.zeros(len(self.data) + 1, bool)
         is_joined[1:-1] = self._is_letter[:-1] & self._is_letter[1:]
         is_joined[text_offsets] = False
+        for mark in marks:
+            places = np.flatnonzero(self.data == ord(mark))
+            is_joined[places[(self.data[places - 1] | 32) - np.uint8(ord("a")) < 26]] = False
         self.starts = np.flatnonzero(self._is_letter & ~is_joined[:-1])
         self.ends = np.flatnonzero(self._is_letter & ~is_joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, text_offsets)
@@ -163,7 +170,8 @@ class Lexicon:
     It starts afresh when the remembered words take more than ``LEXICON_BYTES``.
     """
 
-    def __init__(self):
+    def __init__(self, marks: str = ""):
+        self._marks = marks
         self._forget()
 
     def _forget(self) -> None:
@@ -174,7 +182,7 @@ class Lexicon:
         """For each text, the numbers of all its words. Only new words are worked out."""
         if self._words.nbytes > LEXICON_BYTES:
             self._forget()
-        words = Words(texts)
+        words = Words(texts, self._marks)
         encoded = words.to_arrow().dictionary_encode()
         # The last place is a spare one, for the known words that these texts do not have.
         places = np.full(len(encoded.dictionary) + 1, -1)

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,10 @@ from millrace.llm.batches import Lexicon, Lists, bounded_runs, offsets_of
 
 # The library keeps some hundred bytes for each token of a call.
 CHARACTERS_PER_CALL = 20_000
+WORDS_PER_TEXT = 100
+SENTENCE_MARKS = ".,"
+
+_DIVIDER = "\x01"
 _PROBE = " It's  a\tsmall\nworld ,\r\nisn't\x0bit\x0c? 1 2 New York \u0301é "
 
 
@@ -18,7 +23,8 @@ class TokenEncoder:
     """Encodes whole texts, without special tokens, and ends each with ``end_id``.
 
     A tokenizer that drops white space gives a text the ids of its words, one after another. It is
-    then asked only once for each distinct word, which is several times faster.
+    then asked only once for each distinct word, which is several times faster. Sentence marks that
+    it would split off anyway count as words, so that fewer words are distinct.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -32,7 +38,14 @@ class TokenEncoder:
         self.id_type = "<u2" if largest_id < 2**16 else "<u4"
         whole, by_word = self._encode([_PROBE]), self._encode(_PROBE.split())
         is_wordwise = np.array_equal(whole.values, by_word.values)
-        self._lexicon = Lexicon() if is_wordwise else None
+        marks = "".join(filter(self._splits_off, SENTENCE_MARKS))
+        self._lexicon = Lexicon(marks) if is_wordwise else None
+
+    def _splits_off(self, mark: str) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        if splitter is None or any(mark in token.content for token in added.values()):
+            return False
+        return [piece for piece, _ in splitter.pre_tokenize_str(f"a{mark}b")] == ["a", mark, "b"]
 
     def _encode(self, texts: list[str]) -> Lists:
         ids, lengths = array("I"), array("q")
@@ -42,11 +55,24 @@ class TokenEncoder:
                 lengths.append(len(own))
         return Lists(np.array(ids, self.id_type), offsets_of(np.array(lengths, np.int64)))
 
+    def _encode_words(self, words: list[str]) -> Lists:
+        """Each text costs the library as much as a word does, so words share texts.
+
+        A divider's id tells where each word ends, unless a word has that id too.
+        """
+        divider = self._encode([_DIVIDER]).values
+        texts = [f" {_DIVIDER} ".join([*some, ""]) for some in batched(words, WORDS_PER_TEXT)]
+        if len(divider) == 1:
+            ids = self._encode(texts).values
+            if len(ends := np.flatnonzero(ids == divider)) == len(words):
+                return Lists(ids[ids != divider], np.append(0, ends - np.arange(len(ends))))
+        return self._encode(words)
+
     def serialize(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian integers. Null has only the end id."""
         if self._lexicon is None:
             ids = self._encode(texts.fill_null("").to_pylist())
         else:
-            ids = self._lexicon.look_up(texts, self._encode)
+            ids = self._lexicon.look_up(texts, self._encode_words)
         end = np.array([self._end_id], self.id_type).tobytes()
         return [ids.row(position).tobytes() + end for position in range(len(texts))]

@@ -23,6 +23,7 @@ from tests.llm import plain
 from tests.support import assert_rows
 
 TRICKY = ["'s", " ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "ΑΣ", "İ", "<|endoftext|>"]
+TRICKY += ["a", "Z", ".", ",", "1", "\x01"]
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None, end_id: int) -> bytes:
@@ -36,7 +37,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(tokenizer_dir, name):
     encoder = TokenEncoder(tokenizer.to_str(), 70_000)
 
     @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join)))
-    @settings(deadline=None, database=None)
+    @settings(deadline=None, database=None, max_examples=300)
     def agrees(texts):
         expected = [ids_of(tokenizer, text, 70_000) for text in texts]
         assert encoder.serialize(pa.array(texts, pa.string())) == expected
