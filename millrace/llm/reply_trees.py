@@ -2,15 +2,16 @@
 
 Messages have ``conv_id``, which names their tree, ``message_id``, ``parent_id``, ``role``,
 ``text`` and ``score``. Self-joins double the distance that each message looks up its tree, so a
-tree of depth ``d`` takes ``log2(d)`` of them. They carry ids and totals only; texts are joined
-once, to the chosen paths.
+tree of depth ``d`` takes part in ``log2(d)`` of them. They carry ids and totals only; texts are
+joined once, to the chosen paths.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.steps import store
-from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import top_per_group, with_position
 
 _NODE = ["tree", "node"]
@@ -46,15 +47,21 @@ def _nodes(messages: DataFrame) -> DataFrame:
     return top_per_group(nodes, _NODE, order, 1, "version").drop("version")
 
 
+def _arrived(levels: list[DataFrame]) -> DataFrame:
+    """The nodes that have the totals of their whole path on one of these levels."""
+    return reduce(DataFrame.union, levels).where(F.col("above").isNull())
+
+
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """The levels of the search for the roots.
 
     On level ``k`` a node has the totals of up to ``2 ** k`` messages from itself upwards, and
-    ``above`` is the next one, or null once the root is among them. Only a cycle keeps all
-    remaining nodes from arriving at a root for a whole level, which ends the search too.
+    ``above`` is the next one. Once the root is among them that is null, and the node is on no
+    further level. Only a cycle keeps all remaining nodes from arriving for a whole level, which
+    ends the search too.
     """
     known = nodes.select("tree", F.col("node").alias("above"), F.col("node").alias("parent"))
-    level = lookup_join(nodes.select(*_NODE, "above", "score"), known, ["tree", "above"]).select(
+    level = nodes.join(known, ["tree", "above"], "left").select(
         *_NODE,
         F.col("parent").alias("above"),
         F.lit(1).cast("bigint").alias("length"),
@@ -64,26 +71,40 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     sums = ("length", "total", "scored")
     levels, under_way = [], None
     while True:
-        levels.append(level := store(level, "reply_level"))
-        before, under_way = under_way, level.where(F.col("above").isNotNull()).count()
+        levels.append(store(level, "reply_level"))
+        climbing = levels[-1].where(F.col("above").isNotNull())
+        before, under_way = under_way, climbing.count()
         if under_way in (0, before):
             return levels
-        upper = level.select(
+        upper = climbing.union(_arrived(levels)).select(
             "tree", F.col("node").alias("above"), F.struct("above", *sums).alias("upper")
         )
-        level = lookup_join(level, upper, ["tree", "above"]).select(
-            *_NODE,
-            "upper.above",
-            *((F.col(name) + F.coalesce(f"upper.{name}", F.lit(0))).alias(name) for name in sums),
-        )
+        totals = ((F.col(name) + F.col(f"upper.{name}")).alias(name) for name in sums)
+        level = climbing.join(upper, ["tree", "above"]).select(*_NODE, "upper.above", *totals)
 
 
 def _ranked_leaves(levels: list[DataFrame], branches: int) -> DataFrame:
     parents = levels[0].select("tree", F.col("above").alias("node")).distinct()
-    leaves = levels[-1].where(F.col("above").isNull()).join(parents, _NODE, "left_anti")
-    scored = leaves.select(*_NODE, "length", F.try_divide("total", "scored").alias("path_score"))
-    order = [F.desc("path_score"), F.desc("length"), "node"]
-    return top_per_group(scored, ["tree"], order, branches, "branch")
+    leaves = _arrived(levels).join(parents, _NODE, "left_anti").select(
+        *_NODE,
+        (F.col("length") - 1).alias("position"),
+        F.try_divide("total", "scored").alias("path_score"),
+    )
+    order = [F.desc("path_score"), F.desc("position"), "node"]
+    return top_per_group(leaves, ["tree"], order, branches, "branch")
+
+
+def _whole_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """From a path's longest jump to its shortest, each known message brings in one more."""
+    position, paths = F.col("position"), leaves.limit(0)
+    for power, level in reversed(list(enumerate(levels[:-1]))):
+        entering = leaves.where(position.between(2**power, 2 ** (power + 1) - 1))
+        jumps = level.where(F.col("above").isNotNull()).select(*_NODE, "above")
+        ancestor = F.struct(F.col("above").alias("node"), (position - 2**power).alias("position"))
+        both = F.inline(F.array(F.struct("node", "position"), ancestor))
+        paths = paths.unionByName(entering).join(jumps, _NODE, "left")
+        paths = paths.select("tree", "branch", "path_score", both).where(F.col("node").isNotNull())
+    return paths.unionByName(leaves.where(position == 0))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -100,18 +121,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = store(_nodes(messages), "messages")
     levels = _climb(nodes)
-    paths = _ranked_leaves(levels, branches).select(
-        *_NODE, "branch", "path_score", (F.col("length") - 1).alias("position")
-    )
-    # From the longest jump to the shortest, each known message of a path brings in one more.
-    for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.where(F.col("above").isNotNull()).select(*_NODE, "above")
-        ancestor = F.struct(
-            F.col("above").alias("node"), (F.col("position") - 2**power).alias("position")
-        )
-        both = F.inline(F.array(F.struct("node", "position"), ancestor))
-        paths = lookup_join(paths, jumps, _NODE, keys_from=jumps)
-        paths = paths.select("tree", "branch", "path_score", both).where(F.col("node").isNotNull())
+    paths = _whole_paths(store(_ranked_leaves(levels, branches), "best_leaves"), levels)
     return paths.join(nodes.select(*_NODE, "role", "text"), _NODE).select(
         "tree.conv_id",
         "branch",
