@@ -109,7 +109,8 @@ class UrlModel(Saved):
         is_blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
         distinct = known.select("host", "path", is_blocked).distinct()
         sample = lowest_draws(distinct, distinct.columns, max_examples, seed)
-        with cached(_with_features(sample, slots, "features")) as examples:
+        # The solver runs a job per step, and so few examples are not worth more than one task.
+        with cached(_with_features(sample.coalesce(1), slots, "features")) as examples:
             least, most = examples.agg(F.min("label"), F.max("label")).first()
             if least == most:
                 return cls(slots, None, most or 0.0)
