@@ -60,8 +60,9 @@ def _signed_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     shared = F.size("shingles").cast("bigint")
     may_link = similarity.is_reached(shared, F.col("size"), shared)
     all_shingles = nodes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    repeated = shared_keys(texts, similarity.shingles, all_shingles).toDF("node", "shingles")
-    candidates = store(repeated.join(nodes.select("node", "size"), "node").where(may_link), "sets")
+    repeated = store(shared_keys(texts, similarity.shingles, all_shingles), "shared_shingles")
+    sized = repeated.toDF("node", "shingles").join(nodes.select("node", "size"), "node")
+    candidates = store(sized.where(may_link), "sets")
 
     each = candidates.select("node", "size", F.explode("shingles").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
