@@ -7,6 +7,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from millrace.llm.batches import Lexicon, Lists, bounded_runs, offsets_of
 
@@ -33,6 +34,9 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # Its cache stays with the thread, so a worker would grow by megabytes with every task.
+            self._tokenizer.model._resize_cache(0)
         self._end_id = end_id
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = "<u2" if largest_id < 2**16 else "<u4"
