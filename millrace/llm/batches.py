@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 LEXICON_BYTES = 24 * 2**20
 
 # The odd 64-bit constants of the SplitMix64 generator.
@@ -97,9 +97,27 @@ def bounded_runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
         start = end
 
 
+def release_memory() -> None:
+    """Give back what the allocators keep of freed memory, since workers outlive their tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function of a task's batches that calls ``release_memory`` when it is done."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def text_runs(texts: pa.Array) -> Iterator[slice]:
     """Runs of texts that are small enough to be worked on as arrays."""
-    return bounded_runs(np.asarray(pc.binary_length(texts).fill_null(0)), SLICE_BYTES)
+    for run in bounded_runs(np.asarray(pc.binary_length(texts).fill_null(0)), SLICE_BYTES):
+        yield run
+        release_memory()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import quotient
-from millrace.llm.batches import Lists, bounded_runs, mix, offsets_of, small_batches
+from millrace.llm.batches import Lists, bounded_runs, mix, offsets_of, release_memory, small_batches
 from millrace.llm.components import connected_components, relabel
 from millrace.llm.documents import NumberedDocuments
 from millrace.llm.partenum import Similarity
@@ -81,6 +81,7 @@ def _signed_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
             )
             for run in bounded_runs(sizes + NODE_WEIGHT, SIGNED_AT_ONCE)
         ]
+        release_memory()
         return pa.concat_arrays([part.to_arrow() for part in parts])
 
     return counted.where(may_link).select(

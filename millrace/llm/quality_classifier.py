@@ -1,9 +1,10 @@
 """Scoring the quality of documents with a byte-level convolutional network.
 
-The network is fitted on a bounded sample of labelled documents. Its hundred kilobytes then travel
-with the tasks, which score every byte of every document in the scan, without a shuffle.
+One task fits the network on a bounded sample of labelled documents. Its hundred kilobytes then go
+to all tasks, which score every byte of every document in the scan, without a shuffle.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, column
 from millrace.llm.batches import Lists, small_arrays
 from millrace.llm.byte_network import Weights, probabilities, train
-from millrace.llm.steps import collect_texts, store
+from millrace.llm.steps import fit_on_sample, store
 from millrace.operators.sampling import lowest_draws
 from millrace.persistence import Saved
 
@@ -50,9 +51,14 @@ class QualityClassifier(Saved):
         known = store(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
         chosen = lowest_draws(known, ["doc_id"], max_examples, seed)
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        rows = collect_texts(examples.distinct().orderBy("draw").limit(max_examples), max_bytes)
-        texts = Lists.of_bytes(pa.array([row.text for row in rows], pa.string()))
-        return cls(train(texts, np.array([row.label for row in rows]), steps, seed))
+
+        def learn(rows: pa.Table) -> dict[str, bytes]:
+            texts, archive = Lists.of_bytes(rows["text"].combine_chunks()), io.BytesIO()
+            np.savez(archive, **train(texts, np.asarray(rows["label"]), steps, seed))
+            return {"weights": archive.getvalue()}
+
+        sample = examples.distinct().orderBy("draw", "text").limit(max_examples)
+        return cls(dict(np.load(io.BytesIO(fit_on_sample(sample, max_bytes, learn)["weights"]))))
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability of label 1. Null scores as the empty text, which is one padded chunk."""

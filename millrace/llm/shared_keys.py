@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millrace.llm.batches import Lists, mix, small_batches
+from millrace.llm.batches import Lists, mix, releasing, small_batches
 
 BUCKET_KEYS = 2_000_000
 
@@ -80,6 +80,7 @@ def _distinct(keys: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
     return list(map(np.asarray, pairs.aggregate([]).columns))
 
 
+@releasing
 def _lists_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, numbers = _distinct(*_unpack(batches))
     if len(keys):
@@ -98,6 +99,7 @@ def shared_keys(
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(expected_keys / BUCKET_KEYS))
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             keys = keys_of(batch["text"])
@@ -105,6 +107,7 @@ def shared_keys(
                 numbers = np.repeat(np.asarray(batch["number"]), keys.lengths)
                 yield _deal(keys.values, numbers, buckets)
 
+    @releasing
     def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, numbers = _unpack(batches)
         if len(shared := _repeated(keys)):

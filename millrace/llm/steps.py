@@ -1,32 +1,58 @@
-"""Stored steps of a long job, and samples of a bounded size."""
+"""Stored steps of a long job, and fitting small models on samples of a bounded size."""
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
-from millrace.functions.columns import constant
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from millrace.llm.batches import SLICE_BYTES, releasing
 from millrace.plans.scopes import session_options
 from millrace.workspace import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default a batch is ten thousand texts, which both sides of a worker's pipe then hold.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8),
+}
+
+
+def step(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose writes hand Python small batches and free their shuffle files when done."""
+    return session_options(spark, _STEP_OPTIONS)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute a frame into shared storage and free the shuffle files that led to it.
+    """Compute a frame into shared storage, as one ``step``.
 
     Later steps start from the stored table, so a lost executor never repeats this one.
     """
-    with session_options(df.sparkSession, _FREE_SHUFFLE_FILES):
+    with step(df.sparkSession):
         return materialize(df, label)
 
 
-def collect_texts(sample: DataFrame, most_bytes: int) -> list[Row]:
-    """Those of some ``lowest_draws``, by rising draw, whose whole texts fit into a size."""
-    sample = store(sample, "sample")
-    sizes = sample.groupBy("draw").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))))
-    chosen = []
-    for draw, size in sorted(sizes.collect()):
-        if size <= most_bytes:
-            chosen.append(draw)
-            most_bytes -= size
-    wanted = F.array_contains(constant(chosen, "array<double>"), F.col("draw"))
-    return sorted(sample.where(wanted).collect(), key=lambda row: (row.draw, row.text or ""))
+def fit_on_sample(
+    sample: DataFrame, most_bytes: int, fit: Callable[[pa.Table], dict[str, bytes]]
+) -> dict[str, bytes]:
+    """The parts of the model that a task fits on some ``lowest_draws``.
+
+    It gets those of the rows, by rising draw, whose whole texts fit into ``most_bytes``.
+    """
+    schema = to_arrow_schema(sample.schema)
+
+    @releasing
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, room = [], most_bytes
+        for batch in batches:
+            fits = []
+            for size in pc.binary_length(batch["text"]).fill_null(0).to_pylist():
+                fits.append(size <= room)
+                room -= size * fits[-1]
+            chosen.append(batch.filter(pa.array(fits, pa.bool_())).cast(schema))
+        parts = fit(pa.Table.from_batches(chosen, schema))
+        yield pa.record_batch({"name": list(parts), "content": list(parts.values())})
+
+    fitted = sample.coalesce(1).mapInArrow(fit_in_task, "name string, content binary").collect()
+    return {name: bytes(content) for name, content in fitted} or fit(schema.empty_table())

@@ -13,9 +13,11 @@ of a new name, and only committed index rows point to one, so failed attempts do
 """
 
 import hashlib
+import json
 import math
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.columns import constant
-from millrace.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, small_batches
-from millrace.llm.steps import collect_texts
+from millrace.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, releasing, small_batches
+from millrace.llm.steps import fit_on_sample, step
 from millrace.llm.token_encoder import TokenEncoder
 from millrace.operators.sampling import lowest_draws
 
@@ -61,6 +63,14 @@ def _train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
+def _study_sample(sample: pa.Table, definition: str, end_id: int) -> dict[str, bytes]:
+    """The dictionary, and as JSON the type of the ids and the mean size of a text."""
+    encoder, texts = TokenEncoder(definition, end_id), sample["text"].combine_chunks()
+    mean_bytes = texts.nbytes / len(texts) if len(texts) else DICTIONARY_TEXT_BYTES
+    facts = json.dumps([encoder.id_type, mean_bytes]).encode()
+    return {"dictionary": _train_dictionary(encoder.serialize(texts)), "facts": facts}
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: TokenEncoder, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
@@ -111,34 +121,35 @@ def write_token_files(
     if storage.list_names(spark, folder):
         raise FileExistsError(folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = TokenEncoder(definition, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     count = texts.count()
     drawn = lowest_draws(texts, ["doc_id"], DICTIONARY_DOCUMENTS, 0, count)
-    sample = pa.array([row.text for row in collect_texts(drawn, DICTIONARY_TEXT_BYTES)], "string")
-    dictionary = _train_dictionary(encoder.serialize(sample))
+    study = partial(_study_sample, definition=definition, end_id=end_id)
+    learned = fit_on_sample(drawn, DICTIONARY_TEXT_BYTES, study)
+    dictionary, (id_type, mean_bytes) = learned["dictionary"], json.loads(learned["facts"])
     storage.write_bytes(spark, f"{folder}/dictionary", dictionary)
     storage.make_folder(spark, shard_folder := storage.absolute(spark, f"{folder}/shards"))
 
+    @releasing
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            own = TokenEncoder(definition, end_id)
-            yield from _write_shard(chain([first], batches), shard_folder, own, dictionary)
+            encoder = TokenEncoder(definition, end_id)
+            yield from _write_shard(chain([first], batches), shard_folder, encoder, dictionary)
 
     cores = spark.sparkContext.defaultParallelism
-    expected_bytes = count * (sample.nbytes / len(sample) if len(sample) else DICTIONARY_TEXT_BYTES)
-    shards = cores * max(1, math.ceil(expected_bytes / shard_text_bytes / cores))
+    shards = cores * max(1, math.ceil(count * mean_bytes / shard_text_bytes / cores))
     # A hash stands in for the text, and the input partition lets a run of equal rows be cut.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ranged = texts.withColumn("origin", F.spark_partition_id())
     ranged = ranged.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
-    ranged.drop("origin").mapInArrow(write, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    with step(spark):
+        ranged.drop("origin").mapInArrow(write, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
     totals = dict(_read_index(spark, folder).groupBy("shard").sum("n_tokens").collect())
     manifest = {
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
-        "id_type": encoder.id_type,
+        "id_type": id_type,
         "end_id": end_id,
         "shard_tokens": [totals.get(shard, 0) for shard in range(max(totals, default=-1) + 1)],
     }
@@ -181,6 +192,7 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     start = F.get(shard_starts, F.col("shard").cast("int")) + F.col("tokens_before")
     index = _read_index(spark, folder).withColumn("start", start)
 
+    @releasing
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:

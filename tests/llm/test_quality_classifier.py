@@ -10,7 +10,7 @@ import pytest
 from millrace.llm import byte_network, jobs
 from millrace.llm.batches import Lists
 from millrace.llm.quality_classifier import QualityClassifier
-from millrace.llm.steps import collect_texts
+from millrace.llm.steps import fit_on_sample
 from millrace.operators.sampling import lowest_draws
 from millrace.plans.explain import plan_steps
 from tests.llm import plain
@@ -87,7 +87,8 @@ def test_examples_are_whole_and_bounded_in_rows_and_bytes(documents):
     sample = lowest_draws(docs, ["doc_id"], 50, seed=0)
     assert sample.collect() == lowest_draws(docs.repartition(5), ["doc_id"], 50, 0).collect()
     assert sample.count() == 50
-    assert [row.text for row in collect_texts(sample, 105)] == ["x" * 10] * 10
+    seen = fit_on_sample(sample, 105, lambda rows: {"all": bytes(map(len, map(str, rows["text"])))})
+    assert list(seen["all"]) == [10] * 10
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, data):
