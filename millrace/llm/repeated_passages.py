@@ -125,7 +125,8 @@ def _repeated_intervals(passages: DataFrame, width: int, shard_bytes: int) -> Da
     marked = lookup_join(passages, crowded, ["anchor"])
     windows = store(_single_windows(marked.where("load IS NOT NULL"), width), "windows")
     of_windows = _hand_back(_search(_distinct(windows), width, shard_bytes), windows)
-    return _search(marked.where("load IS NULL"), width, shard_bytes).union(of_windows)
+    ordinary = _search(marked.where("load IS NULL"), width, shard_bytes)
+    return store(ordinary, "intervals").union(store(of_windows, "intervals"))
 
 
 def _repeated_spans(docs: NumberedDocuments, width: int, shard_bytes: int) -> DataFrame:
