@@ -11,6 +11,7 @@
 
 Every link is verified on the sets themselves, in which a shingle is a 64-bit hash. To list the
 links instead of the groups, ``similar_pairs`` leaves out step 4 and has the tiles report them all.
+For ``count_links`` they report one total per node instead.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import quotient
@@ -138,6 +139,12 @@ def _unsettled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _all_unsettled(sets: DataFrame) -> DataFrame:
+    """The stored members of all buckets with several nodes, each node as a group of its own."""
+    no_labels = sets.select("node", F.col("node").alias("label")).limit(0)
+    return store(_unsettled(sets, no_labels), "unsettled")
+
+
 def _tile_places(members: DataFrame, block_shingles: int) -> DataFrame:
     """For each node its ``block``, and every ``other_block`` in which it may have a new partner.
 
@@ -171,9 +178,13 @@ def _tile_places(members: DataFrame, block_shingles: int) -> DataFrame:
     return blocks.join(visits, ["label", "block"])
 
 
-def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
-    """Links between the groups of two blocks, or of one: all, or enough to connect the same."""
-    groups = np.asarray(tile["label"]).copy()
+def _partners(
+    tile: pa.Table, similarity: Similarity, groups: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of two blocks, or of one, each with the later rows that it is linked to.
+
+    Rows of one group are not compared. The caller may merge ``groups`` along the way.
+    """
     blocks, sizes, reach = (np.asarray(tile[name]) for name in ("block", "size", "reach"))
     sets, signatures = Lists.from_arrow(tile["shingles"]), Lists.from_arrow(tile["signatures"])
     sets = Lists(np.unique(sets.values, return_inverse=True)[1], sets.offsets)
@@ -184,7 +195,7 @@ def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.T
     # Each pair is looked at once, from its member that comes first.
     order = np.arange(len(tile)) if blocks[0] == tile["other_block"][0].as_py() else blocks
 
-    is_own, links = np.zeros(len(sets.values), bool), []
+    is_own = np.zeros(len(sets.values), bool)
     for node in np.flatnonzero(order < order.max()):
         is_candidate = np.zeros(len(tile), bool)
         is_candidate[buckets.take(buckets_of.row(node)).values] = True
@@ -196,7 +207,13 @@ def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.T
         is_own[sets.row(node)] = True
         overlaps = Lists(is_own[theirs.values], theirs.offsets).sums()
         is_own[sets.row(node)] = False
-        linked = others[similarity.is_reached(overlaps, sizes[node], sizes[others])]
+        yield node, others[similarity.is_reached(overlaps, sizes[node], sizes[others])]
+
+
+def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
+    """Links between the groups of a tile: all, or enough to connect the same."""
+    groups, links = np.asarray(tile["label"]).copy(), []
+    for node, linked in _partners(tile, similarity, groups):
         joined = np.unique(groups[linked])
         links += [(groups[node], group) for group in joined]
         if not every_link:
@@ -205,6 +222,20 @@ def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.T
     return pa.table({"one": one, "other": other})
 
 
+def _count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For the nodes of a tile, the number of documents behind their partners there."""
+    copies, linked_rows = np.asarray(tile["copies"]), np.zeros(len(tile), np.int64)
+    for node, linked in _partners(tile, similarity, np.asarray(tile["node"])):
+        linked_rows[node] += copies[linked].sum()
+        linked_rows[linked] += copies[node]
+    return pa.table({"node": tile["node"], "linked_rows": linked_rows}).filter(linked_rows > 0)
+
+
+def _tiles(sets: DataFrame, unsettled: DataFrame, block_shingles: int) -> GroupedData:
+    placed = _tile_places(unsettled, block_shingles).join(sets.drop("typicality"), "node")
+    return placed.withColumn("tile", F.sort_array(F.array("block", "other_block"))).groupBy("tile")
+
+
 def _remaining_links(
     sets: DataFrame,
     unsettled: DataFrame,
@@ -215,8 +246,7 @@ def _remaining_links(
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, similarity, every_link)
 
-    placed = _tile_places(unsettled, block_shingles).join(sets.drop("typicality"), "node")
-    tiles = placed.withColumn("tile", F.sort_array(F.array("block", "other_block"))).groupBy("tile")
+    tiles = _tiles(sets, unsettled, block_shingles)
     return tiles.applyInArrow(join_tile, "one bigint, other bigint")
 
 
@@ -301,11 +331,33 @@ def similar_pairs(
     grow with its square, so use ``find_near_duplicates`` where only the groups matter.
     """
     rows, nodes, sets = _rows_nodes_and_sets(NumberedDocuments(docs), similarity)
-    no_labels = sets.select("node", F.col("node").alias("label")).limit(0)
-    unsettled = store(_unsettled(sets, no_labels), "unsettled")
+    unsettled = _all_unsettled(sets)
     links = _remaining_links(sets, unsettled, similarity, block_shingles, every_link=True)
     members = rows.join(nodes.select(*_DIGEST, "node"), _DIGEST, "left")
     return SimilarPairs(
         links.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other"),
         members.select("doc_id", F.col("node").alias("representative")),
     )
+
+
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Every row's ``doc_id`` and ``n_links``, the number of other rows that it is linked with.
+
+    Copies count, and so do repeated rows. A text without words, or null, has no link. Other columns
+    are ignored, and no rows give none. No pair leaves its tile, but the different sets of a group
+    are all compared with each other, which ``find_near_duplicates`` avoids.
+    """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return _count_tile(tile, similarity)
+
+    rows, nodes, sets = _rows_nodes_and_sets(NumberedDocuments(docs), similarity)
+    weighted = sets.join(nodes.select("node", "copies"), "node")
+    tiles = _tiles(weighted, _all_unsettled(sets), block_shingles)
+    similar = tiles.applyInArrow(count_tile, "node bigint, linked_rows bigint")
+    equal = nodes.where("copies > 1").select("node", F.col("copies") - 1)
+    totals = similar.union(equal).groupBy("node").agg(F.sum("linked_rows").alias("n_links"))
+    counted = store(totals.join(nodes, "node").select(*_DIGEST, "n_links"), "link_counts")
+    return lookup_join(rows, counted, _DIGEST).select("doc_id", "n_links").fillna({"n_links": 0})

@@ -11,7 +11,12 @@ import pytest
 from millrace.llm import jaccard_join, jobs, partenum
 from millrace.llm.batches import Lists, offsets_of
 from millrace.llm.components import connected_components
-from millrace.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, similar_pairs
+from millrace.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    find_near_duplicates,
+    similar_pairs,
+)
 from millrace.llm.partenum import Similarity
 from tests.llm import plain
 from tests.support import assert_rows
@@ -41,6 +46,12 @@ def expected_rows(ids: list, texts: list, similarity: Similarity = Similarity())
     ]
 
 
+def expected_link_counts(ids: list, texts: list) -> list[tuple]:
+    pairs = plain.linked_pairs(list(map(plain.shingles, texts)))
+    ends = Counter(end for pair in pairs for end in pair)
+    return [(doc_id, ends[at]) for at, doc_id in enumerate(ids)]
+
+
 @pytest.mark.parametrize("spare_parts", [partenum.SPARE_PARTS, 1])
 @pytest.mark.parametrize("words, percent", [(5, 75), (1, 75), (1, 30), (2, 90), (3, 100)])
 def test_linked_sets_share_a_signature(monkeypatch, words, percent, spare_parts):
@@ -81,6 +92,19 @@ def test_every_link_between_different_sets_is_listed_once(documents, no_document
     assert similar_pairs(no_documents).links.collect() == []
 
 
+def test_links_are_counted_with_those_of_copies(documents):
+    texts = near_the_threshold()
+    texts += texts[::3] + texts[::7]
+    counted = count_links(documents(texts), block_shingles=1500)
+    assert_rows(counted, expected_link_counts(list(range(len(texts))), texts))
+
+
+def test_links_of_odd_rows_are_counted(odd_documents, no_documents):
+    ids, texts, *_ = zip(*plain.ODD_DOCUMENTS)
+    assert_rows(count_links(odd_documents), expected_link_counts(ids, texts))
+    assert count_links(no_documents).collect() == []
+
+
 def test_a_large_group_of_near_copies_needs_no_tiles(documents, monkeypatch, as_if_large):
     monkeypatch.delattr(jaccard_join, "_remaining_links")
     original = plain.prose(0, 120)
