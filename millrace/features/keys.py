@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, require_columns
-from millrace.operators.joins import fits_broadcast
+from millrace.operators.joins import fits_broadcast, row_bytes
 
 
 class BrokenKeyError(ValueError):
@@ -28,18 +28,25 @@ def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> Da
     return groups.where(F.col("problem").isNotNull())
 
 
-def require_valid_keys(rows: DataFrame, keys: Sequence[str], is_misplaced: Column) -> None:
-    """Refuse rows with a null or repeated key, and those in the wrong partition, in one pass."""
+def check_and_measure(rows: DataFrame, keys: Sequence[str], is_misplaced: Column) -> int:
+    """The size of some rows in memory.
+
+    The same pass refuses rows with a null or repeated key, and those in the wrong partition.
+    """
     values = [column(key) for key in keys]
     any_null = F.array_contains(F.array(*(value.isNull() for value in values)), True)
     checked = rows.groupBy(*values).agg(
         F.when(any_null | (F.count("*") > 1), "is broken")
         .when(F.bool_or(is_misplaced), "belongs in another partition")
-        .alias("_problem")
+        .alias("_problem"),
+        F.sum(row_bytes(rows)).alias("_bytes"),
     )
-    if example := checked.dropna(subset=["_problem"]).first():
+    refused = F.when(F.col("_problem").isNotNull(), F.struct(*values, "_problem"))
+    size, example = checked.agg(F.sum("_bytes"), F.first(refused, ignorenulls=True)).first()
+    if example:
         *key, problem = example
         raise BrokenKeyError(f"the key {dict(zip(keys, key))} {problem}")
+    return size or 0
 
 
 def upsert(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.features.store import FeatureStore, FeatureTable
 from millrace.functions.columns import column, require_columns
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import fits_broadcast, lookup_join
 from millrace.persistence import Saved
 
 
@@ -37,6 +37,12 @@ def _needed_partitions(
     return [row.value for row in stored.distinct().collect()]
 
 
+def _recorded_size(record: FeatureTable, wanted: DataFrame) -> int | None:
+    """The table's recorded size if it allows a broadcast. Otherwise the wanted part still may."""
+    size = record.most_bytes
+    return size if size is not None and fits_broadcast(wanted, size) else None
+
+
 def attach_features(
     store: FeatureStore, rows: DataFrame, lookups: Sequence[FeatureLookup], prune: bool = False
 ) -> DataFrame:
@@ -66,7 +72,8 @@ def attach_features(
             *(column(key).alias(match) for key, match in zip(keys, lookup_key)),
             *map(column, features),
         )
-        enriched = lookup_join(enriched, table, lookup_key, keys_from=rows)
+        size = _recorded_size(record, table)
+        enriched = lookup_join(enriched, table, lookup_key, table_bytes=size, keys_from=rows)
     return enriched
 
 

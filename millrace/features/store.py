@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.features.keys import BrokenKeyError, key_violations, require_valid_keys, upsert
+from millrace.features.keys import BrokenKeyError, check_and_measure, key_violations, upsert
 from millrace.functions.columns import column, quote_name, quote_text, require_columns
 from millrace.sources.tables import Database, local_frame
 
@@ -39,7 +39,8 @@ class FeatureTable:
 
     ``folders`` maps each partition value to its folder. ``progress`` holds notes that writers
     commit together with their rows, such as the last batch of a stream. ``FeatureStore.create``
-    explains ``partition_rule`` and ``hidden``.
+    explains ``partition_rule`` and ``hidden``. ``most_bytes`` bounds the size of all rows in
+    memory, if a bound is known.
     """
 
     name: str
@@ -52,6 +53,7 @@ class FeatureTable:
     progress: dict[str, Any] = field(default_factory=dict)
     partition_rule: str | None = None
     hidden: list[str] = field(default_factory=list)
+    most_bytes: int | None = None
 
     @property
     def schema(self) -> StructType:
@@ -158,12 +160,14 @@ class FeatureStore:
                 partition_rule
             )
         table = replace(table, partition_rule=partition_rule, hidden=list(hidden))
-        return self._commit(table, self._stage(table, rows) if has_rows else {})
+        staged, size = self._stage(table, rows) if has_rows else ({}, 0)
+        return self._commit(replace(table, most_bytes=size), staged)
 
     def overwrite(self, name: str, rows: DataFrame) -> FeatureTable:
         """Replace all rows of a table, keeping its keys, partition column and description."""
         table = self.table(name)
-        return self._commit(table, self._stage(table, rows))
+        staged, size = self._stage(table, rows)
+        return self._commit(replace(table, most_bytes=size), staged)
 
     def merge(
         self,
@@ -178,7 +182,7 @@ class FeatureStore:
         stored and the new rows together instead, and returns one row per key.
         """
         table = self.table(name)
-        staged = self._stage(table, rows)
+        staged, size = self._stage(table, rows)
         if table.partition_column and table.folders and not table.partition_rule:
             self._refuse_moved_keys(table, staged)
         folders = {**table.folders, **staged}
@@ -188,7 +192,10 @@ class FeatureStore:
             new = self._read(table, {value: staged[value] for value in shared})
             merged = upsert(stored, new, table.keys, combine)
             folders.update(self._write(table, merged, self._new_folder(table)))
-        return self._commit(table, folders, progress)
+        # A combined row may be larger than its parts.
+        is_bounded = table.most_bytes is not None and not (shared and combine)
+        most_bytes = table.most_bytes + size if is_bounded else None
+        return self._commit(replace(table, most_bytes=most_bytes), folders, progress)
 
     def describe_as(self, name: str, description: str) -> FeatureTable:
         """Give a table another description."""
@@ -230,8 +237,8 @@ class FeatureStore:
         partitions = storage.list_names(self.spark, folder.path)
         return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in partitions}
 
-    def _stage(self, table: FeatureTable, rows: DataFrame) -> dict[str, str]:
-        """Write new rows and check them as written, so that they are computed only once."""
+    def _stage(self, table: FeatureTable, rows: DataFrame) -> tuple[dict[str, str], int]:
+        """The folders and the size of new rows. They are checked as written, so computed once."""
         folder = self._new_folder(table)
         try:
             staged = self._write(table, rows, folder)
@@ -241,11 +248,11 @@ class FeatureStore:
             if table.partition_column and table.partition_rule:
                 ruled = F.expr(table.partition_rule)
                 is_misplaced = ~column(table.partition_column).eqNullSafe(ruled)
-            require_valid_keys(self._read(table, staged), table.keys, is_misplaced)
+            size = check_and_measure(self._read(table, staged), table.keys, is_misplaced)
         except Exception:
             folder.clear()
             raise
-        return staged
+        return staged, size
 
     def _refuse_moved_keys(self, table: FeatureTable, staged: Mapping[str, str]) -> None:
         both = self._read(table, table.folders).union(self._read(table, staged))

@@ -1,10 +1,13 @@
 """Looking features up by key."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.features.lookups import FeatureLookup, attach_features, training_set
 from millrace.features.store import FeatureStore
+from millrace.operators import joins
 from millrace.plans.explain import plan_steps
+from millrace.plans.scopes import session_options
 from tests.support import assert_rows
 
 KEY = ["area", "at"]
@@ -32,6 +35,38 @@ def test_a_training_set_keeps_every_row_and_joins_a_table_once(counts, raw):
     assert_rows(found, [(1.0, 5, None)] * 2 + [(None, 6, 7), (3.0, None, None), (4.0, None, None)])
 
 
+def test_a_small_table_is_broadcast_without_being_measured_again(counts, raw, monkeypatch):
+    monkeypatch.delattr(joins, "measure_bytes")
+    assert plan_steps(attach_features(counts, raw, LOOKUPS))["BroadcastHashJoin"] == 1
+
+
+def test_the_recorded_size_is_never_too_low(store, frame):
+    def notes(*rows):
+        return frame("id int, note string", rows)
+
+    def measured() -> int:
+        return joins.measure_bytes(store.read("notes"))
+
+    def lengthen(rows):
+        return rows.groupBy("id").agg(F.repeat(F.max("note"), 1000).alias("note"))
+
+    assert store.create("notes", ["id"], notes((1, "a" * 500), (2, None))).most_bytes == measured()
+    assert store.merge("notes", notes((2, "b" * 900), (3, "c"))).most_bytes >= measured()
+    assert store.merge("notes", notes((3, "d")), lengthen).most_bytes is None
+    assert store.merge("notes", notes((4, "e"))).most_bytes is None
+    assert store.overwrite("notes", notes((5, "f"))).most_bytes == measured()
+
+
+@pytest.mark.parametrize("feature, broadcasts", [("short", 1), ("long", 0)])
+def test_of_a_large_table_only_the_wanted_features_count(spark, store, frame, feature, broadcasts):
+    store.create("notes", ["id"], frame("id int, short int, long string", [(1, 2, "a" * 5000)]))
+    options = {joins.BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    lookups = [FeatureLookup("notes", [feature], ["id"])]
+    with session_options(spark, options):
+        found = attach_features(store, frame("id int", [(1,)]), lookups)
+        assert plan_steps(found)["BroadcastHashJoin"] == broadcasts
+
+
 @pytest.mark.parametrize(
     "lookup, message",
     [
