@@ -36,9 +36,9 @@ SETTINGS = BoostingSettings(
 def fit_label_model(
     articles: DataFrame, settings: BoostingSettings = SETTINGS, fit_rows: int = FIT_ROWS
 ) -> FittedClassifier:
-    """Learn features from all 'train' articles, and trees from at most ``fit_rows`` articles.
+    """Learn features from all 'train' articles, and trees from at most ``fit_rows`` of them.
 
-    The 'validation' ones among those tell when to stop.
+    All 'validation' articles tell when to stop.
     """
     supported = select_supported(articles, [KEY, LABEL, *INPUTS])
     labelled = supported.where(F.col(LABEL).isin(CLASSES))
