@@ -171,5 +171,5 @@ def weighted_mixture(docs: DataFrame) -> Mixture:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and report how many words of each document are taken."""
+    """Mix the sources into blocks by weight, and report how many words each document gives."""
     return weighted_mixture(spread_input(spark, data_dir, "documents")).usage()

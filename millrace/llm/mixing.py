@@ -3,7 +3,7 @@
 The documents of each source are laid end to end in a random order and cut into blocks. The plan
 (see ``mixing_plan``) names a source and a block index for every slot of every shard, and the
 blocks are joined to the slots by that index. All of this works on counts; texts move only when
-the blocks or the mixed documents are asked for.
+the blocks, their usage or the mixed documents are asked for.
 """
 
 from collections.abc import Iterator, Mapping
@@ -108,31 +108,50 @@ class Mixture:
             span(first - begin, last - begin).alias("span"),
         )
 
-    def usage(self) -> DataFrame:
-        """Every row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
-        taken = self._pieces.groupBy("row").agg(F.sum("taken").alias("taken"))
-        joined = self._sized.join(taken, "row", "left").fillna({"taken": 0})
-        return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
-
-    def blocks(self) -> DataFrame:
-        """A row for each ``shard`` and ``slot``, with its ``source``, ``doc_ids`` and ``words``."""
+    def _pack(self) -> DataFrame:
+        """The ``blocks``, each with its ``parts``: a document's ``row`` and the words ``taken``."""
 
+        # A piece travels as one text, which is far smaller in a shuffle than a list of words.
         def cut(found: Column) -> dict[str, Column]:
-            def with_words(own: Column) -> Column:
+            def with_texts(own: Column) -> Column:
                 return F.transform(
-                    found["pieces"], lambda one: one.withField("words", in_span(own, one["span"]))
+                    found["pieces"],
+                    lambda one: one.withField("text", F.concat_ws(" ", in_span(own, one["span"]))),
                 )
 
-            return {"pieces": bind(words("text"), with_words)}
+            return {"pieces": bind(words("text"), with_texts)}
+
+        def block(lists: Column) -> Column:
+            def part(row: Column, own: Column) -> Column:
+                return F.struct(row.alias("row"), F.size(own).alias("taken"))
 
-        listed = F.collect_list(F.struct("shard", "slot", "source", "place", "span"))
+            parts = F.zip_with("pieces.row", lists, part)
+            return F.struct(F.flatten(lists).alias("words"), parts.alias("parts"))
+
+        listed = F.collect_list(F.struct("shard", "slot", "source", "place", "row", "span"))
         by_document = self._pieces.groupBy("row", "number").agg(listed.alias("pieces"))
         joined = self._docs.annotate(store(by_document, "pieces"), cut, "inner", once=True)
-        pieces = joined.select("doc_id", F.inline_outer("pieces"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "words")))
-        return pieces.groupBy("shard", "slot", "source").agg(
-            in_order["doc_id"].alias("doc_ids"), F.flatten(in_order["words"]).alias("words")
-        )
+        pieces = joined.select("doc_id", F.inline_outer("pieces")).repartition("shard", "slot")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "row", "doc_id", "text")))
+        slots = pieces.groupBy("shard", "slot", "source").agg(in_order.alias("pieces"))
+        split = F.transform("pieces.text", lambda text: F.split(text, " "))
+        packed = F.inline_outer(F.array(bind(split, block)))
+        doc_ids = F.col("pieces.doc_id").alias("doc_ids")
+        return slots.select("shard", "slot", "source", doc_ids, packed)
+
+    def usage(self) -> DataFrame:
+        """Every row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``.
+
+        ``taken`` counts the row's words in the packed ``blocks``.
+        """
+        parts = self._pack().select(F.inline_outer("parts"))
+        taken = store(parts.groupBy("row").agg(F.sum("taken").alias("taken")), "taken")
+        joined = self._sized.join(taken, "row", "left").fillna({"taken": 0})
+        return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+    def blocks(self) -> DataFrame:
+        """A row for each ``shard`` and ``slot``, with its ``source``, ``doc_ids`` and ``words``."""
+        return self._pack().drop("parts")
 
     def documents(self) -> DataFrame:
         """The documents once for every epoch that uses them, with the text that it takes.

@@ -6,6 +6,7 @@ from itertools import cycle
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import jobs
 from millrace.llm.mixing import Mixture, list_sources
@@ -71,6 +72,16 @@ def test_blocks_documents_and_usage_tell_the_same(frame):
     assert_rows(again.blocks(), blocks)
 
 
+def test_usage_counts_the_words_that_reach_the_blocks(frame, monkeypatch):
+    docs = frame(plain.ODD_SCHEMA, [(at, f"{at} " * 5, "en", "a") for at in range(20)])
+    mixture = Mixture(docs, {"a": 1}, block_length=8)
+    # A fault made up for the test: only one word of each piece is packed.
+    monkeypatch.setattr("millrace.llm.mixing.in_span", lambda items, _: F.slice(items, 1, 1))
+    packed = Counter(int(word) for block in mixture.blocks().collect() for word in block.words)
+    assert packed.total() < 100
+    assert {row.doc_id: row.taken for row in mixture.usage().collect()} == packed
+
+
 def test_odd_rows_are_mixed(odd_documents, no_documents, as_if_large):
     assert list_sources(odd_documents) == ["a", "b", "é", None]
     mixture = Mixture(odd_documents, {"a": 1, "b": 1, None: 1}, total_share=5)
