@@ -38,7 +38,8 @@ TARGET = "med_house_val"
 SEED = 42
 SHARES = {TEST: 0.2, VALIDATION: 0.16, TRAIN: 0.64}
 
-WORKERS = 2
+# The tasks of an epoch. Their number shapes the model, so it follows neither data nor cluster.
+WORKERS = 8
 FIRST_NETWORK = NetworkSettings(
     hidden=(20, 20), learning_rate=0.005, epochs=35, patience=3, seed=SEED
 )

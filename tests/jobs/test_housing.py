@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.jobs.housing import values
 from millrace.jobs.inputs import read_input
@@ -37,6 +38,15 @@ def test_the_sweep_refits_its_best_trial(folder):
         assert max(found.test_mse.min(), found.final_mse.min()) <= 0.7 * variance
 
 
+def test_an_epoch_is_spread_over_eight_tasks_at_any_size(spark, small_data, data):
+    for tables in (small_data, data):
+        housing = values.HousingData(read_input(spark, tables, "housing_blocks"))
+        with housing.workers("train") as team:
+            sizes = team.shards.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert len(sizes) == 8 and sizes.max() - sizes.min() <= 1
+        assert sizes.sum() == housing.examples("train").count()
+
+
 def test_the_checkpoint_has_the_weights_of_the_best_epoch(spark, small_data):
     tracker, blocks = Tracker.temporary(spark), read_input(spark, small_data, "housing_blocks")
     splits = values.fit_network(tracker, blocks).select("block_id", "split")
