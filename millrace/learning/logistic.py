@@ -1,7 +1,8 @@
 """Multinomial logistic regression with an L1 penalty, over numbers and one-hot columns.
 
-One solver, Spark ML's, fits all coefficients jointly on all rows until they converge. Every task
-receives the coefficients, so their number is checked first.
+All coefficients are fitted jointly on all rows until they converge. Spark ML's solver collects the
+whole gradient in every pass, so a very wide column is left to ``wide_logistic``. Every task that
+scores rows receives the coefficients, so their number is checked first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.learning.examples import cached_examples
 from millrace.learning.layers import log_softmax
+from millrace.learning.wide_logistic import fit_wide
 from millrace.preparation.categories import class_number, class_sizes
 from millrace.preparation.stages import Stage
 from millrace.preparation.vectors import Assemble, read_entries, to_ml_vector
@@ -24,6 +26,31 @@ from millrace.sources.tables import local_frame
 MAX_COEFFICIENTS = 20_000_000
 # The fit ends when twenty steps together gain less than this share of the first objective.
 TOLERANCE = 5e-5
+# A column with more coefficients would add a megabyte to each of some hundred collected gradients.
+WIDE_COEFFICIENTS = 100_000
+
+
+def _fit_narrow(
+    training: DataFrame,
+    assemble: Assemble,
+    sizes: Sequence[int],
+    penalty: float,
+    tolerance: float,
+    max_iterations: int,
+) -> np.ndarray:
+    examples = training.withColumn("features", to_ml_vector(F.col("features"), assemble.size))
+    solver = LogisticRegression(
+        family="multinomial",
+        elasticNetParam=1.0,
+        regParam=penalty,
+        maxIter=max_iterations,
+        tol=tolerance,
+    )
+    with cached_examples(examples, sum(sizes)) as spread:
+        model = solver.fit(spread)
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the regression did not converge in {max_iterations} iterations")
+    return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,24 +89,15 @@ class SparseLogistic(Stage):
         if len(classes) < 2:
             return cls(classes, assemble, np.zeros((len(classes), assemble.size + 1)))
 
-        examples = assemble.transform(training).select(
-            to_ml_vector(F.col("features"), assemble.size).alias("features"),
-            class_number(label, classes).alias("label"),
+        class_no = class_number(label, classes).alias("label")
+        examples = assemble.transform(training).select("features", class_no)
+        is_wide = len(classes) * max(one_hot_widths.values(), default=0) > WIDE_COEFFICIENTS
+        penalty = 1 / (inverse_strength * row_count)
+        weights = (fit_wide if is_wide else _fit_narrow)(
+            examples, assemble, list(sizes.values()), penalty, tolerance, max_iterations
         )
-        solver = LogisticRegression(
-            family="multinomial",
-            elasticNetParam=1.0,
-            regParam=1 / (inverse_strength * row_count),
-            maxIter=max_iterations,
-            tol=tolerance,
-        )
-        with cached_examples(examples, row_count) as spread:
-            model = solver.fit(spread)
-        if model.summary.totalIterations >= max_iterations:
-            raise RuntimeError(f"the regression did not converge in {max_iterations} iterations")
-        intercepts = model.interceptVector.toArray()
-        columns = model.coefficientMatrix.toArray(), intercepts - intercepts.mean()
-        return cls(classes, assemble, np.column_stack(columns))
+        weights[:, -1] -= weights[:, -1].mean()
+        return cls(classes, assemble, weights)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each class's coefficients of the numeric columns, and its 'intercept'."""

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.learning import logistic
 from millrace.learning.logistic import SparseLogistic
+from millrace.learning.passes import Blocks
 from millrace.preparation.categories import OneHot
 from millrace.preparation.stages import kept
 from millrace.workspace import materialize
@@ -52,6 +54,22 @@ def test_hundreds_of_categories_are_fitted_jointly_with_the_numbers(spark, known
     assert reached == pytest.approx(least, rel=0.005)
 
 
+def test_a_wide_column_reaches_the_minimum_without_collecting_its_gradient(
+    spark, known, monkeypatch
+):
+    total, sizes = Blocks.total, []
+
+    def watched(*arguments):
+        sizes.append((found := total(*arguments)).size)
+        return found
+
+    monkeypatch.setattr(Blocks, "total", watched)
+    monkeypatch.setattr(logistic, "WIDE_COEFFICIENTS", 1000)
+    monkeypatch.setattr("millrace.learning.wide_logistic.BLOCK_ROWS", 300)
+    test_hundreds_of_categories_are_fitted_jointly_with_the_numbers(spark, known)
+    assert sizes and max(sizes) < 500
+
+
 def test_a_fit_that_cannot_be_done_is_an_error(spark, known):
     rows = spark.createDataFrame(known)
     with pytest.raises(RuntimeError, match="did not converge"):
