@@ -1,5 +1,6 @@
 """Fixed functions from a picture's ``content`` to ``features``, null for unreadable files."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ PATCH_SIDE = 4
 PATCH_STRIDE = 3
 PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 PATCH_PICTURE_SIDE = 16
+# A picture's patches take 10 KB in memory but little in a file, whose size would set the tasks.
+PICTURES_PER_TASK = 2000
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,8 +62,14 @@ class PatchNetwork(Stage):
         """Let Spark ML cluster all patches of the readable pictures. No labels are needed."""
         values = measure_pictures("content", _patches, PATCH_PICTURE_SIDE).alias("values")
         pictures = materialize(images.select(values), "patches").dropna()
-        if pictures.isEmpty():
+        sizes = pictures.groupBy(F.spark_partition_id()).count()
+        count, fullest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not count:
             return cls(np.zeros((1, PATCH_VALUES)))
+        if fullest > PICTURES_PER_TASK:
+            tasks = math.ceil(count / PICTURES_PER_TASK)
+            cores = images.sparkSession.sparkContext.defaultParallelism
+            pictures = pictures.repartition(max(tasks, cores))
         starts = F.explode(F.sequence(F.lit(1), F.size("values"), F.lit(PATCH_VALUES)))
         patch = array_to_vector(F.slice("values", "start", PATCH_VALUES)).alias("features")
         patches = pictures.withColumn("start", starts).select(patch)

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from millrace.preparation.pictures import OnnxNetwork, PatchNetwork, Thumbnail
 from millrace.preparation.stages import kept
@@ -52,3 +54,18 @@ def test_pretrained_filters_tell_patterns_of_equal_colour_apart(frame):
     features = np.array([row.features for row in network.transform(images).collect()])
     to_first, to_last = (np.linalg.norm(features - features[at], axis=1) for at in (0, -1))
     assert list(to_first < to_last) == [True] * 20 + [False] * 20
+
+
+def test_more_pictures_make_more_clustering_tasks_and_not_larger_ones(frame, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def watched(learner, patches):
+        sizes.extend(size for _, size in patches.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, patches)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    monkeypatch.setattr("millrace.preparation.pictures.PICTURES_PER_TASK", 10, raising=False)
+    drawn = np.random.default_rng(0).integers(0, 256, (200, 4, 4, 3), np.uint8)
+    images = frame("content binary", zip(map(encode_bitmap, drawn))).coalesce(1)
+    PatchNetwork.pretrain(images, filter_count=4, passes=1)
+    assert sum(sizes) == 200 * 25 and max(sizes) <= 10 * 25
