@@ -1,6 +1,7 @@
 """Spark ML's tree ensembles as stages that accept missing inputs.
 
-Every split is chosen from histograms that Spark sums over all training rows.
+Every split is chosen from histograms that Spark sums over all training rows. Long tables are
+boosted by the same rules in ``summed_trees``, which caches them far more compactly.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, column
 from millrace.functions.numbers import clip, finite_sql
+from millrace.learning.boosting.binning import BINS
 from millrace.learning.examples import cached_examples, tasks_for
+from millrace.learning.summed_trees import MAX_DEPTH, SummedTrees, fit_summed
 from millrace.plans.scopes import cached
 from millrace.preparation.stages import Stage
 from millrace.workspace import shared_root
@@ -28,6 +31,8 @@ from millrace.workspace import shared_root
 MISSING = -1e307
 # Squares of sums of targets must not overflow.
 MAX_TARGET = 1e100
+# With more rows, a pass over packed arrays saves more time than its Python workers cost.
+LONG_TABLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,7 @@ class GradientBoosting(Stage):
 
     inputs: Sequence[str]
     classifies: bool
-    model: GBTClassificationModel | GBTRegressionModel | None
+    model: GBTClassificationModel | GBTRegressionModel | SummedTrees | None
 
     @classmethod
     def fit(
@@ -73,6 +78,11 @@ class GradientBoosting(Stage):
         if not (row_count := training.count()):
             return cls(list(inputs), classifies, None)
         label = clip(column(target).cast("double"), -MAX_TARGET, MAX_TARGET).alias("label")
+        fits_bytes = 1 <= settings.max_depth <= MAX_DEPTH and settings.bins < BINS
+        if row_count > LONG_TABLE_ROWS and fits_bytes:
+            rows = training.select(tree_inputs(inputs).alias("inputs"), label)
+            model = fit_summed(rows, row_count, inputs, settings, classifies)
+            return cls(list(inputs), classifies, model)
         distinct = training.groupBy(tree_inputs(inputs).alias("inputs"), label).count()
         examples = (
             distinct.repartition(tasks_for(row_count), "inputs", "label")
@@ -97,6 +107,8 @@ class GradientBoosting(Stage):
         name = "probability" if self.classifies else "prediction"
         if self.model is None:
             return rows.withColumn(name, F.lit(0.5 if self.classifies else 0.0))
+        if isinstance(self.model, SummedTrees):
+            return self.model.transform(rows)
         features = array_to_vector(tree_inputs(self.inputs)).alias("features")
         scored = self.model.transform(rows.select("*", features))
         answer = vector_to_array(F.col(name))[1] if self.classifies else F.col(name)

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.learning import ensembles, passes
 from millrace.learning.ensembles import EnsembleSettings, GradientBoosting
+from millrace.learning.summed_trees import SummedTrees
 from millrace.preparation.stages import kept
 from tests.learning.rules import TRAINING_ROWS, ruled_rows
 from tests.support import assert_rows
@@ -47,3 +49,20 @@ def test_too_little_to_learn_from_gives_a_constant(frame):
     for training, expected in ((rows.limit(0), 0.0), (rows, 2.0)):
         answers = GradientBoosting.fit(training, ["a"], "y", settings).transform(rows)
         assert_rows(answers.select("prediction"), [(expected,)] * 2)
+
+
+def assert_long_tables_get_the_same_model(spark, monkeypatch, *how) -> None:
+    rows = spark.createDataFrame(KNOWN.iloc[[*range(len(KNOWN)), *[7] * 500]])
+    training = rows.where(rows.id < TRAINING_ROWS)
+    expected = GradientBoosting.fit(training, INPUTS, *how).transform(rows)
+    monkeypatch.setattr(ensembles, "LONG_TABLE_ROWS", 1000)
+    monkeypatch.setattr(passes, "CHANGES_BETWEEN_SAVES", 2)
+    monkeypatch.setattr(passes, "COLLECTED_BYTES", 100_000)
+    packed = kept(spark, GradientBoosting.fit(training.repartition(3), INPUTS, *how))
+    assert isinstance(packed.model, SummedTrees)
+    assert_rows(packed.transform(rows), expected)
+
+
+def test_a_long_table_is_packed_and_gets_the_same_regression(spark, monkeypatch):
+    settings = EnsembleSettings(5, max_depth=5, min_leaf_rows=20, bins=255)
+    assert_long_tables_get_the_same_model(spark, monkeypatch, "target", settings)
