@@ -66,3 +66,7 @@ def assert_long_tables_get_the_same_model(spark, monkeypatch, *how) -> None:
 def test_a_long_table_is_packed_and_gets_the_same_regression(spark, monkeypatch):
     settings = EnsembleSettings(5, max_depth=5, min_leaf_rows=20, bins=255)
     assert_long_tables_get_the_same_model(spark, monkeypatch, "target", settings)
+
+
+def test_a_long_table_is_packed_and_gets_the_same_classifier(spark, monkeypatch):
+    assert_long_tables_get_the_same_model(spark, monkeypatch, "label", EnsembleSettings(5), True)
