@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import column, constant
 from millrace.learning.metrics import CLASS_METRICS, class_metrics
 from millrace.learning.shapley import explain_model
+from millrace.operators.joins import BROADCAST_LIMIT_SETTING
 from millrace.operators.sampling import TEST, TRAIN, VALIDATION, in_split, sample_rows
 from millrace.operators.statistics import missing_counts
+from millrace.plans.scopes import session_options
 from millrace.preparation.categories import class_number
 from millrace.preparation.numeric import FillMissing
 from millrace.preparation.stages import Stage
@@ -81,7 +83,8 @@ class FittedClassifier:
         training, validation = (self.rows.where(in_split(name)) for name in (TRAIN, VALIDATION))
         explained = sample_rows(validation, self.key, explained_rows, seed)
         background = sample_rows(training, self.key, background_rows, seed)
-        sampled = materialize(explained.union(background), "sample")
+        drawn = explained.union(background).withColumn("_place", F.monotonically_increasing_id())
+        sampled = materialize(drawn, "sample")
 
         incomplete = [
             row.column_name
@@ -90,11 +93,13 @@ class FittedClassifier:
         ]
         if incomplete:
             sampled = FillMissing.with_modes(training, incomplete).transform(sampled)
-        encoded = materialize(self.encoder.transform(sampled), "sample")
+        # A broadcast would collect the encoder's whole tables for the sake of these few rows.
+        with session_options(sampled.sparkSession, {BROADCAST_LIMIT_SETTING: "0"}):
+            encoded = materialize(self.encoder.transform(sampled), "sample")
         return explain_model(
             self.classifier.transform,
             encoded.where(in_split(VALIDATION)),
-            encoded.where(in_split(TRAIN)),
+            encoded.where(in_split(TRAIN)).orderBy("_place"),
             self.key,
             self.inputs,
             self.classes,

@@ -1,7 +1,13 @@
 """The position model is explained alike when the players' gradient stays on the executors."""
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from millrace.jobs.classifiers import FittedClassifier
 from millrace.jobs.players import positions, preparation
 from millrace.learning import logistic
+from millrace.preparation.categories import OneHot
+from millrace.preparation.vectors import Assemble
 from tests.jobs.test_classifiers import assert_explains
 
 
@@ -19,3 +25,26 @@ def test_a_model_of_many_players_is_explained(spark, monkeypatch):
     assert_explains(found, preparation.INPUTS)
     assert set(found.feature[found.shapley_value.abs() > 1e-9]) <= set(given)
     assert found.feature[found.shapley_value.abs().idxmax()] == "age"
+
+
+def test_explaining_a_few_rows_does_not_broadcast_all_players(spark, monkeypatch):
+    rows = spark.range(0, 400, 1, 1).selectExpr(
+        "id", "string(id % 200) AS player", "if(id < 300, 'train', 'validation') AS split"
+    )
+    one_hot, classes = OneHot.fit(rows.where("split = 'train'"), ["player"]), ["a", "b"]
+    weights = np.random.default_rng(0).normal(size=(2, 201))
+    model = logistic.SparseLogistic(classes, Assemble([], one_hot.widths), weights)
+    fitted = FittedClassifier(
+        "id", "label", ["player"], classes, one_hot, model, rows, one_hot.transform(rows)
+    )
+    broadcast, sizes = F.broadcast, []
+
+    def watched(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    found = fitted.explain(1, 20, seed=0).orderBy("class_name").toPandas()
+    assert max(sizes) == 20
+    own = model.transform(fitted.encoded).where(F.col("id") == int(found.id[0])).first()
+    assert np.allclose(1 / (1 + np.exp(-found.output_value)), own.probabilities)
