@@ -95,6 +95,13 @@ class _Block(NamedTuple):
         report[0] -= logs[actual].sum() / row_count
         return self._replace(part=part, report=np.append(report, common))
 
+    def learned(self, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat places and values, in a model of that shape, of the own coefficients but zeros."""
+        weights = self.part.values.reshape(shape[0], -1) * self.scales
+        class_no, feature = used = np.nonzero(weights)
+        places = class_no * shape[1] + self.own[feature]
+        return places.astype(np.min_scalar_type(math.prod(shape))), weights[used]
+
 
 def _scales(count: np.ndarray, mean: np.ndarray, variance: np.ndarray, rows: int) -> np.ndarray:
     """One over the sample deviation of features with such stored entries; 0 for a constant."""
@@ -242,6 +249,6 @@ def fit_wide(
         search = _Search(blocks, mean * count / row_count, scales, row_count)
         part = _Part.start(start.ravel(), penalties.ravel())
         weights[:, np.append(shared, -1)] = search.minimize(part, tolerance, max_iterations)
-        for own, scales, values in blocks.each(lambda at: (at.own, at.scales, at.part.values)):
-            weights[:, own] = values.reshape(len(sizes), -1) * scales
+        for places, values in blocks.each(partial(_Block.learned, shape=weights.shape)):
+            weights.flat[places] = values
     return weights

@@ -5,6 +5,7 @@ import pytest
 
 from millrace.learning import logistic
 from millrace.learning.logistic import SparseLogistic
+from millrace.learning.passes import Blocks
 from millrace.preparation.categories import OneHot
 from millrace.workspace import materialize
 
@@ -27,3 +28,23 @@ def test_frequent_rare_and_unseen_values_get_the_same_probabilities(spark, monke
     monkeypatch.setattr(logistic, "WIDE_COEFFICIENTS", 100)
     monkeypatch.delattr(logistic, "LogisticRegression")
     assert chances() == pytest.approx(expected, abs=0.002)
+
+
+def test_coefficients_that_the_penalty_removed_are_not_collected(spark, monkeypatch):
+    rows = spark.range(0, 1800, 1, 2).selectExpr(
+        "id % 600 AS player", "string(if(player < 20, 1 + player % 2, 0)) AS label"
+    )
+    one_hot = OneHot.fit(rows, ["player"])
+    encoded, each, sizes = materialize(one_hot.transform(rows)), Blocks.each, []
+
+    def watched(*arguments):
+        found = each(*arguments)
+        sizes.extend(array.nbytes for arrays in found for array in arrays)
+        return found
+
+    monkeypatch.setattr(Blocks, "each", watched)
+    monkeypatch.setattr(logistic, "WIDE_COEFFICIENTS", 100)
+    model = SparseLogistic.fit(encoded, "label", [], one_hot.widths, 0.1, tolerance=1e-2)
+    assert 0 < sum(sizes) < model.weights.nbytes / 10
+    answers = model.transform(encoded).collect()
+    assert all(np.argmax(row.probabilities) == int(row.label) for row in answers)
