@@ -1,7 +1,8 @@
 """Spark ML's gradient boosting for tables that are too long to cache as objects row by row.
 
-Losses, split rule and leaf values are the same. A row is cached as a byte per input, its label and
-its margin, and for each level of each tree Spark sums a histogram over all rows.
+Losses, split rule and leaf values are the same. A row is cached as a byte per input and what is
+left to learn of it. For each level of each tree Spark sums the histograms of the smaller side of
+every split; those of the larger side are what remains of the parent's. So all rows count.
 """
 
 import pickle
@@ -31,6 +32,8 @@ BATCHES_PER_BLOCK = 6
 MIN_CUT_EXAMPLES = 10_000
 # Gains above this share of the best count as equal, so that rounding does not choose among them.
 TIE = 1 - 1e-10
+# A remainder below this share of the sums that it comes from has lost too many digits.
+MIN_REMAINDER = 1e-3
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,7 +52,11 @@ class SummedTrees(Stage):
 
 
 class _Block(NamedTuple):
-    """Rows with their ``bins`` by input. Before the first tree they have no ``margins``."""
+    """Rows with their ``bins`` by input.
+
+    The first tree learns the labels, and later ones the negative gradient of the loss. A classifier
+    finds that from its ``margins``. A regression needs none, and keeps it in place of the labels.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
@@ -60,27 +67,48 @@ class _Block(NamedTuple):
         for parent in np.flatnonzero(tree.child).tolist():
             is_below = (self.bins[tree.feature[parent]] < tree.low[parent]).view(np.uint8)
             node += (node == parent).view(np.uint8) * (is_below + int(tree.child[parent] - parent))
-        return node.astype(np.intp)
+        return node
 
-    def plus(self, tree: Trees, values: np.ndarray) -> "_Block":
-        steps = values[self.nodes(tree)]
-        return self._replace(margins=steps if self.margins is None else self.margins + steps)
+    def plus(self, tree: Trees, values: np.ndarray, is_first: bool, classifies: bool) -> "_Block":
+        steps = values.take(self.nodes(tree))
+        if classifies:
+            return self._replace(margins=steps if is_first else self.margins + steps)
+        return self._replace(labels=(2 * self.labels if is_first else self.labels) - 2 * steps)
 
-    def targets(self, classifies: bool) -> np.ndarray:
-        """The first tree learns the labels, and later ones the negative gradient of the loss."""
+    def targets(self) -> np.ndarray:
         if self.margins is None:
             return self.labels
-        if classifies:
-            return 4 * self.labels * to_probability(-2 * self.labels * self.margins)
-        return 2 * (self.labels - self.margins)
+        return 4 * self.labels * to_probability(-2 * self.labels * self.margins)
 
-    def histogram(self, tree: Trees, newest: int, width: int, classifies: bool) -> np.ndarray:
-        """By input, node from ``newest`` on and bin: the summed targets plus i times the rows."""
-        first, counted = self.nodes(tree) * width, self.targets(classifies) + 1j
-        sums = np.zeros((len(self.bins), len(tree.child) * width), complex)
+    def where(self, chosen: np.ndarray) -> "_Block":
+        rows = np.flatnonzero(chosen)
+        return _Block(*(part.take(rows, axis=-1) for part in self if part is not None))
+
+    def histogram(self, width: int) -> np.ndarray:
+        """By input and bin: the summed targets plus i times the rows."""
+        sums, counted = np.zeros((len(self.bins), width), complex), self.targets() + 1j
         for own, bins in zip(sums, self.bins):
-            np.add.at(own, first + bins, counted)
-        return sums.reshape(len(sums), -1, width)[:, newest:]
+            np.add.at(own, bins.astype(np.intp), counted)
+        return sums
+
+    def histograms(self, tree: Trees, leaves: Sequence[int], width: int) -> np.ndarray:
+        node = self.nodes(tree)
+        parts = (self.where(node == leaf) if leaf else self for leaf in leaves)
+        return np.array([part.histogram(width) for part in parts])
+
+
+class _Histogram(NamedTuple):
+    """A node's ``sums`` over all blocks, and the largest sum that they were worked out from."""
+
+    sums: np.ndarray
+    scale: float
+
+    def without(self, part: "_Histogram") -> "_Histogram":
+        rest = self.sums - part.sums
+        return _Histogram(np.where(rest.imag, rest, 0), max(self.scale, part.scale))
+
+    def is_precise(self) -> bool:
+        return np.abs(self.sums.real).max() >= MIN_REMAINDER * self.scale
 
 
 def _cuts(values: np.ndarray, copies: np.ndarray, bins: int) -> list[float]:
@@ -137,25 +165,35 @@ def _grow(
 ) -> tuple[Trees, np.ndarray]:
     """One tree, by one pass per level, and the mean target of each of its nodes."""
     child, low = np.zeros((2, 2 ** (settings.max_depth + 1)), np.int64)
-    totals, newest, width = [0j], 0, settings.bins + 1
+    totals, width = [0j], settings.bins + 1
 
     def shape() -> Trees:
         return Trees.single(child[: len(totals)], low[: len(totals)], low[: len(totals)] | BINS - 1)
 
-    for _ in range(settings.max_depth):
-        level = range(newest, len(totals))
-        if not level:
-            break
-        options = {"tree": shape(), "newest": newest, "width": width, "classifies": classifies}
-        size = 16 * input_count * len(level) * width
-        histogram = blocks.total(partial(_Block.histogram, **options), size)
+    def summed(leaves: list[int]) -> dict[int, _Histogram]:
+        if not leaves:
+            return {}
+        measure = partial(_Block.histograms, tree=shape(), leaves=leaves, width=width)
+        found = blocks.total(measure, 16 * input_count * len(leaves) * width)
         blocks.accept()
-        for node, sums in zip(level, histogram.swapaxes(0, 1)):
+        return {leaf: _Histogram(own, np.abs(own.real).max()) for leaf, own in zip(leaves, found)}
+
+    def below(parents: dict[int, _Histogram]) -> dict[int, _Histogram]:
+        pairs = {node: range(child[node], child[node] + 2) for node in parents if child[node]}
+        sides = {node: sorted(pair, key=lambda at: totals[at].imag) for node, pair in pairs.items()}
+        found = summed([smaller for smaller, _ in sides.values()])
+        for node, (smaller, larger) in sides.items():
+            found[larger] = parents[node].without(found[smaller])
+        return found | summed([node for node, own in found.items() if not own.is_precise()])
+
+    level = summed([0])
+    for depth in range(settings.max_depth):
+        level = below(level) if depth else level
+        for node, (sums, _) in sorted(level.items()):
             totals[node] = sums[0].sum()
             if split := _best_split(sums, settings.min_leaf_rows):
                 child[node], low[node] = len(totals), split[0]
                 totals += split[1:]
-        newest = level.stop
     return shape(), np.real(totals) / np.imag(totals)
 
 
@@ -176,7 +214,8 @@ def fit_summed(
         for _ in range(settings.n_estimators):
             tree, means = _grow(blocks, len(inputs), settings, classifies)
             values.append(means * (settings.learning_rate if shapes else 1))
+            step = partial(_Block.plus, tree=tree, values=values[-1], classifies=classifies)
+            blocks.propose(partial(step, is_first=not shapes))
             shapes.append(tree)
-            blocks.propose(partial(_Block.plus, tree=tree, values=values[-1]))
     trees = BoostedTrees(0.0, Trees.join(shapes), np.concatenate(values))
     return SummedTrees(QuantileBins(dict(zip(inputs, cuts))), trees, classifies)
