@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
 from typing import Any, Self
 
 import numpy as np
@@ -16,6 +17,8 @@ from millrace.workspace import scratch_folder
 CHANGES_BETWEEN_SAVES = 25
 # Larger sums of a pass are added up on the executors, for so many tasks at a time.
 COLLECTED_BYTES, TASKS_PER_SUM = 320_000, 64
+# Blocks are bytes already. A serialized level would compress them, to be undone in every pass.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def pass_tasks(spark: SparkSession, row_count: int) -> int:
@@ -28,11 +31,16 @@ def _sum_in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
 
 
 class Blocks:
-    """Blocks that stay on the executors, with all a learner keeps for them, within a ``with``."""
+    """Blocks that stay on the executors, with all a learner keeps for them, within a ``with``.
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
+    Every cached record costs a pass some time however small it is, so small blocks should be kept
+    several ``per_record``.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD, per_record: int = 1):
         self._spark, self._changes, self._folder = spark, 0, None
-        self._accepted = self._latest = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        records = blocks.mapPartitions(lambda own: batched(own, per_record))
+        self._accepted = self._latest = records.persist(CACHE_LEVEL)
 
     def __enter__(self) -> Self:
         return self
@@ -47,13 +55,14 @@ class Blocks:
         """Let the next sums see changed copies of the accepted blocks."""
         if self._latest is not self._accepted:
             self._latest.unpersist()
-        self._latest = self._accepted.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        changed = self._accepted.map(lambda blocks: tuple(map(change, blocks)))
+        self._latest = changed.persist(CACHE_LEVEL)
 
     def total(self, measure: Callable[[Any], np.ndarray], result_bytes: int) -> np.ndarray:
         """The sum over all blocks of an array of about that size."""
 
-        def subtotal(task: int, blocks: Iterator[Any]) -> Iterator[tuple[int, np.ndarray]]:
-            yield task, sum(map(measure, blocks))
+        def subtotal(task: int, records: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+            yield task, sum(map(measure, chain.from_iterable(records)))
 
         sums, tasks = self._latest.mapPartitionsWithIndex(subtotal), self._latest.getNumPartitions()
         if (tasks - 1) * result_bytes > COLLECTED_BYTES:
@@ -63,7 +72,7 @@ class Blocks:
 
     def each(self, read: Callable[[Any], Any]) -> list[Any]:
         """What was learned in each of the accepted blocks."""
-        return self._accepted.map(read).collect()
+        return self._accepted.flatMap(lambda blocks: map(read, blocks)).collect()
 
     def accept(self) -> None:
         """Go on from the proposed blocks, once a sum has computed them."""
@@ -81,6 +90,6 @@ class Blocks:
         self._accepted.unpersist()
         files = [self._folder / name for name in list_names(self._spark, self._folder.path)]
         stored = context.union([context.pickleFile(file, 1).coalesce(1) for file in files])
-        self._accepted = self._latest = stored.persist(StorageLevel.MEMORY_AND_DISK)
+        self._accepted = self._latest = stored.persist(CACHE_LEVEL)
         if outdated:
             outdated.clear()

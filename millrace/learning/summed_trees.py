@@ -28,7 +28,8 @@ if TYPE_CHECKING:
 
 # A row's node is kept in one byte.
 MAX_DEPTH = 7
-BATCHES_PER_BLOCK = 6
+# A block fits a processor's cache, and a record is some megabytes.
+BATCHES_PER_BLOCK, BLOCKS_PER_RECORD = 6, 8
 MIN_CUT_EXAMPLES = 10_000
 # Gains above this share of the best count as equal, so that rounding does not choose among them.
 TIE = 1 - 1e-10
@@ -210,7 +211,7 @@ def fit_summed(
         examples = examples.withColumn("label", (2 * F.col("label") - 1).cast("tinyint"))
     packed = examples.mapInArrow(partial(_pack, cuts=cuts), "rows binary")
     spread, shapes, values = packed.repartition(pass_tasks(spark, row_count)), [], []
-    with Blocks(spark, spread.rdd.mapPartitions(_unpack)) as blocks:
+    with Blocks(spark, spread.rdd.mapPartitions(_unpack), BLOCKS_PER_RECORD) as blocks:
         for _ in range(settings.n_estimators):
             tree, means = _grow(blocks, len(inputs), settings, classifies)
             values.append(means * (settings.learning_rate if shapes else 1))
